@@ -8,7 +8,7 @@ from lotbook.functions.symbols import stored_symbol
 from lotbook.operators.bars import BAR_KEY, INSTRUMENT, SERIES
 from lotbook.operators.relational import join_null_safe, label_rows, stack
 from lotbook.operators.responses import FETCH_ORDER, usable
-from lotbook.operators.securities import fx_ids
+from lotbook.operators.securities import listed_ids
 from lotbook.operators.timeline import ordinal, previous, running, total
 from lotbook.schemas import QUOTE
 from lotbook.session import materialize
@@ -24,7 +24,7 @@ def feed_coverage(
     """Each id that the feed must fetch, and what the master, the store and the feed have on it."""
     traded = ledger.select(F.col("ticker").alias("requested_id"), F.lit(1).alias("row"))
     ids = (
-        stack([traded, fx_ids(ledger, conventions)])
+        stack([traded, listed_ids(ledger.sparkSession, conventions.fx_symbols)])
         .groupBy(F.col("requested_id").alias("id"))
         .agg(F.count("row").alias("ledger_rows"))
         .withColumn("symbol", stored_symbol(F.col("id"), conventions.fx_symbols))

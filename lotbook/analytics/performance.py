@@ -11,7 +11,7 @@ from lotbook.functions.profit import market_values, profits
 from lotbook.functions.trades import cashflow, or_zero, pairs
 from lotbook.operators.bars import daily_closes, last_close
 from lotbook.operators.calendar import fill_days, fill_months
-from lotbook.operators.cost_basis import WEIGHTED_AVERAGE
+from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, rated_histories, with_cost
 from lotbook.operators.fx import FxRates
 from lotbook.operators.relational import stack
 from lotbook.operators.timeline import so_far
@@ -20,9 +20,9 @@ from lotbook.operators.valuation import (
     POSITION,
     PROFIT_COLUMNS,
     aggregate_positions,
-    costed_trades,
     join_latest_price,
     quantity_held,
+    trades_through,
 )
 
 LOWEST_RETURN, HIGHEST_RETURN = -0.99, 10.0
@@ -36,7 +36,7 @@ def month_end_positions(
 
     Costs never depend on later rows, so the ledger is costed once rather than once per month.
     """
-    costed = costed_trades(ledger, rates, as_of, method, ["ticker"], POSITION)
+    costed = with_cost(*rated_histories(trades_through(ledger, as_of), rates), method)
     monthly = aggregate_positions(
         costed.withColumn("month", period_start("date", "month")), [*POSITION, "month"]
     )

@@ -28,7 +28,7 @@ def cash_flow_statement(ledger: DataFrame, rates: FxRates) -> DataFrame:
     """Monthly purchases, sales, income, fees and running balance per account and currency."""
     monthly = (
         rate_trades(ledger, rates)
-        .withColumns(trade_amounts(F.col("to_sgd")))
+        .withColumns(trade_amounts())
         .groupBy("account", "currency", period_start("date", "month").alias("month"))
         .agg(
             *(

@@ -1,9 +1,12 @@
 """What a single ledger row is worth.
 
 ``_qc`` amounts are in the row's own (quote) currency and ``_gc`` amounts in the reporting
-currency. Types match exactly, and a missing number counts as zero.
+currency. Types match exactly, and a missing number counts as zero. Fixed expressions are
+cached, because building one takes many calls into the JVM.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,41 +30,49 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+@cache
 def is_type(*types: str) -> Column:
     """Whether the row has one of the given types."""
     return F.col("type").isin(*types)
 
 
+@cache
 def sign() -> Column:
     """1 for a purchase, -1 for a sale and 0 for anything else."""
     return F.when(is_type(BUY), 1).when(is_type(SELL), -1).otherwise(0)
 
 
+@cache
 def shares() -> Column:
     """The row's quantity rounded to six decimals, in a type that adds exactly."""
     return or_zero("quantity").cast(SHARES)
 
 
+@cache
 def signed_shares() -> Column:
     """The exact change that the row makes to the holding."""
     return (sign() * or_zero("quantity")).cast(SHARES)
 
 
+@cache
 def moves_lots() -> Column:
     """Whether the row opens or draws on lots: a purchase or sale of a positive quantity."""
     return is_type(BUY, SELL) & (F.col("quantity") >= _LEAST_QUANTITY)
 
 
+@cache
 def is_priced_trade() -> Column:
     """Whether the row is a purchase or sale with a positive quantity and price."""
     return is_type(BUY, SELL) & (F.col("quantity") > 0) & (F.col("price") > 0)
 
 
+@cache
 def clean_value() -> Column:
     """Quantity times price, unsigned and before fees."""
     return or_zero("quantity") * or_zero("price")
 
 
+@cache
 def dirty_value() -> Column:
     """The clean value plus fees, whatever the type."""
     return clean_value() + or_zero("fees")
@@ -72,6 +83,7 @@ def only_for(trade_type: str, amount: Column) -> Column:
     return F.when(is_type(trade_type), amount).otherwise(0.0)
 
 
+@cache
 def cashflow() -> Column:
     """Cash received: a purchase pays value and fees, a sale nets them, all else earns both."""
     return (
@@ -81,8 +93,9 @@ def cashflow() -> Column:
     )
 
 
-def trade_amounts(rate: Column) -> dict[str, Column]:
-    """Every amount of a row in both currencies, by column name."""
+def trade_amounts() -> dict[str, Column]:
+    """Every amount of a row with a ``to_sgd`` rate, in both currencies, by column name."""
+    rate = F.col("to_sgd")
     amounts = {"fees_gc": or_zero("fees") * rate}
     for name, amount in (
         ("clean_value", clean_value()),

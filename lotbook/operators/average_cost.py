@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import BUY, clean_value, is_type, moves_lots, or_zero, sign
-from lotbook.operators.blockwise import from_millionths, map_blocks, to_millionths
+from lotbook.operators.blockwise import (
+    accumulate,
+    from_millionths,
+    map_blocks,
+    opening,
+    place_in_block,
+    to_millionths,
+)
 from lotbook.operators.ignored_sales import ignored_sales
 from lotbook.operators.relational import stack
 from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
@@ -86,7 +93,7 @@ def _amount_columns(suffixes: Sequence[str]) -> list[str]:
 
 
 def _opening_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]) -> DataFrame:
-    """The ``opening_`` shares, state and amounts of every block of the split histories."""
+    """The ``opening_`` shares, last side and amounts of every block of the split histories."""
     amounts = _amount_columns(suffixes)
     steps = steps.filter(SPLIT).select(
         *timeline.block_keys, *timeline.order, "side", "shares", *amounts
@@ -99,7 +106,7 @@ def _opening_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]
         openings = _opening_shares(stack([steps, refunds]), timeline)
         effects = _block_effects(steps, openings, timeline, amounts)
     schema = record(
-        effects.select(*timeline.block_keys, "opening_shares", "opening_open").schema,
+        effects.select(*timeline.block_keys, "opening_shares", "opening_side").schema,
         **{f"opening_{name}": NUMBER for name in amounts},
     )
     by_history = effects.repartition(*timeline.keys)
@@ -107,18 +114,16 @@ def _opening_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]
 
 
 def _opening_shares(steps: DataFrame, timeline: Timeline) -> DataFrame:
-    """Shares on the book at the start of each block, taking every step at face value."""
+    """The shares and the last side before each block, taking every step at face value."""
     acting_place = F.when(F.col("side") != 0, F.struct(*timeline.order))
     moves = steps.groupBy(*timeline.block_keys).agg(
         F.sum("shares").alias("shares"), F.max_by("side", acting_place).alias("last_side")
     )
     earlier = before(timeline.across_blocks)
-    held = or_zero(F.sum("shares").over(earlier))
-    last_side = or_zero(F.last("last_side", ignorenulls=True).over(earlier))
     return moves.select(
         *timeline.block_keys,
-        held.alias("opening_shares"),
-        ((held != 0) | (last_side > 0)).alias("opening_open"),
+        F.sum("shares").over(earlier).alias("opening_shares"),
+        F.last("last_side", ignorenulls=True).over(earlier).alias("opening_side"),
     )
 
 
@@ -137,33 +142,26 @@ def _block_effects(
 
 def _post_rows(amounts: list[str], steps: pa.Table, starts: np.ndarray) -> pa.Table:
     """Replace the steps of whole blocks by the books they lead to."""
-    firsts = steps.take(starts)
-
-    def opening(name: str, empty: pa.Scalar) -> pa.ChunkedArray:
-        if f"opening_{name}" in firsts.column_names:
-            return firsts[f"opening_{name}"].fill_null(empty)
-        return pa.chunked_array([pa.repeat(empty, len(starts))])
-
     held, is_open, kept, ignored = _count_shares(
         sides=steps["side"].to_numpy().tolist(),
         moves=to_millionths(steps["shares"]),
         bounds=[*starts.tolist(), len(steps)],
-        opening_shares=to_millionths(opening("shares", from_millionths([0])[0])),
-        opening_open=opening("open", pa.scalar(False)).to_pylist(),
+        opening_shares=to_millionths(opening(steps, starts, "shares")),
+        last_sides=opening(steps, starts, "side").to_pylist(),
     )
     # Fees are kept whole or not at all, and become unknown together with the principal.
     fractions = {"principal": kept, "book_fees": np.abs(np.sign(kept))}
     books = steps.drop_columns(amounts)
     for name in amounts:
         fraction, added = fractions[name.rpartition("_")[0]], steps[name].to_numpy().copy()
-        added[starts] += fraction[starts] * opening(name, pa.scalar(0.0)).to_numpy()
-        running = _accumulate(fraction, added, starts)
+        added[starts] += fraction[starts] * opening(steps, starts, name).to_numpy()
+        running = accumulate(fraction, added, starts)
         books = books.append_column(name, pa.array(running, from_pandas=True))
     return (
         books.append_column("book_shares", from_millionths(held))
         .append_column("book_open", pa.array(is_open))
         .append_column("ignored", pa.array(ignored))
-        .append_column("line", pa.array(_place_in_block(starts, len(steps))))
+        .append_column("line", pa.array(place_in_block(starts, len(steps))))
     )
 
 
@@ -179,9 +177,9 @@ def _chain_blocks(amounts: list[str], effects: pa.Table, starts: np.ndarray) ->
     """Open each block with the closing amounts of the one before. Unknown ones stay NaN."""
     for name in amounts:
         fraction = effects[f"{name.rpartition('_')[0]}_{_PROBE}"].to_numpy()
-        opening = np.roll(_accumulate(fraction, effects[name].to_numpy(), starts), 1)
-        opening[starts] = 0.0
-        effects = effects.append_column(f"opening_{name}", pa.array(opening))
+        carried = np.roll(accumulate(fraction, effects[name].to_numpy(), starts), 1)
+        carried[starts] = 0.0
+        effects = effects.append_column(f"opening_{name}", pa.array(carried))
     return effects
 
 
@@ -190,12 +188,13 @@ def _count_shares(
     moves: list[int],
     bounds: list[int],
     opening_shares: list[int],
-    opening_open: list[bool],
+    last_sides: list[int],
 ) -> tuple[list[int], list[bool], np.ndarray, np.ndarray]:
     """Per row: shares held, whether the book is open, principal kept, and if it was ignored."""
     held_after, open_after = [], []
     kept, ignored = np.ones(len(sides)), np.zeros(len(sides), dtype=bool)
-    for (first, end), held, is_open in zip(pairwise(bounds), opening_shares, opening_open):
+    for (first, end), held, last_side in zip(pairwise(bounds), opening_shares, last_sides):
+        is_open = held != 0 or last_side > 0
         for row in range(first, end):
             if sides[row] > 0:
                 held, is_open = held + moves[row], True
@@ -208,23 +207,3 @@ def _count_shares(
             held_after.append(held)
             open_after.append(is_open)
     return held_after, open_after, kept, ignored
-
-
-def _accumulate(kept: np.ndarray, added: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Solve ``x[i] = kept[i] * x[i - 1] + added[i]`` in every block, by repeated doubling.
-
-    Unlike dividing by a running product, this cannot overflow on a long history. NaN survives
-    a multiplication by zero, so an unknown amount stays unknown after the book closes.
-    """
-    kept, amount = kept.copy(), added.copy()
-    place = _place_in_block(starts, len(added))
-    for bit in range(int(place.max()).bit_length()):
-        reach = 2**bit
-        inside = place[reach:] >= reach
-        amount[reach:] += np.where(inside, kept[reach:] * amount[:-reach], 0.0)
-        kept[reach:] *= np.where(inside, kept[:-reach], 1.0)
-    return amount
-
-
-def _place_in_block(starts: np.ndarray, rows: int) -> np.ndarray:
-    return np.arange(rows) - np.repeat(starts, np.diff(starts, append=rows))

@@ -1,8 +1,8 @@
-"""Arrow plumbing for the two recurrences that no window can express.
+"""Arrow plumbing for the recurrences that no window can express.
 
-Average cost and last-in-first-out matching each need a sequential pass over a block. Spark
-shuffles and sorts the blocks; a task then sees many small blocks per call rather than one,
-which avoids the per-group overhead of ``applyInPandas``.
+Average cost and lot matching each need a sequential pass over a block. Spark shuffles and sorts
+the blocks; a task then sees many small blocks per call rather than one, which avoids the
+per-group overhead of ``applyInPandas``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 
 import lotbook
 from lotbook.schemas import SHARES
+from lotbook.session import limit_arrow_batches_by_rows
 
 # Task code travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(lotbook)
 
 BlockFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
+MILLION = 10**SHARES.scale
 _SHARES = pa.decimal128(SHARES.precision, SHARES.scale)
 _MILLIONTHS = pa.decimal128(SHARES.precision, 0)
 
@@ -39,6 +41,7 @@ def map_blocks(
     It receives a table of whole blocks, each in ``order``, and the index at which each block
     starts. It returns a table with at least the columns of ``schema``.
     """
+    limit_arrow_batches_by_rows(rows.sparkSession)
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
@@ -64,6 +67,35 @@ def from_millionths(millionths: Sequence[int]) -> pa.Array:
     return pa.array(millionths, _MILLIONTHS).view(_SHARES)
 
 
+def opening(rows: pa.Table, starts: np.ndarray, name: str) -> pa.ChunkedArray:
+    """Per block, the ``opening_`` value of a column; 0 if the block begins its history."""
+    zero = pa.scalar(0).cast(rows[name].type)
+    if f"opening_{name}" in rows.column_names:
+        return rows[f"opening_{name}"].take(starts).fill_null(zero)
+    return pa.chunked_array([pa.repeat(zero, len(starts))])
+
+
+def accumulate(kept: np.ndarray, added: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Solve ``x[i] = kept[i] * x[i - 1] + added[i]`` in every block, by repeated doubling.
+
+    Unlike dividing by a running product, this cannot overflow on a long history. NaN survives
+    a multiplication by zero, so an unknown amount stays unknown after the book closes.
+    """
+    kept, amount = kept.copy(), added.copy()
+    place = place_in_block(starts, len(added))
+    for bit in range(int(place.max()).bit_length()):
+        reach = 2**bit
+        inside = place[reach:] >= reach
+        amount[reach:] += np.where(inside, kept[reach:] * amount[:-reach], 0.0)
+        kept[reach:] *= np.where(inside, kept[:-reach], 1.0)
+    return amount
+
+
+def place_in_block(starts: np.ndarray, rows: int) -> np.ndarray:
+    """Each row's number within its block, from 0."""
+    return np.arange(rows) - np.repeat(starts, np.diff(starts, append=rows))
+
+
 def _whole_blocks(
     batches: Iterator[pa.RecordBatch], block_keys: Sequence[str]
 ) -> Iterator[pa.Table]:

@@ -6,31 +6,19 @@ currency at the rate of its own purchase day. A sale's price, fee and rate never
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-from lotbook.functions.trades import (
-    BUY,
-    TRADE_ORDER,
-    is_type,
-    moves_lots,
-    or_zero,
-    shares,
-    signed_shares,
-)
+
+from lotbook.functions.trades import TRADE_ORDER
 from lotbook.operators.average_cost import with_average_cost
 from lotbook.operators.fx import FxRates, rate_trades
-from lotbook.operators.lots import FIFO, LIFO, lot_draws
-from lotbook.operators.relational import stack
-from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, lowest, total
+from lotbook.operators.lot_cost import with_lot_cost
+from lotbook.operators.lots import FIFO, LIFO
+from lotbook.operators.timeline import BLOCK, SPLIT, Timeline
 
 WEIGHTED_AVERAGE = "WEIGHTED_AVERAGE"
 COST_METHODS = (FIFO, LIFO, WEIGHTED_AVERAGE)
 
-# Lot costs enter and leave the running sum as decimals, so a lot that is gone leaves no residue.
-_MONEY = DecimalType(37, 11)
-
 
 def check_method(method: str) -> None:
     """Refuse an unknown cost method before any work is done."""
@@ -50,9 +38,7 @@ def cost_basis(
     reporting-currency cost is also null from the first purchase without a rate.
     """
     check_method(method)
-    timeline = Timeline.plan(ledger, keys, TRADE_ORDER)
-    rated = timeline.cut(rate_trades(ledger, rates).drop("rate_day"))
-    return with_cost(rated, timeline, method).drop(SPLIT, BLOCK, "line")
+    return with_cost(*rated_histories(ledger, rates, keys), method).drop(SPLIT, BLOCK, "line")
 
 
 def uncosted(costs: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
@@ -61,60 +47,17 @@ def uncosted(costs: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     return unknown.groupBy(*keys).agg(F.min("date").alias("since"))
 
 
+def rated_histories(
+    ledger: DataFrame, rates: FxRates, keys: Sequence[str] = ("ticker",)
+) -> tuple[DataFrame, Timeline]:
+    """The ledger's rows, cut into blocks and given their rate, and the timeline that cut them."""
+    timeline = Timeline.plan(ledger, keys, TRADE_ORDER)
+    return rate_trades(timeline.cut(ledger), rates).drop("rate_day"), timeline
+
+
 def with_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:
     """Add the ``cum_cost`` pair, and a ``line`` that rises along each history, to cut rows."""
+    check_method(method)
     if method == WEIGHTED_AVERAGE:
         return with_average_cost(rated, timeline)
-    return _with_lot_cost(rated, timeline, method)
-
-
-def _with_lot_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:
-    """Sum what purchases add and draws release. Draws sort just ahead of their own sale."""
-    releases = _releases(rated, timeline, method)
-    buys = moves_lots() & is_type(BUY)
-    lot = F.struct("price", "fees", "to_sgd")
-    rows = rated.withColumns(
-        {
-            **{name: F.when(buys, cost) for name, cost in _lot_cost(lot, shares()).items()},
-            "move": F.when(moves_lots(), signed_shares()),
-            "is_rated": ~buys.eqNullSafe(True) | F.col("to_sgd").isNotNull(),
-            "is_ledger_row": F.lit(True),
-        }
-    )
-    merged = timeline.then_by("is_ledger_row")
-    summed = merged.running(
-        stack([rows, timeline.reusable(releases)]),
-        sum_qc=total(or_zero("change_qc")),
-        sum_gc=total(or_zero("change_gc")),
-        held=total(or_zero("move")),
-        all_rated=lowest(F.col("is_rated")),
-    ).filter("is_ledger_row")
-    covered = F.col("floor") >= 0
-    return timeline.running(summed, floor=lowest(F.col("held"))).select(
-        *rated.columns,
-        F.when(covered, F.col("sum_qc").cast("double")).alias("cum_cost_qc"),
-        F.when(covered & F.col("all_rated"), F.col("sum_gc").cast("double")).alias("cum_cost_gc"),
-        timeline.line(F.row_number().over(timeline.window)).alias("line"),
-    )
-
-
-def _releases(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:
-    """The (negative) change in cost of every draw, placed at its sale."""
-    place = [name for name in (*timeline.block_keys, *timeline.order) if name not in timeline.keys]
-    draws = lot_draws(rated, timeline, method, [*place, "price", "fees", "to_sgd"])
-    after = _lot_cost(F.col("lot"), F.col("left"))
-    before = _lot_cost(F.col("lot"), F.col("left") + F.col("drawn"))
-    return draws.filter(F.col("sale").isNotNull()).select(
-        *timeline.keys,
-        *(F.col("sale")[name].alias(name) for name in place),
-        *(
-            (or_zero(F.when(F.col("left") > 0, after[name])) - before[name]).alias(name)
-            for name in before
-        ),
-        F.lit(False).alias("is_ledger_row"),
-    )
-
-
-def _lot_cost(lot: Column, remaining: Column) -> dict[str, Column]:
-    cost = remaining.cast("double") * or_zero(lot["price"]) + or_zero(lot["fees"])
-    return {"change_qc": cost.cast(_MONEY), "change_gc": (cost * lot["to_sgd"]).cast(_MONEY)}
+    return with_lot_cost(rated, timeline, method)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.trades import TRADE_ORDER, pairs, sign, signed_shares, trade_amounts
-from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, with_cost
-from lotbook.operators.fx import FxRates, rate_trades
+from lotbook.functions.trades import pairs, sign, signed_shares, trade_amounts
+from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
+from lotbook.operators.fx import FxRates
 from lotbook.operators.timeline import Timeline, ordinal, total
 
 DERIVED_COLUMNS = (
@@ -30,12 +30,11 @@ def enrich_ledger(
 ) -> DataFrame:
     """Add rate, running holding, running cost, values and cash flows to every ledger row."""
     check_method(method)
-    timeline = Timeline.plan(ledger, keys, TRADE_ORDER)
-    rated = timeline.cut(rate_trades(ledger, rates).drop("rate_day"))
+    rated, timeline = rated_histories(ledger, rates, keys)
     return (
         with_cost(with_running_quantity(rated, timeline), timeline, method)
         .withColumns({"sign": sign(), "quantity_signed": signed_shares().cast("double")})
-        .withColumns(trade_amounts(F.col("to_sgd")))
+        .withColumns(trade_amounts())
         .select(*ledger.columns, *DERIVED_COLUMNS)
     )
 

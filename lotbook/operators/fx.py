@@ -103,3 +103,10 @@ def daily_fx(ledger: DataFrame, rates: FxRates, as_of: date) -> DataFrame:
     return rates.attach(calendar, F.col("date")).select(
         "date", F.col("currency").alias("price_currency"), "to_sgd"
     )
+
+
+def latest_fx(rates: FxRates, as_of: date) -> DataFrame:
+    """The rate in force on ``as_of`` for the currency of every FX pair, and its ``rate_day``."""
+    day = F.lit(as_of)
+    bounds = rates.quotes.sparkSession.range(1).withColumns({"first_day": day, "last_day": day})
+    return rates.attach(currency_calendar(bounds, rates.conventions), F.col("date")).drop("date")

@@ -1,224 +1,239 @@
 """Match sales to the lots they draw on, oldest first (FIFO) or newest first (LIFO).
 
-Every trade is an interval of shares, ``(low, high]``, and a sale draws on the lots it overlaps:
-
-* Under FIFO the axis counts all shares ever bought, or ever sold, so sorting by interval end
-  finds all overlaps with windows alone.
-* Under LIFO the axis is the height of the holding. Heights are reused, so a stack decides which
-  of the overlapping lots is the live one.
-
-A long history is matched on two levels. Its blocks are first matched with each other as if
-each were one lot and one sale. Every such *segment* joins the trades of just two blocks, so no
-task sees more than that, even when a single sale closes the whole history.
+Each block is matched on its own, with everything it inherits standing in as one anonymous lot.
+That settles a history of ordinary length in a single shuffle. A split history is left with
+*loose ends*: sales that drew on the anonymous lot, and lots that outlive their block.
+
+Loose ends are matched on two levels. First the blocks are matched with each other, as if each
+were one sale and one lot. Every such match is a *segment* that involves just two blocks, whose
+loose ends are then matched in turn. No task sees more than two blocks' worth of trades, even
+when a single sale closes the whole history.
 """
 
+from collections import deque
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.trades import moves_lots, or_zero, signed_shares
-from lotbook.operators.blockwise import from_millionths, map_blocks, to_millionths
-from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, lowest, so_far, total
+from lotbook.functions.trades import moves_lots, signed_shares
+from lotbook.operators.blockwise import from_millionths, map_blocks, opening, to_millionths
+from lotbook.operators.relational import join_null_safe
+from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
 from lotbook.schemas import SHARES, record
 from lotbook.session import materialize
 
 FIFO, LIFO = "FIFO", "LIFO"
+# Stands for a missing lot or sale among the row numbers of a table.
+NO_ROW = -1
+# ``pending`` is what a sale still needs after a draw, or what would be sold after an open lot.
+_QUANTITIES = ("drawn", "left", "pending")
+
+
+class Matches(NamedTuple):
+    """What :func:`match_lots` finds, in row numbers and millionths of a share."""
+
+    moves: list[int]
+    """The signed shares of each row."""
+    draws: list[tuple[int, int, int, int, int]]
+    """Lot, sale, shares drawn, shares left in the lot, and shares the sale still needs."""
+    open_lots: list[tuple[int, int, int]]
+    """Lot, its remaining shares, and the shares in its block that would be sold after it."""
+    flat_rows: list[int]
+    """The sales that leave nothing held."""
+    oversells: list[int]
+    """The rows at which a block sells more than it holds, and ends."""
 
 
 def lot_draws(
     trades: DataFrame, timeline: Timeline, method: str, details: Sequence[str]
 ) -> DataFrame:
-    """One row per sale and lot that it draws on, and one per lot that is still open.
+    """One row per sale and lot that it draws on, per open lot, and per oversold history.
 
     Args:
-        trades: Ledger rows that ``timeline`` has cut. A history ends at its first oversell.
+        trades: Ledger rows that ``timeline`` has cut.
         timeline: The histories to follow.
         method: ``FIFO`` or ``LIFO``.
-        details: The columns of a trade to carry into the result.
+        details: The columns of a trade to carry into the result, besides its order.
 
     Returns:
-        The keys; ``lot`` and ``sale``, structs of ``details``; ``drawn``, the shares taken; and
-        ``left``, those still in the lot afterwards. An open lot has a null ``sale`` and its
-        remaining shares in ``drawn``.
+        The keys; ``lot`` and ``sale``, structs of the details; ``drawn``, the shares taken; and
+        ``left``, those that stay in the lot. See :func:`is_open_lot` and :func:`is_oversell`.
     """
-    match = {FIFO: _oldest_first, LIFO: _newest_first}.get(method)
-    if match is None:
-        raise ValueError(f"lots are matched {FIFO} or {LIFO}, not {method!r}")
-    moves = trades.filter(moves_lots()).select(
-        *timeline.block_keys,
-        *timeline.order,
-        signed_shares().alias("shares"),
-        F.struct(*details).alias("trade"),
-    )
-    return match(moves, timeline).select(*timeline.keys, "lot", "sale", "drawn", "left")
+    pieces = match_within_blocks(trades, timeline, method, details)
+    columns = [*timeline.keys, "lot", "sale", "drawn", "left"]
+    if not timeline.is_split:
+        return pieces.select(*columns)
+    across = match_across_blocks(pieces.filter(is_loose_end()), timeline, method)
+    return pieces.filter(~is_loose_end()).select(*columns).unionByName(across.select(*columns))
 
 
-def oversold_histories(trades: DataFrame, timeline: Timeline) -> DataFrame:
-    """The keys of the histories that sell more than they hold, and the date they first do."""
-    held = timeline.running(trades.filter(moves_lots()), held=total(signed_shares()))
-    return held.filter(F.col("held") < 0).groupBy(*timeline.keys).agg(F.min("date").alias("since"))
+def is_draw() -> Column:
+    """Whether a row of :func:`lot_draws` matches a sale with a lot."""
+    return F.col("lot").isNotNull() & F.col("sale").isNotNull()
 
 
-def _oldest_first(moves: DataFrame, timeline: Timeline) -> DataFrame:
-    shares, is_lot = F.col("shares"), F.col("shares") > 0
-    bought = total(F.greatest(shares, F.lit(0)))
-    covered = _until_oversold(timeline.running(moves, held=total(shares), bought=bought), timeline)
-    high = F.when(is_lot, F.col("bought")).otherwise(F.col("bought") - F.col("held"))
-    intervals = covered.withColumns({"is_lot": is_lot, "high": high}).withColumn(
-        "low", F.col("high") - F.abs(shares)
-    )
-    if timeline.is_split:
-        blocks = _block_intervals(intervals.filter(SPLIT), timeline)
-        pieces = _overlap_by_segment(intervals, _overlap(blocks, timeline.keys), timeline)
-    else:
-        pieces = _overlap(intervals.withColumn("edge", F.col("high")), timeline.keys)
-    return pieces.withColumn("left", F.col("lot_edge") - F.col("high"))
-
-
-def _newest_first(moves: DataFrame, timeline: Timeline) -> DataFrame:
-    covered = _until_oversold(timeline.running(moves, held=total(F.col("shares"))), timeline)
-    intervals = covered.withColumn("low", F.col("held") - F.greatest("shares", F.lit(0)))
-    pieces = _unstack(intervals, timeline.block_keys, timeline.order)
-    if not timeline.is_split:
-        return pieces
-    # What a block leaves unmatched are sales that reach below it and lots that outlive it.
-    pieces = materialize(pieces)
-    unmatched = F.col(SPLIT) & (F.col("lot").isNull() | F.col("sale").isNull())
-    rest = pieces.filter(unmatched).select(
-        *timeline.block_keys,
-        F.col("sale").isNull().alias("is_lot"),
-        F.coalesce("lot", "sale").alias("trade"),
-        "low",
-        "high",
-    )
-    size = F.col("high") - F.col("low")
-    blocks = _block_intervals(rest, timeline).withColumn(
-        "shares", F.when(F.col("is_lot"), size).otherwise(-size)
-    )
-    segments = _unstack(blocks, timeline.keys, [BLOCK, "is_lot"])
-    across = _overlap_by_segment(rest, segments, timeline, edge="low").withColumn(
-        "left", F.col("low") - F.col("lot_edge")
-    )
-    return pieces.filter(~unmatched).unionByName(across, allowMissingColumns=True)
+def is_open_lot() -> Column:
+    """Whether a row is a lot that is never sold out. ``drawn`` is what remains of it."""
+    return F.col("sale").isNull()
+
 
+def is_oversell() -> Column:
+    """Whether a row is the sale of more than was held, at which its history ends."""
+    return F.col("drawn") == 0
 
-def _until_oversold(moves: DataFrame, timeline: Timeline) -> DataFrame:
-    return timeline.running(moves, floor=lowest(F.col("held"))).filter(F.col("floor") >= 0)
 
+def is_loose_end() -> Column:
+    """Whether a row of :func:`match_within_blocks` still has to be matched across blocks."""
+    return F.col(SPLIT) & ~is_draw() & ~is_oversell()
 
-def _block_intervals(intervals: DataFrame, timeline: Timeline) -> DataFrame:
-    """A block's lots as one interval and its sales as another, with the block as the trade."""
-    return (
-        intervals.groupBy(*timeline.block_keys, "is_lot")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .withColumns({"trade": F.col(BLOCK), "edge": F.col("high")})
+
+def match_within_blocks(
+    trades: DataFrame, timeline: Timeline, method: str, details: Sequence[str]
+) -> DataFrame:
+    """Match each block on its own, up to the first oversell of its history."""
+    if method not in (FIFO, LIFO):
+        raise ValueError(f"lots are matched {FIFO} or {LIFO}, not {method!r}")
+    moves = trades.filter(moves_lots()).select(
+        *timeline.block_keys,
+        signed_shares().alias("shares"),
+        F.struct(*timeline.order, *details).alias("trade"),
     )
+    blocks = moves.repartition(*timeline.block_keys)
+    if not timeline.is_split:
+        return _match(blocks, timeline.block_keys, timeline.order, method)
+    held = F.greatest(F.sum(F.sum("shares")).over(before(timeline.across_blocks)), F.lit(0))
+    openings = moves.filter(SPLIT).groupBy(*timeline.block_keys).agg(held.alias("opening_shares"))
+    blocks = timeline.join_blocks(blocks, openings)
+    pieces = materialize(_match(blocks, timeline.block_keys, timeline.order, method))
+    ends = (
+        pieces.filter(F.col(SPLIT) & is_oversell())
+        .groupBy(*timeline.keys)
+        .agg(F.min(BLOCK).alias("last_block"))
+    )
+    is_later = F.col(BLOCK) > F.col("last_block")
+    return join_null_safe(pieces, F.broadcast(ends), timeline.keys, "anti", is_later)
 
 
-def _overlap(intervals: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Cut each group's gap-free lots and sales at all their ends, into pieces of one lot.
+def match_across_blocks(loose_ends: DataFrame, timeline: Timeline, method: str) -> DataFrame:
+    """Turn loose ends into draws and open lots, each with its ``sale_block``.
 
-    Read from the top down, the lot and the sale that cover a piece are the last ones seen.
+    The loose lots of a block, and likewise its loose sales, lie end to end on an axis of shares.
+    A segment covers a stretch of both axes, and a trade that straddles segments is clipped.
     """
-    downwards = Window.partitionBy(*groups).orderBy(F.desc("high"))
-    is_lot = F.col("is_lot")
-
-    def last_seen(kind: Column, name: str) -> Column:
-        return F.last(F.when(kind, F.col(name)), ignorenulls=True).over(so_far(downwards))
-
-    pieces = intervals.select(
-        *groups,
-        last_seen(is_lot, "trade").alias("lot"),
-        last_seen(is_lot, "edge").alias("lot_edge"),
-        last_seen(~is_lot, "trade").alias("sale"),
-        F.coalesce(F.lead("high").over(downwards), "low").alias("low"),
-        "high",
+    start = F.when(is_open_lot(), F.col("pending")).otherwise(F.col("left"))
+    ends = loose_ends.select(
+        *timeline.block_keys,
+        is_open_lot().alias("is_lot"),
+        F.coalesce("lot", "sale").alias("trade"),
+        start.alias("low"),
+        (start + F.col("drawn")).alias("high"),
+    )
+    low, high = F.greatest("low", "segment_low"), F.least("high", "segment_high")
+    overlaps = (F.col("is_lot") == F.col("of_lots")) & (low < high)
+    segment = [*timeline.keys, "lot_block", "sale_block"]
+    clipped = timeline.join_blocks(ends, _segments(ends, timeline, method), overlaps).select(
+        *segment,
+        _signed(high - low).alias("shares"),
+        F.col("trade").withField("beyond", low - F.col("low")).alias("trade"),
+    )
+    return _match(clipped.repartition(*segment), segment, timeline.order, method).select(
+        *segment,
+        *(F.col(side).dropFields("beyond").alias(side) for side in ("lot", "sale")),
+        "drawn",
+        (F.col("left") + F.col("lot.beyond")).alias("left"),
     )
-    return pieces.withColumn("drawn", F.col("high") - F.col("low")).filter(F.col("drawn") > 0)
-
 
-def _overlap_by_segment(
-    intervals: DataFrame, segments: DataFrame, timeline: Timeline, edge: str = "high"
-) -> DataFrame:
-    """Clip trades to the segments of their block, and overlap each segment on its own.
 
-    ``lot_edge`` in the result is the unclipped ``edge`` of the lot.
-    """
-    sides = F.array(
-        F.struct(F.lit(True).alias("segment_of_lots"), F.col("lot").alias(BLOCK)),
-        F.struct(F.lit(False).alias("segment_of_lots"), F.col("sale").alias(BLOCK)),
+def match_lots(trades: pa.Table, starts: np.ndarray, method: str) -> Matches:
+    """Walk the signed ``shares`` of whole blocks. Inherited shares are the lot ``NO_ROW``."""
+    moves = to_millionths(trades["shares"])
+    found = Matches(moves, draws=[], open_lots=[], flat_rows=[], oversells=[])
+    next_out = -1 if method == LIFO else 0
+    inherited = to_millionths(opening(trades, starts, "shares"))
+    for (first, end), held in zip(pairwise([*starts.tolist(), len(moves)]), inherited):
+        lots = deque([[NO_ROW, held]] if held else [])
+        for row in range(first, end):
+            move = moves[row]
+            held += move
+            if held < 0:
+                found.oversells.append(row)
+                break
+            if move > 0:
+                lots.append([row, move])
+            elif move and not held:
+                found.flat_rows.append(row)
+            while move < 0:
+                lot = lots[next_out]
+                drawn = min(lot[1], -move)
+                lot[1] -= drawn
+                move += drawn
+                found.draws.append((lot[0], row, drawn, lot[1], -move))
+                if not lot[1]:
+                    del lots[next_out]
+        behind = 0
+        for row, remaining in lots if method == LIFO else reversed(lots):
+            if row != NO_ROW:
+                found.open_lots.append((row, remaining, behind))
+                behind += remaining
+    return found
+
+
+def _segments(ends: DataFrame, timeline: Timeline, method: str) -> DataFrame:
+    """Match whole blocks, and list each match under its lot block and under its sale block."""
+    blocks = ends.groupBy(*timeline.keys, BLOCK, "is_lot").agg(
+        _signed(F.max("high") - F.min("low")).alias("shares"),
+        F.struct(BLOCK, "is_lot", F.min("low").alias("base")).alias("trade"),
     )
-    per_block = segments.select(
+    matched = _match(blocks.repartition(*timeline.keys), timeline.keys, [BLOCK, "is_lot"], method)
+
+    def stretch(side: str, rest: str) -> Column:
+        low = F.col(f"{side}.base") + F.col(rest)
+        return F.struct(
+            F.col(f"{side}.{BLOCK}").alias(BLOCK),
+            F.col(f"{side}.is_lot").alias("of_lots"),
+            low.alias("segment_low"),
+            (low + F.col("drawn")).alias("segment_high"),
+        )
+
+    return matched.select(
         *timeline.keys,
         F.lit(True).alias(SPLIT),
-        F.inline(sides),
-        F.struct("lot", "sale").alias("segment"),
-        F.col("low").alias("segment_low"),
-        F.col("high").alias("segment_high"),
-    )
-    reaches_into = (
-        (F.col("is_lot") == F.col("segment_of_lots"))
-        & (F.col("low") < F.col("segment_high"))
-        & (F.col("high") > F.col("segment_low"))
+        *(F.col(f"{side}.{BLOCK}").alias(f"{side}_block") for side in ("lot", "sale")),
+        F.inline(F.array(stretch("lot", "left"), stretch("sale", "pending"))),
     )
-    clipped = timeline.join_blocks(intervals, per_block, reaches_into).withColumns(
-        {
-            "edge": F.col(edge),
-            "low": F.greatest("low", "segment_low"),
-            "high": F.least("high", "segment_high"),
-        }
-    )
-    return _overlap(clipped, [*timeline.keys, "segment"])
 
 
-def _unstack(intervals: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Match each group newest first. What stays unmatched has a null ``lot`` or ``sale``."""
-    trade = intervals.schema["trade"].dataType
+def _signed(size: Column) -> Column:
+    return F.when(F.col("is_lot"), size).otherwise(-size)
+
+
+def _match(moves: DataFrame, groups: Sequence[str], order: Sequence[str], method: str) -> DataFrame:
+    """Match ``moves``, which are partitioned by ``groups``, by the ``order`` fields of a trade."""
+    trade = moves.schema["trade"].dataType
     schema = record(
-        intervals.select(*groups).schema,
-        lot=trade,
-        sale=trade,
-        base=SHARES,
-        drawn=SHARES,
-        left=SHARES,
-    )
-    narrow = intervals.repartition(*groups).select(*groups, *order, "shares", "low", "trade")
-    return (
-        map_blocks(narrow, groups, order, _pop_lots, schema)
-        .withColumn("low", F.col("base") + F.col("left"))
-        .withColumn("high", F.col("low") + F.col("drawn"))
+        moves.select(*groups).schema, lot=trade, sale=trade, **dict.fromkeys(_QUANTITIES, SHARES)
     )
+    fields = [f"trade.{name}" for name in order]
+    return map_blocks(moves, groups, fields, partial(_list_matches, method), schema)
 
 
-def _pop_lots(trades: pa.Table, starts: np.ndarray) -> pa.Table:
-    unmatched = to_millionths(trades["shares"])
-    pieces = []
-    for first, end in pairwise([*starts.tolist(), len(trades)]):
-        open_lots = []
-        for row in range(first, end):
-            if unmatched[row] > 0:
-                open_lots.append(row)
-            while unmatched[row] < 0 and open_lots:
-                lot = open_lots[-1]
-                drawn = min(unmatched[lot], -unmatched[row])
-                unmatched[lot] -= drawn
-                unmatched[row] += drawn
-                pieces.append((lot, lot, row, drawn, unmatched[lot]))
-                if not unmatched[lot]:
-                    open_lots.pop()
-    pieces += [(row, row, None, rest, 0) for row, rest in enumerate(unmatched) if rest > 0]
-    pieces += [(row, None, row, -rest, 0) for row, rest in enumerate(unmatched) if rest < 0]
-    anchors, lots, sales, drawn, left = zip(*pieces)
-    return (
-        trades.drop_columns("trade")
-        .take(pa.array(anchors))
-        .rename_columns({"low": "base"})
-        .append_column("lot", trades["trade"].take(pa.array(lots, pa.int64())))
-        .append_column("sale", trades["trade"].take(pa.array(sales, pa.int64())))
-        .append_column("drawn", from_millionths(drawn))
-        .append_column("left", from_millionths(left))
+def _list_matches(method: str, trades: pa.Table, starts: np.ndarray) -> pa.Table:
+    found = match_lots(trades, starts, method)
+    lots, sales, *quantities = zip(
+        *found.draws,
+        *((lot, NO_ROW, remaining, 0, behind) for lot, remaining, behind in found.open_lots),
+        *((NO_ROW, sale, 0, 0, 0) for sale in found.oversells),
     )
+    sides = {"lot": np.array(lots), "sale": np.array(sales)}
+    listed = trades.drop_columns("trade").take(np.maximum(*sides.values()))
+    for name, rows in sides.items():
+        listed = listed.append_column(name, trades["trade"].take(pa.array(rows, mask=rows == NO_ROW)))
+    for name, millionths in zip(_QUANTITIES, quantities):
+        listed = listed.append_column(name, from_millionths(millionths))
+    return listed

@@ -60,7 +60,7 @@ def decode_responses(payloads: DataFrame, requested_range: str | None = None) ->
     results = parsed.select(
         *ENVELOPE,
         is_one_object.eqNullSafe(True).alias("is_json"),
-        F.get(body["chart"]["result"], 0).alias("result"),
+        F.when(is_one_object, F.get(body["chart"]["result"], 0)).alias("result"),
     )
     meta_problem = (
         F.when(~F.col("is_json"), "bad_json")

@@ -1,6 +1,8 @@
 """The security master: which ids to describe, their attributes, and their surrogate keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.conventions import SINGAPORE, Conventions
@@ -17,16 +19,16 @@ _LEGACY_BOUNDS = ("reg_start", "reg_end", "pre_start")
 DESCRIPTION = tuple(name for name in SECURITIES.names if name != "sec_ik")
 
 
-def fx_ids(like: DataFrame, conventions: Conventions = SINGAPORE) -> DataFrame:
-    """The ``requested_id`` of each FX pair, in the session of ``like``."""
-    ids = F.lit(list(conventions.fx_symbols)).cast("array<string>")
-    return like.sparkSession.range(0, 1, 1, 1).select(F.explode(ids).alias("requested_id"))
+def listed_ids(spark: SparkSession, ids: Iterable[str]) -> DataFrame:
+    """A short list of ids as a frame of ``requested_id``."""
+    literals = F.lit(list(ids)).cast("array<string>")
+    return spark.tvf.explode(literals).toDF("requested_id")
 
 
 def ticker_universe(ledger: DataFrame, conventions: Conventions = SINGAPORE) -> DataFrame:
     """The ``requested_id`` of every ticker ever traded and of each FX pair, once each."""
     tickers = ledger.select(F.col("ticker").alias("requested_id"))
-    return tickers.unionByName(fx_ids(ledger, conventions)).distinct()
+    return tickers.unionByName(listed_ids(ledger.sparkSession, conventions.fx_symbols)).distinct()
 
 
 def select_refresh_targets(securities: DataFrame, listed: DataFrame | None = None) -> DataFrame:

@@ -60,8 +60,8 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
     export with the key are inserted. A ledger that records ``exported_at`` and ``row_id`` keeps
     this true when an export arrives in parts or is loaded twice.
     """
-    key = list(key)
-    claims = materialize(accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim")))
+    key, typed = list(key), materialize(typed)
+    claims = accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim"))
     known = stack([stored, typed.select(*LOAD_ORDER).limit(0)]).join(
         broadcast_if_small(claims.select(*key)), key, "semi"
     )

@@ -8,7 +8,7 @@ none is long the plan is a plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -143,10 +143,6 @@ class Timeline:
         """The blocks of one history in order, for frames with one row per block."""
         return Window.partitionBy(*self.keys, SPLIT).orderBy(BLOCK)
 
-    def then_by(self, *tie_breakers: str) -> "Timeline":
-        """The same blocks in a finer order, for rows that have already been :meth:`cut`."""
-        return replace(self, order=(*self.order, *tie_breakers))
-
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the block columns that the other methods expect. This does not shuffle."""
         if not self.is_split:
@@ -155,12 +151,14 @@ class Timeline:
             joined = join_null_safe(rows, F.broadcast(self.cuts), self.keys, "left")
         else:
             joined = rows.withColumn("_cuts", self.cuts.scalar())
-        joined = joined.withColumns({SPLIT: F.col("_cuts").isNotNull(), BLOCK: F.lit(0)})
+        joined = joined.withColumns(
+            {SPLIT: F.col("_cuts").isNotNull(), BLOCK: F.lit(0), "_place": F.struct(*self.order)}
+        )
         # A row's block is the number of cuts at or before it, found by binary search.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get("_cuts", F.col(BLOCK) + (2**bit - 1)) <= F.struct(*self.order)
+            passed = F.get("_cuts", F.col(BLOCK) + (2**bit - 1)) <= F.col("_place")
             joined = joined.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, 2**bit).otherwise(0))
-        return joined.drop("_cuts")
+        return joined.drop("_cuts", "_place")
 
     def join_blocks(
         self, rows: DataFrame, per_block: DataFrame, where: Column | None = None

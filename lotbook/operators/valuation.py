@@ -10,9 +10,8 @@ from lotbook.functions.clock import through
 from lotbook.functions.profit import market_values, profits
 from lotbook.functions.trades import TRADE_ORDER, or_zero, pairs, signed_shares, trade_amounts
 from lotbook.operators.bars import latest_prices
-from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, with_cost
-from lotbook.operators.fx import FxRates, rate_trades
-from lotbook.operators.timeline import Timeline
+from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
+from lotbook.operators.fx import FxRates
 
 HOLDING = ("ticker", "currency")
 POSITION = ("security_name", *HOLDING)
@@ -41,13 +40,16 @@ def value_positions(
         method: The cost method.
         rates: Exchange rates, by default those in ``bars``.
         cost_keys: What one cost history covers.
-        position_keys: What one position covers; these must include ``cost_keys``. A position
+        position_keys: What one position covers; at most one history and holding. A position
             shows its history's cost as of its own last row, so with the default keys a renamed
             security counts cost under both names. Leave the name out to avoid that.
     """
+    check_method(method)
+    if missing := {*cost_keys, *HOLDING} - set(position_keys):
+        raise ValueError(f"position keys must include {', '.join(sorted(missing))}")
     rates = rates or FxRates.from_bars(bars)
-    costed = costed_trades(ledger, rates, as_of, method, cost_keys, position_keys)
-    positions = aggregate_positions(costed, position_keys)
+    histories = rated_histories(trades_through(ledger, as_of, position_keys), rates, cost_keys)
+    positions = aggregate_positions(with_cost(*histories, method), position_keys)
     return (
         mark_to_market(positions, bars, rates, as_of)
         .withColumns(profits())
@@ -85,24 +87,11 @@ def quantity_held() -> Column:
     return F.sum(signed_shares()).alias("quantity_signed")
 
 
-def costed_trades(
-    ledger: DataFrame,
-    rates: FxRates,
-    as_of: date,
-    method: str,
-    cost_keys: Sequence[str],
-    position_keys: Sequence[str],
-) -> DataFrame:
-    """The rows through ``as_of`` with their rate, running cost, ``line`` and amounts."""
-    check_method(method)
-    if not set(cost_keys) <= set(position_keys):
-        raise ValueError("a position must lie within one cost history")
-    trades = ledger.filter(through("date", as_of)).select(
-        *dict.fromkeys([*position_keys, *HOLDING]), *TRADE_ORDER, "type", "quantity", "price", "fees"
+def trades_through(ledger: DataFrame, as_of: date, keys: Sequence[str] = POSITION) -> DataFrame:
+    """The rows and columns that valuing positions by ``keys`` needs. Costing prunes no column."""
+    return ledger.filter(through("date", as_of)).select(
+        *keys, *TRADE_ORDER, "type", "quantity", "price", "fees"
     )
-    timeline = Timeline.plan(trades, cost_keys, TRADE_ORDER)
-    rated = timeline.cut(rate_trades(trades, rates).drop("rate_day"))
-    return with_cost(rated, timeline, method).withColumns(trade_amounts(F.col("to_sgd")))
 
 
 def aggregate_positions(costed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,7 +105,8 @@ def aggregate_positions(costed: DataFrame, keys: Sequence[str]) -> DataFrame:
         amount = F.sum(name)
         return (F.when(fully_rated, amount) if name.endswith("_gc") else amount).alias(name)
 
-    return costed.groupBy(*keys).agg(
+    positions = costed.withColumns(trade_amounts()).groupBy(*keys)
+    return positions.agg(
         quantity_held(),
         F.sum(or_zero("fees")).alias("fees"),
         flow("fees_gc"),

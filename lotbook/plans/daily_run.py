@@ -90,7 +90,7 @@ def value_stores(
 ) -> DataFrame:
     """Value the stored ledger at the stored prices."""
     bars = PriceStore(spark, stores.prices).bars()
-    ledger = ledger_table(spark, stores.ledger).read()
+    ledger = ledger_table(spark, stores.ledger).require().read()
     return value_positions(ledger, bars, as_of, method, FxRates.from_bars(bars, conventions))
 
 

@@ -40,7 +40,7 @@ def sync_ledger(sheet: DataFrame, location: str) -> Table:
     ledger.record(AUDIT, audit, audit.columns)
 
     delta = ledger_delta(classified)
-    if not delta.isEmpty():
+    if not ledger.version or not delta.isEmpty():
         ledger.append(number_trades(delta, last_seq))
     return ledger
 

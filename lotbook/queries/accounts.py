@@ -129,9 +129,7 @@ def pnl_by_cost_method(spark: SparkSession, folder: str, as_of: date = VALUATION
 def open_lots(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY) -> DataFrame:
     """The unsold lots under FIFO and LIFO, with cost, age and unrealised profit."""
     data = Snapshot(spark, folder)
-    lots, oversold = gains.open_lots(data.ledger, data.bars, data.rates, as_of)
-    report_tickers(oversold, "oversold")
-    return lots
+    return _reporting_oversold(gains.open_lots(data.ledger, data.bars, data.rates, as_of))
 
 
 def realised_gains_fifo(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,9 +191,7 @@ def split_adjusted_lots(spark: SparkSession, folder: str, as_of: date = VALUATIO
     """The unsold lots with all trades restated for the splits since."""
     data, found = Snapshot(spark, folder), materialize(share_splits(spark, folder, as_of))
     ledger, bars = splits.adjust_ledger(data.ledger, found), splits.adjust_bars(data.bars, found)
-    lots, oversold = gains.open_lots(ledger, bars, data.rates, as_of)
-    report_tickers(oversold, "oversold")
-    return lots
+    return _reporting_oversold(gains.open_lots(ledger, bars, data.rates, as_of))
 
 
 def split_adjusted_prices(
@@ -215,5 +211,9 @@ def _running_cost(data: Snapshot, method: str, issue: str) -> DataFrame:
 
 
 def _realised_gains(data: Snapshot, method: str) -> DataFrame:
-    report_tickers(gains.oversold_tickers(data.ledger), "oversold")
-    return gains.realised_gains(data.ledger, data.rates, method)
+    return _reporting_oversold(gains.realised_gains(data.ledger, data.rates, method))
+
+
+def _reporting_oversold(report: gains.LotReport) -> DataFrame:
+    report_tickers(report.oversold, "oversold")
+    return report.rows

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,16 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def limit_arrow_batches_by_rows(spark: SparkSession) -> None:
+    """Lift the byte limit on Arrow batches, unless the user has set one.
+
+    To enforce it, Spark measures a batch after every row, which takes longer than sorting and
+    sending the row. The limit on rows per batch stays.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(2**31 - 1))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,6 +1,7 @@
 """CSV and JSON-lines files: worksheet exports, quote responses and dumps of bar documents."""
 
 import csv
+import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -18,14 +19,11 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Quotes are doubled as in RFC 4180. Spark's default of a backslash corrupts Windows paths.
 _CSV = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
-    "csv": {
-        **_CSV,
-        "quoteAll": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": False},
 }
+# With a null marker that no sheet holds, a bare empty cell is null and a quoted one is empty.
+_CSV_READ_OPTIONS = {**_CSV, "multiLine": True, "nullValue": "\0"}
 
 
 def land(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -85,14 +83,19 @@ def _read_csv_sheet(spark: SparkSession, folder: str) -> DataFrame:
     )
     parts = []
     for header, paths in layouts:
-        names = next(csv.reader([header.removeprefix("﻿")]))
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
         _require_columns(names, paths[0])
         names = [name if name in _SHEET.names else f"_extra{i}" for i, name in enumerate(names)]
-        reader = spark.read.schema(_all_text(names)).options(**_CSV, multiLine=True)
-        parts.append(reader.csv([unquote(path) for path in paths]).select(*_SHEET.names))
+        reader = spark.read.schema(_all_text(names)).options(**_CSV_READ_OPTIONS)
+        parts.append(reader.csv([_literal_path(uri) for uri in paths]).select(*_SHEET.names))
     return stack(parts) if parts else spark.read.schema(_all_text(_SHEET.names)).csv(folder)
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which no character acts as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _all_text(names: Collection[str]) -> StructType:
     return record(**dict.fromkeys(names, TEXT))
 

@@ -13,6 +13,11 @@ class Folder:
         self._root = context._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, which does not depend on the working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern))]

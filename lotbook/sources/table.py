@@ -57,6 +57,12 @@ class Table:
         """The labels of the stored partitions."""
         return set(self._folders)
 
+    def require(self) -> "Table":
+        """This table, which must exist, so that a mistyped location cannot pass for empty."""
+        if not self.version:
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return self
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions to which ``rows`` belong."""
         if self.partition is None:
@@ -80,7 +86,7 @@ class Table:
         """Start an unpartitioned table from existing Parquet files, which stay untouched."""
         if self.version or self.partition is not None:
             raise ValueError("only a new, unpartitioned table can adopt files")
-        self._commit({_WHOLE: [path]})
+        self._commit({_WHOLE: [Folder(self.spark, path).uri]})
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none."""
@@ -119,9 +125,7 @@ class Table:
 
     def recorded(self, log: str) -> DataFrame:
         """Read a log written by :meth:`record`."""
-        side = Table(self.spark, f"{self.location}/{log}", StructType())
-        if not side.version:
-            raise FileNotFoundError(f"nothing has been recorded in {side.location}")
+        side = Table(self.spark, f"{self.location}/{log}", StructType()).require()
         side.schema = StructType.fromJson(side.properties["schema"])
         return side.read()
 

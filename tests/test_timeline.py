@@ -1,0 +1,62 @@
+"""Cutting long histories into blocks changes no running value, and does spread the work."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from lotbook.operators.timeline import (
+    BLOCK,
+    MIN_BLOCK_ROWS,
+    SPLIT,
+    Timeline,
+    lowest,
+    ordinal,
+    previous,
+    running,
+    total,
+)
+from tests.support.compare import assert_same_rows
+
+
+def skewed_rows(spark, count):
+    """A third of the rows have the null key and one time; the rest form 1,000 short histories."""
+    is_cold = F.col("id") % 3 > 0
+    return spark.range(count).select(
+        "id",
+        F.when(is_cold, F.pmod(F.hash("id"), F.lit(1000))).alias("key"),
+        F.when(is_cold, F.col("id") % 7).otherwise(0).alias("time"),
+        (F.hash("id", F.lit(1)) % 100).alias("value"),
+    )
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_measures_equal_a_plain_window(spark, tiny_blocks, keys):
+    rows, value = skewed_rows(spark, 3000), F.col("value")
+    found = running(
+        rows, keys, ["time", "id"], n=ordinal(), sum=total(value), low=lowest(value), lag=previous(value)
+    )
+    window = Window.partitionBy(*keys).orderBy("time", "id")
+    expected = {"n": F.row_number(), "sum": F.sum(value), "low": F.min(value), "lag": F.lag(value)}
+    assert_same_rows(found, rows.withColumns({name: f.over(window) for name, f in expected.items()}))
+
+
+def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark, settings):
+    settings({MIN_BLOCK_ROWS: "3000"})
+    rows = skewed_rows(spark, 300_000)
+    timeline = Timeline.plan(rows, ["key"], ["time", "id"])
+    blocks = timeline.cut(rows).groupBy("key", SPLIT, BLOCK).count().collect()
+    assert max(block["count"] for block in blocks) < 4500
+    assert {block.key for block in blocks if block[SPLIT]} == {None}
+
+
+def test_the_number_of_blocks_does_not_grow_with_the_rows(spark, tiny_blocks):
+    small, large = (
+        Timeline.plan(skewed_rows(spark, count), ["key"], ["id"]) for count in (20_000, 400_000)
+    )
+    assert 30 < small.most_cuts < 55
+    assert 30 < large.most_cuts < 55
+
+
+def test_ordinary_histories_are_not_cut(spark):
+    rows = skewed_rows(spark, 3000)
+    assert Timeline.plan(rows, ["key"], ["id"]).cut(rows) is rows
