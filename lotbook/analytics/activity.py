@@ -8,7 +8,7 @@ from lotbook.functions.trades import BUY, SELL, clean_value, is_priced_trade, is
 
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 5_000
-# 2**14 registers give distinct counts a standard error of 0.8%.
+# Distinct counts are exact up to 2**14, and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
 
@@ -76,7 +76,7 @@ def rolling_active_counts(ledger: DataFrame, window_days: int = 30) -> DataFrame
         .groupBy(F.to_date("date").alias("traded"))
         .agg(
             F.count("*").alias("trades"),
-            *(F.hll_sketch_agg(item, SKETCH_BITS).alias(name) for name, item in distinct.items()),
+            *(F.theta_sketch_agg(item, SKETCH_BITS).alias(name) for name, item in distinct.items()),
         )
     )
     windows = F.sequence("traded", F.date_add("traded", window_days - 1))
@@ -86,7 +86,10 @@ def rolling_active_counts(ledger: DataFrame, window_days: int = 30) -> DataFrame
         .agg(
             F.max("traded").alias("last_traded"),
             F.sum("trades").alias("trades"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct),
+            *(
+                F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+                for name in distinct
+            ),
         )
         .filter(F.col("last_traded") == F.col("day"))
         .drop("last_traded")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotbook.analytics.fees import FeeSchedules
 from lotbook.analytics.ledger_checks import with_market_close
 from lotbook.functions.trades import is_priced_trade, or_zero
-from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import lookup
 from lotbook.session import materialize
 
 # The least spread of each trait, in natural-log units. Without it, an account that always pays
@@ -37,9 +37,9 @@ def trade_anomaly_scores(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         F.array(*(F.count_if(F.col("slot") == n) for n in range(2 * _DAY_SLOTS))).alias("slots"),
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MIN_SPREADS),
     )
-    accounts = materialize(traits.groupBy("currency", "account").agg(habits.alias("own")))
-    currencies = materialize(traits.groupBy("currency").agg(habits.alias("peers")))
-    profiles = join_null_safe(accounts, currencies, ["currency"]).select(
+    accounts = traits.groupBy("currency", "account").agg(habits.alias("own"))
+    currencies = traits.groupBy("currency").agg(habits.alias("peers"))
+    profiles = lookup(accounts, currencies, ["currency"]).select(
         "currency", "account", *_usual_values(), _slot_scores().alias("slot_scores")
     )
     scores = {
@@ -47,7 +47,7 @@ def trade_anomaly_scores(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         for name in MIN_SPREADS
     } | {"timing": F.get("slot_scores", "slot")}
     ranked = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
-    return join_null_safe(traits, profiles, ["currency", "account"], "left").select(
+    return lookup(traits, profiles, ["currency", "account"]).select(
         "seq",
         "account",
         "ticker",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.symbols import stored_symbol
-from lotbook.operators.bars import BAR_KEY, INSTRUMENT, SERIES
-from lotbook.operators.relational import join_null_safe, label_rows, stack
+from lotbook.operators.bars import BAR_KEY, INSTRUMENT, SERIES, symbols_of
+from lotbook.operators.relational import label_rows, stack
 from lotbook.operators.responses import FETCH_ORDER, usable
 from lotbook.operators.securities import listed_ids
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, previous, running, total
 from lotbook.schemas import QUOTE
 from lotbook.session import materialize
@@ -55,14 +56,16 @@ def bar_quality_checks(bars: DataFrame) -> DataFrame:
         "bad_range": (F.greatest(*prices) > F.col("high")) | (F.least(*prices) < F.col("low")),
     }
     day_key = [*SERIES, "timestamp"]
-    days = bars.groupBy(*day_key).agg(
-        F.max("precedence").alias("best"),
-        F.count("*").alias("copies"),
-        *(F.max_by(name, "precedence").alias(name) for name in ("bar_id", "close")),
+    days = materialize(
+        bars.groupBy(*day_key).agg(
+            F.max("precedence").alias("best"),
+            F.count("*").alias("copies"),
+            *(F.max_by(name, "precedence").alias(name) for name in ("bar_id", "close")),
+        )
     )
     contested = days.filter(F.col("copies") > 1).select(*day_key, "best")
     outranked = F.col("precedence") < F.col("best")
-    superseded = join_null_safe(bars, contested, day_key, "semi", outranked)
+    superseded = lookup(bars, contested, day_key, "semi", outranked)
     close = F.col("close")
     earlier = F.lag("close").over(Window.partitionBy(*SERIES).orderBy("timestamp"))
     jumps = (
@@ -145,7 +148,7 @@ def bar_revisions(fetched: DataFrame) -> DataFrame:
 def history_drift(histories: DataFrame, stored: DataFrame) -> DataFrame:
     """Per symbol, how its stored closes differ from a freshly fetched full history."""
     fresh = materialize(_closes_by_symbol(histories, "fresh"))
-    old = stored.join(fresh.select("symbol").distinct(), "symbol", "semi")
+    old = lookup(stored, symbols_of(fresh), ["symbol"], "semi")
     days = fresh.join(_closes_by_symbol(old, "stored"), ["symbol", "timestamp"], "full")
     on_both = F.col("is_fresh") & F.col("is_stored")
     new_close, old_close = F.col("fresh"), F.col("stored")

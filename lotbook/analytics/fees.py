@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.clock import midnight
 from lotbook.functions.trades import clean_value, is_priced_trade
-from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import lookup
 from lotbook.session import materialize
 
 # A minimum fee shows as a pile of equal fees at the bottom; a low quantile lands in the pile.
@@ -33,11 +33,11 @@ class FeeSchedules:
         """Learn from priced trades whose fees are known."""
         fee = F.col("fees")
         minimum = F.percentile_approx(F.when(fee > 0, fee), MINIMUM_QUANTILE).alias("minimum")
-        minimums = materialize(trades.groupBy("currency").agg(minimum))
+        minimums = trades.groupBy("currency").agg(minimum)
         # A trade that paid the minimum says nothing about the rate.
         paid_rate = F.when(fee > F.col("minimum"), F.try_divide(fee, clean_value()))
         levels = materialize(
-            join_null_safe(trades, minimums, ["currency"], "left")
+            lookup(trades, minimums, ["currency"])
             .rollup("currency", "account")
             .agg(
                 F.bit_count(F.grouping_id()).alias("rolled_up"),
@@ -71,8 +71,8 @@ class FeeSchedules:
             term("minimum", "_currency"), term("rate", "_account", "_currency") * clean_value()
         )
         is_charged = term("charged_share", "_account", "_currency") >= 0.5
-        known = join_null_safe(trades, self.currencies, ["currency"], "left")
-        return join_null_safe(known, self.accounts, ["currency", "account"], "left").select(
+        known = lookup(trades, self.currencies, ["currency"])
+        return lookup(known, self.accounts, ["currency", "account"]).select(
             *trades.columns,
             F.when(is_charged, scheduled).otherwise(0.0).alias("predicted_fees"),
             term("mean_fee", "_currency").alias("baseline_fees"),

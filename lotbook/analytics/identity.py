@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import TRADE_ORDER
+from lotbook.operators.relational import join_null_safe
 from lotbook.session import materialize
 
 
@@ -14,9 +15,11 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
     )
     # Linking to a name's smallest ticker connects as much as linking every two of them would.
     hubs = uses.groupBy("security_name").agg(F.min("ticker").alias("smaller"))
-    links = uses.join(hubs, "security_name").select(F.col("ticker").alias("larger"), "smaller")
+    links = join_null_safe(uses, hubs, ["security_name"]).select(
+        F.col("ticker").alias("larger"), "smaller"
+    )
     roots = connect(links).select(F.col("larger").alias("ticker"), "smaller")
-    members = uses.join(roots, "ticker", "left").withColumn(
+    members = join_null_safe(uses, roots, ["ticker"], "left").withColumn(
         "group_ticker", F.coalesce("smaller", "ticker")
     )
     groups = members.groupBy("group_ticker").agg(
@@ -25,7 +28,7 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
         F.max_by("security_name", "last").alias("current_name"),
     )
     tickers = members.select("ticker", "group_ticker").distinct()
-    return tickers.join(groups, "group_ticker").select("ticker", *groups.columns)
+    return join_null_safe(tickers, groups, ["group_ticker"]).select("ticker", *groups.columns)
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -40,13 +43,13 @@ def connect(links: DataFrame) -> DataFrame:
         if _forms_stars(links):
             return links
         # Large star: each link moves down to the smallest neighbour of its lower end.
-        lowest = links.groupBy(larger.alias("end")).agg(F.min(smaller).alias("lowest"))
-        links = links.join(lowest, smaller == F.col("end"), "left").select(
+        lowest = links.groupBy(larger).agg(F.min(smaller)).toDF("smaller", "lowest")
+        links = join_null_safe(links, lowest, ["smaller"], "left").select(
             larger, F.coalesce("lowest", smaller).alias("smaller")
         )
         # Small star: a node and its smaller neighbours all link to the smallest of them.
         lowest = links.groupBy(larger).agg(F.min(smaller).alias("lowest"))
-        links = links.join(lowest, "larger").select(
+        links = join_null_safe(links, lowest, ["larger"]).select(
             F.when(smaller == F.col("lowest"), larger).otherwise(smaller).alias("larger"),
             F.col("lowest").alias("smaller"),
         )

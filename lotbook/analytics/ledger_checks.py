@@ -21,8 +21,9 @@ from lotbook.functions.trades import (
 )
 from lotbook.operators.bars import SERIES, daily_closes
 from lotbook.operators.calendar import fill_days
-from lotbook.operators.relational import broadcast_if_small, join_null_safe, label_rows, stack
+from lotbook.operators.relational import join_null_safe, label_rows, stack
 from lotbook.operators.sheet import LOAD_KEY, accepted
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import previous, running, total
 from lotbook.operators.valuation import HOLDING, POSITION
 from lotbook.schemas import TRADE
@@ -109,7 +110,8 @@ def unreliable_valuations(positions: DataFrame, bars: DataFrame, as_of: date) ->
         "stale_price": priced_on < midnight(as_of - timedelta(days=MAX_PRICE_AGE_DAYS)),
         "no_rate": F.col("to_sgd").isNull(),
     }
-    return label_rows(positions.join(quoted, "ticker", "left"), "problem", problems).select(
+    checked = join_null_safe(positions, quoted, ["ticker"], "left")
+    return label_rows(checked, "problem", problems).select(
         *POSITION, "problem", "quantity_signed", "cum_cost_qc", priced_on
     )
 
@@ -117,7 +119,7 @@ def unreliable_valuations(positions: DataFrame, bars: DataFrame, as_of: date) ->
 def reconcile_sheet_with_ledger(sheet_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The keys of typed sheet rows whose details the ledger does not hold equally often."""
     sheet_rows = materialize(sheet_rows.select(*TRADE.names))
-    stored = ledger.join(broadcast_if_small(sheet_rows.select(*LOAD_KEY)), list(LOAD_KEY), "semi")
+    stored = lookup(ledger, sheet_rows.select(*LOAD_KEY).distinct(), LOAD_KEY, "semi")
     sides = {"sheet": sheet_rows, "ledger": stored.select(*TRADE.names)}
     variants = (
         stack(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
@@ -148,8 +150,7 @@ def sheet_changes(typed: DataFrame) -> DataFrame:
         F.col("exported_at").alias("changed_at"), F.explode(roles).alias("exported_at", "weight")
     )
     return (
-        accepted(typed)
-        .join(broadcast_if_small(weights), "exported_at")
+        lookup(accepted(typed), weights, ["exported_at"], "inner")
         .groupBy(F.col("changed_at").alias("exported_at"), *TRADE.names)
         .agg(F.sum("weight").alias("row_change"))
         .filter(F.col("row_change") != 0)
@@ -163,4 +164,4 @@ def _repeated_rows(ledger: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     is_later = F.col("seq") > F.col("first_seq")
-    return join_null_safe(ledger, originals, TRADE.names, "semi", is_later)
+    return lookup(ledger, originals, TRADE.names, "semi", is_later)

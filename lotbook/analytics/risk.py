@@ -9,6 +9,7 @@ from lotbook.functions.aggregates import correlation, varies
 from lotbook.functions.trades import or_zero
 from lotbook.operators.bars import SERIES
 from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running, so_far
 from lotbook.operators.valuation import HOLDING
 from lotbook.session import materialize
@@ -26,7 +27,7 @@ def exposure_rollup(holdings: DataFrame, securities: DataFrame) -> DataFrame:
         .select("ticker", "listing.*")
     )
     groups = materialize(
-        holdings.join(listings, "ticker", "left")
+        join_null_safe(holdings, listings, ["ticker"], "left")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
@@ -70,11 +71,16 @@ def historical_value_at_risk(holdings: DataFrame, returns: DataFrame) -> DataFra
     """Each account's one-day 99% value at risk and shortfall, replaying the days of ``returns``."""
     value = F.col("market_value_gc")
     held = materialize(holdings.filter(value != 0).select("account", *HOLDING, value))
-    scenarios = materialize(_holding_returns(returns))
-    days = scenarios.select("day").distinct().count()
-    # An account has at most one profit per scenario day, so these lists are bounded.
+    # A series or an account has at most one entry per scenario day, so the lists are bounded.
+    scenarios = materialize(
+        _holding_returns(returns)
+        .groupBy(*HOLDING)
+        .agg(F.collect_list(F.struct("day", "return_gc")).alias("moves"))
+    )
+    days = scenarios.select(F.explode("moves.day")).distinct().count()
     outcomes = (
-        held.join(scenarios, list(HOLDING))
+        lookup(held, scenarios, HOLDING, "inner")
+        .select("account", value, F.inline("moves"))
         .groupBy("account", "day")
         .agg(F.sum(value * F.col("return_gc")).alias("profit"))
         .groupBy("account")

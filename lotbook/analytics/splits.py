@@ -15,7 +15,8 @@ from lotbook.functions.clock import through
 from lotbook.functions.trades import or_zero, pairs
 from lotbook.operators.bars import SERIES, daily_closes
 from lotbook.operators.fx import FxRates
-from lotbook.operators.relational import broadcast_if_small, join_null_safe, stack
+from lotbook.operators.relational import join_null_safe, stack
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import so_far
 from lotbook.operators.valuation import (
     HOLDING,
@@ -87,19 +88,16 @@ def split_adjusted_positions(
     per_series = splits.groupBy(F.col("symbol").alias("ticker"), "currency").agg(
         F.count("*").alias("splits"), F.max("day").alias("last_split_day")
     )
-    return (
-        join_null_safe(positions, booked, POSITION)
-        .join(per_series, list(HOLDING), "left")
-        .select(
-            *POSITION,
-            or_zero("splits").alias("splits"),
-            "last_split_day",
-            "booked_quantity",
-            "quantity_signed",
-            "latest_px",
-            *pairs("cum_cost", "market_value"),
-            *PROFIT_COLUMNS,
-        )
+    compared = join_null_safe(positions, booked, POSITION)
+    return join_null_safe(compared, per_series, HOLDING, "left").select(
+        *POSITION,
+        or_zero("splits").alias("splits"),
+        "last_split_day",
+        "booked_quantity",
+        "quantity_signed",
+        "latest_px",
+        *pairs("cum_cost", "market_value"),
+        *PROFIT_COLUMNS,
     )
 
 
@@ -127,19 +125,13 @@ def _with_factor(rows: DataFrame, splits: DataFrame, symbol: str, time: str) ->
     """Add ``split_factor``: how many of today's shares one share of the row's day has become."""
     backwards = Window.partitionBy(*SERIES).orderBy(F.desc("day"))
     eras = splits.select(
-        F.struct(
-            *SERIES,
-            F.lead("day").over(backwards).alias("start"),
-            F.col("day").alias("end"),
-            F.product("ratio").over(so_far(backwards)).alias("factor"),
-        ).alias("era")
+        F.col("symbol").alias(symbol),
+        "currency",
+        F.lead("day").over(backwards).alias("era_start"),
+        F.col("day").alias("era_end"),
+        F.product("ratio").over(so_far(backwards)).alias("split_factor"),
     )
-    era, day = F.col("era"), F.to_date(time)
-    in_era = [
-        F.col(symbol) == era["symbol"],
-        F.col("currency") == era["currency"],
-        day < era["end"],
-        era["start"].isNull() | (day >= era["start"]),
-    ]
-    factor = F.coalesce(era["factor"], F.lit(1.0)).alias("split_factor")
-    return rows.join(broadcast_if_small(eras), in_era, "left").select(*rows.columns, factor)
+    day, start = F.to_date(time), F.col("era_start")
+    in_era = (start.isNull() | (day >= start)) & (day < F.col("era_end"))
+    factored = lookup(rows, eras, [symbol, "currency"], where=in_era)
+    return factored.drop("era_start", "era_end").fillna({"split_factor": 1.0})

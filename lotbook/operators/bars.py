@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.clock import through, within
 from lotbook.operators.relational import join_null_safe, latest_per, stack
+from lotbook.operators.skew import lookup
 from lotbook.schemas import ATTRIBUTE_FIELDS, BAR_METADATA, QUOTE
+from lotbook.session import materialize
 
 SERIES = ("symbol", "currency")
 INSTRUMENT = (*SERIES, "exchange_name", "instrument_type")
@@ -53,9 +55,15 @@ def without_fx(bars: DataFrame, conventions: Conventions = SINGAPORE) -> DataFra
     return bars.filter(~is_fx(conventions))
 
 
+def symbols_of(rows: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``symbol``."""
+    return rows.select("symbol").dropna().distinct()
+
+
 def filter_bars(bars: DataFrame, symbols: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The bars of the listed symbols within an inclusive range of days."""
-    return bars.filter(within("timestamp", first_day, last_day)).join(symbols, "symbol", "semi")
+    in_range = bars.filter(within("timestamp", first_day, last_day))
+    return lookup(in_range, symbols_of(symbols), ["symbol"], "semi")
 
 
 def latest_prices(bars: DataFrame, as_of: date) -> DataFrame:
@@ -119,13 +127,13 @@ def improving_bars(fetched: DataFrame, stored: DataFrame) -> DataFrame:
 
 def upsert_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Put each of ``winners`` in the place of all stored bars of its key, or add it."""
-    kept = join_null_safe(stored, winners.select(*BAR_KEY), BAR_KEY, "anti")
+    kept = lookup(stored, winners.select(*BAR_KEY), BAR_KEY, "anti")
     return kept.unionByName(winners)
 
 
 def replace_histories(stored: DataFrame, histories: DataFrame) -> DataFrame:
     """Swap all stored bars of the symbols in ``histories`` for the bars given there."""
-    kept = stored.join(histories.select("symbol").distinct(), "symbol", "anti")
+    kept = lookup(stored, symbols_of(histories), ["symbol"], "anti")
     return kept.unionByName(histories)
 
 
@@ -144,8 +152,8 @@ def count_bars(
 
 def audit_upsert(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """What an upsert would do to each instrument: bars before and after, days added or replaced."""
-    days = fetched.select(*BAR_KEY).distinct()
-    hits = join_null_safe(stored, days, BAR_KEY, "semi").groupBy(*BAR_KEY).count()
+    days = materialize(fetched.select(*BAR_KEY).distinct())
+    hits = lookup(stored, days, BAR_KEY, "semi").groupBy(*BAR_KEY).count()
     tallies = stack(
         [
             stored.select(*INSTRUMENT, F.lit(1).alias("stored")),

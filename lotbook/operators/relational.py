@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union frames by column name, keeping duplicates. Columns a frame lacks are null."""
@@ -21,7 +19,11 @@ def join_null_safe(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """Equi-join in which null matches null. The result has the left side's key columns."""
+    """Equi-join in which null matches null. The result has the left side's key columns.
+
+    If it is not broadcast, each side gets a shuffle of its own even when it is an aggregate on
+    the same keys. That is the shape in which adaptive execution can split a hot key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     if where is not None:
@@ -40,16 +42,6 @@ def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows`` and mark them for broadcast if they fit; else leave the join to shuffle.
-
-    Measuring runs the plan, so use this on materialized rows, where it can spare a far
-    larger table its shuffle.
-    """
-    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + 32)).first()[0]
-    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
-
-
 def label_rows(rows: DataFrame, label: str, conditions: dict[str, Column]) -> DataFrame:
     """One row per input row and condition that holds, with the condition's name in ``label``."""
     names = F.array(*(F.when(holds, name) for name, holds in conditions.items()))

@@ -1,12 +1,14 @@
 """Running totals and average cost per ticker that can be resumed from any stored row.
 
 Each row holds the full state of its ticker's book, so a back-dated trade only needs the rows
-after it replayed, starting from the row before it.
+after it replayed, starting from the row before it. That row lies in the same quarter or is
+marked ``ends_quarter``, so the other rows of earlier quarters are never needed again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.functions.clock import period_start
 from lotbook.functions.trades import (
     DIVIDEND,
     TRADE_ORDER,
@@ -17,6 +19,7 @@ from lotbook.functions.trades import (
 )
 from lotbook.operators.average_cost import book_cost, book_steps, keep_books
 from lotbook.operators.relational import latest_per, stack
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import Timeline, total
 from lotbook.schemas import FLAG, LONG, NUMBER, SHARES, TEXT, TIME, record
 from lotbook.session import materialize
@@ -26,7 +29,7 @@ _TRADE = record(
 )
 _TOTALS = record(ledger_rows=LONG, cum_quantity=SHARES, cashflow_qc=NUMBER, income_qc=NUMBER)
 _BOOK = record(book_shares=SHARES, book_open=FLAG, principal_qc=NUMBER, book_fees_qc=NUMBER)
-RUNNING_COSTS = record(_TRADE, _TOTALS, _BOOK, cum_cost_qc=NUMBER)
+RUNNING_COSTS = record(_TRADE, _TOTALS, _BOOK, cum_cost_qc=NUMBER, ends_quarter=FLAG)
 
 
 def running_costs(ledger: DataFrame) -> DataFrame:
@@ -37,11 +40,12 @@ def running_costs(ledger: DataFrame) -> DataFrame:
 def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows of ``arrivals``, and the stored rows that follow one of them, with their state.
 
-    An arrival that is already in ``costs`` is computed again rather than counted twice.
+    The row before each ticker's first arrival is included and marked ``brought_forward``. An
+    arrival that is already in ``costs`` is computed again rather than counted twice.
     """
     place = F.struct(*TRADE_ORDER)
     firsts = arrivals.groupBy("ticker").agg(F.min(place).alias("first_arrival"))
-    touched = costs.join(firsts, "ticker")
+    touched = lookup(costs, firsts, ["ticker"], "inner")
     follows = place >= F.col("first_arrival")
     replayed = touched.filter(follows).join(arrivals.select("seq"), "seq", "anti")
     # The row before the first arrival re-enters as one step that brings its whole state forward.
@@ -55,7 +59,7 @@ def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.lit(True).alias("brought_forward"),
     )
     steps = materialize(stack([brought_forward, _steps(replayed), _steps(arrivals)]))
-    return _run(steps).filter(F.col("brought_forward").isNull()).select(*RUNNING_COSTS.names)
+    return _run(steps).select(*RUNNING_COSTS.names, "brought_forward")
 
 
 def ticker_positions(costs: DataFrame) -> DataFrame:
@@ -76,6 +80,7 @@ def ticker_positions(costs: DataFrame) -> DataFrame:
 def _steps(ledger: DataFrame) -> DataFrame:
     return ledger.select(*_TRADE.names).withColumns(
         {
+            "brought_forward": F.lit(False),
             "ledger_rows": F.lit(1).cast("long"),
             "cum_quantity": signed_shares(),
             "cashflow_qc": cashflow(),
@@ -88,5 +93,8 @@ def _steps(ledger: DataFrame) -> DataFrame:
 def _run(steps: DataFrame) -> DataFrame:
     timeline = Timeline.plan(steps, ["ticker"], TRADE_ORDER)
     totals = {name: total(F.col(name)) for name in _TOTALS.names}
-    books = keep_books(timeline.running(timeline.cut(steps), **totals), timeline, ["qc"])
+    quarter = period_start("date", "quarter")
+    ends_quarter = ~F.lead(quarter).over(timeline.window).eqNullSafe(quarter)
+    summed = timeline.running(timeline.cut(steps), **totals)
+    books = keep_books(summed.withColumn("ends_quarter", ends_quarter), timeline, ["qc"])
     return books.withColumn("cum_cost_qc", book_cost("qc"))

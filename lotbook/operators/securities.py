@@ -10,6 +10,7 @@ from lotbook.functions.clock import hour_twice
 from lotbook.functions.symbols import stored_symbol
 from lotbook.operators.relational import latest_per, stack
 from lotbook.operators.responses import FETCH_ORDER, SESSION_BOUNDS, session_codes
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import Timeline, ordinal, previous, running
 from lotbook.schemas import ATTRIBUTE_FIELDS, SECURITIES
 from lotbook.session import materialize
@@ -42,7 +43,7 @@ def select_refresh_targets(securities: DataFrame, listed: DataFrame | None = Non
 
 def requested_by(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The responses whose ``requested_id`` is among ``ids``."""
-    return rows.join(ids, "requested_id", "semi")
+    return lookup(rows, ids, ["requested_id"], "semi")
 
 
 def describe_securities(responses: DataFrame, conventions: Conventions = SINGAPORE) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.cells import is_blank, parse_number, parse_text, parse_trade_time
-from lotbook.operators.relational import broadcast_if_small, stack
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running, total
-from lotbook.schemas import NUMBER, SHEET_ORIGIN, TEXT, TIME, TRADE
+from lotbook.schemas import NUMBER, SHEET_ORIGIN, TEXT, TIME, TRADE, record
 from lotbook.session import materialize
 
 # A trade is recognised by these columns alone, so edits and later fills never arrive.
@@ -62,9 +62,7 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
     """
     key, typed = list(key), materialize(typed)
     claims = accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim"))
-    known = stack([stored, typed.select(*LOAD_ORDER).limit(0)]).join(
-        broadcast_if_small(claims.select(*key)), key, "semi"
-    )
+    known = _stored_with_keys(stored, claims.select(*key))
     from_one_export = F.count("exported_at") == F.count("*")
     owners = known.groupBy(*key).agg(
         F.lit(True).alias("is_stored"), F.when(from_one_export, F.min("exported_at")).alias("owner")
@@ -79,11 +77,8 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
         .when(F.col("is_open") & F.col("is_loaded").isNull(), INSERTED)
         .otherwise(SKIPPED)
     )
-    return (
-        typed.join(open_keys, [*key, "exported_at"], "left")
-        .join(loaded, list(LOAD_ORDER), "left")
-        .select(*typed.columns, outcome.alias("outcome"))
-    )
+    judged = lookup(typed, open_keys, [*key, "exported_at"]).join(loaded, list(LOAD_ORDER), "left")
+    return judged.select(*typed.columns, outcome.alias("outcome"))
 
 
 def ledger_delta(classified: DataFrame) -> DataFrame:
@@ -115,3 +110,12 @@ def load_audit(classified: DataFrame, stored_rows: int) -> DataFrame:
     grown = running(counts, [], ["exported_at"], inserted=total(F.col("inserted_rows")))
     stored_before = F.col("inserted") - F.col("inserted_rows") + stored_rows
     return grown.select(*counts.columns, stored_before.alias("stored_before"))
+
+
+def _stored_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The key and origin of the stored rows that have one of ``keys``, in one pruned scan."""
+    if "date" in keys.columns:
+        earliest = keys.agg(F.min("date").cast("string")).first()[0]
+        stored = stored.filter(F.col("date") >= F.lit(earliest).cast(TIME))
+    with_origin = stored.to(record(keys.schema, SHEET_ORIGIN))
+    return materialize(lookup(with_origin, keys, keys.columns, "semi"))

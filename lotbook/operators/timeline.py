@@ -14,20 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import SAMPLES_PER_BLOCK, hot_block_rows
 from lotbook.session import materialize
 
 BLOCK = "_block"
 SPLIT = "_split"
 
-MIN_BLOCK_ROWS = "spark.lotbook.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 50_000
-# Blocks are much smaller than a shuffle partition, so that hashing spreads them evenly.
-BLOCKS_PER_PARTITION = 16
-# Blocks grow with the input rather than exceed this number. It bounds every table with a row
-# per block, which is why those tables may be broadcast or windowed by key.
-MAX_BLOCKS = 100_000
-SAMPLES_PER_BLOCK = 100
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -108,7 +100,7 @@ class Timeline:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Sample the key and order columns of ``rows``, and cut the histories that are long."""
         keys, order = tuple(keys), tuple(order)
-        block_rows = _block_rows_if_needed(rows, keys)
+        block_rows = hot_block_rows(rows, keys)
         if block_rows is None:
             return cls(keys, order)
         stride = min(SAMPLES_PER_BLOCK, block_rows)
@@ -163,7 +155,10 @@ class Timeline:
     def join_blocks(
         self, rows: DataFrame, per_block: DataFrame, where: Column | None = None
     ) -> DataFrame:
-        """Give rows the columns of a frame that describes the blocks of split histories."""
+        """Give rows the columns of a frame that describes the blocks of split histories.
+
+        The number of such blocks is capped whatever the size of the input, so it is broadcast.
+        """
         return join_null_safe(rows, F.broadcast(per_block), self.block_keys, "left", where)
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -207,15 +202,14 @@ def running(
     return timeline.running(timeline.cut(rows), **measures).drop(SPLIT, BLOCK)
 
 
-def _block_rows_if_needed(rows: DataFrame, keys: tuple[str, ...]) -> int | None:
-    """The number of rows to put in a block, or None if every history fits in one."""
-    conf = rows.sparkSession.conf
-    least = int(conf.get(MIN_BLOCK_ROWS, str(DEFAULT_MIN_BLOCK_ROWS)))
-    blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    fraction = min(1.0, SAMPLES_PER_BLOCK / least)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    sampled, longest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if not sampled:
-        return None
-    block_rows = max(least, int(sampled / fraction / blocks))
-    return block_rows if longest / fraction > block_rows else None
+def sort_and_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort rows across all partitions and add each one's ``position`` within its key.
+
+    Whole blocks are laid out by range, so sorting and numbering share one shuffle.
+    """
+    timeline = Timeline.plan(rows, keys, order)
+    blocks = timeline.cut(rows)
+    if timeline.block_keys:
+        blocks = blocks.repartitionByRange(*timeline.block_keys)
+    numbered = timeline.running(blocks, position=ordinal())
+    return numbered.sortWithinPartitions(*timeline.block_keys, *order).drop(SPLIT, BLOCK)

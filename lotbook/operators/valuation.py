@@ -12,6 +12,7 @@ from lotbook.functions.trades import TRADE_ORDER, or_zero, pairs, signed_shares,
 from lotbook.operators.bars import latest_prices
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
 from lotbook.operators.fx import FxRates
+from lotbook.operators.relational import join_null_safe
 
 HOLDING = ("ticker", "currency")
 POSITION = ("security_name", *HOLDING)
@@ -115,10 +116,16 @@ def aggregate_positions(costed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def holding_prices(bars: DataFrame, as_of: date) -> DataFrame:
+    """The latest close and its day for each known ``ticker`` and ``currency``."""
+    prices = latest_prices(bars, as_of).withColumnRenamed("symbol", "ticker")
+    return prices.dropna(subset=list(HOLDING))
+
+
 def join_latest_price(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Add the latest close in the holding's own currency; a missing or null close is 0."""
-    prices = latest_prices(bars, as_of).withColumnRenamed("symbol", "ticker")
-    return holdings.join(prices, list(HOLDING), "left").withColumn("latest_px", or_zero("latest_px"))
+    priced = join_null_safe(holdings, holding_prices(bars, as_of), HOLDING, "left")
+    return priced.withColumn("latest_px", or_zero("latest_px"))
 
 
 def mark_to_market(holdings: DataFrame, bars: DataFrame, rates: FxRates, as_of: date) -> DataFrame:

@@ -1,28 +1,40 @@
 """A stored table of running costs that back-dated trades update in place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.operators.relational import stack
 from lotbook.operators.running_costs import RUNNING_COSTS, restate_costs, running_costs
+from lotbook.operators.skew import lookup
 from lotbook.session import materialize
 from lotbook.sources.table import Table
 
+_QUARTER_ENDS = "ends"
+
 
 def cost_table(spark: SparkSession, location: str) -> Table:
-    """Running costs by quarter, so that an update rewrites only the quarters it reaches."""
-    quarter = F.concat_ws("Q", F.year("date"), F.quarter("date"))
-    return Table(spark, location, RUNNING_COSTS, partition=quarter)
+    """Running costs by quarter, with the rows that end a quarter kept apart."""
+    partition = F.when(F.col("ends_quarter"), _QUARTER_ENDS).otherwise(_quarter())
+    return Table(spark, location, RUNNING_COSTS, partition)
 
 
 def post_trades(trades: DataFrame, location: str) -> DataFrame:
     """Merge ledger rows into the cost table, and return the new and the restated rows.
 
     The table ends up as if it had been computed afresh, and posting again changes no value.
+    Quarters before that of the earliest trade are neither read nor written.
     """
     costs = cost_table(trades.sparkSession, location)
     if not costs.version:
         costs.replace(running_costs(trades))
         return costs.read()
-    changed = materialize(restate_costs(costs.read(), trades))
-    costs.upsert(changed, ["seq"])
-    return changed
+    first = trades.agg(F.min(_quarter())).first()[0] or _QUARTER_ENDS
+    reached = {_QUARTER_ENDS} | {quarter for quarter in costs.partitions if quarter >= first}
+    stored = costs.read(reached)
+    changed = materialize(restate_costs(stored, trades))
+    costs.replace(stack([lookup(stored, changed.select("seq"), ["seq"], "anti"), changed]), reached)
+    return changed.filter(~F.col("brought_forward")).drop("brought_forward")
+
+
+def _quarter() -> Column:
+    return F.concat_ws("Q", F.lpad(F.year("date"), 4, "0"), F.quarter("date"))

@@ -14,14 +14,11 @@ from lotbook.operators.sheet import (
     number_trades,
     type_sheet,
 )
-from lotbook.operators.timeline import ordinal, running
+from lotbook.operators.timeline import sort_and_number
 from lotbook.session import materialize
 from lotbook.sources.stores import AUDIT, QUARANTINE, ledger_table
 from lotbook.sources.table import Table
 
-# Spark pads file numbers to five digits, so more files than this would not sort by name.
-_MAX_JOURNAL_FILES = 100_000
-
 
 def sync_ledger(sheet: DataFrame, location: str) -> Table:
     """Append the sheet's new trades to the ledger at ``location``, creating it if need be.
@@ -31,7 +28,7 @@ def sync_ledger(sheet: DataFrame, location: str) -> Table:
     """
     ledger = ledger_table(sheet.sparkSession, location)
     stored = ledger.read()
-    stored_rows, last_seq = ledger_extent(stored)
+    stored_rows, last_seq = ledger.properties.get("extent") or ledger_extent(stored)
     classified = materialize(classify_rows(type_sheet(sheet), stored))
 
     rejected = classified.filter(F.col("outcome") == REJECTED)
@@ -40,7 +37,9 @@ def sync_ledger(sheet: DataFrame, location: str) -> Table:
     ledger.record(AUDIT, audit, audit.columns)
 
     delta = ledger_delta(classified)
-    if not ledger.version or not delta.isEmpty():
+    inserted = delta.count()
+    if inserted or not ledger.version:
+        ledger.properties["extent"] = (stored_rows + inserted, last_seq + inserted)
         ledger.append(number_trades(delta, last_seq))
     return ledger
 
@@ -48,13 +47,8 @@ def sync_ledger(sheet: DataFrame, location: str) -> Table:
 def export_journal(ledger: DataFrame, folder: str) -> DataFrame:
     """Write the ledger to a new folder in date order, numbered from 1, and read it back.
 
-    Files taken in name order hold rising positions.
+    Files taken in name order hold rising positions, up to the 100,000 that Spark numbers evenly.
     """
-    spark = ledger.sparkSession
-    numbered = running(ledger, [], TRADE_ORDER, position=ordinal())
-    journal = numbered.select("position", *ledger.columns)
-    files = min(_MAX_JOURNAL_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    journal.repartitionByRange(files, "position").sortWithinPartitions("position").write.parquet(
-        folder
-    )
-    return spark.read.schema(journal.schema).parquet(folder)
+    journal = sort_and_number(ledger, [], TRADE_ORDER).select("position", *ledger.columns)
+    journal.write.parquet(folder)
+    return ledger.sparkSession.read.schema(journal.schema).parquet(folder)

@@ -17,7 +17,7 @@ from lotbook.operators.responses import (
     rejects,
 )
 from lotbook.operators.securities import requested_by
-from lotbook.operators.timeline import ordinal, running
+from lotbook.operators.timeline import sort_and_number
 from lotbook.session import materialize
 from lotbook.sources.stores import QUARANTINE, PriceStore
 from lotbook.sources.table import Table
@@ -81,12 +81,11 @@ def backfill_prices(
 
 def import_bar_documents(documents: DataFrame, location: str) -> Table:
     """Write nested bars as a flat table in which each symbol's bars lie together, numbered."""
-    order = ["timestamp", "bar_id"]
     bars = materialize(flatten_bars(documents).select("bar_id", *BAR_COLUMNS))
-    numbered = running(bars, ["symbol"], order, position=ordinal()).select(
+    numbered = sort_and_number(bars, ["symbol"], ["timestamp", "bar_id"]).select(
         "bar_id", "position", *BAR_COLUMNS
     )
-    table = Table(documents.sparkSession, location, numbered.schema, sort_by=["symbol", "position"])
+    table = Table(documents.sparkSession, location, numbered.schema)
     table.replace(numbered)
     return table
 

@@ -9,7 +9,7 @@ from lotbook.analytics import identity, ledger_checks
 from lotbook.operators import sheet
 from lotbook.operators.relational import stack
 from lotbook.plans import ledger_sync
-from lotbook.plans.cost_table import cost_table, post_trades
+from lotbook.plans.cost_table import post_trades
 from lotbook.queries import VALUATION_DAY
 from lotbook.queries.workspace import copy_ledger
 from lotbook.schemas import LEDGER, TRADE
@@ -62,8 +62,7 @@ def restate_costs_after_sync(spark: SparkSession, folder: str) -> DataFrame:
     _, last_seq = sheet.ledger_extent(data.ledger)
     arrivals = sheet.number_trades(materialize(sheet.ledger_delta(_classified(data))), last_seq)
     old = post_trades(data.ledger, location)
-    restated = post_trades(materialize(arrivals), location).select("seq")
-    new = cost_table(spark, location).read().join(restated, "seq", "semi")
+    new = post_trades(materialize(arrivals), location)
     return (
         old.alias("old")
         .join(new.alias("new"), "seq")

@@ -17,7 +17,7 @@ from lotbook.plans import daily_run, price_loads, security_master
 from lotbook.queries import VALUATION_DAY
 from lotbook.queries.workspace import copy_master, copy_prices, copy_stores
 from lotbook.schemas import QUOTE, SECURITIES
-from lotbook.session import materialize, scratch_folder
+from lotbook.session import scratch_folder
 from lotbook.sources.files import land, read_bar_documents, read_payloads
 from lotbook.sources.snapshot import Snapshot
 from lotbook.sources.stores import PriceStore, StoreLocations
@@ -75,7 +75,7 @@ def bar_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     data = Snapshot(spark, folder)
     wanted = securities.requested_by(data.payloads, securities.ticker_universe(data.ledger))
     fetched = responses.explode_bars(decode_responses(wanted, DAILY_RANGE))
-    return bars.audit_upsert(data.bars, materialize(fetched.select(*bars.BAR_KEY).distinct()))
+    return bars.audit_upsert(data.bars, fetched)
 
 
 def run_market_data_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def extract_price_history(
     """The year-to-date bars of the ids that an operator listed."""
     data = Snapshot(spark, folder)
     symbol = stored_symbol(F.col("requested_id"), SINGAPORE.fx_symbols).alias("symbol")
-    symbols = data.refresh_requests.select(symbol).distinct()
+    symbols = data.refresh_requests.select(symbol)
     listed = bars.filter_bars(data.bars, symbols, first_of_year(as_of), as_of)
     return listed.select("bar_id", "symbol", "currency", "timestamp", *QUOTE.names)
 

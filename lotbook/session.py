@@ -12,6 +12,9 @@ ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles more than the default 100 classes, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

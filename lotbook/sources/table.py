@@ -19,6 +19,7 @@ from lotbook.sources.filesystem import Folder
 
 _PART = "part"
 _WHOLE = "all"
+_DATA = "data-"
 
 
 class Table:
@@ -72,7 +73,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of this version, which later writes do not disturb."""
         paths = [
-            f"{self.location}/{folder}" if folder.startswith("data-") else folder
+            f"{self.location}/{folder}" if folder.startswith(_DATA) else folder
             for label, folders in self._folders.items()
             if partitions is None or label in partitions
             for folder in folders
@@ -129,9 +130,18 @@ class Table:
         side.schema = StructType.fromJson(side.properties["schema"])
         return side.read()
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders of which this version uses nothing.
+
+        They may be deleted once no job is reading an older version or writing a newer one.
+        """
+        live = {path.partition("/")[0] for paths in self._folders.values() for path in paths}
+        written = Folder(self.spark, self.location).names(f"{_DATA}*")
+        return sorted(f"{self.location}/{name}" for name in written if name not in live)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write to a new folder, and return where each partition lies."""
-        folder = f"data-{uuid.uuid4().hex}"
+        folder = f"{_DATA}{uuid.uuid4().hex}"
         target, rows = f"{self.location}/{folder}", rows.select(*self.schema.names)
         labels = []
         if self.partition is not None:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lotbook.operators.timeline import MIN_BLOCK_ROWS
+from lotbook.operators.skew import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
 from lotbook.session import build_session
 
 
@@ -51,8 +51,14 @@ def settings(spark):
 
 @pytest.fixture
 def tiny_blocks(settings):
-    """Treat even short histories as long, and let blocks straddle Arrow batches."""
-    settings({MIN_BLOCK_ROWS: "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    """Treat short histories as long and small tables as large, and let blocks span batches."""
+    settings(
+        {
+            MIN_BLOCK_ROWS: "3",
+            MAX_BROADCAST_BYTES: "0",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )
 
 
 @pytest.fixture(params=["whole", "split"])

@@ -1,12 +1,13 @@
-"""Cutting long histories into blocks changes no running value, and does spread the work."""
+"""Cutting or salting a hot key changes no value, and does spread the work."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import MIN_BLOCK_ROWS, lookup
 from lotbook.operators.timeline import (
     BLOCK,
-    MIN_BLOCK_ROWS,
     SPLIT,
     Timeline,
     lowest,
@@ -60,3 +61,20 @@ def test_the_number_of_blocks_does_not_grow_with_the_rows(spark, tiny_blocks):
 def test_ordinary_histories_are_not_cut(spark):
     rows = skewed_rows(spark, 3000)
     assert Timeline.plan(rows, ["key"], ["id"]).cut(rows) is rows
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_equals_a_plain_join(spark, any_blocks, how):
+    rows = skewed_rows(spark, 3000)
+    table = spark.range(6).select(F.nullif(F.col("id") % 3, F.lit(2)).alias("key"), "id")
+    table, where = table.withColumnRenamed("id", "limit"), F.col("value") < F.col("limit")
+    found = lookup(rows, table, ["key"], how, where)
+    assert_same_rows(found, join_null_safe(rows, table, ["key"], how, where))
+
+
+def test_lookup_in_a_large_table_spreads_a_hot_key(spark, tiny_blocks, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = skewed_rows(spark, 30_000)
+    joined = lookup(rows, rows.select("key").distinct(), ["key"], "inner")
+    loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load["count"] for load in loads) < 30_000 / 5

@@ -165,7 +165,8 @@ def test_the_feed_retries_a_failed_run_once(data, monkeypatch):
     assert tuples(summary, "symbol", "sec_ik", "bars") == [("AAA", 1, 5), ("CCC", 6, 1)]
 
 
-def test_journal_files_in_name_order_hold_rising_positions(spark, tmp_path, tiny_blocks):
+def test_journal_files_in_name_order_hold_rising_positions(spark, tmp_path, tiny_blocks, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ledger = frame(spark, "ledger", [trade(seq * 37 % 11, "Buy", 1) for seq in range(200)])
     files = sorted(export_journal(ledger, f"{tmp_path}/journal").inputFiles())
     rows = [row for path in files for row in spark.read.parquet(path).collect()]

@@ -44,6 +44,16 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, reopen
     assert before.count() == 3
 
 
+def test_only_unused_folders_count_as_superseded(spark, reopen):
+    table = reopen()
+    table.replace(spark.range(5, 20, 10))
+    first_file = table.read().inputFiles()[0]
+    table.replace(spark.range(1), partitions=["0"])
+    assert table.superseded_folders() == []
+    table.replace(spark.range(10, 11), partitions=["1"])
+    assert [folder in first_file for folder in table.superseded_folders()] == [True]
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(spark, reopen):
     reopen().replace(spark.range(5, 30, 10))
     with pytest.raises(ValueError, match="outside the partitions"):
