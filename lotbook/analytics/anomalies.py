@@ -46,7 +46,9 @@ def trade_anomaly_scores(ledger: DataFrame, bars: DataFrame) -> DataFrame:
         name: F.abs(F.col(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")
         for name in MIN_SPREADS
     } | {"timing": F.get("slot_scores", "slot")}
-    ranked = [F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()]
+    ranked = [
+        F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()
+    ]
     return lookup(traits, profiles, ["currency", "account"]).select(
         "seq",
         "account",
@@ -96,7 +98,7 @@ def _usual_values() -> list[Column]:
 
 
 def _slot_scores() -> Column:
-    """Per time slot, the z-score that is as much rarer than the mean as it is than the commonest."""
+    """Per time slot, its rarity beside the commonest slot, as the z-score that is equally rare."""
     frequencies = F.zip_with(
         "own.slots",
         "peers.slots",

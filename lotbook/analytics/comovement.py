@@ -150,7 +150,9 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch({"cell": cells, "value": moments.flat[cells]})
 
 
-def _hash_vectors(planes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_vectors(
+    planes: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     width, tables, bits = planes.shape
     for batch in batches:
         sides = np.tensordot(_dense(batch["cells"], width), planes, axes=1) > 0
@@ -158,7 +160,9 @@ def _hash_vectors(planes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
         yield batch.append_column("codes", codes.cast(pa.list_(pa.int64())))
 
 
-def _compare_tiles(width: int, min_similarity: float, rows: pa.Table, starts: np.ndarray) -> pa.Table:
+def _compare_tiles(
+    width: int, min_similarity: float, rows: pa.Table, starts: np.ndarray
+) -> pa.Table:
     """Compare each tile's two shards. A pair counts only in the first table where it collides."""
     unit = _dense(rows["cells"], width)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -176,5 +180,5 @@ def _compare_tiles(width: int, min_similarity: float, rows: pa.Table, starts: np
         is_new = (earlier[low[down]] != earlier[high[across]]).all(axis=1)
         found.append((low[down][is_new], high[across][is_new], cosines[down, across][is_new]))
     one, other, similarity = map(np.concatenate, zip(*found))
-    series = rows["series"]
-    return pa.table({"one": series.take(one), "other": series.take(other), "similarity": similarity})
+    named = rows["series"].take
+    return pa.table({"one": named(one), "other": named(other), "similarity": similarity})

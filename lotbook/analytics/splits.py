@@ -34,7 +34,7 @@ LASTING_CLOSES = 2
 
 
 def detect_splits(bars: DataFrame, histories: DataFrame) -> DataFrame:
-    """One row per split: its first ``day``, its ``ratio`` of new to old shares, its ``evidence``."""
+    """Per split: its first ``day``, its ``ratio`` of new to old shares, and its ``evidence``."""
     stored = daily_closes(bars)
     fresh = daily_closes(histories).withColumnRenamed("close", "fresh")
     levels = materialize(
@@ -44,10 +44,11 @@ def detect_splits(bars: DataFrame, histories: DataFrame) -> DataFrame:
     )
     covered = levels.groupBy(*SERIES).agg(F.min("day").alias("first"), F.max("day").alias("last"))
     confirmed = _lasting_steps(levels, HISTORY_TOLERANCE, halves=True)
+    has_fresh_history = (F.col("day") > F.col("first")) & (F.col("day") <= F.col("last"))
     inferred = (
         _lasting_steps(stored.withColumnRenamed("close", "level"), PRICE_TOLERANCE, halves=False)
         .join(covered, list(SERIES), "left")
-        .filter(~((F.col("day") > F.col("first")) & (F.col("day") <= F.col("last"))).eqNullSafe(True))
+        .filter(~has_fresh_history.eqNullSafe(True))
     )
     return stack(
         splits.select(*SERIES, "day", "ratio", F.lit(evidence).alias("evidence"))

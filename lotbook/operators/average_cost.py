@@ -60,18 +60,25 @@ def book_cost(suffix: str) -> Column:
 def with_average_cost(rated: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the ``cum_cost`` pair and ``line`` to rated ledger rows that have been cut."""
     rates = {"qc": F.lit(1.0), "gc": F.col("to_sgd")}
-    books = keep_books(rated.withColumns(book_steps(rates)), timeline, list(rates))
+    books = keep_books(rated, timeline, list(rates), book_steps(rates))
     costs = (book_cost(suffix).alias(f"cum_cost_{suffix}") for suffix in rates)
     return books.select(*rated.columns, *costs, "line")
 
 
-def keep_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]) -> DataFrame:
+def keep_books(
+    rows: DataFrame,
+    timeline: Timeline,
+    suffixes: Sequence[str],
+    derive: dict[str, Column] | None = None,
+) -> DataFrame:
     """Turn the columns of :func:`book_steps` into the state of the book after each row.
 
     The amounts become running amounts, null where unknown. ``book_shares``, ``book_open`` and
-    ``line`` take the place of ``side`` and ``shares``. All other columns pass through.
+    ``line`` take the place of ``side`` and ``shares``. All other columns pass through. Step
+    columns that ``rows`` lack are given in ``derive``, which keeps them out of the shuffle.
     """
-    amounts = _amount_columns(suffixes)
+    amounts, derive = _amount_columns(suffixes), derive or {}
+    steps = rows.withColumns(derive)
     schema = record(
         steps.drop("side", "shares", *amounts).schema,
         **dict.fromkeys(amounts, NUMBER),
@@ -79,7 +86,7 @@ def keep_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]) ->
         book_open=FLAG,
         line=LONG,
     )
-    blocks = steps.repartition(*timeline.block_keys)
+    blocks = rows.repartition(*timeline.block_keys).withColumns(derive)
     if timeline.is_split:
         blocks = timeline.join_blocks(blocks, _opening_books(steps, timeline, suffixes))
     books = map_blocks(

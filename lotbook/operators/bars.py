@@ -114,6 +114,19 @@ def last_bar_wins(bars: DataFrame) -> DataFrame:
     return latest_per(bars, BAR_KEY, ["precedence"])
 
 
+def contested_keys(bars: DataFrame) -> DataFrame:
+    """The instruments and days that have several bars, with the ``best`` precedence of each."""
+    counted = bars.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("bars"), F.max("precedence").alias("best")
+    )
+    return counted.filter(F.col("bars") > 1).drop("bars")
+
+
+def drop_outranked(bars: DataFrame, contested: DataFrame) -> DataFrame:
+    """Keep only the best bar of each contested key. All other bars stay where they are."""
+    return lookup(bars, contested, BAR_KEY, "anti", F.col("precedence") < F.col("best"))
+
+
 def improving_bars(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     """The best fetched bar of each key, unless it or a better one is already stored."""
     best_stored = (

@@ -53,7 +53,8 @@ class FxRates:
             rate = F.when(currency == self.reporting_currency, 1.0).otherwise(
                 F.try_divide(rate, F.col("_reporting.rate"))
             )
-        return rated.select(*rows.columns, rate.alias("to_sgd"), F.col("_own.day").alias("rate_day"))
+        rate_day = F.col("_own.day").alias("rate_day")
+        return rated.select(*rows.columns, rate.alias("to_sgd"), rate_day)
 
     def _look_up(self, rows: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:
         """Add the home-currency quote in force as a struct of ``rate`` and ``day``.
@@ -64,7 +65,8 @@ class FxRates:
         base, quote = F.col("base").alias("_fx_base"), F.struct("rate", "day")
         days = calendar_days(F.col("day"), F.date_sub("next_day", 1))
         daily = self.quotes.select(base, F.explode(days).alias("_fx_day"), quote.alias("_fx_daily"))
-        newest = self.quotes.filter(F.col("next_day").isNull()).select(base, quote.alias("_fx_last"))
+        is_newest = F.col("next_day").isNull()
+        newest = self.quotes.filter(is_newest).select(base, quote.alias("_fx_last"))
         same_currency = currency == F.col("_fx_base")
         at_par = F.struct(F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("day"))
         in_force = F.coalesce(

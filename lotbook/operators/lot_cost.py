@@ -67,7 +67,7 @@ def _inheritance(rows: DataFrame, timeline: Timeline, method: str) -> tuple[Data
     events = stack(
         [
             rows.select(*timeline.block_keys, "shares", unrated.alias("unrated")),
-            pieces.filter(is_oversell()).select(*timeline.block_keys, F.lit(True).alias("oversold")),
+            pieces.filter(is_oversell()).withColumn("oversold", F.lit(True)),
             pieces.filter(is_open_lot()).withColumns(_lot_cost(F.col("drawn"))),
             releases,
         ]

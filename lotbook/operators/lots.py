@@ -233,7 +233,8 @@ def _list_matches(method: str, trades: pa.Table, starts: np.ndarray) -> pa.Table
     sides = {"lot": np.array(lots), "sale": np.array(sales)}
     listed = trades.drop_columns("trade").take(np.maximum(*sides.values()))
     for name, rows in sides.items():
-        listed = listed.append_column(name, trades["trade"].take(pa.array(rows, mask=rows == NO_ROW)))
+        known_rows = pa.array(rows, mask=rows == NO_ROW)
+        listed = listed.append_column(name, trades["trade"].take(known_rows))
     for name, millionths in zip(_QUANTITIES, quantities):
         listed = listed.append_column(name, from_millionths(millionths))
     return listed

@@ -5,7 +5,7 @@ after it replayed, starting from the row before it. That row lies in the same qu
 marked ``ends_quarter``, so the other rows of earlier quarters are never needed again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.clock import period_start
@@ -47,7 +47,7 @@ def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
     firsts = arrivals.groupBy("ticker").agg(F.min(place).alias("first_arrival"))
     touched = lookup(costs, firsts, ["ticker"], "inner")
     follows = place >= F.col("first_arrival")
-    replayed = touched.filter(follows).join(arrivals.select("seq"), "seq", "anti")
+    replayed = stack([touched.filter(follows), arrivals]).select(*_TRADE.names).distinct()
     # The row before the first arrival re-enters as one step that brings its whole state forward.
     brought_forward = latest_per(touched.filter(~follows), ["ticker"], TRADE_ORDER).select(
         *_TRADE.names,
@@ -58,10 +58,23 @@ def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
         "book_fees_qc",
         F.lit(True).alias("brought_forward"),
     )
-    steps = materialize(stack([brought_forward, _steps(replayed), _steps(arrivals)]))
+    steps = materialize(stack([brought_forward, _steps(replayed)]))
     return _run(steps).select(*RUNNING_COSTS.names, "brought_forward")
 
 
+def compare_costs(costs: DataFrame, restated: DataFrame) -> DataFrame:
+    """The rows of ``costs`` that were restated, with their old and new holding and cost."""
+    figures = ("cum_quantity", "cum_cost_qc")
+
+    def named(age: str) -> list[Column]:
+        return [F.col(name).cast("double").alias(f"{age}_{name}") for name in figures]
+
+    old = costs.select("seq", "ticker", "date", *named("old"))
+    both = lookup(old, restated.select("seq", *named("new")), ["seq"], "inner")
+    pairs = (f"{age}_{name}" for name in figures for age in ("old", "new"))
+    return both.select("seq", "ticker", "date", *pairs)
+
+
 def ticker_positions(costs: DataFrame) -> DataFrame:
     """Each ticker's holding, cost and realised profit, read off its last row."""
     last = costs.groupBy("ticker").agg(

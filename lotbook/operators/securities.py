@@ -112,7 +112,9 @@ def security_versions(responses: DataFrame) -> DataFrame:
         compared.filter(~F.col("attributes").eqNullSafe(F.col("earlier"))), version=ordinal()
     )
     ends = changes.select(
-        "requested_id", (F.col("version") - 1).alias("version"), F.col("fetched_at").alias("valid_to")
+        "requested_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("fetched_at").alias("valid_to"),
     )
     return changes.join(ends, ["requested_id", "version"], "left").select(
         "requested_id",

@@ -161,9 +161,13 @@ class Timeline:
         """
         return join_null_safe(rows, F.broadcast(per_block), self.block_keys, "left", where)
 
-    def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add each measure, taken over whole histories, to rows that have been :meth:`cut`."""
-        inside = rows.withColumns(
+    def running(self, rows: DataFrame, by_range: bool = False, **measures: Measure) -> DataFrame:
+        """Add each measure, taken over whole histories, to rows that have been :meth:`cut`.
+
+        With ``by_range``, blocks are dealt to partitions in order instead of by hash.
+        """
+        blocks = rows.repartitionByRange(*self.block_keys) if by_range and self.block_keys else rows
+        inside = blocks.withColumns(
             {name: measure.within(self.window) for name, measure in measures.items()}
         )
         if not self.is_split:
@@ -208,8 +212,5 @@ def sort_and_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     Whole blocks are laid out by range, so sorting and numbering share one shuffle.
     """
     timeline = Timeline.plan(rows, keys, order)
-    blocks = timeline.cut(rows)
-    if timeline.block_keys:
-        blocks = blocks.repartitionByRange(*timeline.block_keys)
-    numbered = timeline.running(blocks, position=ordinal())
+    numbered = timeline.running(timeline.cut(rows), by_range=True, position=ordinal())
     return numbered.sortWithinPartitions(*timeline.block_keys, *order).drop(SPLIT, BLOCK)

@@ -90,7 +90,9 @@ def import_bar_documents(documents: DataFrame, location: str) -> Table:
     return table
 
 
-def _admit(payloads: DataFrame, requested_range: str, ids: DataFrame, store: PriceStore) -> DataFrame:
+def _admit(
+    payloads: DataFrame, requested_range: str, ids: DataFrame, store: PriceStore
+) -> DataFrame:
     """Decode the wanted responses once, and quarantine those that cannot be loaded."""
     responses = materialize(decode_responses(requested_by(payloads, ids), requested_range))
     store.table.record(QUARANTINE, rejects(responses), ["payload_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.analytics import gains, ledger_checks, performance, splits, statements
 from lotbook.functions.trades import pairs
 from lotbook.operators import enrichment, fx, valuation
-from lotbook.operators.bars import without_fx
+from lotbook.operators.bars import SERIES, without_fx
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, cost_basis, uncosted
 from lotbook.operators.lots import FIFO, LIFO
 from lotbook.operators.responses import HISTORY_RANGE, decode_responses, newest_histories
@@ -200,7 +200,7 @@ def split_adjusted_prices(
     """Every stored bar restated for the splits since."""
     found = materialize(share_splits(spark, folder, as_of))
     adjusted = splits.adjust_bars(Snapshot(spark, folder).bars, found)
-    return adjusted.select("bar_id", "symbol", "currency", "timestamp", *QUOTE.names, "split_factor")
+    return adjusted.select("bar_id", *SERIES, "timestamp", *QUOTE.names, "split_factor")
 
 
 def _running_cost(data: Snapshot, method: str, issue: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.analytics import identity, ledger_checks
 from lotbook.operators import sheet
 from lotbook.operators.relational import stack
+from lotbook.operators.running_costs import compare_costs
 from lotbook.plans import ledger_sync
 from lotbook.plans.cost_table import post_trades
 from lotbook.queries import VALUATION_DAY
@@ -57,26 +58,13 @@ def export_ledger_in_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restate_costs_after_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored rows that follow a back-dated new trade, with holding and cost before and after."""
+    """The stored rows that follow a back-dated new trade, with old and new holding and cost."""
     data, location = Snapshot(spark, folder), scratch_folder(spark, "costs")
     _, last_seq = sheet.ledger_extent(data.ledger)
     arrivals = sheet.number_trades(materialize(sheet.ledger_delta(_classified(data))), last_seq)
     old = post_trades(data.ledger, location)
     new = post_trades(materialize(arrivals), location)
-    return (
-        old.alias("old")
-        .join(new.alias("new"), "seq")
-        .select(
-            "seq",
-            "old.ticker",
-            "old.date",
-            *(
-                F.col(f"{age}.{name}").cast("double").alias(f"{age}_{name}")
-                for name in ("cum_quantity", "cum_cost_qc")
-                for age in ("old", "new")
-            ),
-        )
-    )
+    return compare_costs(old, new)
 
 
 def reconcile_sheet_with_ledger(spark: SparkSession, folder: str) -> DataFrame:

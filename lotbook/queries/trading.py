@@ -34,7 +34,7 @@ def most_traded_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fee_model(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY) -> DataFrame:
-    """Expected fees for this quarter's trades and for those without a fee, learned from the rest."""
+    """Expected fees of this quarter's trades and those without a fee, learned from the rest."""
     predictions = fees.fee_model(Snapshot(spark, folder).ledger, first_of_quarter(as_of))
     report_errors(predictions, "fees", "predicted_fees", "baseline_fees")
     return predictions.drop("baseline_fees")

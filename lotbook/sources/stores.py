@@ -5,7 +5,7 @@ the row counts of each load. Read them with :meth:`Table.recorded`.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from lotbook import schemas
 from lotbook.operators.bars import (
     INSTRUMENT,
+    contested_keys,
     count_bars,
+    drop_outranked,
     flatten_bars,
     improving_bars,
-    last_bar_wins,
     nest_bars,
     replace_histories,
     upsert_bars,
@@ -92,35 +93,35 @@ class PriceStore:
         stored = self.bars(touched)
         winners = materialize(improving_bars(fetched, stored))
         if not winners.isEmpty():
-            self._rewrite(touched, upsert_bars(stored, winners), INSTRUMENT if audit else ())
+            self._rewrite(touched, upsert_bars(stored, winners), audit)
 
     def replace_histories(self, histories: DataFrame) -> None:
         """Swap the whole history of every symbol in ``histories``."""
         touched = self._partitions_of(histories)
         buckets = {_bucket_of(label) for label in touched}
         touched |= {label for label in self.table.partitions if _bucket_of(label) in buckets}
-        if touched:
-            self._rewrite(touched, replace_histories(self.bars(touched), histories), INSTRUMENT)
+        self._rewrite(touched, replace_histories(self.bars(touched), histories))
 
     def deduplicate(self) -> None:
-        """Keep one bar per instrument and day."""
-        if self.table.version:
-            kept = materialize(last_bar_wins(self.bars()))
-            self._rewrite(self.table.partitions, kept, INSTRUMENT)
-
-    def _rewrite(self, partitions: set[str], bars: DataFrame, audit_by: Sequence[str]) -> None:
-        before = self.bars(partitions)
-        unchanged = self.bars(self.table.partitions - partitions)
+        """Keep one bar per instrument and day, rewriting only the partitions that have more."""
+        contested = materialize(contested_keys(self.bars()))
+        touched = self._partitions_of(contested)
+        self._rewrite(touched, drop_outranked(self.bars(touched), contested))
+
+    def _rewrite(self, partitions: set[str], bars: DataFrame, audit: bool = True) -> None:
+        if not partitions:
+            return
+        before, others = self.bars(partitions), self.table.partitions - partitions
         self.table.replace(nest_bars(bars), partitions)
-        if audit_by:
-            counts = count_bars(before, self.bars(partitions), unchanged, audit_by)
+        if audit:
+            counts = count_bars(before, self.bars(partitions), self.bars(others), INSTRUMENT)
             counts = counts.withColumn("version", F.lit(self.table.version))
             self.table.record(AUDIT, counts, ["version"])
 
     def _partitions_of(self, bars: DataFrame) -> set[str]:
         if not self.table.version:
             self._choose_layout(bars)
-        return self.table.partitions_of(nest_bars(bars))
+        return self.table.partitions_of(bars.withColumn("metadata", F.struct("symbol")))
 
     def _choose_layout(self, bars: DataFrame) -> None:
         count, newest_month = bars.agg(F.count("*"), _month(F.max("timestamp"))).first()

@@ -146,12 +146,9 @@ class Table:
         labels = []
         if self.partition is not None:
             rows, labels = rows.withColumn(_PART, self.partition), [_PART]
-        # Both layouts spread a large partition over many tasks.
         if self.sort_by:
             order = [*labels, *self.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif labels:
-            rows = rows.hint("rebalance", *labels)
         rows.write.partitionBy(*labels).parquet(target)
         if not labels:
             return {_WHOLE: [folder]}

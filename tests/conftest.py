@@ -8,6 +8,9 @@ import pytest
 from lotbook.operators.skew import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
 from lotbook.session import build_session
 
+# Tests are too short for the optimising compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -21,7 +21,8 @@ def awkward_ledger(seed: int, rows: int = 1200) -> list[dict]:
             row.update(type=rng.choice(["Buy", "Sell"]), quantity=rng.randint(1, 3))
         if ticker == "ODD" and rng.random() < 0.4:
             dirt = [("type", "Div"), ("type", "buy"), ("quantity", 0), ("quantity", -2)]
-            row.update([rng.choice(dirt + [(name, None) for name in ("quantity", "price", "fees")])])
+            dirt += [(name, None) for name in ("quantity", "price", "fees")]
+            row.update([rng.choice(dirt)])
         row["currency"] = "EUR" if ticker == "ODD" and seq > rows * 0.7 else "USD"
         is_careful = ticker in ("DEEP", "CHURN", "ODD") or (ticker == "LATE" and seq < rows / 2)
         if row["type"] == "Sell" and _shares(row) > 0:
@@ -62,7 +63,10 @@ def follow_lots(history: list[dict], method: str) -> tuple[dict, dict, dict]:
                     draws[row["seq"], lot["seq"]] = float(drawn)
                     lots[index], move = (lot, shares - drawn), move + drawn
         lots = [(lot, shares) for lot, shares in lots if shares]
-        worth = [(float(n) * (lot["price"] or 0) + (lot["fees"] or 0), lot["to_sgd"]) for lot, n in lots]
+        worth = [
+            (float(shares) * (lot["price"] or 0) + (lot["fees"] or 0), lot["to_sgd"])
+            for lot, shares in lots
+        ]
         costs[row["seq"]] = (
             None if broken else math.fsum(cost for cost, _ in worth),
             None if broken or not rated else math.fsum(cost * rate for cost, rate in worth),

@@ -87,8 +87,9 @@ def chart_result(symbol: str = "AAA", closes: dict | None = None, **meta) -> dic
     closes = closes or {2: 1.0}
     home = timezone(timedelta(hours=8))
     prices = dict.fromkeys(("open", "high", "low", "close"), list(closes.values()))
+    metadata = bar(1, None, symbol)["metadata"]
     return {
-        "meta": {**bar(1, None, symbol)["metadata"], "currentTradingPeriod": TRADING_PERIODS, **meta},
+        "meta": {**metadata, "currentTradingPeriod": TRADING_PERIODS, **meta},
         "timestamp": [int(day(on).replace(tzinfo=home).timestamp()) for on in closes],
         "indicators": {"quote": [{**prices, "volume": [100] * len(closes)}]},
     }

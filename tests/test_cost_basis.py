@@ -1,5 +1,6 @@
 """Running cost and lot matching, against hand-worked cases and a lot-by-lot calculation."""
 
+from collections import ChainMap
 from datetime import date
 
 import numpy as np
@@ -35,14 +36,18 @@ HAND_WORKED = {
         [[None, None], [None, None], [0, 1002]],
     ),
     "sale on an open book without shares": (
-        [("Buy", 1, 8, 0), ("Sell", 2, 1, 0), ("Buy", 1, 3, 0), ("Sell", 1, 1, 0), ("Buy", 2, 1, 0)],
+        [("Buy", 1, 8), ("Sell", 2, 1), ("Buy", 1, 3), ("Sell", 1, 1), ("Buy", 2, 1)],
         [[8] + [None] * 4, [8] + [None] * 4, [8, -8, -5, None, None]],
     ),
     "rows that do not act": (
-        [("Div", 1, 1, 1), ("Buy", 10, 100, 2), ("Sell", 0, 1, 1), ("buy", 1, 1, 1), ("Buy", -1, 1, 1)],
+        [("Div", 1, 1, 1), ("Buy", 10, 100, 2), ("Sell", 0, 1, 1)]
+        + [("buy", 1, 1, 1), ("Buy", -1, 1, 1)],
         [[0, 1002, 1002, 1002, 1002]] * 3,
     ),
-    "null numbers": ([("Buy", 2, None, 3), ("Buy", None, 5, 5), ("Buy", 1, 4, None)], [[3, 3, 7]] * 3),
+    "null numbers": (
+        [("Buy", 2, None, 3), ("Buy", None, 5, 5), ("Buy", 1, 4, None)],
+        [[3, 3, 7]] * 3,
+    ),
     "more shares than fit a long in millionths": (
         [("Buy", 4e15, 1, 0), ("Sell", 3e15, 1, 0)],
         [[4e15, 1e15]] * 3,
@@ -64,13 +69,15 @@ def followed(ledger, rates, method):
     """The lot-by-lot costs, draws and open lots of all tickers."""
     rated = [row.asDict() for row in rate_trades(ledger, rates).collect()]
     results = [follow_lots(history, method) for history in histories(rated)]
-    return [{key: value for part in parts for key, value in part.items()} for parts in zip(*results)]
+    return [dict(ChainMap(*parts)) for parts in zip(*results)]
 
 
 @pytest.mark.parametrize("method", COST_METHODS)
 def test_hand_worked_cases(spark, rates, any_blocks, method):
     rows = [
-        trade(1, *fields, ticker=case) for case, (trades, _) in HAND_WORKED.items() for fields in trades
+        trade(1, *fields, ticker=case)
+        for case, (trades, _) in HAND_WORKED.items()
+        for fields in trades
     ]
     costs = cost_basis(frame(spark, "ledger", rows), rates, method).orderBy("seq").collect()
     for case, (_, expected) in HAND_WORKED.items():
@@ -93,7 +100,7 @@ def test_costs_match_lot_by_lot_calculation(spark, rates, any_blocks, method, se
 
 
 @pytest.mark.parametrize("method", [FIFO, LIFO])
-def test_draws_and_open_lots_match_lot_by_lot_calculation(spark, usd_bars, rates, any_blocks, method):
+def test_draws_and_open_lots_match_brute_force(spark, usd_bars, rates, any_blocks, method):
     ledger = frame(spark, "ledger", awkward_ledger(seed=3))
     _, draws, left_open = followed(ledger, rates, method)
     gains = realised_gains(ledger, rates, method)
@@ -113,7 +120,8 @@ def test_a_huge_lot_that_is_gone_does_not_swamp_a_small_one(spark, rates):
 
 
 def test_uncosted_names_the_ticker_and_the_day(spark, rates):
-    rows = [trade(1, "Buy", 1), trade(2, "Sell", 2), trade(3, "Buy", 5), trade(1, "Buy", 1, ticker="B")]
+    rows = [trade(1, "Buy", 1), trade(2, "Sell", 2), trade(3, "Buy", 5)]
+    rows.append(trade(1, "Buy", 1, ticker="BBB"))
     costs = cost_basis(frame(spark, "ledger", rows), rates, LIFO)
     assert tuples(uncosted(costs), "ticker", "since") == [("AAA", day(2))]
 
@@ -131,7 +139,8 @@ def test_unknown_method_is_refused(spark, rates):
 
 @given(
     st.lists(
-        st.tuples(st.floats(-1, 1) | st.just(np.nan), st.floats(-1e6, 1e6), st.booleans()), min_size=1
+        st.tuples(st.floats(-1, 1) | st.just(np.nan), st.floats(-1e6, 1e6), st.booleans()),
+        min_size=1,
     )
 )
 def test_accumulate_equals_the_plain_recurrence(steps):

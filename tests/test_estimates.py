@@ -146,7 +146,8 @@ def test_identity_groups_follow_long_chains(spark):
 def test_trade_size_quantiles_are_within_a_thousandth_of_the_ranks(spark, snapshot):
     sql = """SELECT date_trunc('month', date)::DATE AS month, currency,
                     list_sort(list(quantity * price)) AS sizes
-             FROM ledger WHERE type IN ('Buy', 'Sell') AND quantity > 0 AND price > 0 GROUP BY ALL"""
+             FROM ledger WHERE type IN ('Buy', 'Sell') AND quantity > 0 AND price > 0
+             GROUP BY ALL"""
     exact = {(g["month"], g["currency"]): g["sizes"] for g in run_sql(sql, snapshot).to_pylist()}
     for row in trading.trade_size_quantiles(spark, snapshot).collect():
         sizes = exact.pop((row.month, row.currency))

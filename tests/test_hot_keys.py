@@ -33,12 +33,11 @@ def skewed_rows(spark, count):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_measures_equal_a_plain_window(spark, tiny_blocks, keys):
     rows, value = skewed_rows(spark, 3000), F.col("value")
-    found = running(
-        rows, keys, ["time", "id"], n=ordinal(), sum=total(value), low=lowest(value), lag=previous(value)
-    )
+    measures = {"n": ordinal(), "sum": total(value), "low": lowest(value), "lag": previous(value)}
+    plain = {"n": F.row_number(), "sum": F.sum(value), "low": F.min(value), "lag": F.lag(value)}
     window = Window.partitionBy(*keys).orderBy("time", "id")
-    expected = {"n": F.row_number(), "sum": F.sum(value), "low": F.min(value), "lag": F.lag(value)}
-    assert_same_rows(found, rows.withColumns({name: f.over(window) for name, f in expected.items()}))
+    expected = rows.withColumns({name: function.over(window) for name, function in plain.items()})
+    assert_same_rows(running(rows, keys, ["time", "id"], **measures), expected)
 
 
 def test_a_hot_key_is_spread_even_if_all_its_rows_share_one_time(spark, settings):

@@ -75,7 +75,8 @@ def test_clusters_are_tight_and_settled(spark, snapshot):
     assert_same_rows(found.drop_columns("cluster"), run_sql(sql, snapshot))
 
     points = np.column_stack([found["log_range"], found["log_volume"]])
-    points, labels = (points - points.mean(axis=0)) / points.std(axis=0), found["cluster"].to_numpy()
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    labels = found["cluster"].to_numpy()
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -94,7 +95,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     def usual(account, size, hour=10, price=50.0, surcharge=1):
         quantity, price = size * math.exp(rng.gauss(0, 0.2)), price * rng.uniform(0.99, 1.01)
         on = 7 * rng.randrange(8) + rng.randint(1, 5) + hour / 24
-        return trade(on, "Buy", quantity, price, quantity * price / 1000 * surcharge, account=account)
+        fees = quantity * price / 1000 * surcharge
+        return trade(on, "Buy", quantity, price, fees, account=account)
 
     planted = {
         "size": usual("SMALL", 10_000),
@@ -146,8 +148,11 @@ def test_trades_before_two_splits_are_valued_in_todays_shares(spark):
     positions = splits.split_adjusted_positions(
         frame(spark, "ledger", rows), bars, FxRates.from_bars(bars), found, date(2024, 1, 7)
     )
-    shown = ("ticker", "splits", "booked_quantity", "quantity_signed", "cum_cost_qc", "total_pnl_qc")
-    assert tuples(positions, *shown) == [("AAA", 2, -5, 15, 300, 0), ("BBB", 0, 1, 1, 4, 1)]
+    shown = ("splits", "booked_quantity", "quantity_signed", "cum_cost_qc", "total_pnl_qc")
+    assert tuples(positions, "ticker", *shown) == [
+        ("AAA", 2, -5, 15, 300, 0),
+        ("BBB", 0, 1, 1, 4, 1),
+    ]
     adjusted = splits.adjust_bars(bars.filter("symbol = 'AAA'"), found)
     assert column(adjusted, "close", "bar_id") == [20] * 7
     assert column(adjusted, "volume", "bar_id") == [600, 600, 300, 300, 300, 100, 100]

@@ -1,14 +1,20 @@
-"""Each query returns on a sample snapshot what its SQL states."""
+"""Each query returns what its SQL states, on a sample snapshot with added dirt."""
 
 import pytest
 
 from lotbook.queries.catalogue import QUERIES
 from lotbook.queries.check_sql import check_sql, has_check_sql
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.dirt import write_dirty_copy
+
+
+@pytest.fixture(scope="module")
+def dirty_snapshot(snapshot, tmp_path_factory):
+    return write_dirty_copy(snapshot, tmp_path_factory.mktemp("dirty"))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_check_sql(name)])
-def test_query_matches_its_sql(spark, snapshot, name):
-    expected = run_sql(check_sql(name), snapshot)
+def test_query_matches_its_sql(spark, dirty_snapshot, name):
+    expected = run_sql(check_sql(name), dirty_snapshot)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, snapshot), expected)
+    assert_same_rows(QUERIES[name](spark, dirty_snapshot), expected)

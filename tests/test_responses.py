@@ -20,6 +20,7 @@ from tests.support.compare import assert_same_rows
 
 RESULT = chart_result(closes={2: 1.0, 3: None})
 QUOTE = RESULT["indicators"]["quote"][0]
+BAD_QUOTES = (None, [], [None, QUOTE], [{**QUOTE, "low": None}], [{**QUOTE, "volume": [1]}])
 GOOD = chart_body(RESULT)
 
 # Deliberately damaged bodies, made up for the test.
@@ -31,10 +32,12 @@ BODIES_BY_REASON = {
     ],
     "no_result": ["{}", '{"chart":null}', '{"chart":{"result":[]}}', chart_body(None)],
     "no_symbol": [chart_body({}), chart_body({**RESULT, "meta": {"symbol": None}})],
-    "no_timestamps": [chart_body({**RESULT, "timestamp": times}) for times in (None, [], [1, None])],
+    "no_timestamps": [
+        chart_body({**RESULT, "timestamp": times}) for times in (None, [], [1, None])
+    ],
     "short_quotes": [
         chart_body({**RESULT, "indicators": {"quote": quotes}})
-        for quotes in (None, [], [None, QUOTE], [{**QUOTE, "low": None}], [{**QUOTE, "volume": [1]}])
+        for quotes in BAD_QUOTES
     ],
     None: [
         f"\n {json.dumps(json.loads(GOOD), indent=1, sort_keys=True)}\r\n",

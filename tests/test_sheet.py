@@ -21,7 +21,10 @@ BAD_DATES = [
     *("2024-01-02 01:01:01", "\t1/2/2024 1:1:1", "１/2/2024 1:1:1", "0/0/2024 1:1:1", "date"),
 ]
 GOOD_NUMBERS = {" 5 ": 5, "+1.2E+03": 1200, "-.5": -0.5, "5.": 5, "007": 7, "  ": None, None: None}
-BAD_NUMBERS = ["1,200", "12d", "12f", "NaN", "Infinity", "1e999", "0x10", "$5", ".", "5\n", "\t", "１２"]
+BAD_NUMBERS = [
+    *("1,200", "12d", "12f", "NaN", "Infinity", "1e999"),
+    *("0x10", "$5", ".", "5\n", "\t", "１２"),
+]
 AWKWARD_TEXT = [
     *("a,b", 'say "hi"', '"', "C:\\old\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn"),
     *("  padded  ", "0700", "控股 ✔", "#1", "", None, "null", "\ttab"),

@@ -128,12 +128,12 @@ def test_streamed_master_equals_a_refresh_apart_from_new_keys(spark, snapshot):
 
 
 def test_a_new_rate_revalues_holdings_and_a_null_one_revives_the_old(spark, tmp_path):
-    as_of = date(2024, 1, 10)
+    as_of, stored = date(2024, 1, 10), [bar(1, 10, currency="USD"), bar(1, 1.5, "USD/SGD")]
     stream = partial(
         quotes.stream_market_values,
         ids=listed_ids(spark, ["AAA", "SGD=X"]),
         holdings=open_holdings(frame(spark, "ledger", [trade(1, "Buy", 2, currency="USD")]), as_of),
-        bar_documents=frame(spark, "eod_prices", [bar(1, 10, currency="USD"), bar(1, 1.5, "USD/SGD")]),
+        bar_documents=frame(spark, "eod_prices", stored),
         as_of=as_of,
     )
     feed = Feed(spark, tmp_path, "chart_payloads", stream)

@@ -136,7 +136,8 @@ def test_daily_rates_carry_forward_from_before_the_first_trade(spark, rates):
 
 
 def test_cross_rates(spark):
-    bars = flat_bars(spark, [bar(2, 1.25, "USD/SGD"), bar(3, 0, "USD/SGD"), bar(1, 0.25, "HKD/SGD")])
+    quotes = [bar(2, 1.25, "USD/SGD"), bar(3, 0, "USD/SGD"), bar(1, 0.25, "HKD/SGD")]
+    bars = flat_bars(spark, quotes)
     cases = [(1, "USD"), (1, "HKD"), (2, "HKD"), (2, "SGD"), (3, "SGD"), (2, "usd")]
     ledger = frame(spark, "ledger", [trade(on, "Buy", 1, currency=code) for on, code in cases])
     rated = rate_trades(ledger, FxRates.from_bars(bars).reported_in("USD"))
