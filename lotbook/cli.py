@@ -37,11 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _migrate(spark: SparkSession, options: Namespace) -> None:
-    """Start new stores from the ledger, master and bars of a snapshot."""
-    data = Snapshot(spark, options.snapshot)
-    ledger_table(spark, options.stores.ledger).adopt(data.path("ledger"))
-    master_table(spark, options.stores.master).adopt(data.path("securities"))
-    PriceStore(spark, options.stores.prices).import_documents(data.bar_documents)
+    """Copy the ledger, master and bars of a snapshot into new stores."""
+    data, prices = Snapshot(spark, options.snapshot), PriceStore(spark, options.stores.prices)
+    ledger = ledger_table(spark, options.stores.ledger)
+    master = master_table(spark, options.stores.master)
+    ledger.adopt(data.path("ledger"))
+    master.adopt(data.path("securities"))
+    prices.adopt(data.path("eod_prices"))
+    for table in (ledger, master, prices.table):
+        table.compact()
 
 
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -52,6 +52,7 @@ def rated_histories(
 ) -> tuple[DataFrame, Timeline]:
     """The ledger's rows, cut into blocks and given their rate, and the timeline that cut them."""
     timeline = Timeline.plan(ledger, keys, TRADE_ORDER)
+    rates = rates.pinned() if timeline.is_split else rates
     return rate_trades(timeline.cut(ledger), rates).drop("rate_day"), timeline
 
 

@@ -10,6 +10,7 @@ from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.clock import calendar_days
 from lotbook.functions.symbols import base_currency
 from lotbook.operators.bars import is_fx
+from lotbook.session import materialize
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class FxRates:
         """The same quotes as cross rates into another currency."""
         return replace(self, reporting_currency=currency)
 
+    def pinned(self) -> "FxRates":
+        """The same rates read from the bars once and for all, for use in several jobs."""
+        return replace(self, quotes=materialize(self.quotes))
+
     def attach(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add ``to_sgd``, the rate of each row's ``currency`` on ``day``, and its ``rate_day``.
 

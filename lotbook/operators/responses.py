@@ -1,5 +1,7 @@
 """Decode the quote service's chart responses, and say which can be used for what."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -26,6 +28,8 @@ SESSION_BOUNDS = {
     "post_end": "post.end",
 }
 
+# No timestamp can hold more. Converting such a number would fail the load for every id.
+_MAX_EPOCH_SECONDS = 9 * 10**12
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -147,19 +151,25 @@ def session_codes(conventions: Conventions = SINGAPORE) -> dict[str, Column]:
     }
 
 
+@cache
 def _session_problem() -> Column:
-    absent = F.greatest(*(F.col(f"periods.{path}").isNull() for path in SESSION_BOUNDS.values()))
-    return F.coalesce("meta_problem", F.when(absent, "no_sessions"))
+    stated = F.least(*(_is_time(F.col(f"periods.{path}")) for path in SESSION_BOUNDS.values()))
+    return F.coalesce("meta_problem", F.when(~stated, "no_sessions"))
 
 
+@cache
 def _bars_problem() -> Column:
     def length(array: str) -> Column:
         return F.coalesce(F.array_size(array), F.lit(0))
 
     # Nulls sort first, and unlike a lambda this stays inside generated code.
-    lacks_times = F.get(F.sort_array("times"), 0).isNull()
+    has_times = _is_time(F.get(F.sort_array("times"), 0)) & _is_time(F.array_max("times"))
     shortest = F.least(*(length(f"quotes.{name}") for name in QUOTE.names))
     return F.coalesce(
         "meta_problem",
-        F.when(lacks_times, "no_timestamps").when(shortest < length("times"), "short_quotes"),
+        F.when(~has_times, "no_timestamps").when(shortest < length("times"), "short_quotes"),
     )
+
+
+def _is_time(epoch_seconds: Column) -> Column:
+    return epoch_seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS).eqNullSafe(True)

@@ -15,7 +15,7 @@ from lotbook.operators.sheet import (
     type_sheet,
 )
 from lotbook.operators.timeline import sort_and_number
-from lotbook.session import materialize
+from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import AUDIT, QUARANTINE, ledger_table
 from lotbook.sources.table import Table
 
@@ -31,13 +31,17 @@ def sync_ledger(sheet: DataFrame, location: str) -> Table:
     stored_rows, last_seq = ledger.properties.get("extent") or ledger_extent(stored)
     classified = materialize(classify_rows(type_sheet(sheet), stored))
 
-    rejected = classified.filter(F.col("outcome") == REJECTED)
-    ledger.record(QUARANTINE, rejected.select(*LOAD_ORDER, "reject_reason", "cells.*"), LOAD_ORDER)
-    audit = load_audit(classified, stored_rows)
-    ledger.record(AUDIT, audit, audit.columns)
+    def quarantine() -> None:
+        rejected = classified.filter(F.col("outcome") == REJECTED)
+        cells = rejected.select(*LOAD_ORDER, "reject_reason", "cells.*")
+        ledger.record(QUARANTINE, cells, LOAD_ORDER)
+
+    def record_counts() -> None:
+        audit = load_audit(classified, stored_rows)
+        ledger.record(AUDIT, audit, audit.columns)
 
     delta = ledger_delta(classified)
-    inserted = delta.count()
+    inserted, *_ = concurrently(ledger.spark, delta.count, quarantine, record_counts)
     if inserted or not ledger.version:
         ledger.properties["extent"] = (stored_rows + inserted, last_seq + inserted)
         ledger.append(number_trades(delta, last_seq))

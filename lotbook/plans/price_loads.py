@@ -1,5 +1,8 @@
 """Load quote responses and dumps of bars into price tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from lotbook.operators.responses import (
 )
 from lotbook.operators.securities import requested_by
 from lotbook.operators.timeline import sort_and_number
-from lotbook.session import materialize
+from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import QUARANTINE, PriceStore
 from lotbook.sources.table import Table
 
@@ -37,8 +40,9 @@ def ingest_daily_prices(
     ``audit``, each instrument's bars are counted before and after, which scans the whole store.
     """
     store = PriceStore(payloads.sparkSession, location)
-    responses = _admit(payloads, DAILY_RANGE, ids, store)
-    store.upsert(explode_bars(responses, conventions), audit)
+    responses = materialize(decode_responses(requested_by(payloads, ids), DAILY_RANGE))
+    fetched = explode_bars(responses, conventions)
+    _load_usable(responses, store, partial(store.upsert, fetched, audit))
     return store
 
 
@@ -52,9 +56,9 @@ def backfill_prices(
         also has its symbol, that symbol's bars before and after, and its first and last bar.
     """
     store = PriceStore(payloads.sparkSession, location)
-    responses = _admit(payloads, HISTORY_RANGE, ids, store)
-    before = store.bars()
-    store.replace_histories(materialize(newest_histories(responses, conventions)))
+    responses = materialize(decode_responses(requested_by(payloads, ids), HISTORY_RANGE))
+    before, histories = store.bars(), newest_histories(responses, conventions)
+    _load_usable(responses, store, partial(store.replace_histories, histories))
 
     fetch = F.when(F.col("bars_problem").isNull(), F.struct(*FETCH_ORDER))
     symbol = F.max_by(stored_symbol(F.col("symbol"), conventions.fx_symbols), fetch)
@@ -90,10 +94,7 @@ def import_bar_documents(documents: DataFrame, location: str) -> Table:
     return table
 
 
-def _admit(
-    payloads: DataFrame, requested_range: str, ids: DataFrame, store: PriceStore
-) -> DataFrame:
-    """Decode the wanted responses once, and quarantine those that cannot be loaded."""
-    responses = materialize(decode_responses(requested_by(payloads, ids), requested_range))
-    store.table.record(QUARANTINE, rejects(responses), ["payload_id"])
-    return responses
+def _load_usable(responses: DataFrame, store: PriceStore, load: Callable[[], None]) -> None:
+    """Run a load while quarantining the responses that it cannot use."""
+    quarantine = partial(store.table.record, QUARANTINE, rejects(responses), ["payload_id"])
+    concurrently(responses.sparkSession, load, quarantine)

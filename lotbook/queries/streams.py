@@ -38,7 +38,7 @@ def stream_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of trades, value and fees, kept current as trades arrive."""
     data, location = Snapshot(spark, folder), scratch_folder(spark, "turnover")
-    stream = partial(trades.stream_daily_turnover, rates=data.rates, location=location)
+    stream = partial(trades.stream_daily_turnover, rates=data.rates.pinned(), location=location)
     replay(data.ledger, "seq", stream)
     return trades.turnover_table(spark, location).read()
 

@@ -1,4 +1,7 @@
-"""Private copies of a snapshot's stores, for loads to be rehearsed on."""
+"""Private copies of a snapshot's stores, for loads to be rehearsed on.
+
+A copy shares the snapshot's files until a load replaces them, so making one costs next to nothing.
+"""
 
 from lotbook.session import scratch_folder
 from lotbook.sources.snapshot import Snapshot
@@ -20,9 +23,9 @@ def copy_master(data: Snapshot) -> str:
 
 
 def copy_prices(data: Snapshot) -> str:
-    """The location of a new price store into which the snapshot's bars have been imported."""
+    """The location of a new price store that starts from the snapshot's files."""
     location = scratch_folder(data.spark, "prices")
-    PriceStore(data.spark, location).import_documents(data.bar_documents)
+    PriceStore(data.spark, location).adopt(data.path("eod_prices"))
     return location
 
 

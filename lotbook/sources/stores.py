@@ -82,10 +82,10 @@ class PriceStore:
         """The stored bars, flat."""
         return flatten_bars(self.table.read(partitions), fetch_precedence())
 
-    def import_documents(self, documents: DataFrame) -> None:
-        """Replace the store's contents by nested bars that have a ``bar_id``."""
-        self._choose_layout(documents)
-        self.table.replace(documents.withColumn("origin", F.lit(None).cast(_BAR_ORIGIN)))
+    def adopt(self, path: str) -> None:
+        """Start the store from Parquet files of nested bars, which stay where they are."""
+        self._choose_layout(self.table.spark.read.schema(schemas.BARS).parquet(path))
+        self.table.adopt(path)
 
     def upsert(self, fetched: DataFrame, audit: bool = True) -> None:
         """Merge in daily bars. Nothing is written if all of them are outranked or stored."""
@@ -97,6 +97,7 @@ class PriceStore:
 
     def replace_histories(self, histories: DataFrame) -> None:
         """Swap the whole history of every symbol in ``histories``."""
+        histories = materialize(histories)
         touched = self._partitions_of(histories)
         buckets = {_bucket_of(label) for label in touched}
         touched |= {label for label in self.table.partitions if _bucket_of(label) in buckets}

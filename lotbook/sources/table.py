@@ -8,13 +8,14 @@ Nothing is deleted, so a job may read the very table it replaces.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.operators.relational import join_null_safe
+from lotbook.operators.relational import join_null_safe, stack
 from lotbook.sources.filesystem import Folder
 
 _PART = "part"
@@ -45,7 +46,7 @@ class Table:
         partition: Column | None = None,
         sort_by: Sequence[str] = (),
     ):
-        self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
+        self.spark, self.location, self.schema = spark, location.rstrip("/"), schema.toNullable()
         self.partition, self.sort_by = partition, sort_by
         self._commits = Folder(spark, f"{self.location}/commits")
         self.version = self._newest_version()
@@ -72,22 +73,31 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of this version, which later writes do not disturb."""
-        paths = [
-            f"{self.location}/{folder}" if folder.startswith(_DATA) else folder
-            for label, folders in self._folders.items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        written, adopted = [], defaultdict(list)
+        for label in sorted(self.partitions if partitions is None else partitions):
+            for folder in self._folders.get(label, []):
+                if folder.startswith(_DATA):
+                    written.append(f"{self.location}/{folder}")
+                else:
+                    adopted[folder].append(label)
+        reader = self.spark.read.schema(self.schema)
+        parts = [reader.parquet(*written)] if written else []
+        for path, labels in adopted.items():
+            rows = reader.parquet(path)
+            if self.partition is not None:
+                rows = rows.filter(self.partition.isin(labels))
+            parts.append(rows)
+        return stack(parts) if parts else self.spark.range(0).limit(0).select().to(self.schema)
 
     def adopt(self, path: str) -> None:
-        """Start an unpartitioned table from existing Parquet files, which stay untouched."""
-        if self.version or self.partition is not None:
-            raise ValueError("only a new, unpartitioned table can adopt files")
-        self._commit({_WHOLE: [Folder(self.spark, path).uri]})
+        """Start the table as a copy of existing Parquet files, without copying them.
+
+        The files stay untouched, and go on serving each partition until it is replaced.
+        """
+        if self.version:
+            raise FileExistsError(f"there is already a table at {self.location}")
+        labels = self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
+        self._commit(dict.fromkeys(labels, [Folder(self.spark, path).uri]))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none."""
@@ -114,6 +124,10 @@ class Table:
         kept = join_null_safe(self.read(touched), scope.select(*keys), keys, "anti")
         self.replace(kept.unionByName(rows.select(*self.schema.names)), touched)
 
+    def compact(self) -> None:
+        """Rewrite the table into its own layout, so that it needs no adopted or appended files."""
+        self.replace(self.read())
+
     def record(self, log: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows to a log kept with this table, unless a former attempt recorded their keys."""
         side = Table(self.spark, f"{self.location}/{log}", rows.schema)

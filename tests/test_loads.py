@@ -92,9 +92,8 @@ def test_master_keeps_known_keys_and_reports_who_is_left_out(data, ids):
         assert left_out == [("FIX", "bad_json"), ("SILENT", "no_response")]
 
 
-def test_upsert_replaces_matching_bars_and_rewrites_only_their_month(spark, data, ids):
+def test_upsert_replaces_matching_bars_and_rewrites_only_their_month(data, ids):
     location = copy_prices(data)
-    old_files = set(PriceStore(spark, location).table.read().inputFiles())
     store = ingest_daily_prices(data.payloads, ids, location)
     assert tuples(store.bars(), "symbol", "timestamp", "exchange_name", "close") == [
         ("AAA", day(-400), "XSG", 1),
@@ -105,7 +104,7 @@ def test_upsert_replaces_matching_bars_and_rewrites_only_their_month(spark, data
         ("CCC", day(5), "XSG", 2),
         ("NEW", day(41), "XSG", 3),
     ]
-    rewritten = old_files - set(store.table.read().inputFiles())
+    rewritten = set(store.table.read().inputFiles()) - set(data.bar_documents.inputFiles())
     assert rewritten and all("202402" in path for path in rewritten)
     audit = tuples(store.table.recorded(AUDIT), "symbol", "bars_before", "bars_after")
     assert audit == [("AAA", 1, 1), ("AAA", 3, 4), ("CCC", 1, 1), ("NEW", 0, 1)]

@@ -33,7 +33,7 @@ BODIES_BY_REASON = {
     "no_result": ["{}", '{"chart":null}', '{"chart":{"result":[]}}', chart_body(None)],
     "no_symbol": [chart_body({}), chart_body({**RESULT, "meta": {"symbol": None}})],
     "no_timestamps": [
-        chart_body({**RESULT, "timestamp": times}) for times in (None, [], [1, None])
+        chart_body({**RESULT, "timestamp": times}) for times in (None, [], [1, None], [1, 2**62])
     ],
     "short_quotes": [
         chart_body({**RESULT, "indicators": {"quote": quotes}})

@@ -44,6 +44,20 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, reopen
     assert before.count() == 3
 
 
+def test_adopted_files_serve_each_partition_until_it_is_replaced(spark, reopen, tmp_path):
+    spark.range(5, 30, 10).write.parquet(f"{tmp_path}/existing")
+    reopen().adopt(f"{tmp_path}/existing")
+    assert reopen().read(["1"]).count() == 1
+    reopen().replace(spark.range(2), partitions=["0", "1"])
+    assert ids(reopen()) == [0, 1, 25]
+    assert spark.read.parquet(f"{tmp_path}/existing").count() == 3
+    reopen().compact()
+    assert ids(reopen()) == [0, 1, 25]
+    assert not any("/existing/" in path for path in reopen().read().inputFiles())
+    with pytest.raises(FileExistsError):
+        reopen().adopt(f"{tmp_path}/existing")
+
+
 def test_only_unused_folders_count_as_superseded(spark, reopen):
     table = reopen()
     table.replace(spark.range(5, 20, 10))
