@@ -8,16 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.cost_basis import COST_METHODS, WEIGHTED_AVERAGE
-from lotbook.operators.securities import listed_ids, select_refresh_targets
+from lotbook.operators.securities import listed_ids, select_refresh_targets, ticker_universe
 from lotbook.operators.valuation import open_positions
 from lotbook.plans import daily_run
 from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.plans.price_loads import backfill_prices
 from lotbook.queries.catalogue import QUERIES
-from lotbook.session import build_session
-from lotbook.sources.files import SHEET_FORMATS, read_payloads, read_sheet
+from lotbook.schemas import PAYLOADS, SHEET
+from lotbook.session import build_session, materialize
+from lotbook.sources.files import SHEET_FORMATS, read_downloads, read_payloads, read_sheet
 from lotbook.sources.snapshot import Snapshot
 from lotbook.sources.stores import AUDIT, PriceStore, StoreLocations, ledger_table, master_table
+from lotbook.streaming.quotes import stream_prices
+from lotbook.streaming.runner import StreamRun, read_landed
+from lotbook.streaming.trades import stream_ledger
 
 PREVIEW_ROWS = 50
 
@@ -50,18 +54,20 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
 
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the worksheet's new trades to the ledger."""
-    sheet = read_sheet(spark, options.sheet, options.format)
+    sheet = _sheet(spark, options)
     return daily_run.retry_once(lambda: sync_ledger(sheet, options.stores.ledger)).recorded(AUDIT)
 
 
 def _bootstrap(spark: SparkSession, options: Namespace) -> DataFrame:
     """Create the master and the price store from landed responses."""
-    return daily_run.bootstrap_market_data(*_feed_input(spark, options), options.stores)
+    payloads = read_payloads(spark, options.responses)
+    return daily_run.bootstrap_market_data(payloads, _stored_ledger(spark, options), options.stores)
 
 
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the master and upsert the daily bars."""
-    return daily_run.run_market_data_feed(*_feed_input(spark, options), options.stores)
+    payloads = read_payloads(spark, options.responses)
+    return daily_run.run_market_data_feed(payloads, _stored_ledger(spark, options), options.stores)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -79,19 +85,38 @@ def _value(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     """Sync the ledger, run the feed and value the positions."""
-    sheet = read_sheet(spark, options.sheet, options.format)
+    sheet = _sheet(spark, options)
     payloads = read_payloads(spark, options.responses)
     return daily_run.nightly_close(sheet, payloads, options.stores, options.as_of, options.method)
 
 
+def _follow_sheet(spark: SparkSession, options: Namespace) -> None:
+    """Keep appending new trades as worksheet exports land as JSON lines."""
+    exports = read_landed(spark, options.sheet, SHEET, "json", mode="FAILFAST")
+    run = StreamRun(options.progress, options.interval)
+    stream_ledger(exports, run, options.stores.ledger).awaitTermination()
+
+
+def _follow_prices(spark: SparkSession, options: Namespace) -> None:
+    """Keep upserting the daily bars of the tickers now in the ledger as responses land."""
+    payloads = read_landed(spark, options.responses, PAYLOADS, "json", mode="FAILFAST")
+    ids = materialize(ticker_universe(_stored_ledger(spark, options)))
+    run = StreamRun(options.progress, options.interval)
+    stream_prices(payloads, run, ids, options.stores.prices).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a snapshot."""
     return QUERIES[options.name](spark, options.snapshot)
 
 
-def _feed_input(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
-    ledger = ledger_table(spark, options.stores.ledger).require()
-    return read_payloads(spark, options.responses), ledger.read()
+def _sheet(spark: SparkSession, options: Namespace) -> DataFrame:
+    read = read_downloads if options.bare else read_sheet
+    return read(spark, options.sheet, options.format)
+
+
+def _stored_ledger(spark: SparkSession, options: Namespace) -> DataFrame:
+    return ledger_table(spark, options.stores.ledger).require().read()
 
 
 _OPTIONS = {
@@ -100,21 +125,26 @@ _OPTIONS = {
     "--stores": {"required": True, "type": StoreLocations.under, "help": "folder of the stores"},
     "--sheet": {"required": True, "help": "folder of worksheet exports"},
     "--format": {"choices": SHEET_FORMATS, "default": "csv", "help": "format of the exports"},
+    "--bare": {"action": "store_true", "help": "the exports lack row_id and exported_at"},
     "--responses": {"required": True, "help": "folder of quote responses as JSON lines"},
     "--ids": {"nargs": "*", "default": [], "help": "ids to reload; all if none are given"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "valuation day"},
     "--method": {"choices": COST_METHODS, "default": WEIGHTED_AVERAGE, "help": "cost method"},
     "--open-only": {"action": "store_true", "help": "leave out closed positions"},
+    "--progress": {"required": True, "help": "shared folder for the stream's checkpoint"},
+    "--interval": {"help": "time between batches, such as '1 minute'; without it, run dry once"},
     "--output": {"help": "new folder for the whole result as Parquet"},
 }
 _COMMANDS = {
     "migrate": (_migrate, "--snapshot --stores"),
-    "sync": (_sync, "--sheet --format --stores --output"),
+    "sync": (_sync, "--sheet --format --bare --stores --output"),
     "bootstrap": (_bootstrap, "--responses --stores --output"),
     "feed": (_feed, "--responses --stores --output"),
     "backfill": (_backfill, "--responses --stores --ids --output"),
     "value": (_value, "--stores --as-of --method --open-only --output"),
-    "close": (_close, "--sheet --format --responses --stores --as-of --method --output"),
+    "close": (_close, "--sheet --format --bare --responses --stores --as-of --method --output"),
+    "follow-sheet": (_follow_sheet, "--sheet --stores --progress --interval"),
+    "follow-prices": (_follow_prices, "--responses --stores --progress --interval"),
     "query": (_query, "name --snapshot --output"),
 }
 

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = date(1970, 1, 1)
+
 
 def first_of_year(day: date) -> date:
     """The first day of the year that holds ``day``."""
@@ -46,9 +48,14 @@ def calendar_months(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
+def utc_clock(instant: Column) -> Column:
+    """What the UTC clock shows at a zoned timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(_EPOCH))
+
+
 def local_time(epoch_seconds: Column, time_zone: str) -> Column:
     """What the clock in ``time_zone`` shows at an epoch time."""
-    utc = F.timestamp_add("SECOND", epoch_seconds, midnight(date(1970, 1, 1)))
+    utc = F.timestamp_add("SECOND", epoch_seconds, midnight(_EPOCH))
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
 
 

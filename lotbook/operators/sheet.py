@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.cells import is_blank, parse_number, parse_text, parse_trade_time
+from lotbook.functions.trades import sign
+from lotbook.operators.relational import join_null_safe
 from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running, total
-from lotbook.schemas import NUMBER, SHEET_ORIGIN, TEXT, TIME, TRADE, record
+from lotbook.schemas import LEDGER, LONG, NUMBER, SHEET_ORIGIN, TEXT, TIME, TRADE, record
 from lotbook.session import materialize
 
 # A trade is recognised by these columns alone, so edits and later fills never arrive.
@@ -63,12 +65,12 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
     key, typed = list(key), materialize(typed)
     claims = accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim"))
     known = _stored_with_keys(stored, claims.select(*key))
-    from_one_export = F.count("exported_at") == F.count("*")
+    all_have_origin = F.count("exported_at") == F.count("*")
     owners = known.groupBy(*key).agg(
-        F.lit(True).alias("is_stored"), F.when(from_one_export, F.min("exported_at")).alias("owner")
+        F.lit(True).alias("is_stored"), F.when(all_have_origin, F.min("exported_at")).alias("owner")
     )
     owner = F.when(F.col("is_stored"), F.col("owner")).otherwise(F.col("claim"))
-    open_keys = claims.join(owners, key, "left").select(
+    open_keys = join_null_safe(claims, owners, key, "left").select(
         *key, owner.alias("exported_at"), F.lit(True).alias("is_open")
     )
     loaded = known.select(*LOAD_ORDER, F.lit(True).alias("is_loaded")).dropna()
@@ -92,6 +94,19 @@ def number_trades(delta: DataFrame, last_seq: int) -> DataFrame:
     return numbered.withColumn("seq", F.col("seq") + last_seq)
 
 
+def derive_seq(trades: DataFrame) -> DataFrame:
+    """Make a ledger of typed trades whose order of arrival is unknown, as from another system.
+
+    Of trades at one time, purchases come first and sales last, so that no sale precedes the
+    purchase that covers it. The other columns break the remaining ties.
+    """
+    ties = [name for name in TRADE.names if name != "date"]
+    keyed = materialize(
+        trades.to(TRADE).withColumns({"turn": -sign(), "copy": F.monotonically_increasing_id()})
+    )
+    return running(keyed, [], ["date", "turn", *ties, "copy"], seq=ordinal()).select(*LEDGER.names)
+
+
 def ledger_extent(stored: DataFrame) -> tuple[int, int]:
     """The number of stored rows and their highest ``seq``, which is 0 for an empty ledger."""
     rows, last_seq = stored.agg(F.count("*"), F.max("seq")).first()
@@ -117,5 +132,5 @@ def _stored_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     if "date" in keys.columns:
         earliest = keys.agg(F.min("date").cast("string")).first()[0]
         stored = stored.filter(F.col("date") >= F.lit(earliest).cast(TIME))
-    with_origin = stored.to(record(keys.schema, SHEET_ORIGIN))
+    with_origin = stored.to(record(keys.schema, SHEET_ORIGIN, seq=LONG))
     return materialize(lookup(with_origin, keys, keys.columns, "semi"))

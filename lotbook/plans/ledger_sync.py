@@ -1,10 +1,13 @@
 """Load worksheet exports into the ledger, and write the ledger out as a journal."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import TRADE_ORDER
 from lotbook.operators.sheet import (
+    LOAD_KEY,
     LOAD_ORDER,
     REJECTED,
     classify_rows,
@@ -20,16 +23,17 @@ from lotbook.sources.stores import AUDIT, QUARANTINE, ledger_table
 from lotbook.sources.table import Table
 
 
-def sync_ledger(sheet: DataFrame, location: str) -> Table:
+def sync_ledger(sheet: DataFrame, location: str, key: Sequence[str] = LOAD_KEY) -> Table:
     """Append the sheet's new trades to the ledger at ``location``, creating it if need be.
 
-    Rejected rows are quarantined with their cells, and each export's counts are recorded. The
-    trades are committed last and at once, so the job can be stopped anywhere and run again.
+    A trade is new if no stored one has its ``key``. Rejected rows are quarantined with their
+    cells, and each export's counts are recorded. The trades are committed last and at once, so
+    the job can be stopped anywhere and run again.
     """
     ledger = ledger_table(sheet.sparkSession, location)
     stored = ledger.read()
     stored_rows, last_seq = ledger.properties.get("extent") or ledger_extent(stored)
-    classified = materialize(classify_rows(type_sheet(sheet), stored))
+    classified = materialize(classify_rows(type_sheet(sheet), stored, key))
 
     def quarantine() -> None:
         rejected = classified.filter(F.col("outcome") == REJECTED)

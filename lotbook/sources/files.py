@@ -5,12 +5,15 @@ import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotbook.functions.clock import utc_clock
 from lotbook.operators.relational import stack
+from lotbook.operators.timeline import ordinal, running
 from lotbook.schemas import BARS, PAYLOADS, SHEET_CELLS, SHEET_ORIGIN, TEXT, record
+from lotbook.session import materialize
 
 SHEET_FORMATS = ("csv", "json")
 
@@ -41,9 +44,25 @@ def read_sheet(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     Raises:
         ValueError: If a needed column is missing.
     """
-    _check_format(file_format)
-    read = _read_csv_sheet if file_format == "csv" else _read_json_sheet
-    return read(spark, folder).select(*(F.col(f.name).cast(f.dataType) for f in _SHEET))
+    rows = _read_columns(spark, folder, file_format, needed=_SHEET.names)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in _SHEET))
+
+
+def read_downloads(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """Like :func:`read_sheet`, for bare downloads that hold only cells and may lack accounts.
+
+    A file's modification time in UTC serves as ``exported_at``, and a row's place as ``row_id``.
+    """
+    needed = [name for name in SHEET_CELLS.names if name != "account"]
+    rows = _read_columns(spark, folder, file_format, needed).select(
+        *SHEET_CELLS.names,
+        utc_clock(F.col("_file.file_modification_time")).alias("exported_at"),
+        "_file.file_path",
+        "_file.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+    )
+    place = ["file_path", "file_block_start", "line"]
+    return running(materialize(rows), ["exported_at"], place, row_id=ordinal()).select(_SHEET.names)
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +79,32 @@ def _read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).json(folder, mode="FAILFAST")
 
 
-def _read_json_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def _read_columns(
+    spark: SparkSession, folder: str, file_format: str, needed: list[str]
+) -> DataFrame:
+    """The sheet's columns as text, and the metadata of each row's ``_file``."""
+    _check_format(file_format)
+    read = _read_csv_sheets if file_format == "csv" else _read_json_sheets
+    return stack(
+        part.select(
+            *(F.col(name) if name in part.columns else _no_text(name) for name in _SHEET.names),
+            part.metadataColumn("_metadata").alias("_file"),
+        )
+        for part in read(spark, folder, needed)
+    )
+
+
+def _read_json_sheets(spark: SparkSession, folder: str, needed: list[str]) -> list[DataFrame]:
     fields = spark.read.text(folder).select(F.explode(F.json_object_keys("value")).alias("name"))
-    needed = F.when(F.col("name").isin(_SHEET.names), F.col("name"))
-    count, present = fields.agg(F.count("*"), F.collect_set(needed)).first()
+    wanted = F.when(F.col("name").isin(needed), F.col("name"))
+    count, present = fields.agg(F.count("*"), F.collect_set(wanted)).first()
     if count:
-        _require_columns(present, folder)
-    return _read_json(spark, folder, _all_text(_SHEET.names))
+        _require_columns(present, needed, folder)
+    return [_read_json(spark, folder, _all_text(_SHEET.names))]
 
 
-def _read_csv_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark matches CSV columns by position, so files are grouped by their header first."""
+def _read_csv_sheets(spark: SparkSession, folder: str, needed: list[str]) -> list[DataFrame]:
+    """Spark matches CSV columns by position, so the file names are grouped by header first."""
     layouts = (
         spark.read.text(folder)
         .filter(F.col("_metadata.file_block_start") == 0)
@@ -82,13 +116,25 @@ def _read_csv_sheet(spark: SparkSession, folder: str) -> DataFrame:
         .collect()
     )
     parts = []
-    for header, paths in layouts:
+    for header, uris in layouts:
         names = next(csv.reader([header.removeprefix("\ufeff")]))
-        _require_columns(names, paths[0])
-        names = [name if name in _SHEET.names else f"_extra{i}" for i, name in enumerate(names)]
-        reader = spark.read.schema(_all_text(names)).options(**_CSV_READ_OPTIONS)
-        parts.append(reader.csv([_literal_path(uri) for uri in paths]).select(*_SHEET.names))
-    return stack(parts) if parts else spark.read.schema(_all_text(_SHEET.names)).csv(folder)
+        _require_columns(names, needed, uris[0])
+        reader = spark.read.schema(_all_text(_without_clashes(names))).options(**_CSV_READ_OPTIONS)
+        parts.append(reader.csv([_literal_path(uri) for uri in uris]))
+    return parts or [spark.read.schema(_all_text(_SHEET.names)).csv(folder)]
+
+
+def _without_clashes(header: list[str]) -> list[str]:
+    """Rename the extra columns that Spark, which ignores case, could not tell from another."""
+    folded = [name.lower() for name in header]
+    return [
+        name if name in _SHEET.names or folded.count(name.lower()) == 1 else f"_extra{place}"
+        for place, name in enumerate(header)
+    ]
+
+
+def _no_text(name: str) -> Column:
+    return F.lit(None).cast(TEXT).alias(name)
 
 
 def _literal_path(uri: str) -> str:
@@ -100,8 +146,8 @@ def _all_text(names: Collection[str]) -> StructType:
     return record(**dict.fromkeys(names, TEXT))
 
 
-def _require_columns(present: list[str], source: str) -> None:
-    if missing := [name for name in _SHEET.names if name not in present]:
+def _require_columns(present: list[str], needed: list[str], source: str) -> None:
+    if missing := [name for name in needed if name not in present]:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
     if repeated := [name for name in _SHEET.names if present.count(name) > 1]:
         raise ValueError(f"{source} repeats the columns {', '.join(repeated)}")

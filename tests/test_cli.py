@@ -45,6 +45,15 @@ def test_closing_on_migrated_stores(run, tmp_path):
     assert tuples(closed, "quantity_signed", "market_value_qc") == [(6, 24)]
 
 
+def test_following_landed_files(spark, run, tmp_path):
+    land(frame(spark, "ledger_raw", [sheet_row()]), f"{tmp_path}/exports", "json")
+    for command, source in (("follow-sheet", "--sheet"), ("follow-prices", "--responses")):
+        folder = tmp_path / ("exports" if source == "--sheet" else "responses")
+        places = ["--stores", f"{tmp_path}/s", "--progress", f"{tmp_path}/{command}"]
+        main([command, source, str(folder), *places])
+    assert tuples(run("value --stores @/s --as-of 2024-01-31"), "market_value_qc") == [(20,)]
+
+
 def test_valuing_a_store_that_does_not_exist_fails(run):
     with pytest.raises(FileNotFoundError, match="no table at"):
         run("value --stores @/mistyped --as-of 2024-01-04")

@@ -1,21 +1,23 @@
 """Every query copes with tables that have no rows."""
 
+import pyarrow as pa
 import pytest
 
 from lotbook.queries.catalogue import QUERIES
 from tests.support.build import write_snapshot
+from tests.support.prefetch import run_ahead
 
 # The feed always covers the two FX pairs, and a global aggregate always has one row.
 ROWS_FROM_NOTHING = {"ticker_universe": 2, "latest_fx": 2, "ledger_date_bounds": 1}
 
 
 @pytest.fixture(scope="module")
-def empty_snapshot(tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    yield from run_ahead(request, spark, write_snapshot(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_snapshot, name):
-    result = QUERIES[name](spark, empty_snapshot)
-    assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
-    assert "void" not in dict(result.dtypes).values()
+def test_query_runs_on_empty_tables(results, name):
+    result = results[name].result()
+    assert len(result) == ROWS_FROM_NOTHING.get(name, 0)
+    assert pa.null() not in result.schema.types

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from lotbook.operators.securities import listed_ids, select_refresh_targets
+from lotbook.operators.sheet import LOAD_KEY
 from lotbook.plans import daily_run
 from lotbook.plans.alerts import report_tickers
 from lotbook.plans.ledger_sync import export_journal, sync_ledger
@@ -83,6 +84,14 @@ def test_sync_appends_each_new_key_from_its_first_good_export(data):
     assert quarantined == [(4, "bad_number", "1,5")]
 
 
+def test_a_wider_key_lets_later_fills_in(spark, tmp_path):
+    rows = [sheet_row(1), sheet_row(2), sheet_row(2, quantity=None), sheet_row(3, quantity=None)]
+    for count in (3, 4):
+        sheet = frame(spark, "ledger_raw", rows[:count])
+        ledger = sync_ledger(sheet, str(tmp_path), key=(*LOAD_KEY, "quantity"))
+        assert tuples(ledger.read(), "row_id") == [(1,), (3,)]
+
+
 def test_master_keeps_known_keys_and_reports_who_is_left_out(data, ids):
     location = copy_master(data)
     for _ in range(2):

@@ -6,6 +6,7 @@ from lotbook.queries.catalogue import QUERIES
 from lotbook.queries.check_sql import check_sql, has_check_sql
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.dirt import write_dirty_copy
+from tests.support.prefetch import run_ahead
 
 
 @pytest.fixture(scope="module")
@@ -13,8 +14,13 @@ def dirty_snapshot(snapshot, tmp_path_factory):
     return write_dirty_copy(snapshot, tmp_path_factory.mktemp("dirty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, dirty_snapshot):
+    yield from run_ahead(request, spark, dirty_snapshot)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_check_sql(name)])
-def test_query_matches_its_sql(spark, dirty_snapshot, name):
+def test_query_matches_its_sql(results, dirty_snapshot, name):
     expected = run_sql(check_sql(name), dirty_snapshot)
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, dirty_snapshot), expected)
+    assert_same_rows(results[name].result(), expected)

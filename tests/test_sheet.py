@@ -1,12 +1,15 @@
 """Typing worksheet cells, and carrying them through CSV and JSON files."""
 
+import itertools
+import os
 from datetime import datetime
 
 import pytest
 
-from lotbook.operators.sheet import type_sheet
-from lotbook.sources.files import SHEET_FORMATS, land, read_sheet
-from tests.support.build import column, frame, sheet_row, tuples
+from lotbook.operators.sheet import derive_seq, type_sheet
+from lotbook.plans.ledger_sync import sync_ledger
+from lotbook.sources.files import SHEET_FORMATS, land, read_downloads, read_sheet
+from tests.support.build import column, frame, sheet_row, trade, tuples
 from tests.support.compare import assert_same_rows
 
 # The malformed cells in this file are made up for the tests.
@@ -28,6 +31,7 @@ BAD_NUMBERS = [
 AWKWARD_TEXT = [
     *("a,b", 'say "hi"', '"', "C:\\old\\", '\\"', "two\nlines", "two\r\nlines", "lone\rreturn"),
     *("  padded  ", "0700", "控股 ✔", "#1", "", None, "null", "\ttab"),
+    *map("".join, itertools.product(["", "a", ",", '"', "\\", "\n", "\r", " "], repeat=3)),
 ]
 
 
@@ -87,3 +91,27 @@ def test_a_missing_column_is_named(spark, tmp_path, file_format):
     land(frame(spark, "ledger_raw", [sheet_row()]).drop("price"), f"{tmp_path}/x", file_format)
     with pytest.raises(ValueError, match="lacks the columns price"):
         read_sheet(spark, f"{tmp_path}/x", file_format)
+
+
+def test_bare_downloads_load_once_however_often_they_are_read(spark, tmp_path):
+    header = "date,type,security_name,ticker,currency,quantity,price,fees\n"
+    first, second = (f"1/2/2024 0:0:0,Buy,A,{ticker},SGD,1,1,0\n" for ticker in ("AAA", "BBB"))
+    (tmp_path / "in").mkdir()
+    for number, lines in enumerate([first * 2, second + first * 3], start=1):
+        path = tmp_path / "in" / f"{9 - number}.csv"
+        path.write_text(header + lines)
+        os.utime(path, (0, 86_400 * number))
+        sheet = read_downloads(spark, f"{tmp_path}/in", "csv")
+        ledger = sync_ledger(sheet, f"{tmp_path}/ledger").read()
+    assert tuples(ledger, "seq", "ticker", "exported_at", "row_id") == [
+        (1, "AAA", datetime(1970, 1, 2), 1),
+        (2, "AAA", datetime(1970, 1, 2), 2),
+        (3, "BBB", datetime(1970, 1, 3), 1),
+    ]
+
+
+def test_a_derived_order_puts_purchases_before_sales(spark, any_blocks):
+    rows = [trade(2, kind, 1) for kind in ("Sell", "Div", "Buy") * 4] + [trade(1, "Sell", 1)]
+    ledger = derive_seq(frame(spark, "ledger", rows).drop("seq", "account"))
+    assert column(ledger, "seq") == list(range(1, 14))
+    assert column(ledger, "type") == ["Sell"] + ["Buy"] * 4 + ["Div"] * 4 + ["Sell"] * 4
