@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.trades import TRADE_ORDER
 from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import salted_join
 from lotbook.session import materialize
 
 
@@ -15,7 +16,7 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
     )
     # Linking to a name's smallest ticker connects as much as linking every two of them would.
     hubs = uses.groupBy("security_name").agg(F.min("ticker").alias("smaller"))
-    links = join_null_safe(uses, hubs, ["security_name"]).select(
+    links = salted_join(uses, hubs, ["security_name"]).select(
         F.col("ticker").alias("larger"), "smaller"
     )
     roots = connect(links).select(F.col("larger").alias("ticker"), "smaller")
@@ -27,8 +28,8 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
         F.count_distinct("security_name").alias("group_names"),
         F.max_by("security_name", "last").alias("current_name"),
     )
-    tickers = members.select("ticker", "group_ticker").distinct()
-    return join_null_safe(tickers, groups, ["group_ticker"]).select("ticker", *groups.columns)
+    tickers = materialize(members.select("ticker", "group_ticker").distinct())
+    return salted_join(tickers, groups, ["group_ticker"]).select("ticker", *groups.columns)
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def connect(links: DataFrame) -> DataFrame:
             return links
         # Large star: each link moves down to the smallest neighbour of its lower end.
         lowest = links.groupBy(larger).agg(F.min(smaller)).toDF("smaller", "lowest")
-        links = join_null_safe(links, lowest, ["smaller"], "left").select(
+        links = salted_join(links, lowest, ["smaller"]).select(
             larger, F.coalesce("lowest", smaller).alias("smaller")
         )
         # Small star: a node and its smaller neighbours all link to the smallest of them.

@@ -23,7 +23,7 @@ from lotbook.operators.bars import SERIES, daily_closes
 from lotbook.operators.calendar import fill_days
 from lotbook.operators.relational import join_null_safe, label_rows, stack
 from lotbook.operators.sheet import LOAD_KEY, accepted
-from lotbook.operators.skew import lookup
+from lotbook.operators.skew import lookup, salted_join
 from lotbook.operators.timeline import previous, running, total
 from lotbook.operators.valuation import HOLDING, POSITION
 from lotbook.schemas import TRADE
@@ -82,7 +82,7 @@ def with_market_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """
     serving = fill_days(daily_closes(bars), SERIES, F.date_add("day", MAX_PRICE_AGE_DAYS))
     closes = serving.withColumnsRenamed({"symbol": "ticker", "source_day": "bar_day"})
-    return trades.withColumn("day", F.to_date("date")).join(closes, [*HOLDING, "day"], "left")
+    return salted_join(trades.withColumn("day", F.to_date("date")), closes, [*HOLDING, "day"])
 
 
 def off_market_trades(ledger: DataFrame, bars: DataFrame) -> DataFrame:

@@ -73,8 +73,10 @@ def resample_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month")) ->
     def day_with(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.col("day"))
 
+    # Days are scattered by the first shuffle, so partial sums by period would barely combine.
     return (
         daily_quotes(bars)
+        .repartition(*SERIES)
         .select("*", F.inline(periods))
         .groupBy("grain", *SERIES, "period_start")
         .agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.relational import join_null_safe, stack
+from lotbook.operators.skew import lookup, salted_join
 from lotbook.operators.timeline import Timeline, lowest, running, total
 from lotbook.schemas import SHARES
 from lotbook.session import materialize
@@ -38,7 +39,7 @@ def ignored_sales(steps: DataFrame, timeline: Timeline) -> DataFrame:
     ).distinct()
     links = _successors(stack([dips, origins.withColumnRenamed("level", "net")]), keys)
     chain = _follow(origins, links, keys)
-    ignored = join_null_safe(dips, chain, [*keys, "spell"], where=F.col("net") < F.col("level"))
+    ignored = lookup(dips, chain, [*keys, "spell"], "semi", F.col("net") < F.col("level"))
     return ignored.select(*timeline.block_keys, "shares")
 
 
@@ -79,7 +80,7 @@ def _follow(origins: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
             *keys, F.col("spell").alias("source"), F.col("next_spell").alias("spell")
         )
         links = materialize(
-            join_null_safe(first_hop, links, [*keys, "spell"]).select(
+            salted_join(first_hop, links, [*keys, "spell"], "inner").select(
                 *keys, F.col("source").alias("spell"), "next_spell", "next_level"
             )
         )

@@ -36,18 +36,18 @@ _CHANGES = pairs("change")
 
 def with_lot_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:
     """Add the ``cum_cost`` pair and ``line`` to rated ledger rows that have been cut."""
-    rows = rated.withColumn("shares", or_zero(F.when(moves_lots(), signed_shares())))
+    shares = or_zero(F.when(moves_lots(), signed_shares()))
     if timeline.is_split:
-        releases, openings = _inheritance(rows.filter(SPLIT), timeline, method)
-        rows = stack([rows, releases]).repartition(*timeline.block_keys)
-        blocks = timeline.join_blocks(rows, openings)
+        long_histories = rated.filter(SPLIT).withColumn("shares", shares)
+        releases, openings = _inheritance(long_histories, timeline, method)
+        blocks = stack([rated, releases]).repartition(*timeline.block_keys)
+        blocks = timeline.join_blocks(blocks, openings)
     else:
-        blocks = rows.repartition(*timeline.block_keys).withColumns(
-            dict.fromkeys(_CHANGES, F.lit(None).cast("double"))
-        )
-    # A release sorts just ahead of its own sale.
-    blocks = blocks.withColumn("is_ledger_row", F.col("change_qc").isNull())
+        no_releases = dict.fromkeys(_CHANGES, F.lit(None).cast("double"))
+        blocks = rated.repartition(*timeline.block_keys).withColumns(no_releases)
+    blocks = blocks.withColumns({"shares": shares, "is_ledger_row": F.col("change_qc").isNull()})
     schema = record(rated.schema, **dict.fromkeys(pairs("cum_cost"), NUMBER), line=LONG)
+    # A release sorts just ahead of its own sale.
     order = [*timeline.order, "is_ledger_row"]
     costed = map_blocks(blocks, timeline.block_keys, order, partial(_cost_rows, method), schema)
     return costed.withColumn("line", timeline.line(F.col("line")))
@@ -84,8 +84,7 @@ def _inheritance(rows: DataFrame, timeline: Timeline, method: str) -> tuple[Data
         opening_cost("change_qc", F.col("oversold")),
         opening_cost("change_gc", F.col("oversold") | F.col("unrated")),
     )
-    as_rows = {"shares": F.lit(0), **{name: F.col(name).cast("double") for name in _CHANGES}}
-    return releases.withColumns(as_rows), openings
+    return releases.withColumns({name: F.col(name).cast("double") for name in _CHANGES}), openings
 
 
 def _lot_cost(remaining: Column) -> dict[str, Column]:
@@ -95,6 +94,7 @@ def _lot_cost(remaining: Column) -> dict[str, Column]:
 
 
 def _cost_rows(method: str, rows: pa.Table, starts: np.ndarray) -> pa.Table:
+    """Add the running costs to whole blocks, and drop their release rows."""
     found = match_lots(rows, starts, method)
     draws = np.array(found.draws, dtype=float).reshape(-1, 5)
     lots, sales, drawn, left, _ = draws[draws[:, 0] != NO_ROW].T

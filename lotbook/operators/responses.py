@@ -11,6 +11,7 @@ from lotbook.functions.clock import clock_code, epoch_to_day, local_time
 from lotbook.functions.symbols import stored_symbol
 from lotbook.operators.bars import BAR_COLUMNS, metadata_columns
 from lotbook.operators.relational import latest_per
+from lotbook.operators.skew import lookup
 from lotbook.schemas import CHART_BODY, FLAG, QUOTE, TEXT, record
 
 # The ranges that the feed requests: for the master, the daily load and a full history.
@@ -38,8 +39,10 @@ _STRICT_JSON = {
 _FRAMED_BODY = record(parts=ArrayType(record(CHART_BODY, end_of_body=FLAG)), malformed=TEXT)
 
 
-def decode_responses(payloads: DataFrame, requested_range: str | None = None) -> DataFrame:
-    """Parse each body once, optionally for one range only. Redelivered copies stay.
+def decode_responses(
+    payloads: DataFrame, requested_range: str | None = None, ids: DataFrame | None = None
+) -> DataFrame:
+    """Parse each body once, optionally only for one range and some ids. Redelivered copies stay.
 
     Returns:
         The envelope, ``symbol`` as sent, the attributes, ``periods``, ``times`` and ``quotes``,
@@ -48,6 +51,8 @@ def decode_responses(payloads: DataFrame, requested_range: str | None = None) ->
     """
     if requested_range is not None:
         payloads = payloads.filter(F.col("requested_range") == requested_range)
+    if ids is not None:
+        payloads = requested_by(payloads, ids)
     # The JSON reader stops after one value. Following the body with an end marker exposes
     # trailing text, and the generator keeps later filters from repeating the parse.
     framed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":true}]}'))
@@ -86,6 +91,11 @@ def decode_responses(payloads: DataFrame, requested_range: str | None = None) ->
     )
 
 
+def requested_by(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``requested_id`` is among ``ids``."""
+    return lookup(rows, ids, ["requested_id"], "semi")
+
+
 def usable(responses: DataFrame) -> DataFrame:
     """The decoded responses that can be loaded as bars."""
     return responses.filter(F.col("bars_problem").isNull())

@@ -10,7 +10,6 @@ from lotbook.functions.clock import hour_twice
 from lotbook.functions.symbols import stored_symbol
 from lotbook.operators.relational import latest_per, stack
 from lotbook.operators.responses import FETCH_ORDER, SESSION_BOUNDS, session_codes
-from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import Timeline, ordinal, previous, running
 from lotbook.schemas import ATTRIBUTE_FIELDS, SECURITIES
 from lotbook.session import materialize
@@ -41,11 +40,6 @@ def select_refresh_targets(securities: DataFrame, listed: DataFrame | None = Non
     return securities.select(F.col("sec_id").alias("requested_id")).distinct()
 
 
-def requested_by(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The responses whose ``requested_id`` is among ``ids``."""
-    return lookup(rows, ids, ["requested_id"], "semi")
-
-
 def describe_securities(responses: DataFrame, conventions: Conventions = SINGAPORE) -> DataFrame:
     """Each id's newest response as a master row without a key, or with a ``reject_reason``."""
     legacy = _LEGACY_BOUNDS if conventions.legacy_session_codes else ()

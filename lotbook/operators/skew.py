@@ -22,7 +22,11 @@ SAMPLES_PER_BLOCK = 100
 
 
 def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows to put in a block, or None if a sample shows that every key fits in one."""
+    """How many rows to put in a block, or None if a sample shows that no key is hot.
+
+    Blocks cost extra passes, so a key is hot only if it would fill a shuffle partition by itself,
+    or is too large to be one block.
+    """
     conf = rows.sparkSession.conf
     least = int(conf.get(MIN_BLOCK_ROWS, str(DEFAULT_MIN_BLOCK_ROWS)))
     fraction = min(1.0, SAMPLES_PER_BLOCK / least)
@@ -30,9 +34,13 @@ def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
     all_rows, longest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     if not all_rows:
         return None
-    even_share = all_rows / (BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    block_rows = int(max(least, min(even_share, MAX_BLOCK_ROWS), all_rows / MAX_BLOCKS))
-    return block_rows if longest > block_rows else None
+    partition_rows = all_rows / int(conf.get("spark.sql.shuffle.partitions"))
+
+    def bounded(size: float) -> int:
+        return int(max(least, min(size, MAX_BLOCK_ROWS), all_rows / MAX_BLOCKS))
+
+    is_hot = longest > bounded(partition_rows)
+    return bounded(partition_rows / BLOCKS_PER_PARTITION) if is_hot else None
 
 
 def lookup(
@@ -45,8 +53,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has few rows per key. Null matches null.
 
     The table is computed and measured first. If it is small it is broadcast, and the rows are
-    never shuffled. Otherwise each hot key's rows are salted over as many tasks as they need,
-    and its table rows are copied to each.
+    never shuffled. Otherwise this is a :func:`salted_join`.
 
     Args:
         rows: The large side, in which any key may be hot.
@@ -58,6 +65,21 @@ def lookup(
     table = materialize(table)
     if _fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how, where)
+    return salted_join(rows, table, keys, how, where)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    """Like :func:`lookup`, for a table that is expected to be large.
+
+    Each hot key's rows are spread over as many tasks as they need, and its table rows are copied
+    to each. Identical rows are spread by the partition they are in, which a retry does not change.
+    """
     block_rows = hot_block_rows(rows, keys)
     if block_rows is None:
         return join_null_safe(rows, table, keys, how, where)
@@ -72,7 +94,7 @@ def lookup(
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
 

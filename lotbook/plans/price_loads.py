@@ -19,7 +19,6 @@ from lotbook.operators.responses import (
     newest_histories,
     rejects,
 )
-from lotbook.operators.securities import requested_by
 from lotbook.operators.timeline import sort_and_number
 from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import QUARANTINE, PriceStore
@@ -40,7 +39,7 @@ def ingest_daily_prices(
     ``audit``, each instrument's bars are counted before and after, which scans the whole store.
     """
     store = PriceStore(payloads.sparkSession, location)
-    responses = materialize(decode_responses(requested_by(payloads, ids), DAILY_RANGE))
+    responses = materialize(decode_responses(payloads, DAILY_RANGE, ids))
     fetched = explode_bars(responses, conventions)
     _load_usable(responses, store, partial(store.upsert, fetched, audit))
     return store
@@ -56,7 +55,7 @@ def backfill_prices(
         also has its symbol, that symbol's bars before and after, and its first and last bar.
     """
     store = PriceStore(payloads.sparkSession, location)
-    responses = materialize(decode_responses(requested_by(payloads, ids), HISTORY_RANGE))
+    responses = materialize(decode_responses(payloads, HISTORY_RANGE, ids))
     before, histories = store.bars(), newest_histories(responses, conventions)
     _load_usable(responses, store, partial(store.replace_histories, histories))
 

@@ -73,8 +73,8 @@ def ingest_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
 def bar_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What the daily upsert does to each instrument's number of bars."""
     data = Snapshot(spark, folder)
-    wanted = securities.requested_by(data.payloads, securities.ticker_universe(data.ledger))
-    fetched = responses.explode_bars(decode_responses(wanted, DAILY_RANGE))
+    ids = securities.ticker_universe(data.ledger)
+    fetched = responses.explode_bars(decode_responses(data.payloads, DAILY_RANGE, ids))
     return bars.audit_upsert(data.bars, fetched)
 
 

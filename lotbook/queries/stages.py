@@ -99,5 +99,4 @@ def aggregate_positions(spark: SparkSession, folder: str, as_of: date = VALUATIO
 
 
 def _feed_responses(data: Snapshot, requested_range: str) -> DataFrame:
-    wanted = securities.requested_by(data.payloads, securities.ticker_universe(data.ledger))
-    return decode_responses(wanted, requested_range)
+    return decode_responses(data.payloads, requested_range, securities.ticker_universe(data.ledger))

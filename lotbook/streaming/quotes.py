@@ -28,13 +28,9 @@ from lotbook.operators.responses import (
     explode_bars,
     fetch_precedence,
     rejects,
-)
-from lotbook.operators.securities import (
-    assign_security_keys,
-    describe_securities,
-    issued_keys,
     requested_by,
 )
+from lotbook.operators.securities import assign_security_keys, describe_securities, issued_keys
 from lotbook.operators.valuation import mark_to_market
 from lotbook.plans.price_loads import ingest_daily_prices
 from lotbook.plans.security_master import quarantine_ids
@@ -93,7 +89,7 @@ def stream_securities(
         known = register.read()
         if not register.version:
             known = stack([known, issued_keys(master.read())])
-        responses = materialize(decode_responses(requested_by(batch, ids), MASTER_RANGE))
+        responses = materialize(decode_responses(batch, MASTER_RANGE, ids))
         quarantine_ids(master, rejects(responses, "session_problem"))
 
         answered = F.col("payload_id").isNotNull()
@@ -139,7 +135,7 @@ def stream_market_values(
             history = flatten_bars(stack([marks.read(), bar_documents]), fetch_precedence())
             marks.replace(nest_bars(only_marks(history)))
         known = flatten_bars(marks.read(), fetch_precedence())
-        fetched = explode_bars(decode_responses(requested_by(batch, ids), DAILY_RANGE), conventions)
+        fetched = explode_bars(decode_responses(batch, DAILY_RANGE, ids), conventions)
         winners = materialize(improving_bars(fetched, known))
         marks.replace(nest_bars(only_marks(upsert_bars(known, winners))))
 
@@ -166,7 +162,7 @@ def stream_feed_outages(payloads: DataFrame, run: StreamRun, location: str) -> S
         attempts = materialize(fetch_attempts(decode_responses(batch, DAILY_RANGE)))
         log = Table(batch.sparkSession, f"{location}/attempts", _ATTEMPTS)
         log.append(attempts)
-        touched = attempts.select("requested_id").distinct()
+        touched = materialize(attempts.select("requested_id").distinct())
         outages = feed_outages(requested_by(log.read(), touched))
         outages_table(batch.sparkSession, location).upsert(outages, ["requested_id"], touched)
 

@@ -66,7 +66,8 @@ def tiny_blocks(settings):
 
 
 @pytest.fixture(params=["whole", "split"])
-def any_blocks(request):
-    """Run a test once on whole histories and once on split ones."""
+def any_blocks(request) -> bool:
+    """Run a test once on whole histories and once on split ones, and say if they are split."""
     if request.param == "split":
         request.getfixturevalue("tiny_blocks")
+    return request.param == "split"

@@ -13,6 +13,7 @@ from lotbook.operators.blockwise import accumulate
 from lotbook.operators.cost_basis import COST_METHODS, WEIGHTED_AVERAGE, cost_basis, uncosted
 from lotbook.operators.fx import FxRates, rate_trades
 from lotbook.operators.lots import FIFO, LIFO
+from lotbook.operators.timeline import Timeline
 from tests.support.brute_force import awkward_ledger, follow_lots, histories
 from tests.support.build import bar, column, day, flat_bars, frame, trade, tuples
 
@@ -65,6 +66,10 @@ def rates(usd_bars):
     return FxRates.from_bars(usd_bars)
 
 
+def is_split(ledger):
+    return Timeline.plan(ledger, ["ticker"], ["date", "seq"]).is_split
+
+
 def followed(ledger, rates, method):
     """The lot-by-lot costs, draws and open lots of all tickers."""
     rated = [row.asDict() for row in rate_trades(ledger, rates).collect()]
@@ -79,7 +84,9 @@ def test_hand_worked_cases(spark, rates, any_blocks, method):
         for case, (trades, _) in HAND_WORKED.items()
         for fields in trades
     ]
-    costs = cost_basis(frame(spark, "ledger", rows), rates, method).orderBy("seq").collect()
+    ledger = frame(spark, "ledger", rows)
+    assert is_split(ledger) == any_blocks
+    costs = cost_basis(ledger, rates, method).orderBy("seq").collect()
     for case, (_, expected) in HAND_WORKED.items():
         found = [row.cum_cost_qc for row in costs if row.ticker == case]
         wanted = expected[COST_METHODS.index(method)]
@@ -91,6 +98,7 @@ def test_hand_worked_cases(spark, rates, any_blocks, method):
 @pytest.mark.parametrize("method", COST_METHODS)
 def test_costs_match_lot_by_lot_calculation(spark, rates, any_blocks, method, seed):
     ledger = frame(spark, "ledger", awkward_ledger(seed))
+    assert is_split(ledger) == any_blocks
     expected, _, _ = followed(ledger, rates, method)
     found = cost_basis(ledger, rates, method).collect()
     assert len(found) == len(expected)
@@ -102,6 +110,7 @@ def test_costs_match_lot_by_lot_calculation(spark, rates, any_blocks, method, se
 @pytest.mark.parametrize("method", [FIFO, LIFO])
 def test_draws_and_open_lots_match_brute_force(spark, usd_bars, rates, any_blocks, method):
     ledger = frame(spark, "ledger", awkward_ledger(seed=3))
+    assert is_split(ledger) == any_blocks
     _, draws, left_open = followed(ledger, rates, method)
     gains = realised_gains(ledger, rates, method)
     assert tuples(gains.rows, "sell_seq", "buy_seq", "quantity") == sorted(

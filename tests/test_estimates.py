@@ -128,7 +128,7 @@ def test_internal_rates_of_the_sample_are_roots(spark, snapshot):
         assert row.irr is None or worth[2] * worth[3] <= 0
 
 
-def test_identity_groups_follow_long_chains(spark):
+def test_identity_groups_follow_long_chains(spark, any_blocks):
     chain = [f"T{number:03d}" for number in np.random.default_rng(5).permutation(200)]
     rows = [
         trade(place + step, "Buy", 1, ticker=ticker, security_name=f"N{place + step}")

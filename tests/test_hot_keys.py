@@ -71,9 +71,10 @@ def test_lookup_equals_a_plain_join(spark, any_blocks, how):
     assert_same_rows(found, join_null_safe(rows, table, ["key"], how, where))
 
 
-def test_lookup_in_a_large_table_spreads_a_hot_key(spark, tiny_blocks, settings):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_lookup_in_a_large_table_spreads_a_hot_key(spark, tiny_blocks, settings, columns):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = skewed_rows(spark, 30_000)
+    rows = skewed_rows(spark, 30_000).repartition(100, "id").select(*columns)
     joined = lookup(rows, rows.select("key").distinct(), ["key"], "inner")
     loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load["count"] for load in loads) < 30_000 / 5
