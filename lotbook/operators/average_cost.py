@@ -37,7 +37,8 @@ from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
 from lotbook.schemas import FLAG, LONG, NUMBER, SHARES, record
 from lotbook.session import materialize
 
-# A unit amount that is put into a block to measure how much of an opening amount survives it.
+# Amounts are named ``<part>_<suffix>``. This suffix is a unit amount that is put into a block to
+# measure how much of an opening principal, and of opening fees, survives it.
 _PROBE = "probe"
 
 

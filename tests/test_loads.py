@@ -139,6 +139,30 @@ def test_backfill_replaces_only_histories_with_a_usable_response(
     assert tuples(daily.filter("symbol = 'AAA'"), "close") == [(None,), (11,), (13,)]
 
 
+def test_reloaded_bars_are_stored_by_symbol_and_time(spark, tmp_path):
+    closes = {on * 7 % 20 + 1: 1.0 for on in range(20)}
+    rows = [payload(name, "30y", closes=closes) for name in ("BBB", "AAA")]
+    ids = listed_ids(spark, ["AAA", "BBB"])
+    backfill_prices(frame(spark, "chart_payloads", rows), ids, str(tmp_path))
+    [path] = PriceStore(spark, str(tmp_path)).table.read().inputFiles()
+    stored = [(row.metadata.symbol, row.timestamp) for row in spark.read.parquet(path).collect()]
+    assert stored == [(name, day(on)) for name in ("AAA", "BBB") for on in range(1, 21)]
+
+
+def test_a_stopped_deduplication_loses_no_bar_and_a_repeated_one_writes_nothing(spark, data):
+    location = copy_prices(data)
+    with stop_at_commit(location), pytest.raises(Stopped):
+        PriceStore(spark, location).deduplicate()
+    assert PriceStore(spark, location).bars().count() == len(BARS)
+    for _ in range(2):
+        store = PriceStore(spark, location)
+        store.deduplicate()
+        assert tuples(store.bars(), "bar_id") == [(1,), (3,), (4,), (5,)]
+        assert store.table.version == 2
+    audit = tuples(store.table.recorded(AUDIT), "bars_before", "bars_after")
+    assert audit == [(1, 1), (1, 1), (3, 2)]
+
+
 def test_a_list_without_ids_means_the_whole_master(spark, data):
     blank = frame(spark, "refresh_requests", [{"requested_id": None}])
     targets = select_refresh_targets(data.securities, blank)

@@ -18,7 +18,7 @@ from lotbook.plans.alerts import report_errors
 from lotbook.queries import accounts, markets
 from lotbook.queries.check_sql import check_sql
 from lotbook.sources.snapshot import Snapshot
-from tests.support.build import bar, column, flat_bars, frame, trade, tuples
+from tests.support.build import bar, column, flat_bars, frame, trade, tuples, write_snapshot
 from tests.support.compare import assert_same_rows, run_sql
 
 OCTOBER, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
@@ -158,6 +158,20 @@ def test_trades_before_two_splits_are_valued_in_todays_shares(spark):
     assert column(adjusted, "volume", "bar_id") == [600, 600, 300, 300, 300, 100, 100]
 
 
+def test_lots_are_matched_in_todays_shares(spark, tmp_path):
+    bars = [bar(on, close) for on, close in enumerate([120, 120, 30, 30, 31], start=1)]
+    ledger = [trade(1, "Buy", 10, 120, 2), trade(3, "Buy", 8, 30), trade(4, "Sell", 20, 30)]
+    ledger.append(trade(1, "Buy", None, None, None))
+    folder = write_snapshot(tmp_path, ledger=ledger, eod_prices=bars)
+    lots = accounts.split_adjusted_lots(spark, folder)
+    shown = ("method", "buy_seq", "remaining_quantity", "cost_qc", "unrealised_pnl_qc")
+    assert tuples(lots, *shown) == [
+        ("FIFO", 1, 20, 602, 18),
+        ("FIFO", 2, 8, 240, 8),
+        ("LIFO", 1, 28, 842, 26),
+    ]
+
+
 def test_adjusted_sample_prices_show_no_more_splits(spark, snapshot):
     assert not accounts.share_splits(spark, snapshot).isEmpty()
     adjusted = accounts.split_adjusted_prices(spark, snapshot)
