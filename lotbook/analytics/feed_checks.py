@@ -170,6 +170,18 @@ def fetch_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def settled_until(attempts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per id among ``arrivals``, the last earlier success, before which no outage can change."""
+    fetched_at = F.col("fetched_at")
+    firsts = arrivals.groupBy("requested_id").agg(F.min(fetched_at).alias("first_arrival"))
+    settles = F.col("succeeded") & (fetched_at < F.col("first_arrival"))
+    return (
+        lookup(attempts, firsts, ["requested_id"], "inner")
+        .groupBy("requested_id")
+        .agg(F.max(F.when(settles, fetched_at)).alias("settled_at"))
+    )
+
+
 def feed_outages(attempts: DataFrame, min_failures: int = 2) -> DataFrame:
     """The runs of consecutive failed attempts of each id. An attempt may be listed repeatedly."""
     succeeded = F.col("succeeded")

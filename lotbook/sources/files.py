@@ -95,11 +95,13 @@ def _read_columns(
 
 
 def _read_json_sheets(spark: SparkSession, folder: str, needed: list[str]) -> list[DataFrame]:
-    fields = spark.read.text(folder).select(F.explode(F.json_object_keys("value")).alias("name"))
-    wanted = F.when(F.col("name").isin(needed), F.col("name"))
-    count, present = fields.agg(F.count("*"), F.collect_set(wanted)).first()
-    if count:
-        _require_columns(present, needed, folder)
+    """A record may leave out null fields. Only if none is complete are all of them checked."""
+    records = spark.read.text(folder).select(
+        F.array_intersect(F.json_object_keys("value"), F.lit(needed)).alias("names")
+    )
+    if records.filter(F.size("names") == len(needed)).isEmpty() and not records.isEmpty():
+        present = records.select(F.explode("names").alias("name")).agg(F.collect_set("name"))
+        _require_columns(present.first()[0], needed, folder)
     return [_read_json(spark, folder, _all_text(_SHEET.names))]
 
 

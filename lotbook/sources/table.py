@@ -113,15 +113,13 @@ class Table:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
         self._commit({**{label: self._folders[label] for label in untouched}, **written})
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows whose keys occur in ``scope``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in the place of the stored rows with their keys.
 
-        The scope defaults to ``rows`` themselves. Only its partitions are rewritten, so a key
-        must stay in its partition.
+        Only the partitions of ``rows`` are rewritten, so a key must stay in its partition.
         """
-        scope = rows if scope is None else scope
-        touched = self.partitions_of(scope)
-        kept = join_null_safe(self.read(touched), scope.select(*keys), keys, "anti")
+        touched = self.partitions_of(rows)
+        kept = join_null_safe(self.read(touched), rows.select(*keys), keys, "anti")
         self.replace(kept.unionByName(rows.select(*self.schema.names)), touched)
 
     def compact(self) -> None:

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotbook.analytics.feed_checks import feed_outages, fetch_attempts
+from lotbook.analytics.feed_checks import feed_outages, fetch_attempts, settled_until
 from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.clock import through
 from lotbook.operators.bars import (
@@ -28,9 +28,9 @@ from lotbook.operators.responses import (
     explode_bars,
     fetch_precedence,
     rejects,
-    requested_by,
 )
 from lotbook.operators.securities import assign_security_keys, describe_securities, issued_keys
+from lotbook.operators.skew import lookup
 from lotbook.operators.valuation import mark_to_market
 from lotbook.plans.price_loads import ingest_daily_prices
 from lotbook.plans.security_master import quarantine_ids
@@ -154,16 +154,22 @@ def outages_table(spark: SparkSession, location: str) -> Table:
 def stream_feed_outages(payloads: DataFrame, run: StreamRun, location: str) -> StreamingQuery:
     """Keep a table of the runs of failed daily fetches.
 
-    A late response can lengthen, split or remove an outage, so attempts are logged and the
-    outages of the ids in a batch are derived again.
+    A late response can lengthen, split or remove an outage, so attempts are logged. For each id in
+    a batch, outages are derived again from its last success before the earliest new attempt.
     """
 
+    def is_unsettled(time: str) -> Column:
+        return F.col("settled_at").isNull() | (F.col(time) > F.col("settled_at"))
+
     def detect(batch: DataFrame) -> None:
-        attempts = materialize(fetch_attempts(decode_responses(batch, DAILY_RANGE)))
+        arrivals = materialize(fetch_attempts(decode_responses(batch, DAILY_RANGE)))
         log = Table(batch.sparkSession, f"{location}/attempts", _ATTEMPTS)
-        log.append(attempts)
-        touched = materialize(attempts.select("requested_id").distinct())
-        outages = feed_outages(requested_by(log.read(), touched))
-        outages_table(batch.sparkSession, location).upsert(outages, ["requested_id"], touched)
+        log.append(arrivals)
+        attempts, by_id = log.read(), ["requested_id"]
+        settled = materialize(settled_until(attempts, arrivals))
+        outages = outages_table(batch.sparkSession, location)
+        kept = lookup(outages.read(), settled, by_id, "anti", is_unsettled("first_failed_at"))
+        recent = lookup(attempts, settled, by_id, "semi", is_unsettled("fetched_at"))
+        outages.replace(kept.unionByName(feed_outages(recent)))
 
     return run.start(payloads, detect)

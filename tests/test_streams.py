@@ -154,5 +154,7 @@ def test_late_responses_split_and_remove_outages(spark, tmp_path, any_blocks):
     assert outages() == [(day(201), 4, None)]
     feed.deliver([payload(fetched=3)])
     assert outages() == [(day(201), 2, day(203)), (day(204), 2, None)]
+    feed.deliver([payload(fetched=6, body=BUSY)], crash=True)
+    assert outages() == [(day(201), 2, day(203)), (day(204), 3, None)]
     feed.deliver([payload(fetched=2), payload(fetched=5)])
     assert outages() == []
