@@ -27,25 +27,28 @@ def trade_anomaly_scores(ledger: DataFrame, bars: DataFrame) -> DataFrame:
 
     Size is the trade's value, price is compared with the market's close, and the fee with the
     learned schedule. Each score is a distance in robust standard deviations from the account's
-    median in that currency, or null if the trait is unknown. Timing scores how rarely the account
-    trades at that time, on the same scale. ``anomaly_score`` is the length of the four together,
-    and ``main_reason`` names the largest.
+    median in that currency, or null if the trait is unknown. The time of a trade, and a waived
+    fee, are scored on the same scale by how rare they are for the account. ``anomaly_score`` is
+    the length of the four together, and ``main_reason`` names the largest.
     """
     traits = materialize(_traits(ledger.filter(is_priced_trade()), bars))
     habits = F.struct(
         F.count("*").alias("trades"),
+        F.count_if("is_waived").alias("waivers"),
         F.array(*(F.count_if(F.col("slot") == n) for n in range(2 * _DAY_SLOTS))).alias("slots"),
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in MIN_SPREADS),
     )
     accounts = traits.groupBy("currency", "account").agg(habits.alias("own"))
     currencies = traits.groupBy("currency").agg(habits.alias("peers"))
     profiles = lookup(accounts, currencies, ["currency"]).select(
-        "currency", "account", *_usual_values(), _slot_scores().alias("slot_scores")
+        "currency", "account", *_usual_values(), *_rarity_scores()
     )
     scores = {
         name: F.abs(F.col(name) - F.col(f"usual_{name}")) / F.col(f"spread_{name}")
         for name in MIN_SPREADS
-    } | {"timing": F.get("slot_scores", "slot")}
+    }
+    scores["fee"] = F.when(F.col("is_waived"), F.col("waiver_score")).otherwise(scores["fee"])
+    scores["timing"] = F.get("slot_scores", "slot")
     ranked = [
         F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()
     ]
@@ -65,7 +68,7 @@ def _traits(trades: DataFrame, bars: DataFrame) -> DataFrame:
     is_untimed = F.col("date") == F.to_date("date").cast("timestamp_ntz")
     time_slot = F.when(is_untimed, _UNTIMED_SLOT).otherwise(F.hour("date") / _HOURS_PER_SLOT)
     is_weekend = F.weekday("date") >= 5
-    # The inverse hyperbolic sine is a logarithm that also takes zero and negative fees.
+    # The inverse hyperbolic sine is a logarithm that also takes zero and negative amounts.
     fee_gap = F.asinh(F.col("fees") / _CENT) - F.asinh(F.col("predicted_fees") / _CENT)
     return with_market_close(schedules.predict(trades), bars).select(
         "seq",
@@ -74,7 +77,8 @@ def _traits(trades: DataFrame, bars: DataFrame) -> DataFrame:
         "currency",
         (F.log("quantity") + F.log("price")).alias("size"),
         (F.log("price") - F.log("close")).alias("price"),
-        fee_gap.alias("fee"),
+        F.when(F.col("fees") != 0, fee_gap).alias("fee"),
+        (F.col("fees") == 0).alias("is_waived"),
         (time_slot.cast("int") + is_weekend.cast("int") * _DAY_SLOTS).alias("slot"),
     )
 
@@ -97,12 +101,20 @@ def _usual_values() -> list[Column]:
     return columns
 
 
-def _slot_scores() -> Column:
-    """Per time slot, its rarity beside the commonest slot, as the z-score that is equally rare."""
-    frequencies = F.zip_with(
-        "own.slots",
-        "peers.slots",
-        lambda own, peers: _shrunk(own / F.col("own.trades"), peers / F.col("peers.trades")),
-    )
-    commonest = F.array_max(frequencies)
-    return F.transform(frequencies, lambda share: F.sqrt(2 * F.log(F.try_divide(commonest, share))))
+def _rarity_scores() -> list[Column]:
+    """The score of each time slot, and that of a waived fee."""
+
+    def share(own: Column, peers: Column) -> Column:
+        return _shrunk(own / F.col("own.trades"), peers / F.col("peers.trades"))
+
+    slots = F.zip_with("own.slots", "peers.slots", share)
+    waived = share(F.col("own.waivers"), F.col("peers.waivers"))
+    return [
+        F.transform(slots, lambda slot: _as_z_score(slot, F.array_max(slots))).alias("slot_scores"),
+        _as_z_score(waived, F.greatest(waived, 1 - waived)).alias("waiver_score"),
+    ]
+
+
+def _as_z_score(frequency: Column, commonest: Column) -> Column:
+    """How far from its mean a normal density falls as low, relative to its peak."""
+    return F.sqrt(2 * F.log(F.try_divide(commonest, frequency)))

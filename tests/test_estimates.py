@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lotbook.analytics import comovement
+from lotbook.analytics import activity, comovement
 from lotbook.analytics.identity import security_identity_groups
 from lotbook.analytics.performance import money_weighted_return
 from lotbook.analytics.risk import market_returns
@@ -80,6 +80,15 @@ def test_leading_factor_equals_a_singular_value_decomposition(spark, snapshot):
     np.testing.assert_allclose(found.explained_share, singular[0] ** 2 / (singular**2).sum())
 
 
+def test_leading_factor_ignores_extreme_returns_and_short_series(spark):
+    factor = np.append(np.tile([0.01, -0.02], 15), [np.nan, np.nan])
+    matrix = np.outer([3, -4, 1], factor)
+    matrix[0, -2:], matrix[2, 0] = [0.3, -0.9], np.nan
+    found = comovement.leading_return_factor(returns_frame(spark, matrix), FIRST_DAY, LAST_DAY)
+    rows = tuples(found, "days", "loading", "explained_share")
+    np.testing.assert_allclose(rows, [(30, -0.6, 1), (30, 0.8, 1)])
+
+
 def test_flat_prices_have_no_leading_factor(spark):
     returns = returns_frame(spark, np.zeros((1, 40)))
     found = comovement.leading_return_factor(returns, FIRST_DAY, LAST_DAY)
@@ -158,6 +167,29 @@ def test_trade_size_quantiles_are_within_a_thousandth_of_the_ranks(spark, snapsh
     assert not exact
 
 
+def test_trade_size_quantiles_count_only_priced_trades(spark):
+    rows = [trade(5, "Sell", size, currency=None) for size in range(1, 101)]
+    odd_rows = [("Div", 999), ("Buy", None), ("Buy", -9, -9)]
+    rows += [trade(5, *odd, currency=None) for odd in odd_rows]
+    rows += [trade(32, "Buy", 2, 3)] * 2
+    found = activity.trade_size_quantiles(frame(spark, "ledger", rows))
+    assert tuples(found, *found.columns) == [
+        (date(2024, 1, 1), None, 100, 50, 90, 99),
+        (date(2024, 2, 1), "SGD", 2, 6, 6, 6),
+    ]
+
+
+def test_rolling_counts_cover_exactly_thirty_days(spark):
+    rows = [trade(1, "Buy", 1, ticker="OLD"), trade(2, "Div", 1), trade(31.9, "Sell", None)]
+    rows += [trade(30, "Buy", 1, account=account) for account in (None, None, "", "X")]
+    found = activity.rolling_active_counts(frame(spark, "ledger", rows))
+    assert tuples(found, "day", "trades", "tickers", "holdings") == [
+        (date(2024, 1, 1), 1, 1, 1),
+        (date(2024, 1, 30), 5, 2, 4),
+        (date(2024, 1, 31), 5, 1, 3),
+    ]
+
+
 def test_rolling_counts_are_within_five_percent(spark, snapshot):
     sql = """WITH t AS (SELECT *, date::DATE AS day FROM ledger WHERE type IN ('Buy', 'Sell'))
              SELECT d.day, count(*) AS trades, count(DISTINCT ticker) AS tickers,

@@ -63,6 +63,20 @@ def test_volatility_forecast_beats_the_mean_without_seeing_its_month(spark, snap
     assert_same_rows(forecast.drop("predicted_move", "baseline_move"), run_sql(sql, snapshot))
 
 
+def test_steady_securities_are_forecast_to_stay_steady(spark):
+    lives = {"CALM": (0.01, 245, 366), "WILD": (0.05, 245, 340), "NEW": (0.02, 330, 366)}
+    rows = [
+        bar(on, (1 + move) ** on, symbol)
+        for symbol, (move, first, last) in lives.items()
+        for on in range(first, last + 1)
+    ]
+    rows += [bar(320, None, "CALM"), bar(321, 0, "CALM"), bar(322, 5, "CALM", currency=None)]
+    forecast = volatility_forecast(own_returns(flat_bars(spark, rows)), DECEMBER)
+    assert column(forecast, "symbol", "symbol") == ["CALM", "WILD"]
+    assert column(forecast, "predicted_move", "symbol") == pytest.approx([0.01, 0.05])
+    assert column(forecast, "actual_move", "symbol") == [pytest.approx(0.01), None]
+
+
 def test_clusters_are_tight_and_settled(spark, snapshot):
     found = markets.security_clusters(spark, snapshot).toArrow()
     sql = f"""SELECT symbol, currency, avg(ln((high - low) / low)) AS log_range,
@@ -106,6 +120,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     }
     odd = trade(3, "Sell", 1, 1, None, ticker="UNQUOTED", currency=None, account="ONCE")
     ordinary = [usual(*habit) for habit in [("SMALL", 10), (None, 10_000)] * 400]
+    ordinary += [usual("SMALL", 10, surcharge=0) for _ in range(40)]
     ledger = frame(spark, "ledger", [*planted.values(), odd, *ordinary, trade(1, "Div", 1)])
     bars = flat_bars(spark, [bar(on, 50.0) for on in range(60)])
     scores = trade_anomaly_scores(ledger, bars).orderBy(F.desc("anomaly_score")).collect()
