@@ -1,6 +1,7 @@
 """Detect keys with too many rows for one task, and join around them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,15 @@ MAX_BLOCKS = 200_000
 SAMPLES_PER_BLOCK = 100
 
 
-def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows to put in a block, or None if a sample shows that no key is hot.
+class Skew(NamedTuple):
+    """From how many rows on a key is hot, and how many of them to put in one block."""
+
+    hot_rows: int
+    block_rows: int
+
+
+def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
+    """Sample the keys, and return None if none of them is hot.
 
     Blocks cost extra passes, so a key is hot only if it would fill a shuffle partition by itself,
     or is too large to be one block.
@@ -39,8 +47,8 @@ def hot_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
     def bounded(size: float) -> int:
         return int(max(least, min(size, MAX_BLOCK_ROWS), all_rows / MAX_BLOCKS))
 
-    is_hot = longest > bounded(partition_rows)
-    return bounded(partition_rows / BLOCKS_PER_PARTITION) if is_hot else None
+    skew = Skew(bounded(partition_rows), bounded(partition_rows / BLOCKS_PER_PARTITION))
+    return skew if longest > skew.hot_rows else None
 
 
 def lookup(
@@ -80,12 +88,12 @@ def salted_join(
     Each hot key's rows are spread over as many tasks as they need, and its table rows are copied
     to each. Identical rows are spread by the partition they are in, which a retry does not change.
     """
-    block_rows = hot_block_rows(rows, keys)
-    if block_rows is None:
+    skew = find_skew(rows, keys)
+    if skew is None:
         return join_null_safe(rows, table, keys, how, where)
     hot_keys = materialize(
-        _estimated_sizes(rows, keys, min(1.0, SAMPLES_PER_BLOCK / block_rows))
-        .select(*keys, F.ceil(F.col("_rows") / block_rows).alias("_salts"))
+        _estimated_sizes(rows, keys, min(1.0, SAMPLES_PER_BLOCK / skew.block_rows))
+        .select(*keys, F.ceil(F.col("_rows") / skew.block_rows).alias("_salts"))
         .filter(F.col("_salts") > 1)
     )
     salts = F.coalesce("_salts", F.lit(1))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotbook.operators.relational import join_null_safe
-from lotbook.operators.skew import SAMPLES_PER_BLOCK, hot_block_rows
+from lotbook.operators.skew import SAMPLES_PER_BLOCK, find_skew
 from lotbook.session import materialize
 
 BLOCK = "_block"
@@ -100,17 +100,20 @@ class Timeline:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Sample the key and order columns of ``rows``, and cut the histories that are long."""
         keys, order = tuple(keys), tuple(order)
-        block_rows = hot_block_rows(rows, keys)
-        if block_rows is None:
+        skew = find_skew(rows, keys)
+        if skew is None:
             return cls(keys, order)
-        stride = min(SAMPLES_PER_BLOCK, block_rows)
+        stride = min(SAMPLES_PER_BLOCK, skew.block_rows)
+        # Half the threshold leaves room for this sample to differ from the first.
+        least_cuts = skew.hot_rows // skew.block_rows // 2
         cuts = materialize(
             rows.select(*keys, *order)
-            .sample(stride / block_rows, seed=1)
+            .sample(stride / skew.block_rows, seed=1)
             .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .filter(F.col("rank") % stride == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .filter(F.size("_cuts") >= least_cuts)
         )
         most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
         return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
@@ -150,7 +153,8 @@ class Timeline:
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = F.get("_cuts", F.col(BLOCK) + (2**bit - 1)) <= F.col("_place")
             joined = joined.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, 2**bit).otherwise(0))
-        return joined.drop("_cuts", "_place")
+        # A generator stops the optimizer from inlining the steps, which takes exponential time.
+        return joined.drop("_cuts", "_place").withColumn(BLOCK, F.explode(F.array(BLOCK)))
 
     def join_blocks(
         self, rows: DataFrame, per_block: DataFrame, where: Column | None = None

@@ -1,5 +1,7 @@
 """Cutting or salting a hot key changes no value, and does spread the work."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -57,6 +59,13 @@ def test_the_number_of_blocks_does_not_grow_with_the_rows(spark, tiny_blocks):
     assert 30 < large.most_cuts < 55
 
 
+def test_the_search_for_a_block_is_never_inlined(spark, tiny_blocks, capsys):
+    rows = skewed_rows(spark, 3000)
+    deep = replace(Timeline.plan(rows, ["key"], ["id"]), most_cuts=2**10)
+    deep.cut(rows).filter(F.col(BLOCK) == 1).explain()
+    assert 0 < capsys.readouterr().out.count("CASE WHEN (_cuts") <= 11
+
+
 def test_ordinary_histories_are_not_cut(spark):
     rows = skewed_rows(spark, 3000)
     assert Timeline.plan(rows, ["key"], ["id"]).cut(rows) is rows
