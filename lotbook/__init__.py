@@ -1,3 +1,10 @@
 """Investment accounting on Spark: ledgers, market data, cost basis, positions and profit."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

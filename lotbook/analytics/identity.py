@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import TRADE_ORDER
-from lotbook.operators.relational import join_null_safe
+from lotbook.operators.graph import connect
 from lotbook.operators.skew import salted_join
 from lotbook.session import materialize
 
@@ -20,7 +20,7 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
         F.col("ticker").alias("larger"), "smaller"
     )
     roots = connect(links).select(F.col("larger").alias("ticker"), "smaller")
-    members = join_null_safe(uses, roots, ["ticker"], "left").withColumn(
+    members = salted_join(uses, roots, ["ticker"]).withColumn(
         "group_ticker", F.coalesce("smaller", "ticker")
     )
     groups = members.groupBy("group_ticker").agg(
@@ -30,34 +30,3 @@ def security_identity_groups(ledger: DataFrame) -> DataFrame:
     )
     tickers = materialize(members.select("ticker", "group_ticker").distinct())
     return salted_join(tickers, groups, ["group_ticker"]).select("ticker", *groups.columns)
-
-
-def connect(links: DataFrame) -> DataFrame:
-    """Rewire ``(larger, smaller)`` links until every node points at its component's smallest.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), which shorten a chain geometrically.
-    """
-    larger, smaller = F.col("larger"), F.col("smaller")
-    while True:
-        links = materialize(links.filter(larger != smaller).distinct())
-        if _forms_stars(links):
-            return links
-        # Large star: each link moves down to the smallest neighbour of its lower end.
-        lowest = links.groupBy(larger).agg(F.min(smaller)).toDF("smaller", "lowest")
-        links = salted_join(links, lowest, ["smaller"]).select(
-            larger, F.coalesce("lowest", smaller).alias("smaller")
-        )
-        # Small star: a node and its smaller neighbours all link to the smallest of them.
-        lowest = links.groupBy(larger).agg(F.min(smaller).alias("lowest"))
-        links = join_null_safe(links, lowest, ["larger"]).select(
-            F.when(smaller == F.col("lowest"), larger).otherwise(smaller).alias("larger"),
-            F.col("lowest").alias("smaller"),
-        )
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("smaller", "larger")).alias("is_larger", "node"))
-    tangled = (F.max("is_larger") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).filter("tangled").isEmpty()

@@ -10,18 +10,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import lotbook
 from lotbook.schemas import SHARES
 from lotbook.session import limit_arrow_batches_by_rows
 
-# Task code travels with the job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(lotbook)
-
 BlockFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
 MILLION = 10**SHARES.scale

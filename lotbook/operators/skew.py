@@ -5,9 +5,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lotbook.operators.relational import join_null_safe
-from lotbook.session import materialize
+from lotbook.session import materialize, shuffle_partitions
 
 MIN_BLOCK_ROWS, DEFAULT_MIN_BLOCK_ROWS = "spark.lotbook.minBlockRows", 50_000
 MAX_BROADCAST_BYTES, DEFAULT_MAX_BROADCAST_BYTES = "spark.lotbook.maxBroadcastBytes", 32 * 2**20
@@ -35,14 +36,13 @@ def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     Blocks cost extra passes, so a key is hot only if it would fill a shuffle partition by itself,
     or is too large to be one block.
     """
-    conf = rows.sparkSession.conf
-    least = int(conf.get(MIN_BLOCK_ROWS, str(DEFAULT_MIN_BLOCK_ROWS)))
+    least = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS, str(DEFAULT_MIN_BLOCK_ROWS)))
     fraction = min(1.0, SAMPLES_PER_BLOCK / least)
     sizes = _estimated_sizes(rows, keys, fraction)
     all_rows, longest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
     if not all_rows:
         return None
-    partition_rows = all_rows / int(conf.get("spark.sql.shuffle.partitions"))
+    partition_rows = all_rows / shuffle_partitions(rows.sparkSession)
 
     def bounded(size: float) -> int:
         return int(max(least, min(size, MAX_BLOCK_ROWS), all_rows / MAX_BLOCKS))
@@ -71,7 +71,7 @@ def lookup(
         where: A further condition on a match.
     """
     table = materialize(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how, where)
     return salted_join(rows, table, keys, how, where)
 
@@ -102,17 +102,37 @@ def salted_join(
         marked = join_null_safe(side, F.broadcast(hot_keys), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and say whether it is within ``spark.lotbook.maxBroadcastBytes``."""
+    limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
+    cells = [_stored_bytes(table[field.name], field.dataType) for field in table.schema]
+    return (table.agg(F.sum(sum(cells, F.lit(8)))).first()[0] or 0) <= int(limit)
+
+
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
     sample = rows.select(*keys).sample(fraction, seed=0)
     return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * (len(table.columns) + 1)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """About how much of a row a value takes: a word, and its content if that varies in length."""
+    if isinstance(kind, StructType):
+        fields = [_stored_bytes(value[field.name], field.dataType) for field in kind]
+        return sum(fields, F.lit(8))
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value,
+            F.lit(0).cast("long"),
+            lambda total, item: total + _stored_bytes(item, kind.elementType),
+        )
+    elif isinstance(kind, StringType | BinaryType | MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))

@@ -36,6 +36,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def limit_arrow_batches_by_rows(spark: SparkSession) -> None:
     """Lift the byte limit on Arrow batches, unless the user has set one.
 
