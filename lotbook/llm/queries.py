@@ -6,16 +6,31 @@ environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.llm import bpe, jaccard, packing, repetition, secret_scan, substrings
+from lotbook.llm import (
+    bpe,
+    classifier,
+    embeddings,
+    jaccard,
+    licenses,
+    packing,
+    repetition,
+    secret_scan,
+    substrings,
+    warc,
+)
+from lotbook.llm.texts import text_or_empty
 from lotbook.session import scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+# One document in this many is held out of training, and from this score on a document is good.
+FOLDS, QUALITY_THRESHOLD = 5, 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,18 +82,48 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that have a cosine of 0.9 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licences that each document mentions."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words that repeated windows of 35 cover, and digest the words that remain."""
     found = substrings.find_repeated_passages(read_table(spark, folder, "documents"))
-    spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    spaced = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\t-\r]", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of the held-out ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    docs = read_table(spark, folder, "documents")
+    return classifier.score_quality(docs, labels.filter(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages with copies as revisits, and index the records that are read back."""
+    archive = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archive, datetime.now(timezone.utc))
+    return warc.record_index(warc.read_chunks(warc.archive_files(spark, archive))).drop("record_id")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and digest both the ids and the decoded bytes."""
     vocabulary = bpe.Vocabulary.from_rank_file(vocabulary_file(MULTILINGUAL_RANKS))

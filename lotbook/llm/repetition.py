@@ -24,7 +24,7 @@ class RepetitionRules:
     """When a text is too short or repeats itself too much.
 
     The rules follow Rae et al., "Scaling Language Models" (2021). Their limits on n-grams are
-    doubled, because coverage here includes an n-gram's first occurrence.
+    tripled: coverage here includes first occurrences, and a short text may repeat one sentence.
 
     Attributes:
         min_words: A text with fewer words fails the base rules.
@@ -39,7 +39,7 @@ class RepetitionRules:
     max_repeat_percent: int = 30
     max_line_share: float = 0.2
     max_ngram_shares: Mapping[int, float] = field(
-        default_factory=lambda: {5: 0.30, 6: 0.28, 7: 0.26, 8: 0.24, 9: 0.22, 10: 0.20}
+        default_factory=lambda: {5: 0.45, 6: 0.42, 7: 0.39, 8: 0.36, 9: 0.33, 10: 0.30}
     )
 
 
