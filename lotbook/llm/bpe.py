@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each task lists the distinct words of a block of texts. Spark folds the ranked merges over the byte
-array of each such word, and assembles the texts' ids from the results. Nothing is shuffled, and the
-vocabulary is a literal in the plan.
+Spark folds the ranked merges over the byte arrays of distinct words, with the vocabulary as a
+literal in the plan. The most frequent words of the corpus are folded once, into a dictionary of
+bounded size that every task gets. Each task folds the remaining words of its own texts. So words
+are shuffled to be counted, but texts never are.
 """
 
 import base64
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -18,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import flat_bytes, list_segments
-from lotbook.llm.pretokens import BLOCK_BYTES, word_splitter
+from lotbook.llm.pretokens import BLOCK_BYTES, WordBlock, word_splitter
 from lotbook.llm.texts import text_bytes
+from lotbook.session import materialize
 
 # Up to this many bytes, merging one pair per step is cheaper than ranking all pairs anew.
 SHORT_WORD_BYTES = 64
+# Longer words stay out of the dictionary, so that its number of words bounds its size.
+DICTIONARY_WORD_BYTES = 24
 
+_WORDS_PER_TASK = 2**15
 _TO_THE_END = 2**30
 _RankOf = Callable[[Column, Column], Column]
 
@@ -44,6 +50,12 @@ class Vocabulary:
         pieces = {int(rank): base64.b64decode(piece) for piece, rank in filter(None, lines)}
         return cls([pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
 
+    def byte_ids(self, words: pa.Array) -> pa.ListArray:
+        """Each word as the ids of its single bytes, from which merging starts."""
+        ids = np.array([self.pieces.index(bytes([value])) for value in range(256)], np.int32)
+        data, edges = flat_bytes(words)
+        return list_segments(ids[data], edges)
+
     def merges(self) -> Iterator[tuple[int, int, int]]:
         """The ids of every two pieces that form a third, and the id of that."""
         ids = {piece: rank for rank, piece in enumerate(self.pieces)}
@@ -53,48 +65,44 @@ class Vocabulary:
                     yield ids[piece[:cut]], ids[piece[cut:]], rank
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    dictionary_words: int = 1_250_000,
+    block_bytes: int = 2**23,
+) -> DataFrame:
     """Encode the ``text`` of every row as tiktoken does, without special tokens.
 
+    Args:
+        docs: Rows with ``doc_id`` and ``text``.
+        vocabulary: The ranked pieces.
+        dictionary_words: How many words all tasks may share. Like the next, it changes no result.
+        block_bytes: How much text a task encodes at a time.
+
     Returns:
         One row per input row, repeated rows and null ids included: ``doc_id`` and ``ids``, which
         is empty for a null or empty text.
     """
-    splitter, pieces = word_splitter(), pa.array(vocabulary.pieces, pa.binary())
-    byte_ids = np.array([vocabulary.pieces.index(bytes([value])) for value in range(256)], np.int32)
+    splitter, texts = word_splitter(), docs.select("doc_id", text_bytes().alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        _dictionary(texts, vocabulary, dictionary_words)
+    )
 
-    def list_distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in splitter.blocks(batches, block_bytes):
-            data, edges = flat_bytes(block.words)
-            columns = {
-                "words": list_segments(byte_ids[data], edges),
-                "whole": pc.index_in(block.words, pieces),
-                "texts": pa.StructArray.from_arrays([block.doc_ids, block.texts], ["id", "words"]),
-            }
-            yield pa.record_batch(
-                {name: list_segments(cells, [0, len(cells)]) for name, cells in columns.items()}
-            )
-
-    def encode_words(rank_of: _RankOf) -> Column:
-        # A word that is a piece takes that id, whether or not merging would arrive at it.
-        return F.zip_with(
-            "words",
-            "whole",
-            lambda word, whole: F.when(whole.isNull(), _merge(word, rank_of)).otherwise(
-                F.array(whole)
-            ),
-        )
+            rare, parts = _parts(block, shared.value)
+            rows = pa.StructArray.from_arrays([block.doc_ids, parts], ["id", "parts"])
+            yield _one_row(words=vocabulary.byte_ids(rare), texts=rows)
 
     def assemble(text: Column) -> Column:
-        ids = F.flatten(F.transform(text["words"], lambda word: F.get("encoded", word)))
-        return F.struct(text["id"].alias("doc_id"), ids.alias("ids"))
+        parts = F.transform(text["parts"], lambda p: F.coalesce(F.get("folded", p["word"]), p["ids"]))
+        return F.struct(text["id"].alias("doc_id"), F.flatten(parts).alias("ids"))
 
-    text_type = f"struct<id:{docs.schema['doc_id'].dataType.simpleString()}, words:array<int>>"
-    blocks = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
-        list_distinct_words, f"words array<array<int>>, whole array<int>, texts array<{text_type}>"
-    )
-    encoded = blocks.select("texts", _with_rank_map(vocabulary, encode_words).alias("encoded"))
-    return encoded.select(F.inline(F.transform("texts", assemble)))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    text_type = f"struct<id:{id_type}, parts:array<struct<ids:array<int>, word:int>>>"
+    blocks = texts.mapInArrow(look_up_words, f"words array<array<int>>, texts array<{text_type}>")
+    folded = blocks.select("texts", _fold_words("words", vocabulary).alias("folded"))
+    return folded.select(F.inline(F.transform("texts", assemble)))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -114,17 +122,80 @@ def _concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda id_: table[id_]), "").cast("binary")
 
 
+def _dictionary(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.RecordBatch:
+    """The ``ids`` of each ``word`` that is a piece, and of up to ``limit`` frequent other words.
+
+    A word that is a piece takes that id, whether or not merging would arrive at it.
+    """
+    splitter, pieces = word_splitter(), pa.array(vocabulary.pieces, pa.binary())
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in splitter.blocks(batches, BLOCK_BYTES):
+            counted = pa.record_batch({"word": block.words, "uses": np.bincount(block.texts.values)})
+            is_short = pc.less_equal(pc.binary_length(block.words), DICTIONARY_WORD_BYTES)
+            yield counted.filter(pc.and_not(is_short, pc.is_in(block.words, pieces)))
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.chunked_array([batch["word"] for batch in batches], pa.binary()).combine_chunks()
+        yield _one_row(word=words, words=vocabulary.byte_ids(words))
+
+    counts = texts.mapInArrow(count_words, "word binary, uses long").groupBy("word")
+    graded = counts.agg(F.floor(4 * F.log2(F.sum("uses"))).alias("grade"))
+    repeated = materialize(graded.filter("grade > 0"))
+    grades, taken = [], 0
+    for grade, words in sorted(repeated.groupBy("grade").count().collect(), reverse=True):
+        if taken + words > limit:
+            break
+        grades.append(grade)
+        taken += words
+    frequent = (
+        repeated.filter(F.col("grade").isin(grades))
+        .repartition(max(1, math.ceil(taken / _WORDS_PER_TASK)))
+        .mapInArrow(list_words, "word array<binary>, words array<array<int>>")
+        .select("word", _fold_words("words", vocabulary).alias("ids"))
+        .toArrow()
+    )
+    own_ids = list_segments(np.arange(len(pieces), dtype=np.int32), np.arange(len(pieces) + 1))
+    return pa.record_batch(
+        {
+            name: pa.concat_arrays([first, *pc.list_flatten(frequent[name]).cast(first.type).chunks])
+            for name, first in (("word", pieces), ("ids", own_ids))
+        }
+    )
+
+
+def _parts(block: WordBlock, dictionary: pa.RecordBatch) -> tuple[pa.Array, pa.ListArray]:
+    """The block's words that the dictionary lacks, and each text as a list of parts.
+
+    A part is either the ``ids`` of a run of known words, or the number of one rare ``word``.
+    """
+    entries = pc.index_in(block.words, dictionary["word"])
+    is_rare, uses = np.asarray(entries.is_null()), block.texts.values.to_numpy()
+    known = dictionary["ids"].take(entries.take(uses))
+    rare_uses, text_edges = np.flatnonzero(is_rare[uses]), block.texts.offsets.to_numpy()
+    cuts = np.unique(np.concatenate((text_edges, rare_uses, rare_uses + 1)))
+    first_words = uses[cuts[:-1]]
+    numbers = pa.array(np.cumsum(is_rare)[first_words] - 1, pa.int32(), ~is_rare[first_words])
+    runs = list_segments(known.values, known.offsets.to_numpy()[cuts])
+    parts = pa.StructArray.from_arrays([runs, numbers], ["ids", "word"])
+    return block.words.filter(is_rare), list_segments(parts, np.searchsorted(cuts, text_edges))
+
+
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: list_segments(a, [0, len(a)]) for name, a in columns.items()})
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _with_rank_map(vocabulary: Vocabulary, body: Callable[[_RankOf], Column]) -> Column:
-    """Give ``body`` a function from two ids to the rank of their merge, or null if there is none.
+def _fold_words(words: str, vocabulary: Vocabulary) -> Column:
+    """Merge each of an array of words, by a literal map from two ids to the rank of their merge.
 
     Spark searches a map entry by entry, so the literal is an array of tiny maps. The left id is
     key enough within one of them, because the slot then determines the right id. The literal is
-    parsed once per block, which is cheaper than shipping it to every task as objects.
+    parsed once per array, which is cheaper than shipping it to every task as objects.
     """
     slots, stride = len(vocabulary.pieces) + 1, 2_654_435_761
     table = [[] for _ in range(slots)]
@@ -138,16 +209,16 @@ def _with_rank_map(vocabulary: Vocabulary, body: Callable[[_RankOf], Column]) ->
         )
 
     def with_maps(maps: Column) -> Column:
-        return body(lambda left, right: maps[F.pmod(left * stride + right, slots)][left])
+        def rank_of(left: Column, right: Column) -> Column:
+            return maps[F.pmod(left * stride + right, slots)][left]
 
-    return _let(_let(F.lit(json.dumps(table, separators=(",", ":"))), parse), with_maps)
+        def merge(word: Column) -> Column:
+            short = F.when(F.size(word) <= SHORT_WORD_BYTES, _merge_singly(word, rank_of))
+            return short.otherwise(_merge_by_rank(word, rank_of, len(vocabulary.pieces)))
 
+        return F.transform(words, merge)
 
-def _merge(word: Column, rank_of: _RankOf) -> Column:
-    """Fold the merges over the ids of a word's bytes, lowest rank first."""
-    return F.when(F.size(word) <= SHORT_WORD_BYTES, _merge_singly(word, rank_of)).otherwise(
-        _merge_by_rank(word, rank_of)
-    )
+    return _let(_let(F.lit(json.dumps(table, separators=(",", ":"))), parse), with_maps)
 
 
 def _pair_ranks(ids: Column, rank_of: _RankOf) -> Column:
@@ -186,8 +257,8 @@ def _merge_singly(word: Column, rank_of: _RankOf) -> Column:
     )
 
 
-def _merge_by_rank(word: Column, rank_of: _RankOf) -> Column:
-    """Merge all pairs of the best rank in each step, so the vocabulary bounds the steps that work."""
+def _merge_by_rank(word: Column, rank_of: _RankOf, pieces: int) -> Column:
+    """Merge all pairs of the best rank in each step, so that no rank takes a second step."""
 
     def state(ids: Column) -> Column:
         return _let(
@@ -197,7 +268,7 @@ def _merge_by_rank(word: Column, rank_of: _RankOf) -> Column:
             ),
         )
 
-    def step(now: Column, _: Column) -> Column:
+    def step(now: Column) -> Column:
         ids, best = now["ids"], now["best"]
         # Marks: b starts a best pair, m is merged and x absorbed. Replacing runs from the left
         # without overlap, just as BPE treats a run of equal pieces.
@@ -208,7 +279,16 @@ def _merge_by_rank(word: Column, rank_of: _RankOf) -> Column:
             F.split(fates, ""),
             lambda id_, fate: F.when(fate == "-", id_).when(fate == "m", best),
         )
-        left = F.filter(merged, lambda id_: id_.isNotNull())
-        return F.when(best.isNull(), now).otherwise(_let(left, state))
+        return _let(F.filter(merged, lambda id_: id_.isNotNull()), state)
+
+    def repeat(start: Column, depth: int) -> Column:
+        """Up to 32 ** depth steps. A fold cannot stop early, but it can skip the folds within it."""
+        if depth == 0:
+            return step(start)
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(32)),
+            start,
+            lambda now, _: F.when(now["best"].isNull(), now).otherwise(repeat(now, depth - 1)),
+        )
 
-    return F.aggregate(word, state(word), step, lambda end: end["ids"])
+    return repeat(state(word), math.ceil(math.log(pieces + 1, 32)))["ids"]

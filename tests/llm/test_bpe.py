@@ -40,7 +40,7 @@ def test_ids_equal_those_of_tiktoken(spark):
     texts += ["".join(rng.choices(letters, k=400)) for letters in (TRICKY, "thequickbrown", "世界語")]
     texts.append("many short words " * 30_000)
     vocabulary = bpe.Vocabulary.from_rank_file(vocabulary_file(MULTILINGUAL_RANKS))
-    assert_round_trip(spark, texts, vocabulary, multilingual_encoding(), block_bytes=4000)
+    assert_round_trip(spark, texts, vocabulary, multilingual_encoding(), block_bytes=200_000)
 
 
 def test_ties_runs_and_pieces_that_no_merge_reaches(spark):
@@ -49,6 +49,8 @@ def test_ties_runs_and_pieces_that_no_merge_reaches(spark):
     toy = tiktoken.Encoding("toy", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
     texts = ["bbb", "bbbb", *("".join(rng.choices("aab", k=length)) for length in range(150))]
-    assert_round_trip(spark, texts, bpe.Vocabulary(pieces), toy)
+    # The dictionary has room for the words that occur three times, but not for those seen twice.
+    texts += texts[:30] + texts[:12]
+    assert_round_trip(spark, texts, bpe.Vocabulary(pieces), toy, dictionary_words=12)
     nothing = bpe.encode(documents(spark, [None, ""], [None, None]), bpe.Vocabulary(pieces))
     assert list(map(tuple, nothing.collect())) == [(None, [])] * 2
