@@ -12,7 +12,7 @@ from lotbook.functions.symbols import stored_symbol
 from lotbook.operators.bars import BAR_COLUMNS, metadata_columns
 from lotbook.operators.relational import latest_per
 from lotbook.operators.skew import lookup
-from lotbook.schemas import CHART_BODY, FLAG, QUOTE, TEXT, record
+from lotbook.schemas import CHART_BODY, LONG, QUOTE, TEXT, record
 
 # The ranges that the feed requests: for the master, the daily load and a full history.
 MASTER_RANGE, DAILY_RANGE, HISTORY_RANGE = "1d", "5d", "30y"
@@ -29,14 +29,15 @@ SESSION_BOUNDS = {
     "post_end": "post.end",
 }
 
-# No timestamp can hold more. Converting such a number would fail the load for every id.
+# No timestamp can hold more. A response with such a number is well-formed, but cannot be loaded.
+TIME_OUT_OF_RANGE = "time_out_of_range"
 _MAX_EPOCH_SECONDS = 9 * 10**12
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
-_FRAMED_BODY = record(parts=ArrayType(record(CHART_BODY, end_of_body=FLAG)), malformed=TEXT)
+_FRAMED_BODY = record(parts=ArrayType(record(CHART_BODY, end_of_body=LONG)), malformed=TEXT)
 
 
 def decode_responses(
@@ -54,17 +55,18 @@ def decode_responses(
     if ids is not None:
         payloads = requested_by(payloads, ids)
     # The JSON reader stops after one value. Following the body with an end marker exposes
-    # trailing text, and the generator keeps later filters from repeating the parse.
-    framed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":true}]}'))
-    parsed = payloads.select(
-        *ENVELOPE, F.inline_outer(F.array(F.from_json(framed, _FRAMED_BODY, _STRICT_JSON)))
-    )
+    # trailing text. The marker is the body's own hash, which that text cannot imitate.
+    ending = F.concat(F.lit(',{"end_of_body":'), "marker", F.lit("}]}"))
+    framed = F.concat(F.lit('{"parts":['), "body", ending)
+    # The generator keeps later filters from repeating the parse.
+    parts = F.inline_outer(F.array(F.from_json(framed, _FRAMED_BODY, _STRICT_JSON)))
+    parsed = payloads.withColumn("marker", F.xxhash64("body")).select(*ENVELOPE, "marker", parts)
     body = F.get("parts", 0)
     is_one_object = (
         F.col("malformed").isNull()
         & (F.size("parts") == 2)
         & body.isNotNull()
-        & F.get("parts", 1)["end_of_body"]
+        & (F.get("parts", 1)["end_of_body"] == F.col("marker"))
     )
     results = parsed.select(
         *ENVELOPE,
@@ -108,16 +110,17 @@ def rejects(responses: DataFrame, problem: str = "bars_problem") -> DataFrame:
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
-    """For each distinct response, why it cannot be loaded as bars or how many it holds."""
+    """For each distinct response, what it lacks to be read as bars, or how many it holds.
+
+    This judges the form alone. A load also refuses times that no timestamp can hold.
+    """
+    flaw = F.nullif(F.col("bars_problem"), F.lit(TIME_OUT_OF_RANGE))
     return responses.select(
         "payload_id",
         "requested_id",
-        F.col("bars_problem").alias("reject_reason"),
+        flaw.alias("reject_reason"),
         "symbol",
-        F.when(F.col("bars_problem").isNull(), F.size("times"))
-        .otherwise(0)
-        .cast("long")
-        .alias("bar_count"),
+        F.when(flaw.isNull(), F.size("times")).otherwise(0).cast("long").alias("bar_count"),
     ).distinct()
 
 
@@ -155,16 +158,19 @@ def newest_histories(responses: DataFrame, conventions: Conventions = SINGAPORE)
 
 def session_codes(conventions: Conventions = SINGAPORE) -> dict[str, Column]:
     """The six session bounds of a decoded response as clock codes on the home clock."""
-    return {
-        name: clock_code(local_time(F.col(f"periods.{path}"), conventions.time_zone))
-        for name, path in SESSION_BOUNDS.items()
-    }
+
+    def code(epoch: Column) -> Column:
+        in_range = F.when(epoch.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), epoch)
+        return clock_code(local_time(in_range, conventions.time_zone))
+
+    return {name: code(F.col(f"periods.{path}")) for name, path in SESSION_BOUNDS.items()}
 
 
 @cache
 def _session_problem() -> Column:
-    stated = F.least(*(_is_time(F.col(f"periods.{path}")) for path in SESSION_BOUNDS.values()))
-    return F.coalesce("meta_problem", F.when(~stated, "no_sessions"))
+    bounds = F.array(*(f"periods.{path}" for path in SESSION_BOUNDS.values()))
+    problem = F.when(_earliest(bounds).isNull(), "no_sessions")
+    return F.coalesce("meta_problem", problem.when(_is_out_of_range(bounds), TIME_OUT_OF_RANGE))
 
 
 @cache
@@ -172,14 +178,19 @@ def _bars_problem() -> Column:
     def length(array: str) -> Column:
         return F.coalesce(F.array_size(array), F.lit(0))
 
-    # Nulls sort first, and unlike a lambda this stays inside generated code.
-    has_times = _is_time(F.get(F.sort_array("times"), 0)) & _is_time(F.array_max("times"))
-    shortest = F.least(*(length(f"quotes.{name}") for name in QUOTE.names))
-    return F.coalesce(
-        "meta_problem",
-        F.when(~has_times, "no_timestamps").when(shortest < length("times"), "short_quotes"),
+    times, shortest = F.col("times"), F.least(*(length(f"quotes.{name}") for name in QUOTE.names))
+    problem = (
+        F.when(_earliest(times).isNull(), "no_timestamps")
+        .when(shortest < length("times"), "short_quotes")
+        .when(_is_out_of_range(times), TIME_OUT_OF_RANGE)
     )
+    return F.coalesce("meta_problem", problem)
+
+
+def _earliest(epochs: Column) -> Column:
+    """Null if any element is. Nulls sort first, and unlike a lambda this is generated code."""
+    return F.get(F.sort_array(epochs), 0)
 
 
-def _is_time(epoch_seconds: Column) -> Column:
-    return epoch_seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS).eqNullSafe(True)
+def _is_out_of_range(epochs: Column) -> Column:
+    return (F.array_min(epochs) < -_MAX_EPOCH_SECONDS) | (F.array_max(epochs) > _MAX_EPOCH_SECONDS)

@@ -29,17 +29,17 @@ BODIES_BY_REASON = {
         *(None, "", "null", "5", "<html></html>", GOOD[:-1], GOOD[:200], GOOD + "x", GOOD + "}"),
         *(GOOD + GOOD, f"{GOOD},{{}}", f"[{GOOD}]", GOOD.replace('"', "'")),
         GOOD.replace("null", "NaN"),
+        *(f'{GOOD},{{"end_of_body":{marker}}}]}} junk' for marker in ("true", 0)),
     ],
     "no_result": ["{}", '{"chart":null}', '{"chart":{"result":[]}}', chart_body(None)],
     "no_symbol": [chart_body({}), chart_body({**RESULT, "meta": {"symbol": None}})],
-    "no_timestamps": [
-        chart_body({**RESULT, "timestamp": times}) for times in (None, [], [1, None], [1, 2**62])
-    ],
+    "no_timestamps": [chart_body({**RESULT, "timestamp": at}) for at in (None, [], [1, None])],
     "short_quotes": [
         chart_body({**RESULT, "indicators": {"quote": quotes}})
         for quotes in BAD_QUOTES
     ],
     None: [
+        chart_body({**RESULT, "timestamp": [1, 2**62]}),
         f"\n {json.dumps(json.loads(GOOD), indent=1, sort_keys=True)}\r\n",
         chart_body({**RESULT, "extra": [{"a": 1}], "meta": {"symbol": "AAA"}}),
         chart_body({**RESULT, "indicators": {"quote": [{**QUOTE, "open": [1, 2, 3]}]}}),
@@ -71,6 +71,19 @@ def test_reject_reasons(odd_payloads):
     assert column(checked, "bar_count", "payload_id") == [0 if bad else 2 for bad in expected]
 
 
+def test_a_time_that_no_timestamp_holds_is_refused_under_its_own_reason(spark):
+    periods = dict.fromkeys(("pre", "regular", "post"), {"start": 1, "end": -(2**63)})
+    body = chart_body({**chart_result(currentTradingPeriod=periods), "timestamp": [2**62]})
+    decoded = decode_responses(frame(spark, "chart_payloads", [payload(body=body), payload("BBB")]))
+    reasons = [(None,), ("time_out_of_range",)]
+    assert tuples(decoded, "bars_problem") == reasons
+    assert [row.symbol for row in explode_bars(decoded).collect()] == ["BBB"]
+    assert tuples(describe_securities(decoded), "reject_reason", "pre_end_time_utc8") == [
+        (None, 2230),
+        ("time_out_of_range", None),
+    ]
+
+
 def test_bodies_survive_files(spark, odd_payloads, tmp_path):
     land(odd_payloads, f"{tmp_path}/x", "json")
     assert_same_rows(read_payloads(spark, f"{tmp_path}/x"), odd_payloads)
