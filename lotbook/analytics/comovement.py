@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from lotbook.operators.bars import SERIES
 from lotbook.operators.blockwise import map_blocks
+from lotbook.operators.skew import lookup
 from lotbook.schemas import LONG, NUMBER, record
 from lotbook.session import materialize
 
@@ -105,7 +106,7 @@ def similar_securities(
     shards = F.coalesce(F.ceil(F.col("count") / TILE_SERIES), F.lit(1))
     tile_keys = ["table", "bucket", "low_shard", "high_shard"]
     tiles = (
-        hashed.join(materialize(sizes), ["table", "bucket"], "left")
+        lookup(hashed, sizes, ["table", "bucket"])
         .withColumn("shard", F.pmod(F.xxhash64("series"), shards))
         .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
         .withColumns(

@@ -15,6 +15,7 @@ from lotbook.functions.trades import (
     TRADE_ORDER,
     dirty_value,
     is_type,
+    lot_shares,
     or_zero,
     shares,
     signed_shares,
@@ -24,7 +25,7 @@ from lotbook.operators.calendar import fill_days
 from lotbook.operators.relational import join_null_safe, label_rows, stack
 from lotbook.operators.sheet import LOAD_KEY, accepted
 from lotbook.operators.skew import lookup, salted_join
-from lotbook.operators.timeline import previous, running, total
+from lotbook.operators.timeline import previous, running, strict_total
 from lotbook.operators.valuation import HOLDING, POSITION
 from lotbook.schemas import TRADE
 from lotbook.session import materialize
@@ -41,7 +42,7 @@ def ledger_integrity_checks(
         ledger,
         ["ticker"],
         TRADE_ORDER,
-        held=total(or_zero(F.when(quantity > 0, signed_shares()))),
+        held=strict_total(lot_shares()),
         earlier=previous(identity),
     )
     rated = [base_currency(F.lit(pair)) for pair in conventions.fx_symbols.values()]
@@ -62,8 +63,9 @@ def ledger_integrity_checks(
 
 def dividend_quantity_check(ledger: DataFrame) -> DataFrame:
     """The dividends booked on another number of shares than the account held."""
-    walked = running(ledger, ["account", "ticker"], TRADE_ORDER, held=total(signed_shares()))
-    excess = (shares() - F.col("held")).cast("double")
+    walked = running(ledger, ["account", "ticker"], TRADE_ORDER, held=strict_total(signed_shares()))
+    held = F.col("held")
+    excess = F.coalesce((shares() - held).cast("double"), F.col("quantity") - held)
     return walked.filter(is_type(DIVIDEND) & (excess != 0)).select(
         "seq",
         "account",

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotbook.functions.aggregates import strict_sum
 from lotbook.functions.clock import period_start, through
 from lotbook.functions.profit import market_values, profits
 from lotbook.functions.trades import cashflow, or_zero, pairs
@@ -83,26 +84,29 @@ def daily_position_values(
     ledger: DataFrame, bars: DataFrame, rates: FxRates, as_of: date
 ) -> DataFrame:
     """Every holding at its latest positive close, on each day from its first row to ``as_of``."""
+    cash = (F.col("cash") * F.col("to_sgd")).alias("cash")
     flows = rates.attach(_daily_flows(ledger, as_of), F.col("day")).select(
-        *HOLDING, "day", "quantity_signed", (F.col("cash") * F.col("to_sgd")).alias("cash")
+        *HOLDING, "day", "quantity_signed", "ledger_rows", cash
     )
     closes = daily_closes(bars.filter(through("timestamp", as_of)))
     # A day's close sorts before its trades, so the day's last row has seen both.
     events = stack([flows, closes.withColumnRenamed("symbol", "ticker")])
-    is_trading = F.col("quantity_signed").isNotNull()
+    is_trading = F.col("ledger_rows").isNotNull()
     in_order = Window.partitionBy(*HOLDING).orderBy("day", is_trading)
     to_date = so_far(in_order)
+    moves = ("cash", "quantity_signed")
     states = (
-        events.withColumn("cash", F.when(is_trading, F.col("cash")).otherwise(0.0))
+        events.withColumns({name: F.when(is_trading, F.col(name)).otherwise(0) for name in moves})
         .withColumns(
             {
-                "quantity": F.sum("quantity_signed").over(to_date).cast("double"),
+                "has_begun": F.max(is_trading).over(to_date),
+                "quantity": _strict_running_sum("quantity_signed", to_date).cast("double"),
                 "price": or_zero(F.last("close", ignorenulls=True).over(to_date)),
                 "cash_to_date": _strict_running_sum("cash", to_date),
                 "ends_day": ~F.lead("day").over(in_order).eqNullSafe(F.col("day")),
             }
         )
-        .filter(F.col("ends_day") & F.col("quantity").isNotNull())
+        .filter(F.col("ends_day") & F.col("has_begun"))
     )
     days = rates.attach(fill_days(states, HOLDING, F.lit(as_of)), F.col("day"))
     cash_today = F.when(F.col("day") == F.col("source_day"), F.col("cash")).otherwise(0.0)
@@ -122,11 +126,12 @@ def daily_position_values(
 def portfolio_daily_performance(daily_values: DataFrame) -> DataFrame:
     """The portfolio's value, profit and time-weighted return per day.
 
-    Holdings without a rate are left out. A rate never lapses, and a flow without one voids all
-    later profit, so such a holding is null on all of its days.
+    A holding whose profit is unknown on any day is left out on all of them.
     """
+    is_known = F.min(F.col("total_pnl_gc").isNotNull()).over(Window.partitionBy(*HOLDING))
     daily = (
-        daily_values.filter(F.col("total_pnl_gc").isNotNull())
+        daily_values.withColumn("is_known", is_known)
+        .filter("is_known")
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in ("market_value_gc", "cashflow_gc")))
     )
@@ -151,17 +156,18 @@ def money_weighted_return(ledger: DataFrame, bars: DataFrame, as_of: date) -> Da
         .groupBy(*HOLDING)
         .agg(
             F.sum("ledger_rows").alias("ledger_rows"),
-            F.sum("quantity_signed").cast("double").alias("quantity"),
+            strict_sum("quantity_signed").cast("double").alias("quantity"),
             F.collect_list(F.struct(years.alias("years"), "cash")).alias("flows"),
         )
     )
     value = F.col("quantity") * F.col("latest_px") + 0.0
     closing = F.struct(F.lit(0.0).alias("years"), value.alias("cash"))
     flows = F.filter(F.array_append("flows", closing), lambda flow: flow["cash"] != 0)
+    irr = F.when(F.col("quantity").isNotNull(), _irr(F.col("flows")))
     return (
         join_latest_price(holdings, bars, as_of)
         .withColumns({"market_value_qc": value, "flows": F.sort_array(flows)})
-        .select(*HOLDING, "ledger_rows", "market_value_qc", _irr(F.col("flows")).alias("irr"))
+        .select(*HOLDING, "ledger_rows", "market_value_qc", irr.alias("irr"))
     )
 
 

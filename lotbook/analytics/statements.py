@@ -20,7 +20,7 @@ from lotbook.functions.trades import (
 )
 from lotbook.operators.fx import FxRates, rate_trades
 from lotbook.operators.relational import join_null_safe
-from lotbook.operators.timeline import Timeline, so_far, total
+from lotbook.operators.timeline import Timeline, so_far, strict_total, total
 from lotbook.operators.valuation import ACCOUNT_POSITION
 
 
@@ -46,16 +46,18 @@ def holding_episodes(ledger: DataFrame) -> DataFrame:
     """Cut each account's trading in a security into round trips from flat to flat."""
     trades = ledger.filter(moves_lots()).withColumns({"move": signed_shares(), "cash": cashflow()})
     timeline = Timeline.plan(trades, ACCOUNT_POSITION, TRADE_ORDER)
-    walked = timeline.running(timeline.cut(trades), held=total(F.col("move")))
-    opens = (F.col("held") == F.col("move")).cast("int")
+    walked = timeline.running(timeline.cut(trades), held=strict_total(F.col("move")))
+    closes = F.col("held").eqNullSafe(0).cast("int")
+    peak = F.when(F.count("held") == F.count("*"), F.max(F.abs(F.col("held").cast("double"))))
     return (
-        timeline.running(walked, episode=total(opens))
+        timeline.running(walked, closed=total(closes))
+        .withColumn("episode", F.col("closed") - closes + 1)
         .groupBy(*ACCOUNT_POSITION, "episode")
         .agg(
             F.min("date").alias("opened_at"),
             F.max(F.when(F.col("held") == 0, F.col("date"))).alias("closed_at"),
             F.count("*").alias("trades"),
-            F.max(F.abs(F.col("held").cast("double"))).alias("peak_quantity"),
+            peak.alias("peak_quantity"),
             F.sum("cash").alias("cashflow_qc"),
         )
     )

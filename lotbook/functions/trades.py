@@ -18,6 +18,8 @@ CURRENCY_SUFFIXES = ("qc", "gc")
 
 # The least quantity that does not round to zero shares.
 _LEAST_QUANTITY = 5e-7
+# From this quantity on, a sum of shares might not fit the type in which shares add exactly.
+_UNCOUNTABLE = 1e26
 
 
 def pairs(*names: str) -> list[str]:
@@ -42,16 +44,39 @@ def sign() -> Column:
     return F.when(is_type(BUY), 1).when(is_type(SELL), -1).otherwise(0)
 
 
+@cache
+def is_uncountable() -> Column:
+    """Whether the row trades more shares than can be counted, as only a mistyped row does.
+
+    Its ticker's holding and cost are unknown from that row on.
+    """
+    quantity = F.col("quantity")
+    return is_type(BUY, SELL) & ((quantity >= _UNCOUNTABLE) | (quantity <= -_UNCOUNTABLE))
+
+
 @cache
 def shares() -> Column:
-    """The row's quantity rounded to six decimals, in a type that adds exactly."""
-    return or_zero("quantity").cast(SHARES)
+    """The quantity rounded to six decimals, in a type that adds exactly; null if too large."""
+    return _count(or_zero("quantity"))
 
 
 @cache
 def signed_shares() -> Column:
-    """The exact change that the row makes to the holding."""
-    return (sign() * or_zero("quantity")).cast(SHARES)
+    """The exact change that the row makes to the holding; null if it is uncountable."""
+    return _count(sign() * or_zero("quantity"))
+
+
+@cache
+def lot_shares() -> Column:
+    """Like :func:`signed_shares`, but 0 for a row that moves no lots."""
+    return _count(F.when(moves_lots(), sign() * F.col("quantity")).otherwise(0.0))
+
+
+@cache
+def share_price() -> Column:
+    """The price at which the row's rounded shares are worth just its clean value."""
+    rounding = F.try_divide(F.col("quantity"), shares().cast("double"))
+    return or_zero("price") * F.coalesce(rounding, F.lit(1.0))
 
 
 @cache
@@ -107,3 +132,7 @@ def trade_amounts() -> dict[str, Column]:
         for suffix in CURRENCY_SUFFIXES:
             amounts[f"{name}_{suffix}"] = only_for(trade_type, amounts[f"dirty_value_{suffix}"])
     return amounts
+
+
+def _count(quantity: Column) -> Column:
+    return F.when(F.abs(quantity) < _UNCOUNTABLE, quantity).cast(SHARES)

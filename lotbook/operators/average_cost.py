@@ -6,7 +6,7 @@ No lots are needed. A *book* holds a number of shares, their principal and the f
 * A sale scales the principal by the fraction of shares left, even below zero, and leaves the
   fees whole. If no share is left, everything is zeroed and the book closes.
 * A sale on a closed book is ignored. A sale on an open book without shares has no fraction,
-  so the cost is unknown from there on.
+  so the cost is unknown from there on, as it is from a row with uncountable shares.
 
 Once the share counts are known, every row turns an amount ``x`` into ``kept * x + added``.
 Such steps compose, so a block of a long history reduces to one step, and chaining these
@@ -15,21 +15,30 @@ gives each block its opening book.
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.trades import BUY, clean_value, is_type, moves_lots, or_zero, sign
+from lotbook.functions.trades import (
+    BUY,
+    clean_value,
+    is_type,
+    lot_shares,
+    moves_lots,
+    or_zero,
+    sign,
+)
 from lotbook.operators.blockwise import (
     accumulate,
     from_millionths,
     map_blocks,
     opening,
+    per_row,
     place_in_block,
-    to_millionths,
+    running_sum,
+    share_moves,
 )
 from lotbook.operators.ignored_sales import ignored_sales
 from lotbook.operators.relational import stack
@@ -46,7 +55,7 @@ def book_steps(rates: dict[str, Column]) -> dict[str, Column]:
     """What a ledger row does to its book, with amounts at each of the named rates."""
     side = F.when(moves_lots(), sign()).otherwise(0)
     buys = moves_lots() & is_type(BUY)
-    steps = {"side": side, "shares": (side * or_zero("quantity")).cast(SHARES)}
+    steps = {"side": side, "shares": lot_shares()}
     for suffix, rate in rates.items():
         steps[f"principal_{suffix}"] = F.when(buys, clean_value() * rate).otherwise(0.0)
         steps[f"book_fees_{suffix}"] = F.when(buys, or_zero("fees") * rate).otherwise(0.0)
@@ -150,13 +159,7 @@ def _block_effects(
 
 def _post_rows(amounts: list[str], steps: pa.Table, starts: np.ndarray) -> pa.Table:
     """Replace the steps of whole blocks by the books they lead to."""
-    held, is_open, kept, ignored = _count_shares(
-        sides=steps["side"].to_numpy().tolist(),
-        moves=to_millionths(steps["shares"]),
-        bounds=[*starts.tolist(), len(steps)],
-        opening_shares=to_millionths(opening(steps, starts, "shares")),
-        last_sides=opening(steps, starts, "side").to_pylist(),
-    )
+    held, is_open, kept, ignored = _count_shares(steps, starts)
     # Fees are kept whole or not at all, and become unknown together with the principal.
     fractions = {"principal": kept, "book_fees": np.abs(np.sign(kept))}
     books = steps.drop_columns(amounts)
@@ -191,27 +194,45 @@ def _chain_blocks(amounts: list[str], effects: pa.Table, starts: np.ndarray) ->
     return effects
 
 
-def _count_shares(
-    sides: list[int],
-    moves: list[int],
-    bounds: list[int],
-    opening_shares: list[int],
-    last_sides: list[int],
-) -> tuple[list[int], list[bool], np.ndarray, np.ndarray]:
+def _count_shares(steps: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per row: shares held, whether the book is open, principal kept, and if it was ignored."""
-    held_after, open_after = [], []
-    kept, ignored = np.ones(len(sides)), np.zeros(len(sides), dtype=bool)
-    for (first, end), held, last_side in zip(pairwise(bounds), opening_shares, last_sides):
-        is_open = held != 0 or last_side > 0
-        for row in range(first, end):
-            if sides[row] > 0:
-                held, is_open = held + moves[row], True
-            elif sides[row] < 0 and is_open:
-                left = held + moves[row]
-                kept[row] = left / held if held else np.nan
-                held, is_open = left, left != 0
-            elif sides[row] < 0:
+    moves, opening_shares = share_moves(steps, starts)
+    sides, opening_side = steps["side"].to_numpy(), opening(steps, starts, "side").to_numpy()
+    rows, is_sale = len(steps), sides < 0
+    last_acting = np.maximum.accumulate(np.where(sides != 0, np.arange(rows), -1))
+    has_acted = last_acting >= per_row(starts, starts, rows)
+    just_bought = np.where(has_acted, sides[last_acting], per_row(opening_side, starts, rows)) > 0
+
+    held = running_sum(moves, starts, opening_shares)
+    was_open = np.roll((held != 0) | just_bought, 1)
+    was_open[starts] = (opening_shares != 0) | (opening_side > 0)
+    ignored = _ignored_sales(np.flatnonzero(is_sale & ~was_open), sides, moves, starts)
+    if ignored.any():
+        held = running_sum(np.where(ignored, 0, moves), starts, opening_shares)
+
+    kept, sales = np.ones(rows), np.flatnonzero(is_sale & ~ignored)
+    earlier = (held[sales] - moves[sales]).astype(float)
+    kept[sales] = held[sales].astype(float) / np.where(earlier == 0, np.nan, earlier)
+    kept[np.asarray(steps["shares"].is_null())] = np.nan
+    return held, (held != 0) | just_bought, kept, ignored
+
+
+def _ignored_sales(
+    suspects: np.ndarray, sides: np.ndarray, moves: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """Mark the sales that meet a closed book, given those that would if none were ignored.
+
+    Plain sums are right up to a block's first suspect. Only the rest of such a block is walked.
+    """
+    ignored, ends = np.zeros(len(sides), dtype=bool), np.append(starts[1:], len(sides))
+    blocks, firsts = np.unique(np.searchsorted(ends, suspects, "right"), return_index=True)
+    for first, end in zip(suspects[firsts].tolist(), ends[blocks].tolist()):
+        held, is_open = 0, False
+        steps = zip(sides[first:end].tolist(), moves[first:end].tolist())
+        for row, (side, move) in enumerate(steps, first):
+            if side < 0 and not is_open:
                 ignored[row] = True
-            held_after.append(held)
-            open_after.append(is_open)
-    return held_after, open_after, kept, ignored
+            elif side:
+                held += move
+                is_open = side > 0 or held != 0
+    return ignored

@@ -48,18 +48,37 @@ def map_blocks(
     return rows.sortWithinPartitions(*block_keys, *order).mapInArrow(apply, schema)
 
 
-def to_millionths(shares: pa.ChunkedArray) -> list[int]:
-    """Share counts as exact whole numbers of millionths."""
-    unscaled = shares.combine_chunks().view(_MILLIONTHS)
-    try:
-        return unscaled.cast(pa.int64()).to_numpy().tolist()
-    except pa.ArrowInvalid:
-        return [int(value) for value in unscaled.to_pylist()]
+def share_moves(rows: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``shares``, null as 0, and each block's opening shares, in exact millionths.
+
+    They are machine integers if no sum of them can overflow, and Python integers otherwise.
+    """
+    shares = [*rows["shares"].chunks, *opening(rows, starts, "shares").chunks]
+    unscaled = pa.concat_arrays(shares).view(_MILLIONTHS).fill_null(0)
+    if np.abs(unscaled.cast(pa.float64())).sum() < 2**62:
+        millionths = unscaled.cast(pa.int64()).to_numpy()
+    else:
+        millionths = np.array([int(value) for value in unscaled.to_pylist()], dtype=object)
+    return millionths[: len(rows)], millionths[len(rows) :]
+
+
+def from_millionths(millionths: np.ndarray) -> pa.Array:
+    """Whole numbers of millionths as share counts."""
+    kind = _MILLIONTHS if millionths.dtype == object else pa.int64()
+    return pa.array(millionths, kind).cast(_MILLIONTHS).view(_SHARES)
+
+
+def per_row(of_blocks: np.ndarray, starts: np.ndarray, rows: int) -> np.ndarray:
+    """Give every row the value of its block."""
+    return np.repeat(of_blocks, np.diff(starts, append=rows))
 
 
-def from_millionths(millionths: Sequence[int]) -> pa.Array:
-    """The inverse of :func:`to_millionths`."""
-    return pa.array(millionths, _MILLIONTHS).view(_SHARES)
+def running_sum(
+    moves: np.ndarray, starts: np.ndarray, openings: np.ndarray | int = 0
+) -> np.ndarray:
+    """The exact sum of whole numbers through each row, starting from its block's opening."""
+    sums = np.cumsum(moves)
+    return sums + per_row(openings + moves[starts] - sums[starts], starts, len(moves))
 
 
 def opening(rows: pa.Table, starts: np.ndarray, name: str) -> pa.ChunkedArray:
@@ -88,7 +107,7 @@ def accumulate(kept: np.ndarray, added: np.ndarray, starts: np.ndarray) -> np.nd
 
 def place_in_block(starts: np.ndarray, rows: int) -> np.ndarray:
     """Each row's number within its block, from 0."""
-    return np.arange(rows) - np.repeat(starts, np.diff(starts, append=rows))
+    return np.arange(rows) - per_row(starts, starts, rows)
 
 
 def _whole_blocks(

@@ -5,6 +5,7 @@ currency at the rate of its own purchase day. A sale's price, fee and rate never
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lotbook.operators.fx import FxRates, rate_trades
 from lotbook.operators.lot_cost import with_lot_cost
 from lotbook.operators.lots import FIFO, LIFO
 from lotbook.operators.timeline import BLOCK, SPLIT, Timeline
+from lotbook.session import concurrently
 
 WEIGHTED_AVERAGE = "WEIGHTED_AVERAGE"
 COST_METHODS = (FIFO, LIFO, WEIGHTED_AVERAGE)
@@ -51,8 +53,8 @@ def rated_histories(
     ledger: DataFrame, rates: FxRates, keys: Sequence[str] = ("ticker",)
 ) -> tuple[DataFrame, Timeline]:
     """The ledger's rows, cut into blocks and given their rate, and the timeline that cut them."""
-    timeline = Timeline.plan(ledger, keys, TRADE_ORDER)
-    rates = rates.pinned() if timeline.is_split else rates
+    plan = partial(Timeline.plan, ledger, keys, TRADE_ORDER)
+    timeline, _ = concurrently(ledger.sparkSession, plan, rates.load)
     return rate_trades(timeline.cut(ledger), rates).drop("rate_day"), timeline
 
 

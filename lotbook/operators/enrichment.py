@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.trades import pairs, sign, signed_shares, trade_amounts
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
 from lotbook.operators.fx import FxRates
-from lotbook.operators.timeline import Timeline, ordinal, total
+from lotbook.operators.timeline import Timeline, ordinal, strict_total
 
 DERIVED_COLUMNS = (
     "to_sgd",
@@ -41,7 +41,7 @@ def enrich_ledger(
 
 def with_running_quantity(ledger: DataFrame, timeline: Timeline) -> DataFrame:
     """Add the holding after each cut row, and the one before it, which is null on a first row."""
-    held = timeline.running(ledger, held=total(signed_shares()), row=ordinal())
+    held = timeline.running(ledger, held=strict_total(signed_shares()), row=ordinal())
     held_before = F.when(F.col("row") > 1, F.col("held") - signed_shares())
     return held.select(
         *ledger.columns,

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +11,21 @@ from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.clock import calendar_days
 from lotbook.functions.symbols import base_currency
 from lotbook.operators.bars import is_fx
+from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import broadcast_limit, salted_join
 from lotbook.session import materialize
 
+# A quote is copied to at most this many days. Beyond them it is found by its range of days.
+SPREAD_DAYS = 32
+_DAILY_RATE_BYTES = 64
+
 
 @dataclass(frozen=True)
 class FxRates:
     """Rates into the reporting currency for any currency and day.
 
-    ``quotes`` has one row per configured pair and quoted day. Its size is bounded by the
-    calendar whatever the size of the price store, so it is always broadcast and giving rows
+    ``quotes`` has one row per configured pair and quoted day, whatever the size of the price store.
+    They are read and measured once. If they fit a broadcast, as decades of them do, giving rows
     their rate never shuffles them.
     """
 
@@ -41,9 +48,9 @@ class FxRates:
         """The same quotes as cross rates into another currency."""
         return replace(self, reporting_currency=currency)
 
-    def pinned(self) -> "FxRates":
-        """The same rates read from the bars once and for all, for use in several jobs."""
-        return replace(self, quotes=materialize(self.quotes))
+    def load(self) -> DataFrame:
+        """Read the quotes from the bars now rather than at their first use, and return them."""
+        return self._spread_quotes[0]
 
     def attach(self, rows: DataFrame, day: Column) -> DataFrame:
         """Add ``to_sgd``, the rate of each row's ``currency`` on ``day``, and its ``rate_day``.
@@ -61,28 +68,43 @@ class FxRates:
         rate_day = F.col("_own.day").alias("rate_day")
         return rated.select(*rows.columns, rate.alias("to_sgd"), rate_day)
 
+    @cached_property
+    def _spread_quotes(self) -> tuple[DataFrame, bool]:
+        """The quotes with the ``days`` that each is copied to, and whether all copies are small."""
+        last_day = F.least(F.date_sub("next_day", 1), F.date_add("day", SPREAD_DAYS - 1))
+        quotes = materialize(self.quotes.withColumn("days", calendar_days(F.col("day"), last_day)))
+        copies = quotes.agg(F.sum(F.size("days"))).first()[0] or 0
+        return quotes, copies * _DAILY_RATE_BYTES <= broadcast_limit(quotes.sparkSession)
+
     def _look_up(self, rows: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:
         """Add the home-currency quote in force as a struct of ``rate`` and ``day``.
 
-        Each quote is spread over the days until the next one, which turns the as-of join into
-        an equi-join. A pair's newest quote has no end, and is joined by currency alone.
+        Copying each quote to the days until the next turns the as-of join into an equi-join. Only
+        a row that finds no copy is compared with the few quotes that last longer, like the newest.
         """
-        base, quote = F.col("base").alias("_fx_base"), F.struct("rate", "day")
-        days = calendar_days(F.col("day"), F.date_sub("next_day", 1))
-        daily = self.quotes.select(base, F.explode(days).alias("_fx_day"), quote.alias("_fx_daily"))
-        is_newest = F.col("next_day").isNull()
-        newest = self.quotes.filter(is_newest).select(base, quote.alias("_fx_last"))
-        same_currency = currency == F.col("_fx_base")
+        quotes, is_small = self._spread_quotes
+
+        def join(left: DataFrame, table: DataFrame, keys: list[str], where=None) -> DataFrame:
+            if is_small:
+                return join_null_safe(left, F.broadcast(table), keys, "left", where)
+            return salted_join(left, table, keys, "left", where)
+
+        base, end = F.col("base").alias("_fx_base"), F.col("next_day")
+        quote = F.struct("rate", "day")
+        daily = quotes.select(base, F.explode("days").alias("_fx_day"), quote.alias("_fx_daily"))
+        lasting = quotes.filter(end.isNull() | (F.datediff(end, "day") > SPREAD_DAYS)).select(
+            base, quote.alias("_fx_lasting"), end.alias("_fx_end")
+        )
+        keyed = rows.withColumns({"_fx_base": currency, "_fx_day": day})
+        by_day = join(keyed, daily, ["_fx_base", "_fx_day"])
+        unrated = by_day.withColumn("_fx_base", F.when(F.col("_fx_daily").isNull(), currency))
+        covers = (day >= F.col("_fx_lasting.day")) & ~(day >= F.col("_fx_end")).eqNullSafe(True)
         at_par = F.struct(F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("day"))
         in_force = F.coalesce(
-            F.when(currency == self.conventions.home_currency, at_par), "_fx_daily", "_fx_last"
-        )
-        return (
-            rows.join(F.broadcast(daily), same_currency & (day == F.col("_fx_day")), "left")
-            .drop("_fx_base")
-            .join(F.broadcast(newest), same_currency & (day >= F.col("_fx_last.day")), "left")
-            .select(*rows.columns, in_force.alias(name))
+            F.when(currency == self.conventions.home_currency, at_par), "_fx_daily", "_fx_lasting"
         )
+        rated = join(unrated, lasting, ["_fx_base"], covers)
+        return rated.select(*rows.columns, in_force.alias(name))
 
 
 def rate_trades(ledger: DataFrame, rates: FxRates) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from lotbook.functions.trades import CURRENCY_SUFFIXES, moves_lots, or_zero, pairs, signed_shares
+from lotbook.functions.trades import CURRENCY_SUFFIXES, lot_shares, or_zero, pairs, share_price
 from lotbook.operators.blockwise import MILLION, accumulate, map_blocks, opening, place_in_block
 from lotbook.operators.lots import (
     NO_ROW,
@@ -29,23 +29,24 @@ from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
 from lotbook.schemas import LONG, NUMBER, record
 from lotbook.session import materialize
 
-# Costs pass between blocks as decimals, so a lot that is gone leaves no residue behind.
-_MONEY = DecimalType(36, 10)
+# Costs pass between blocks as whole units, which doubles add exactly, and as decimal fractions. So
+# a lot that is gone leaves no residue behind, and no amount is too large.
+_FRACTION = DecimalType(16, 15)
 _CHANGES = pairs("change")
 
 
 def with_lot_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:
     """Add the ``cum_cost`` pair and ``line`` to rated ledger rows that have been cut."""
-    shares = or_zero(F.when(moves_lots(), signed_shares()))
+    derived = {"shares": lot_shares(), "share_price": share_price()}
     if timeline.is_split:
-        long_histories = rated.filter(SPLIT).withColumn("shares", shares)
+        long_histories = rated.filter(SPLIT).withColumns(derived)
         releases, openings = _inheritance(long_histories, timeline, method)
         blocks = stack([rated, releases]).repartition(*timeline.block_keys)
         blocks = timeline.join_blocks(blocks, openings)
     else:
         no_releases = dict.fromkeys(_CHANGES, F.lit(None).cast("double"))
         blocks = rated.repartition(*timeline.block_keys).withColumns(no_releases)
-    blocks = blocks.withColumns({"shares": shares, "is_ledger_row": F.col("change_qc").isNull()})
+    blocks = blocks.withColumns({**derived, "is_ledger_row": F.col("change_qc").isNull()})
     schema = record(rated.schema, **dict.fromkeys(pairs("cum_cost"), NUMBER), line=LONG)
     # A release sorts just ahead of its own sale.
     order = [*timeline.order, "is_ledger_row"]
@@ -55,13 +56,13 @@ def with_lot_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFram
 
 def _inheritance(rows: DataFrame, timeline: Timeline, method: str) -> tuple[DataFrame, DataFrame]:
     """What each sale releases from earlier blocks, and what each block opens with."""
-    pieces = match_within_blocks(rows, timeline, method, ["price", "fees", "to_sgd"])
+    pieces = match_within_blocks(rows, timeline, method, ["share_price", "fees", "to_sgd"])
     draws = match_across_blocks(pieces.filter(is_loose_end()), timeline, method).filter(is_draw())
     after, earlier = _lot_cost(F.col("left")), _lot_cost(F.col("left") + F.col("drawn"))
     releases = materialize(
         draws.withColumns({SPLIT: F.lit(True), BLOCK: F.col("sale_block")})
         .groupBy(*timeline.block_keys, *(f"sale.{name}" for name in timeline.order))
-        .agg(*(F.sum(after[name] - earlier[name]).alias(name) for name in _CHANGES))
+        .agg(*(F.sum(after[part] - earlier[part]).alias(part) for part in after))
     )
     unrated = (F.col("shares") > 0) & F.col("to_sgd").isNull()
     events = stack(
@@ -73,40 +74,52 @@ def _inheritance(rows: DataFrame, timeline: Timeline, method: str) -> tuple[Data
         ]
     )
     blocks_before = before(timeline.across_blocks)
+    held = F.greatest(F.sum(F.sum("shares")).over(blocks_before), F.lit(0))
 
     def opening_cost(change: str, spoilt: Column) -> Column:
-        cost = F.sum(F.sum(change)).over(blocks_before).cast("double")
+        whole, fraction = (F.sum(F.sum(part)).over(blocks_before) for part in _parts(change))
+        cost = F.when(held > 0, whole + fraction)
         is_unknown = F.max(F.max(spoilt)).over(blocks_before)
         return F.when(is_unknown, float("nan")).otherwise(cost).alias(f"opening_{change}")
 
     openings = events.groupBy(*timeline.block_keys).agg(
-        F.greatest(F.sum(F.sum("shares")).over(blocks_before), F.lit(0)).alias("opening_shares"),
+        held.alias("opening_shares"),
         opening_cost("change_qc", F.col("oversold")),
         opening_cost("change_gc", F.col("oversold") | F.col("unrated")),
     )
-    return releases.withColumns({name: F.col(name).cast("double") for name in _CHANGES}), openings
+    for change in _CHANGES:
+        whole, fraction = _parts(change)
+        releases = releases.withColumn(change, F.col(whole) + F.col(fraction)).drop(whole, fraction)
+    return releases, openings
+
+
+def _parts(change: str) -> tuple[str, str]:
+    return f"whole_{change}", f"fractional_{change}"
 
 
 def _lot_cost(remaining: Column) -> dict[str, Column]:
-    value = remaining.cast("double") * or_zero("lot.price") + or_zero("lot.fees")
-    cost = F.when(remaining > 0, value).otherwise(0.0)
-    return {"change_qc": cost.cast(_MONEY), "change_gc": (cost * F.col("lot.to_sgd")).cast(_MONEY)}
+    """Both parts of what a lot costs in either currency."""
+    value = remaining.cast("double") * F.col("lot.share_price") + or_zero("lot.fees")
+    cost, parts = F.when(remaining > 0, value).otherwise(0.0), {}
+    for change, amount in zip(_CHANGES, (cost, cost * F.col("lot.to_sgd"))):
+        whole = F.rint(amount)
+        parts.update(zip(_parts(change), (whole, (amount - whole).try_cast(_FRACTION))))
+    return parts
 
 
 def _cost_rows(method: str, rows: pa.Table, starts: np.ndarray) -> pa.Table:
     """Add the running costs to whole blocks, and drop their release rows."""
     found = match_lots(rows, starts, method)
-    draws = np.array(found.draws, dtype=float).reshape(-1, 5)
-    lots, sales, drawn, left, _ = draws[draws[:, 0] != NO_ROW].T
-    lots, sales = lots.astype(int), sales.astype(int)
-    price, fees = (rows[name].fill_null(0.0).to_numpy() for name in ("price", "fees"))
-    everywhere = np.arange(len(rows))
-    bought = np.maximum(np.array(found.moves, dtype=float), 0.0)
+    is_own = (found.lots != NO_ROW) & (found.sales != NO_ROW)
+    lots, sales = found.lots[is_own], found.sales[is_own]
+    drawn, left = found.drawn[is_own], found.left[is_own]
+    price, fees = (rows[name].fill_null(0.0).to_numpy() for name in ("share_price", "fees"))
+    everywhere, bought = np.arange(len(rows)), np.maximum(found.moves, 0)
 
     # A purchase enters its lot. A draw takes the lot out and enters what is left of it.
     entry_rows = np.concatenate([everywhere, sales, sales])
     entry_lots = np.concatenate([everywhere, lots, lots])
-    size = np.concatenate([bought, -(left + drawn), left])
+    size = np.concatenate([bought, -(left + drawn), left]).astype(float)
     entries = size / MILLION * price[entry_lots] + np.sign(size) * fees[entry_lots]
 
     kept = np.ones(len(rows))

@@ -10,10 +10,8 @@ loose ends are then matched in turn. No task sees more than two blocks' worth of
 when a single sale closes the whole history.
 """
 
-from collections import deque
 from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import moves_lots, signed_shares
-from lotbook.operators.blockwise import from_millionths, map_blocks, opening, to_millionths
+from lotbook.operators.blockwise import from_millionths, map_blocks, running_sum, share_moves
 from lotbook.operators.relational import join_null_safe
 from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
 from lotbook.schemas import SHARES, record
@@ -38,16 +36,22 @@ _QUANTITIES = ("drawn", "left", "pending")
 class Matches(NamedTuple):
     """What :func:`match_lots` finds, in row numbers and millionths of a share."""
 
-    moves: list[int]
-    """The signed shares of each row."""
-    draws: list[tuple[int, int, int, int, int]]
-    """Lot, sale, shares drawn, shares left in the lot, and shares the sale still needs."""
-    open_lots: list[tuple[int, int, int]]
-    """Lot, its remaining shares, and the shares in its block that would be sold after it."""
-    flat_rows: list[int]
+    moves: np.ndarray
+    """The signed shares of each row, 0 from an oversell on."""
+    lots: np.ndarray
+    """Per draw, the row of its lot, or ``NO_ROW`` for inherited shares."""
+    sales: np.ndarray
+    """Per draw, the row of its sale, or ``NO_ROW`` for what is left of a lot at the block's end."""
+    drawn: np.ndarray
+    """Per draw, the shares that it takes."""
+    left: np.ndarray
+    """Per draw, the shares that stay in the lot."""
+    pending: np.ndarray
+    """Per draw, the shares that the sale still needs."""
+    flat_rows: np.ndarray
     """The sales that leave nothing held."""
-    oversells: list[int]
-    """The rows at which a block sells more than it holds, and ends."""
+    oversells: np.ndarray
+    """The rows at which a block ends: they sell more than is held, or are uncountable."""
 
 
 def lot_draws(
@@ -151,37 +155,56 @@ def match_across_blocks(loose_ends: DataFrame, timeline: Timeline, method: str)
 
 
 def match_lots(trades: pa.Table, starts: np.ndarray, method: str) -> Matches:
-    """Walk the signed ``shares`` of whole blocks. Inherited shares are the lot ``NO_ROW``."""
-    moves = to_millionths(trades["shares"])
-    found = Matches(moves, draws=[], open_lots=[], flat_rows=[], oversells=[])
-    next_out = -1 if method == LIFO else 0
-    inherited = to_millionths(opening(trades, starts, "shares"))
-    for (first, end), held in zip(pairwise([*starts.tolist(), len(moves)]), inherited):
-        lots = deque([[NO_ROW, held]] if held else [])
-        for row in range(first, end):
-            move = moves[row]
-            held += move
-            if held < 0:
-                found.oversells.append(row)
-                break
-            if move > 0:
-                lots.append([row, move])
-            elif move and not held:
-                found.flat_rows.append(row)
-            while move < 0:
-                lot = lots[next_out]
-                drawn = min(lot[1], -move)
-                lot[1] -= drawn
-                move += drawn
-                found.draws.append((lot[0], row, drawn, lot[1], -move))
-                if not lot[1]:
-                    del lots[next_out]
-        behind = 0
-        for row, remaining in lots if method == LIFO else reversed(lots):
-            if row != NO_ROW:
-                found.open_lots.append((row, remaining, behind))
-                behind += remaining
-    return found
+    """Match the signed ``shares`` of whole blocks.
+
+    Each block gets a purchase of what it inherits and a sale of what it leaves. All blocks then
+    form one history that is flat between them, and can be matched together.
+    """
+    moves, inherited = share_moves(trades, starts)
+    held = running_sum(moves, starts, inherited)
+    fails = (held < 0) | np.asarray(trades["shares"].is_null())
+    failures = running_sum(fails, starts)
+    moves = np.where(failures > 0, 0, moves)
+    left_over = inherited + np.add.reduceat(moves, starts)
+
+    borders = np.column_stack((starts, np.append(starts[1:], len(moves)))).ravel()
+    history = np.insert(moves, borders, np.column_stack((inherited, -left_over)).ravel())
+    rows = np.insert(np.arange(len(moves)), borders, NO_ROW)
+    lots, sales, *quantities = (_newest_first if method == LIFO else _oldest_first)(history)
+    lots, sales = rows[lots.astype(int)], rows[sales.astype(int)]
+    is_real = (lots != NO_ROW) | (sales != NO_ROW)
+    return Matches(
+        moves,
+        *(column[is_real] for column in (lots, sales, *quantities)),
+        flat_rows=np.flatnonzero((moves < 0) & (held == 0)),
+        oversells=np.flatnonzero(fails & (failures == 1)),
+    )
+
+
+def _oldest_first(moves: np.ndarray) -> Sequence[np.ndarray]:
+    """The n-th share sold is the n-th bought, so a draw ends wherever a lot or a sale does."""
+    bought, sold = np.cumsum(np.maximum(moves, 0)), np.cumsum(np.maximum(-moves, 0))
+    ends = np.sort(np.concatenate((bought, sold)), kind="stable")
+    drawn = np.diff(ends, prepend=0)
+    ends, drawn = ends[drawn > 0], drawn[drawn > 0]
+    lots, sales = np.searchsorted(bought, ends), np.searchsorted(sold, ends)
+    return lots, sales, drawn, bought[lots] - ends, sold[sales] - ends
+
+
+def _newest_first(moves: np.ndarray) -> Sequence[np.ndarray]:
+    """Keep the open lots on a stack."""
+    stack, draws = [], []
+    for row, move in enumerate(moves.tolist()):
+        if move > 0:
+            stack.append((row, move))
+        while move < 0:
+            lot, size = stack.pop()
+            drawn = min(size, -move)
+            move += drawn
+            draws += lot, row, drawn, size - drawn, -move
+            if size > drawn:
+                stack.append((lot, size - drawn))
+    return np.array(draws, moves.dtype).reshape(-1, 5).T
 
 
 def _segments(ends: DataFrame, timeline: Timeline, method: str) -> DataFrame:
@@ -225,16 +248,15 @@ def _match(moves: DataFrame, groups: Sequence[str], order: Sequence[str], method
 
 def _list_matches(method: str, trades: pa.Table, starts: np.ndarray) -> pa.Table:
     found = match_lots(trades, starts, method)
-    lots, sales, *quantities = zip(
-        *found.draws,
-        *((lot, NO_ROW, remaining, 0, behind) for lot, remaining, behind in found.open_lots),
-        *((NO_ROW, sale, 0, 0, 0) for sale in found.oversells),
-    )
-    sides = {"lot": np.array(lots), "sale": np.array(sales)}
+    zeros = np.zeros_like(found.oversells)
+    sides = {
+        "lot": np.append(found.lots, zeros + NO_ROW),
+        "sale": np.append(found.sales, found.oversells),
+    }
     listed = trades.drop_columns("trade").take(np.maximum(*sides.values()))
     for name, rows in sides.items():
         known_rows = pa.array(rows, mask=rows == NO_ROW)
         listed = listed.append_column(name, trades["trade"].take(known_rows))
-    for name, millionths in zip(_QUANTITIES, quantities):
-        listed = listed.append_column(name, from_millionths(millionths))
+    for name, millionths in zip(_QUANTITIES, (found.drawn, found.left, found.pending)):
+        listed = listed.append_column(name, from_millionths(np.append(millionths, zeros)))
     return listed

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -21,6 +22,9 @@ MAX_BLOCK_ROWS = 2_000_000
 # key, which is why those tables may be broadcast or windowed by key.
 MAX_BLOCKS = 200_000
 SAMPLES_PER_BLOCK = 100
+MAX_PUSHED_VALUES = 200
+
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Skew(NamedTuple):
@@ -76,6 +80,16 @@ def lookup(
     return salted_join(rows, table, keys, how, where)
 
 
+def narrow_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """If a table has only a few values of a key, tell the scan of ``rows`` to skip all others.
+
+    This saves reading where files are sorted by the key. It does not replace a join.
+    """
+    values = [row[0] for row in table.select(key).take(MAX_PUSHED_VALUES + 1)]
+    is_short = len(values) <= MAX_PUSHED_VALUES and None not in values
+    return rows.filter(F.col(key).isin(values)) if is_short else rows
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -108,11 +122,17 @@ def salted_join(
     return join_null_safe(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest table that may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, and say whether it is within ``spark.lotbook.maxBroadcastBytes``."""
-    limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES))
-    cells = [_stored_bytes(table[field.name], field.dataType) for field in table.schema]
-    return (table.agg(F.sum(sum(cells, F.lit(8)))).first()[0] or 0) <= int(limit)
+    """Measure a table, once, and say whether it is within the :func:`broadcast_limit`."""
+    if table not in _measured:
+        cells = [_stored_bytes(table[field.name], field.dataType) for field in table.schema]
+        _measured[table] = table.agg(F.sum(sum(cells, F.lit(8)))).first()[0] or 0
+    return _measured[table] <= broadcast_limit(table.sparkSession)
 
 
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:

@@ -28,13 +28,13 @@ class Measure:
     Attributes:
         within: Its value inside a block, given the block's ordered window.
         summary: The aggregate that sums up a block, given each row's place in the order.
-        carry: Folds the summaries of all earlier blocks.
+        carry: Folds the named summaries over the frame of all earlier blocks.
         combine: Joins what is carried, which is null in a first block, with the inside value.
     """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
-    carry: Callable[[str], Column]
+    carry: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -53,11 +53,31 @@ def total(value: Column) -> Measure:
     return Measure(
         within=lambda window: F.sum(value).over(so_far(window)),
         summary=lambda place: F.sum(value),
-        carry=F.sum,
+        carry=lambda name, frame: F.sum(name).over(frame),
         combine=lambda carried, inside: F.coalesce(carried + inside, inside),
     )
 
 
+def strict_total(value: Column) -> Measure:
+    """The running sum of a value, null from its first null on."""
+
+    def tally(amount: Column, is_whole: Column) -> Column:
+        return F.struct(amount.alias("sum"), is_whole.alias("is_whole"))
+
+    def within(window: WindowSpec) -> Column:
+        frame = so_far(window)
+        return F.when(F.min(value.isNotNull()).over(frame), F.sum(value).over(frame))
+
+    def carry(name: str, frame: WindowSpec) -> Column:
+        return tally(F.sum(f"{name}.sum").over(frame), F.min(f"{name}.is_whole").over(frame))
+
+    def combine(carried: Column, inside: Column) -> Column:
+        is_whole = carried["is_whole"]
+        return F.when(is_whole.isNull(), inside).when(is_whole, carried["sum"] + inside)
+
+    return Measure(within, lambda _: tally(F.sum(value), F.min(value.isNotNull())), carry, combine)
+
+
 def ordinal() -> Measure:
     """The row's number in its history, from 1."""
     return total(F.lit(1))
@@ -68,7 +88,7 @@ def lowest(value: Column) -> Measure:
     return Measure(
         within=lambda window: F.min(value).over(so_far(window)),
         summary=lambda place: F.min(value),
-        carry=F.min,
+        carry=lambda name, frame: F.min(name).over(frame),
         combine=F.least,
     )
 
@@ -78,7 +98,7 @@ def previous(value: Column) -> Measure:
     return Measure(
         within=lambda window: F.lag(value).over(window),
         summary=lambda place: F.max_by(value, place),
-        carry=F.last,
+        carry=lambda name, frame: F.last(name).over(frame),
         combine=lambda carried, inside: F.coalesce(inside, carried),
     )
 
@@ -182,9 +202,7 @@ class Timeline:
             rows.filter(SPLIT)
             .groupBy(*self.block_keys)
             .agg(*(measure.summary(place).alias(name) for name, measure in carried.items()))
-            .withColumns(
-                {name: measure.carry(name).over(earlier) for name, measure in carried.items()}
-            )
+            .withColumns({name: measure.carry(name, earlier) for name, measure in carried.items()})
         )
         whole = {
             name: measure.combine(F.col(f"_carried_{name}"), F.col(name))

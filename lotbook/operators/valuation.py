@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.functions.aggregates import strict_sum
 from lotbook.functions.clock import through
 from lotbook.functions.profit import market_values, profits
 from lotbook.functions.trades import TRADE_ORDER, or_zero, pairs, signed_shares, trade_amounts
 from lotbook.operators.bars import latest_prices
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
 from lotbook.operators.fx import FxRates
-from lotbook.operators.relational import join_null_safe
+from lotbook.operators.skew import fits_broadcast, lookup
+from lotbook.session import concurrently, materialize
 
 HOLDING = ("ticker", "currency")
 POSITION = ("security_name", *HOLDING)
@@ -49,10 +51,16 @@ def value_positions(
     if missing := {*cost_keys, *HOLDING} - set(position_keys):
         raise ValueError(f"position keys must include {', '.join(sorted(missing))}")
     rates = rates or FxRates.from_bars(bars)
-    histories = rated_histories(trades_through(ledger, as_of, position_keys), rates, cost_keys)
-    positions = aggregate_positions(with_cost(*histories, method), position_keys)
+
+    def at_book_value() -> DataFrame:
+        histories = rated_histories(trades_through(ledger, as_of, position_keys), rates, cost_keys)
+        return aggregate_positions(with_cost(*histories, method), position_keys)
+
+    positions, prices = concurrently(
+        ledger.sparkSession, at_book_value, lambda: materialize(holding_prices(bars, as_of))
+    )
     return (
-        mark_to_market(positions, bars, rates, as_of)
+        _marked(positions, prices, rates, as_of)
         .withColumns(profits())
         .select(*positions.columns, *MARK_COLUMNS, *PROFIT_COLUMNS)
         .withColumn("valuation_date", F.lit(as_of.isoformat()))
@@ -84,8 +92,8 @@ def open_holdings(ledger: DataFrame, as_of: date, keys: Sequence[str] = HOLDING)
 
 
 def quantity_held() -> Column:
-    """Aggregate: the exact net of purchases and sales, as ``quantity_signed``."""
-    return F.sum(signed_shares()).alias("quantity_signed")
+    """Aggregate: the exact net of purchases and sales, as ``quantity_signed``, or null."""
+    return strict_sum(signed_shares()).alias("quantity_signed")
 
 
 def trades_through(ledger: DataFrame, as_of: date, keys: Sequence[str] = POSITION) -> DataFrame:
@@ -124,13 +132,24 @@ def holding_prices(bars: DataFrame, as_of: date) -> DataFrame:
 
 def join_latest_price(holdings: DataFrame, bars: DataFrame, as_of: date) -> DataFrame:
     """Add the latest close in the holding's own currency; a missing or null close is 0."""
-    priced = join_null_safe(holdings, holding_prices(bars, as_of), HOLDING, "left")
-    return priced.withColumn("latest_px", or_zero("latest_px"))
+    return _priced(holdings, holding_prices(bars, as_of))
 
 
 def mark_to_market(holdings: DataFrame, bars: DataFrame, rates: FxRates, as_of: date) -> DataFrame:
     """Add the latest price, the valuation day's rate and the market value pair."""
-    priced = rates.attach(join_latest_price(holdings, bars, as_of), F.lit(as_of))
+    return _marked(holdings, holding_prices(bars, as_of), rates, as_of)
+
+
+def _priced(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    prices = materialize(prices)
+    if not fits_broadcast(prices):
+        # The join will look for tickers that very many accounts hold, and must not cost them twice.
+        holdings = materialize(holdings)
+    return lookup(holdings, prices, HOLDING).withColumn("latest_px", or_zero("latest_px"))
+
+
+def _marked(holdings: DataFrame, prices: DataFrame, rates: FxRates, as_of: date) -> DataFrame:
+    priced = rates.attach(_priced(holdings, prices), F.lit(as_of))
     quantity = F.col("quantity_signed").cast("double")
     values = market_values(quantity, F.col("latest_px"), F.col("to_sgd"))
     return priced.withColumns({"quantity_signed": quantity, **values}).select(

@@ -1,6 +1,8 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +26,7 @@ SESSION_DEFAULTS = {
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_choosing_folder = threading.Lock()
 
 
 def build_session(
@@ -57,13 +60,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lotbook-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="lotbook-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
@@ -81,6 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, as compressed Parquet of which a reader can skip most."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs side by side. All have ended before any result or error returns."""
     with ThreadPoolExecutor(len(jobs)) as pool:

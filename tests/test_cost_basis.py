@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lotbook.analytics.gains import open_lots, realised_gains
+from lotbook.analytics.gains import open_lots, pnl_by_cost_method, realised_gains
 from lotbook.operators.blockwise import accumulate
 from lotbook.operators.cost_basis import COST_METHODS, WEIGHTED_AVERAGE, cost_basis, uncosted
 from lotbook.operators.fx import FxRates, rate_trades
@@ -53,6 +53,18 @@ HAND_WORKED = {
         [("Buy", 4e15, 1, 0), ("Sell", 3e15, 1, 0)],
         [[4e15, 1e15]] * 3,
     ),
+    "more money than fits a decimal": (
+        [("Buy", 1e14, 1e13, 0)] * 29 + [("Sell", 28e14, 1, 0)],
+        [[n * 1e27 for n in (*range(1, 30), 1)]] * 3,
+    ),
+    "more shares than can be counted": (
+        [("Buy", 1, 5, 0), ("Div", 1e33, 1, 0), ("Buy", 1e33, 1, 0)] + [("Buy", 1, 1, 0)] * 20,
+        [[5, 5] + [None] * 21] * 3,
+    ),
+    "a quantity of eight decimals": (
+        [("Buy", 0.12345649, 95_000, 0)] * 20,
+        [[n * 11_728.36655 for n in range(1, 21)]] * 3,
+    ),
 }
 
 
@@ -128,6 +140,14 @@ def test_a_huge_lot_that_is_gone_does_not_swamp_a_small_one(spark, rates):
     assert column(costs, "cum_cost_qc")[-1] == pytest.approx(0.0011, rel=1e-9)
 
 
+def test_a_purchase_alone_realises_nothing_under_any_method(spark, usd_bars, rates):
+    ledger, as_of = frame(spark, "ledger", [trade(1, "Buy", 0.12345649, 95_000)]), date(2024, 2, 1)
+    realised = pnl_by_cost_method(ledger, usd_bars, rates, as_of).select("realised_pnl_qc")
+    assert [row[0] for row in realised.collect()] == pytest.approx([0] * 3, abs=1e-9)
+    lots = open_lots(ledger, usd_bars, rates, as_of, [FIFO]).rows
+    assert lots.first().cost_qc == pytest.approx(11_728.36655, abs=1e-9)
+
+
 def test_uncosted_names_the_ticker_and_the_day(spark, rates):
     rows = [trade(1, "Buy", 1), trade(2, "Sell", 2), trade(3, "Buy", 5)]
     rows.append(trade(1, "Buy", 1, ticker="BBB"))

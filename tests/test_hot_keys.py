@@ -16,6 +16,7 @@ from lotbook.operators.timeline import (
     ordinal,
     previous,
     running,
+    strict_total,
     total,
 )
 from tests.support.compare import assert_same_rows
@@ -39,6 +40,10 @@ def test_measures_equal_a_plain_window(spark, tiny_blocks, keys):
     plain = {"n": F.row_number(), "sum": F.sum(value), "low": F.min(value), "lag": F.lag(value)}
     window = Window.partitionBy(*keys).orderBy("time", "id")
     expected = rows.withColumns({name: function.over(window) for name, function in plain.items()})
+    gappy = F.when(F.col("id") % 700 != 650, value)
+    measures["strict"] = strict_total(gappy)
+    is_whole = F.count(gappy).over(window) == F.col("n")
+    expected = expected.withColumn("strict", F.when(is_whole, F.col("sum")))
     assert_same_rows(running(rows, keys, ["time", "id"], **measures), expected)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lotbook.queries.catalogue import QUERIES
+from lotbook.sources.snapshot import Snapshot
 
 
 @pytest.fixture
@@ -29,8 +30,10 @@ def test_the_ledger_is_shuffled_and_sent_to_python_once(plan_of, name):
     assert "account" not in plan
 
 
-def test_filters_reach_the_scans(plan_of):
-    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\], Read", plan_of("value_positions")))
+def test_filters_reach_the_scans(spark, snapshot, plan_of):
+    Snapshot(spark, snapshot).rates.quotes.explain()
+    plans = plan_of("value_positions") + plan_of("latest_prices")
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\], Read", plans))
     assert "LessThan(date,2025-01-01" in pushed
     assert "LessThan(timestamp,2025-01-01" in pushed
     assert "In(metadata.symbol, [HKD/SGD,USD/SGD])" in pushed
