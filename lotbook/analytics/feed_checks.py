@@ -14,6 +14,9 @@ from lotbook.operators.timeline import ordinal, previous, running, total
 from lotbook.schemas import QUOTE
 from lotbook.session import materialize
 
+# A single failed fetch is no outage.
+MIN_OUTAGE_FAILURES = 2
+
 
 def feed_coverage(
     ledger: DataFrame,
@@ -108,15 +111,12 @@ def missing_bar_gaps(bars: DataFrame) -> DataFrame:
     )
     by_symbol = Window.partitionBy("symbol", "exchange_name").orderBy("day")
     missed = (F.col("number") - F.col("earlier_number") - 1).cast("long")
-    return (
-        present.withColumn("earlier_day", F.lag("day").over(by_symbol))
-        .filter(F.datediff("day", "earlier_day") > 1)
-        .join(calendar.drop("first_missing"), ["exchange_name", "day"])
-        .filter(F.col("earlier_day") < F.col("last_missing"))
-        .join(starts, ["exchange_name", "earlier_day"])
-        .select(
-            "symbol", "exchange_name", "first_missing", "last_missing", missed.alias("missing_days")
-        )
+    steps = present.withColumn("earlier_day", F.lag("day").over(by_symbol))
+    leaps = steps.filter(F.datediff("day", "earlier_day") > 1)
+    ended = lookup(leaps, calendar.drop("first_missing"), ["exchange_name", "day"], "inner")
+    gaps = ended.filter(F.col("earlier_day") < F.col("last_missing"))
+    return lookup(gaps, starts, ["exchange_name", "earlier_day"], "inner").select(
+        "symbol", "exchange_name", "first_missing", "last_missing", missed.alias("missing_days")
     )
 
 
@@ -170,37 +170,28 @@ def fetch_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
-def settled_until(attempts: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per id among ``arrivals``, the last earlier success, before which no outage can change."""
-    fetched_at = F.col("fetched_at")
-    firsts = arrivals.groupBy("requested_id").agg(F.min(fetched_at).alias("first_arrival"))
-    settles = F.col("succeeded") & (fetched_at < F.col("first_arrival"))
-    return (
-        lookup(attempts, firsts, ["requested_id"], "inner")
-        .groupBy("requested_id")
-        .agg(F.max(F.when(settles, fetched_at)).alias("settled_at"))
-    )
-
+def failure_runs(attempts: DataFrame, under_way: DataFrame) -> DataFrame:
+    """The runs of consecutive failed attempts of each id. An attempt may be listed repeatedly.
 
-def feed_outages(attempts: DataFrame, min_failures: int = 2) -> DataFrame:
-    """The runs of consecutive failed attempts of each id. An attempt may be listed repeatedly."""
-    succeeded = F.col("succeeded")
-    distinct = materialize(
-        attempts.groupBy("requested_id", "fetched_at").agg(F.bool_or(succeeded).alias("succeeded"))
-    )
-    counted = running(distinct, ["requested_id"], ["fetched_at"], wins=total(succeeded.cast("int")))
+    A run that is ``under_way`` ended just before its id's attempts, which may continue it.
+    """
+    succeeded, at = F.col("succeeded"), F.col("fetched_at")
+    distinct = attempts.groupBy("requested_id", at).agg(F.bool_or(succeeded).alias("succeeded"))
+    singles = distinct.withColumns({"first_failed_at": at, "failures": F.lit(1)})
+    earlier = under_way.withColumnRenamed("last_failed_at", "fetched_at")
+    steps = materialize(stack([singles, earlier.withColumn("succeeded", F.lit(False))]))
+    counted = running(steps, ["requested_id"], ["fetched_at"], wins=total(succeeded.cast("int")))
     # A run of failures and the success that ends it have the same number of earlier successes.
     earlier_wins = (F.col("wins") - succeeded.cast("int")).alias("earlier_wins")
-    failed_at = F.when(~succeeded, F.col("fetched_at"))
     return (
         counted.groupBy("requested_id", earlier_wins)
         .agg(
-            F.min(failed_at).alias("first_failed_at"),
-            F.max(failed_at).alias("last_failed_at"),
-            F.count(failed_at).alias("failures"),
-            F.min(F.when(succeeded, F.col("fetched_at"))).alias("recovered_at"),
+            F.min(F.when(~succeeded, F.col("first_failed_at"))).alias("first_failed_at"),
+            F.max(F.when(~succeeded, at)).alias("last_failed_at"),
+            F.sum(F.when(~succeeded, F.col("failures"))).alias("failures"),
+            F.min(F.when(succeeded, at)).alias("recovered_at"),
         )
-        .filter(F.col("failures") >= min_failures)
+        .dropna(subset="failures")
         .drop("earlier_wins")
     )
 

@@ -1,9 +1,12 @@
 """Find share splits, and restate trades and prices in today's shares.
 
-Neither the ledger nor the store records splits, but both keep old prices as they were, while
-the quote service adjusts its full histories. A split therefore shows as a lasting step, by a
-simple ratio, in stored price over fresh price. Where there is no fresh history, a lasting step
-of at least two to one in the stored price itself is taken as a split.
+The ledger and the price store keep old prices as they were, so a split shows as a step in them. So
+does a crash, and a step alone is therefore only a *candidate*. A split is *confirmed* by a notice
+that the stored prices do not contradict, or by a fresh full history, which the quote service
+adjusts: stored price over fresh price then makes a lasting step by a simple ratio.
+
+A ratio is always two whole numbers. Trades are matched in a unit so small that every share that a
+security ever had is a whole number of units, and only the results are converted to today's shares.
 """
 
 from datetime import date
@@ -11,20 +14,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotbook.analytics.gains import LotReport, open_lots
 from lotbook.functions.clock import through
-from lotbook.functions.trades import or_zero, pairs
-from lotbook.operators.bars import SERIES, daily_closes
+from lotbook.functions.trades import or_zero, pairs, share_price, shares
+from lotbook.operators.bars import SERIES, daily_closes, symbols_of
 from lotbook.operators.fx import FxRates
-from lotbook.operators.relational import join_null_safe, stack
+from lotbook.operators.relational import join_null_safe, latest_per, stack
 from lotbook.operators.skew import lookup
-from lotbook.operators.timeline import so_far
-from lotbook.operators.valuation import (
-    HOLDING,
-    POSITION,
-    PROFIT_COLUMNS,
-    quantity_held,
-    value_positions,
-)
+from lotbook.operators.valuation import POSITION, PROFIT_COLUMNS, quantity_held, value_positions
 from lotbook.session import materialize
 
 # How far a step may be from its ratio. A bare price also makes that day's market move.
@@ -32,10 +29,17 @@ HISTORY_TOLERANCE, PRICE_TOLERANCE = 0.02, 0.12
 # A step must hold for this many closes on either side, or it is a mistyped price.
 LASTING_CLOSES = 2
 
+_SPLIT = ("symbol", "day", "new_shares", "old_shares")
+
+
+def detect_splits(bars: DataFrame, histories: DataFrame, actions: DataFrame) -> DataFrame:
+    """Per symbol and first ``day`` in new shares: the ratio, and whether it is ``confirmed``.
 
-def detect_splits(bars: DataFrame, histories: DataFrame) -> DataFrame:
-    """Per split: its first ``day``, its ``ratio`` of new to old shares, and its ``evidence``."""
-    stored = daily_closes(bars)
+    The ``evidence`` is ``notice`` or ``full_history`` for a confirmed split, and ``price_step`` or
+    ``contradicted_notice`` for a candidate that someone should look at.
+    """
+    stored = materialize(daily_closes(bars))
+    notices = materialize(_judged_notices(actions, stored))
     fresh = daily_closes(histories).withColumnRenamed("close", "fresh")
     levels = materialize(
         stored.join(fresh, [*SERIES, "day"]).select(
@@ -43,63 +47,120 @@ def detect_splits(bars: DataFrame, histories: DataFrame) -> DataFrame:
         )
     )
     covered = levels.groupBy(*SERIES).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    confirmed = _lasting_steps(levels, HISTORY_TOLERANCE, halves=True)
     has_fresh_history = (F.col("day") > F.col("first")) & (F.col("day") <= F.col("last"))
-    inferred = (
-        _lasting_steps(stored.withColumnRenamed("close", "level"), PRICE_TOLERANCE, halves=False)
-        .join(covered, list(SERIES), "left")
-        .filter(~has_fresh_history.eqNullSafe(True))
-    )
-    return stack(
-        splits.select(*SERIES, "day", "ratio", F.lit(evidence).alias("evidence"))
-        for splits, evidence in ((confirmed, "full_history"), (inferred, "price_step"))
-    )
+    bare = _lasting_steps(stored.withColumnRenamed("close", "level"), PRICE_TOLERANCE, halves=False)
+    found = {
+        "full_history": _lasting_steps(levels, HISTORY_TOLERANCE, halves=True),
+        "price_step": join_null_safe(bare, covered, SERIES, "anti", has_fresh_history),
+    }
+    steps = stack(rows.withColumn("evidence", F.lit(name)) for name, rows in found.items())
+
+    noticed = notices.filter("evidence = 'notice'").select("symbol", F.col("day").alias("noticed"))
+    explains = (F.col("noticed") > F.col("earlier_day")) & (F.col("noticed") <= F.col("day"))
+    unnoticed = lookup(steps, noticed, ["symbol"], "anti", explains)
+    splits = stack(rows.select(*_SPLIT, "evidence") for rows in (notices, unnoticed))
+    judged = splits.withColumn("confirmed", F.col("evidence").isin("notice", "full_history"))
+    return latest_per(judged, _SPLIT[:2], ["confirmed", "evidence", *_SPLIT[2:]])
+
+
+class Restatement:
+    """Applies the confirmed splits of :func:`detect_splits` that took effect by ``as_of``."""
+
+    def __init__(self, splits: DataFrame, as_of: date):
+        in_effect = splits.filter(F.col("confirmed") & (F.col("day") <= as_of))
+        self.as_of = as_of
+        self._splits = materialize(
+            in_effect.groupBy("symbol").agg(F.collect_list(F.struct(*_SPLIT[1:])).alias("splits"))
+        )
 
+    def prices(self, bars: DataFrame) -> DataFrame:
+        """Bars in today's shares, with the ``split_factor`` by which one share has multiplied."""
+        units, factor = _units_per_share("timestamp"), F.col("split_factor")
+        restated = {name: F.col(name) / factor for name in ("open", "high", "low", "close")}
+        restated["volume"] = F.when(factor == 1, F.col("volume")).otherwise(
+            F.rint(F.col("volume") * factor).try_cast("long")
+        )
+        factored = self._join(bars, "symbol").withColumn("split_factor", units / _units_today())
+        return factored.withColumns(restated).drop("splits")
+
+    def positions(self, ledger: DataFrame, bars: DataFrame, rates: FxRates) -> DataFrame:
+        """Value positions in today's shares, beside the quantity that was booked."""
+        positions = value_positions(*self._in_units(ledger, bars), self.as_of, rates=rates)
+        booked = (
+            ledger.filter(through("date", self.as_of))
+            .groupBy(*POSITION)
+            .agg(quantity_held().cast("double").alias("booked_quantity"))
+        )
+        return self._join(join_null_safe(positions, booked, POSITION), "ticker").select(
+            *POSITION,
+            or_zero(F.array_size("splits")).cast("long").alias("splits"),
+            F.array_max("splits.day").alias("last_split_day"),
+            "booked_quantity",
+            (F.col("quantity_signed") / _units_today()).alias("quantity_signed"),
+            (F.col("latest_px") * _units_today()).alias("latest_px"),
+            *pairs("cum_cost", "market_value"),
+            *PROFIT_COLUMNS,
+        )
 
-def adjust_ledger(ledger: DataFrame, splits: DataFrame) -> DataFrame:
-    """Restate quantities and prices in today's shares. No row's value changes."""
-    factor = F.col("split_factor")
-    restated = {"quantity": F.col("quantity") * factor, "price": F.col("price") / factor}
-    return _with_factor(ledger, splits, "ticker", "date").withColumns(restated)
+    def lots(self, ledger: DataFrame, bars: DataFrame, rates: FxRates) -> LotReport:
+        """The unsold lots in today's shares."""
+        lots, oversold = open_lots(*self._in_units(ledger, bars), rates, self.as_of)
+        remaining = F.col("remaining_quantity") / _units_today()
+        restated = self._join(lots, "ticker").withColumn("remaining_quantity", remaining)
+        return LotReport(restated.drop("splits"), oversold)
+
+    def _in_units(self, ledger: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Trades and closes in units. No trade's value changes."""
+        units, counted = _units_per_share("date"), F.nullif(shares().cast("double"), F.lit(0.0))
+        trades = self._join(ledger, "ticker").withColumns(
+            {"quantity": F.coalesce(counted, "quantity") * units, "price": share_price() / units}
+        )
+        close = F.col("close") / _units_per_share("timestamp")
+        closes = self._join(bars, "symbol").withColumn("close", close)
+        return trades.drop("splits"), closes.drop("splits")
 
+    def _join(self, rows: DataFrame, symbol: str) -> DataFrame:
+        if symbol == "symbol":
+            return lookup(rows, self._splits, ["symbol"])
+        return self._join(rows.withColumn("symbol", F.col(symbol)), "symbol").drop("symbol")
 
-def adjust_bars(bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """Restate prices and volumes in today's shares."""
-    factor = F.col("split_factor")
-    restated = {name: F.col(name) / factor for name in ("open", "high", "low", "close")}
-    restated["volume"] = F.when(factor == 1, F.col("volume")).otherwise(
-        F.rint(F.col("volume") * factor).try_cast("long")
-    )
-    return _with_factor(bars, splits, "symbol", "timestamp").withColumns(restated)
 
+def _units_per_share(time: str) -> Column:
+    """The new shares of all later ``splits`` times the old shares of all earlier ones."""
 
-def split_adjusted_positions(
-    ledger: DataFrame, bars: DataFrame, rates: FxRates, splits: DataFrame, as_of: date
-) -> DataFrame:
-    """Value positions in the shares of ``as_of``, beside the quantity that was booked."""
-    splits = materialize(splits.filter(F.col("day") <= as_of))
-    positions = value_positions(
-        adjust_ledger(ledger, splits), adjust_bars(bars, splits), as_of, rates=rates
-    )
-    booked = (
-        ledger.filter(through("date", as_of))
-        .groupBy(*POSITION)
-        .agg(quantity_held().cast("double").alias("booked_quantity"))
-    )
-    per_series = splits.groupBy(F.col("symbol").alias("ticker"), "currency").agg(
-        F.count("*").alias("splits"), F.max("day").alias("last_split_day")
+    def times(units: Column, split: Column) -> Column:
+        is_later = split["day"] > F.to_date(time)
+        return units * F.when(is_later, split["new_shares"]).otherwise(split["old_shares"])
+
+    return F.coalesce(F.aggregate("splits", F.lit(1.0), times), F.lit(1.0))
+
+
+def _units_today() -> Column:
+    product = F.aggregate("splits.old_shares", F.lit(1.0), lambda units, old: units * old)
+    return F.coalesce(product, F.lit(1.0))
+
+
+def _judged_notices(actions: DataFrame, closes: DataFrame) -> DataFrame:
+    """The notices in force. One is contradicted if prices across its day stay nearer to level."""
+    new, old = F.col("new_shares"), F.col("old_shares")
+    dated = actions.withColumn("day", F.to_date("effective_date")).dropna(subset=["symbol", "day"])
+    notices = materialize(
+        latest_per(dated, ["symbol", "day"], ["action_id"])
+        .filter((F.col("status") == "active") & (new > 0) & (old > 0) & (new != old))
+        .select(*_SPLIT)
     )
-    compared = join_null_safe(positions, booked, POSITION)
-    return join_null_safe(compared, per_series, HOLDING, "left").select(
-        *POSITION,
-        or_zero("splits").alias("splits"),
-        "last_split_day",
-        "booked_quantity",
-        "quantity_signed",
-        "latest_px",
-        *pairs("cum_cost", "market_value"),
-        *PROFIT_COLUMNS,
+    by_day = Window.partitionBy(*SERIES).orderBy("day")
+    moves = lookup(closes, symbols_of(notices), ["symbol"], "semi").select(
+        "symbol",
+        F.lag("day").over(by_day).alias("earlier_day"),
+        F.col("day").alias("later_day"),
+        F.log(F.lag("close").over(by_day) / F.col("close")).alias("fall"),
     )
+    spans = (F.col("earlier_day") < F.col("day")) & (F.col("day") <= F.col("later_day"))
+    stays_level = F.abs("fall") < F.abs(F.col("fall") - F.log(new / old))
+    evidence = F.when(F.bool_and(stays_level), "contradicted_notice").otherwise("notice")
+    compared = join_null_safe(notices, moves, ["symbol"], "left", spans)
+    return compared.groupBy(*_SPLIT).agg(evidence.alias("evidence"))
 
 
 def _lasting_steps(levels: DataFrame, tolerance: float, halves: bool) -> DataFrame:
@@ -109,30 +170,19 @@ def _lasting_steps(levels: DataFrame, tolerance: float, halves: bool) -> DataFra
         F.lag(level, reach + 1).over(by_day) / F.lead(level, reach).over(by_day)
         for reach in range(LASTING_CLOSES)
     ]
-    steps = levels.select(*SERIES, "day", F.array(*falls).alias("falls"))
+    earlier_day = F.lag("day").over(by_day).alias("earlier_day")
+    steps = levels.select(*SERIES, "day", earlier_day, F.array(*falls).alias("falls"))
     fall, parts = F.col("falls")[0], 2 if halves else 1
     size = F.rint(F.greatest(fall, 1 / fall) * parts) / parts
-    steps = steps.filter(size > 1).withColumn("ratio", F.when(fall > 1, size).otherwise(1 / size))
+    few = F.when(size == F.rint(size), 1).otherwise(2)
+    many = (size * few).try_cast("int")
+    steps = steps.filter(size > 1).withColumns(
+        {
+            "new_shares": F.when(fall > 1, many).otherwise(few),
+            "old_shares": F.when(fall > 1, few).otherwise(many),
+        }
+    )
     for reach in range(LASTING_CLOSES):
-        steps = steps.filter(_is_near(F.col("falls")[reach], tolerance * (reach + 1)))
+        miss = F.col("falls")[reach] * F.col("old_shares") / F.col("new_shares")
+        steps = steps.filter(F.abs(F.log(miss)) <= tolerance * (reach + 1))
     return steps
-
-
-def _is_near(fall: Column, tolerance: float) -> Column:
-    return F.abs(F.log(fall / F.col("ratio"))) <= tolerance
-
-
-def _with_factor(rows: DataFrame, splits: DataFrame, symbol: str, time: str) -> DataFrame:
-    """Add ``split_factor``: how many of today's shares one share of the row's day has become."""
-    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("day"))
-    eras = splits.select(
-        F.col("symbol").alias(symbol),
-        "currency",
-        F.lead("day").over(backwards).alias("era_start"),
-        F.col("day").alias("era_end"),
-        F.product("ratio").over(so_far(backwards)).alias("split_factor"),
-    )
-    day, start = F.to_date(time), F.col("era_start")
-    in_era = (start.isNull() | (day >= start)) & (day < F.col("era_end"))
-    factored = lookup(rows, eras, [symbol, "currency"], where=in_era)
-    return factored.drop("era_start", "era_end").fillna({"split_factor": 1.0})

@@ -8,20 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.cost_basis import COST_METHODS, WEIGHTED_AVERAGE
-from lotbook.operators.securities import listed_ids, select_refresh_targets, ticker_universe
+from lotbook.operators.securities import listed_ids, select_refresh_targets
 from lotbook.operators.valuation import open_positions
 from lotbook.plans import daily_run
-from lotbook.plans.ledger_sync import sync_ledger
+from lotbook.plans.ledger_sync import RETIRED, apply_corrections, sync_ledger
 from lotbook.plans.price_loads import backfill_prices
 from lotbook.queries.catalogue import QUERIES
-from lotbook.schemas import PAYLOADS, SHEET
-from lotbook.session import build_session, materialize
+from lotbook.schemas import PAYLOADS
+from lotbook.session import build_session
 from lotbook.sources.files import SHEET_FORMATS, read_downloads, read_payloads, read_sheet
 from lotbook.sources.snapshot import Snapshot
 from lotbook.sources.stores import AUDIT, PriceStore, StoreLocations, ledger_table, master_table
-from lotbook.streaming.quotes import stream_prices
+from lotbook.streaming.feed import stream_market_data
 from lotbook.streaming.runner import StreamRun, read_landed
-from lotbook.streaming.trades import stream_ledger
+from lotbook.streaming.worksheets import stream_worksheet_files
 
 PREVIEW_ROWS = 50
 
@@ -48,7 +48,7 @@ def _migrate(spark: SparkSession, options: Namespace) -> None:
     ledger.adopt(data.path("ledger"))
     master.adopt(data.path("securities"))
     prices.adopt(data.path("eod_prices"))
-    for table in (ledger, master, prices.table):
+    for table in (ledger, master, prices):
         table.compact()
 
 
@@ -90,19 +90,29 @@ def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     return daily_run.nightly_close(sheet, payloads, options.stores, options.as_of, options.method)
 
 
+def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Sync the ledger, apply the newest export's edits and later fills, and list retired rows."""
+    return apply_corrections(_sheet(spark, options), options.stores.ledger).recorded(RETIRED)
+
+
+def _explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the close, and explain each position's change in profit since the last report."""
+    sheet, payloads = _sheet(spark, options), read_payloads(spark, options.responses)
+    days = options.since, options.as_of
+    return daily_run.close_and_explain(sheet, payloads, options.stores, *days)
+
+
 def _follow_sheet(spark: SparkSession, options: Namespace) -> None:
-    """Keep appending new trades as worksheet exports land as JSON lines."""
-    exports = read_landed(spark, options.sheet, SHEET, "json", mode="FAILFAST")
-    run = StreamRun(options.progress, options.interval)
-    stream_ledger(exports, run, options.stores.ledger).awaitTermination()
+    """Keep appending new trades as worksheet exports land, each as a file or a subfolder."""
+    run, ledger = StreamRun(options.progress, options.interval), options.stores.ledger
+    stream_worksheet_files(spark, options.sheet, run, ledger, options.format).awaitTermination()
 
 
 def _follow_prices(spark: SparkSession, options: Namespace) -> None:
-    """Keep upserting the daily bars of the tickers now in the ledger as responses land."""
+    """Keep the master and the daily bars current as responses land and new tickers are traded."""
     payloads = read_landed(spark, options.responses, PAYLOADS, "json", mode="FAILFAST")
-    ids = materialize(ticker_universe(_stored_ledger(spark, options)))
     run = StreamRun(options.progress, options.interval)
-    stream_prices(payloads, run, ids, options.stores.prices).awaitTermination()
+    stream_market_data(payloads, run, options.stores).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -129,6 +139,7 @@ _OPTIONS = {
     "--responses": {"required": True, "help": "folder of quote responses as JSON lines"},
     "--ids": {"nargs": "*", "default": [], "help": "ids to reload; all if none are given"},
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "valuation day"},
+    "--since": {"required": True, "type": date.fromisoformat, "help": "day of the last report"},
     "--method": {"choices": COST_METHODS, "default": WEIGHTED_AVERAGE, "help": "cost method"},
     "--open-only": {"action": "store_true", "help": "leave out closed positions"},
     "--progress": {"required": True, "help": "shared folder for the stream's checkpoint"},
@@ -143,7 +154,9 @@ _COMMANDS = {
     "backfill": (_backfill, "--responses --stores --ids --output"),
     "value": (_value, "--stores --as-of --method --open-only --output"),
     "close": (_close, "--sheet --format --bare --responses --stores --as-of --method --output"),
-    "follow-sheet": (_follow_sheet, "--sheet --stores --progress --interval"),
+    "correct": (_correct, "--sheet --format --bare --stores --output"),
+    "explain": (_explain, "--sheet --format --bare --responses --stores --since --as-of --output"),
+    "follow-sheet": (_follow_sheet, "--sheet --format --stores --progress --interval"),
     "follow-prices": (_follow_prices, "--responses --stores --progress --interval"),
     "query": (_query, "name --snapshot --output"),
 }

@@ -5,7 +5,6 @@ that decides between several bars of one day: the greater one is the more author
 """
 
 import re
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -150,16 +149,17 @@ def replace_histories(stored: DataFrame, histories: DataFrame) -> DataFrame:
     return kept.unionByName(histories)
 
 
-def count_bars(
-    before: DataFrame, after: DataFrame, unchanged: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Bars per key before and after part of a store was rewritten; the rest is read only once."""
-    old, new = F.lit(1).alias("old"), F.lit(1).alias("new")
+def count_bars(earlier: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Bars per instrument before and after a rewrite, given the ``earlier`` numbers of ``bars``."""
     tagged = stack(
-        [before.select(*keys, old), after.select(*keys, new), unchanged.select(*keys, old, new)]
+        [
+            earlier.select(*INSTRUMENT, F.col("bars").alias("before"), "bars"),
+            removed.select(*INSTRUMENT, F.lit(0).alias("before"), F.lit(-1).alias("bars")),
+            added.select(*INSTRUMENT, F.lit(0).alias("before"), F.lit(1).alias("bars")),
+        ]
     )
-    return tagged.groupBy(*keys).agg(
-        F.count("old").alias("bars_before"), F.count("new").alias("bars_after")
+    return tagged.groupBy(*INSTRUMENT).agg(
+        F.sum("before").alias("bars_before"), F.sum("bars").alias("bars_after")
     )
 
 

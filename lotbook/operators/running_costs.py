@@ -19,8 +19,8 @@ from lotbook.functions.trades import (
 )
 from lotbook.operators.average_cost import book_cost, book_steps, keep_books
 from lotbook.operators.relational import latest_per, stack
-from lotbook.operators.skew import lookup
-from lotbook.operators.timeline import Timeline, total
+from lotbook.operators.skew import lookup, narrow_to
+from lotbook.operators.timeline import Timeline, strict_total
 from lotbook.schemas import FLAG, LONG, NUMBER, SHARES, TEXT, TIME, record
 from lotbook.session import materialize
 
@@ -41,15 +41,17 @@ def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The rows of ``arrivals``, and the stored rows that follow one of them, with their state.
 
     The row before each ticker's first arrival is included and marked ``brought_forward``. An
-    arrival that is already in ``costs`` is computed again rather than counted twice.
+    arrival that is already in ``costs`` is computed again rather than counted twice. ``costs`` may
+    hold several of a row, of which the one with the highest ``revision`` counts.
     """
     place = F.struct(*TRADE_ORDER)
-    firsts = arrivals.groupBy("ticker").agg(F.min(place).alias("first_arrival"))
-    touched = lookup(costs, firsts, ["ticker"], "inner")
+    firsts = materialize(arrivals.groupBy("ticker").agg(F.min(place).alias("first_arrival")))
+    touched = lookup(narrow_to(costs, firsts, "ticker"), firsts, ["ticker"], "inner")
     follows = place >= F.col("first_arrival")
     replayed = stack([touched.filter(follows), arrivals]).select(*_TRADE.names).distinct()
     # The row before the first arrival re-enters as one step that brings its whole state forward.
-    brought_forward = latest_per(touched.filter(~follows), ["ticker"], TRADE_ORDER).select(
+    preceding = latest_per(touched.filter(~follows), ["ticker"], [*TRADE_ORDER, "revision"])
+    brought_forward = preceding.select(
         *_TRADE.names,
         *_TOTALS.names,
         F.col("book_open").cast("int").alias("side"),
@@ -70,7 +72,7 @@ def compare_costs(costs: DataFrame, restated: DataFrame) -> DataFrame:
         return [F.col(name).cast("double").alias(f"{age}_{name}") for name in figures]
 
     old = costs.select("seq", "ticker", "date", *named("old"))
-    both = lookup(old, restated.select("seq", *named("new")), ["seq"], "inner")
+    both = old.join(restated.select("seq", *named("new")), "seq")
     pairs = (f"{age}_{name}" for name in figures for age in ("old", "new"))
     return both.select("seq", "ticker", "date", *pairs)
 
@@ -105,7 +107,7 @@ def _steps(ledger: DataFrame) -> DataFrame:
 
 def _run(steps: DataFrame) -> DataFrame:
     timeline = Timeline.plan(steps, ["ticker"], TRADE_ORDER)
-    totals = {name: total(F.col(name)) for name in _TOTALS.names}
+    totals = {name: strict_total(F.col(name)) for name in _TOTALS.names}
     quarter = period_start("date", "quarter")
     ends_quarter = ~F.lead(quarter).over(timeline.window).eqNullSafe(quarter)
     summed = timeline.running(timeline.cut(steps), **totals)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.conventions import SINGAPORE, Conventions
@@ -132,3 +132,26 @@ def market_data_summary(
         F.max("timestamp").alias("last_bar"),
         F.avg("close").alias("mean_close"),
     )
+
+
+def store_contents(
+    ledger: DataFrame, master: DataFrame, bars: DataFrame, conventions: Conventions = SINGAPORE
+) -> DataFrame:
+    """Per symbol in any of the three stores: its rows in each, its last bar and its mean close."""
+
+    def symbol(name: str) -> Column:
+        return stored_symbol(F.col(name), conventions.fx_symbols).alias("symbol")
+
+    rows = [
+        ledger.select(symbol("ticker"), "seq"),
+        master.select(symbol("sec_id"), "sec_ik"),
+        bars.select("symbol", "timestamp", "close"),
+    ]
+    by_symbol = stack(rows).groupBy("symbol")
+    return by_symbol.agg(
+        F.count("seq").alias("ledger_rows"),
+        F.count("sec_ik").alias("master_rows"),
+        F.count("timestamp").alias("bars"),
+        F.max("timestamp").alias("last_bar"),
+        F.avg("close").alias("mean_close"),
+    )

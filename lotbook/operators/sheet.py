@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.cells import is_blank, parse_number, parse_text, parse_trade_time
+from lotbook.functions.periods import Periods
 from lotbook.functions.trades import sign
 from lotbook.operators.relational import join_null_safe
 from lotbook.operators.skew import lookup
@@ -26,9 +27,10 @@ def type_sheet(sheet: DataFrame) -> DataFrame:
 
     The row's ``row_id`` and ``exported_at`` stay, and so do a rejected row's raw ``cells``.
     """
+    file = F.col("file") if "file" in sheet.columns else F.lit(None).cast(TEXT)
     typed = sheet.select(
         *SHEET_ORIGIN.names,
-        F.struct(*TRADE.names).alias("cells"),
+        F.struct(*TRADE.names, file.alias("file")).alias("cells"),
         *(_PARSERS[field.dataType](F.col(field.name)).alias(field.name) for field in TRADE),
     )
     unreadable_numbers = (
@@ -83,6 +85,12 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
     return judged.select(*typed.columns, outcome.alias("outcome"))
 
 
+def preview_load(sheet: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Type and classify a sheet's rows, reading only their own months of the ledger."""
+    typed, months = materialize(type_sheet(sheet)), Periods("date")
+    return classify_rows(typed, ledger.filter(months.select(months.among(typed))))
+
+
 def ledger_delta(classified: DataFrame) -> DataFrame:
     """The rows to insert, with their origin and typed values."""
     return classified.filter(F.col("outcome") == INSERTED).select(*LOAD_ORDER, *TRADE.names)
@@ -128,9 +136,6 @@ def load_audit(classified: DataFrame, stored_rows: int) -> DataFrame:
 
 
 def _stored_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The key and origin of the stored rows that have one of ``keys``, in one pruned scan."""
-    if "date" in keys.columns:
-        earliest = keys.agg(F.min("date").cast("string")).first()[0]
-        stored = stored.filter(F.col("date") >= F.lit(earliest).cast(TIME))
+    """The key and origin of the stored rows that have one of ``keys``."""
     with_origin = stored.to(record(keys.schema, SHEET_ORIGIN, seq=LONG))
     return materialize(lookup(with_origin, keys, keys.columns, "semi"))

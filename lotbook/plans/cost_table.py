@@ -1,39 +1,71 @@
-"""A stored table of running costs that back-dated trades update in place."""
+"""A stored table of running costs that back-dated trades update."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.operators.relational import stack
+from lotbook.operators.relational import latest_per
 from lotbook.operators.running_costs import RUNNING_COSTS, restate_costs, running_costs
-from lotbook.operators.skew import lookup
+from lotbook.schemas import LONG, record
 from lotbook.session import materialize
 from lotbook.sources.table import Table
 
 _QUARTER_ENDS = "ends"
 
 
-def cost_table(spark: SparkSession, location: str) -> Table:
-    """Running costs by quarter, with the rows that end a quarter kept apart."""
-    partition = F.when(F.col("ends_quarter"), _QUARTER_ENDS).otherwise(_quarter())
-    return Table(spark, location, RUNNING_COSTS, partition)
+class CostTable:
+    """Running costs by quarter and ticker, with the rows that end a quarter kept apart.
 
+    An update appends only the rows that it restates, as a new ``revision`` of them. Once there are
+    more superseded rows than current ones, the table is rewritten without them.
+    """
 
-def post_trades(trades: DataFrame, location: str) -> DataFrame:
-    """Merge ledger rows into the cost table, and return the new and the restated rows.
+    def __init__(self, spark: SparkSession, location: str):
+        partition = F.when(F.col("ends_quarter"), _QUARTER_ENDS).otherwise(_quarter())
+        schema, order = record(RUNNING_COSTS, revision=LONG), ("ticker", "date", "seq")
+        self.table = Table(spark, location, schema, partition, order)
 
-    The table ends up as if it had been computed afresh, and posting again changes no value.
-    Quarters before that of the earliest trade are neither read nor written.
-    """
-    costs = cost_table(trades.sparkSession, location)
-    if not costs.version:
-        costs.replace(running_costs(trades))
-        return costs.read()
-    first = trades.agg(F.min(_quarter())).first()[0] or _QUARTER_ENDS
-    reached = {_QUARTER_ENDS} | {quarter for quarter in costs.partitions if quarter >= first}
-    stored = costs.read(reached)
-    changed = materialize(restate_costs(stored, trades))
-    costs.replace(stack([lookup(stored, changed.select("seq"), ["seq"], "anti"), changed]), reached)
-    return changed.filter(~F.col("brought_forward")).drop("brought_forward")
+    def read(self) -> DataFrame:
+        """The newest revision of every row."""
+        rows = self.table.read()
+        if self.table.properties.get("superseded"):
+            rows = latest_per(rows, ["seq"], ["revision"])
+        return rows.drop("revision")
+
+    def post(self, trades: DataFrame) -> DataFrame:
+        """Merge in ledger rows, and return the new and the restated rows.
+
+        The table ends up as if it had been computed afresh, and posting again changes no value.
+        Quarters before that of the earliest trade are not read.
+        """
+        first, arrivals = trades.agg(F.min(_quarter()), F.count("*")).first()
+        counts = self.table.properties
+        if not self.table.version:
+            counts.update(current=arrivals, superseded=0)
+            self.table.replace(self._revised(materialize(running_costs(trades))))
+            return self.read()
+        quarters = {label for label in self.table.partitions if first and label >= first}
+        changed = materialize(restate_costs(self.table.read({_QUARTER_ENDS, *quarters}), trades))
+        counts["current"] += arrivals
+        # After a replay the arrivals supersede rows too, so some are always assumed to.
+        counts["superseded"] += max(1, changed.count() - arrivals)
+        self.table.append(self._revised(changed))
+        if counts["superseded"] > counts["current"]:
+            self.compact()
+        return changed.filter(~F.col("brought_forward")).drop("brought_forward")
+
+    def compact(self) -> None:
+        """Drop the superseded rows."""
+        current = materialize(self.read())
+        self.table.properties.update(current=current.count(), superseded=0)
+        self.table.replace(self._revised(current))
+
+    def _revised(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(self.table.version).cast(LONG))
+
+
+def post_trades(trades: DataFrame, location: str) -> DataFrame:
+    """Post ledger rows to the cost table at ``location``; see :meth:`CostTable.post`."""
+    return CostTable(trades.sparkSession, location).post(trades)
 
 
 def _quarter() -> Column:

@@ -13,8 +13,11 @@ from typing import TypeVar
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotbook.analytics.profit_change import explain_change
 from lotbook.conventions import SINGAPORE, Conventions
+from lotbook.functions.trades import is_uncountable
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method
 from lotbook.operators.fx import FxRates
 from lotbook.operators.securities import (
@@ -23,6 +26,7 @@ from lotbook.operators.securities import (
     ticker_universe,
 )
 from lotbook.operators.valuation import value_positions
+from lotbook.plans.alerts import report_tickers
 from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.plans.price_loads import backfill_prices, ingest_daily_prices
 from lotbook.plans.security_master import refresh_securities
@@ -81,6 +85,39 @@ def nightly_close(
     return value_stores(sheet.sparkSession, stores, as_of, method, conventions)
 
 
+def close_and_explain(
+    sheet: DataFrame,
+    payloads: DataFrame,
+    stores: StoreLocations,
+    last_report: date,
+    as_of: date,
+    conventions: Conventions = SINGAPORE,
+) -> DataFrame:
+    """Run the nightly close, and explain each position's change in profit since ``last_report``.
+
+    The opening profit is that of the stores as this job finds them.
+    """
+    spark = sheet.sparkSession
+
+    def books() -> tuple[DataFrame, DataFrame]:
+        ledger = ledger_table(spark, stores.ledger).require()
+        return ledger.read(), PriceStore(spark, stores.prices).bars()
+
+    def as_last_reported(ledger: DataFrame, bars: DataFrame) -> DataFrame:
+        rates = FxRates.from_bars(bars, conventions)
+        return value_positions(ledger, bars, last_report, rates=rates)
+
+    old_ledger, old_bars = books()
+    current = nightly_close(sheet, payloads, stores, as_of, conventions=conventions)
+    ledger, bars = books()
+    return explain_change(
+        as_last_reported(old_ledger, old_bars),
+        as_last_reported(ledger, old_bars),
+        as_last_reported(ledger, bars),
+        current,
+    )
+
+
 def value_stores(
     spark: SparkSession,
     stores: StoreLocations,
@@ -88,9 +125,12 @@ def value_stores(
     method: str = WEIGHTED_AVERAGE,
     conventions: Conventions = SINGAPORE,
 ) -> DataFrame:
-    """Value the stored ledger at the stored prices."""
+    """Value the stored ledger at the stored prices, and report tickers that cannot be counted."""
     bars = PriceStore(spark, stores.prices).bars()
     ledger = ledger_table(spark, stores.ledger).require().read()
+    mistyped = ledger.filter(is_uncountable())
+    if not mistyped.isEmpty():
+        report_tickers(mistyped.groupBy("ticker").agg(F.min("date").alias("since")), "uncountable")
     return value_positions(ledger, bars, as_of, method, FxRates.from_bars(bars, conventions))
 
 

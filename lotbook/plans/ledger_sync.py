@@ -1,15 +1,19 @@
-"""Load worksheet exports into the ledger, and write the ledger out as a journal."""
+"""Load worksheet exports into the ledger, correct it by them, and write it out as a journal."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.analytics.ledger_checks import reconcile_sheet_with_ledger
 from lotbook.functions.trades import TRADE_ORDER
+from lotbook.operators.relational import join_null_safe, stack
 from lotbook.operators.sheet import (
     LOAD_KEY,
     LOAD_ORDER,
     REJECTED,
+    accepted,
     classify_rows,
     ledger_delta,
     ledger_extent,
@@ -17,46 +21,103 @@ from lotbook.operators.sheet import (
     number_trades,
     type_sheet,
 )
-from lotbook.operators.timeline import sort_and_number
+from lotbook.operators.skew import lookup
+from lotbook.operators.timeline import ordinal, running, sort_and_number
+from lotbook.schemas import TIME, TRADE
 from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import AUDIT, QUARANTINE, ledger_table
 from lotbook.sources.table import Table
 
+RETIRED, UNCORRECTED = "retired", "uncorrected"
+# Spark pads the number in a file's name to five digits, so more files than this would not sort.
+FILES_PER_VOLUME = 100_000
+
 
 def sync_ledger(sheet: DataFrame, location: str, key: Sequence[str] = LOAD_KEY) -> Table:
     """Append the sheet's new trades to the ledger at ``location``, creating it if need be.
 
     A trade is new if no stored one has its ``key``. Rejected rows are quarantined with their
-    cells, and each export's counts are recorded. The trades are committed last and at once, so
-    the job can be stopped anywhere and run again.
+    cells, and their ``file`` if the sheet names it. Each export's counts are recorded. The trades
+    are committed last and at once, so the job can be stopped anywhere and run again.
     """
     ledger = ledger_table(sheet.sparkSession, location)
-    stored = ledger.read()
-    stored_rows, last_seq = ledger.properties.get("extent") or ledger_extent(stored)
-    classified = materialize(classify_rows(type_sheet(sheet), stored, key))
+    typed = materialize(type_sheet(sheet))
+    stored = ledger.read(ledger.partitions_of(typed) if "date" in key else None)
+    classified, (stored_rows, last_seq) = concurrently(
+        ledger.spark,
+        lambda: materialize(classify_rows(typed, stored, key)),
+        partial(_extent, ledger),
+    )
 
     def quarantine() -> None:
         rejected = classified.filter(F.col("outcome") == REJECTED)
         cells = rejected.select(*LOAD_ORDER, "reject_reason", "cells.*")
-        ledger.record(QUARANTINE, cells, LOAD_ORDER)
+        ledger.record(QUARANTINE, cells, LOAD_ORDER, "exported_at")
 
     def record_counts() -> None:
         audit = load_audit(classified, stored_rows)
-        ledger.record(AUDIT, audit, audit.columns)
+        ledger.record(AUDIT, audit, audit.columns, "exported_at")
 
     delta = ledger_delta(classified)
     inserted, *_ = concurrently(ledger.spark, delta.count, quarantine, record_counts)
     if inserted or not ledger.version:
         ledger.properties["extent"] = (stored_rows + inserted, last_seq + inserted)
-        ledger.append(number_trades(delta, last_seq))
+        trades = number_trades(delta, last_seq)
+        ledger.append(trades.withColumn("corrected_at", F.lit(None).cast(TIME)))
+    return ledger
+
+
+def apply_corrections(sheet: DataFrame, location: str) -> Table:
+    """Sync the ledger, then bring in the edits and later fills that the newest export shows.
+
+    Within a key, stored rows and sheet rows with equal values pair off, lowest ``seq`` first. The
+    other stored rows move to the ``retired`` log and the other sheet rows are appended, all in one
+    commit. A key of which the ledger has more rows than the sheet is only logged as
+    ``uncorrected``, because the sheet may show just a part of it.
+    """
+    ledger = sync_ledger(sheet, location)
+    is_newest = F.col("exported_at") == sheet.agg(F.max("exported_at")).scalar()
+    newest = materialize(accepted(type_sheet(sheet.filter(is_newest))))
+    stored = ledger.read(ledger.partitions_of(newest))
+    disagreeing = materialize(reconcile_sheet_with_ledger(newest, stored))
+    is_partial = F.col("status") == "extra_in_ledger"
+    counted_key = [*LOAD_KEY, "sheet_rows", "ledger_rows"]
+    ledger.record(UNCORRECTED, disagreeing.filter(is_partial), counted_key, "date")
+
+    keys = materialize(disagreeing.filter(~is_partial).select(*LOAD_KEY))
+    months = ledger.partitions_of(keys)
+    if not months and ledger.properties.get("has_corrections"):
+        return ledger
+
+    def numbered_copies(rows: DataFrame, order: str) -> DataFrame:
+        concerned = materialize(lookup(rows, keys, LOAD_KEY, "semi"))
+        return materialize(running(concerned, TRADE.names, [order], copy=ordinal()))
+
+    old, new = numbered_copies(ledger.read(months), "seq"), numbered_copies(newest, "row_id")
+    retired = materialize(join_null_safe(old, new, [*TRADE.names, "copy"], "anti").drop("copy"))
+    added = materialize(join_null_safe(new, old, [*TRADE.names, "copy"], "anti").drop("copy"))
+    (rows, last_seq), additions = _extent(ledger), added.count()
+    # A row without an export closes its key, so that no sync brings a retired row back.
+    corrected = number_trades(added, last_seq).withColumnRenamed("exported_at", "corrected_at")
+    kept = ledger.read(months).join(retired.select("seq"), "seq", "anti")
+    extent = (rows + additions - retired.count(), last_seq + additions)
+    ledger.properties.update(extent=extent, has_corrections=True)
+    ledger.note(RETIRED, retired)
+    ledger.replace(stack([kept, corrected]), months)
     return ledger
 
 
 def export_journal(ledger: DataFrame, folder: str) -> DataFrame:
     """Write the ledger to a new folder in date order, numbered from 1, and read it back.
 
-    Files taken in name order hold rising positions, up to the 100,000 that Spark numbers evenly.
+    The files lie in numbered volumes. In the order of their paths, they hold rising positions.
     """
     journal = sort_and_number(ledger, [], TRADE_ORDER).select("position", *ledger.columns)
-    journal.write.parquet(folder)
-    return ledger.sparkSession.read.schema(journal.schema).parquet(folder)
+    volume = F.lpad(F.floor(F.spark_partition_id() / FILES_PER_VOLUME), 10, "0")
+    bound = journal.withColumn("volume", volume).sortWithinPartitions("volume", "position")
+    bound.write.partitionBy("volume").parquet(folder)
+    return ledger.sparkSession.read.schema(journal.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _extent(ledger: Table) -> tuple[int, int]:
+    return ledger.properties.get("extent") or ledger_extent(ledger.read())

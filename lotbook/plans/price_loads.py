@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.symbols import stored_symbol
-from lotbook.operators.bars import BAR_COLUMNS, flatten_bars
+from lotbook.operators.bars import BAR_COLUMNS, flatten_bars, symbols_of
 from lotbook.operators.relational import stack
 from lotbook.operators.responses import (
     DAILY_RANGE,
@@ -19,6 +19,7 @@ from lotbook.operators.responses import (
     newest_histories,
     rejects,
 )
+from lotbook.operators.skew import narrow_to
 from lotbook.operators.timeline import sort_and_number
 from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import QUARANTINE, PriceStore
@@ -36,7 +37,7 @@ def ingest_daily_prices(
 
     Unusable responses are quarantined and stop nothing. A bar never replaces one that was
     fetched after it, so responses may be loaded in any order and any number of times. With
-    ``audit``, each instrument's bars are counted before and after, which scans the whole store.
+    ``audit``, each instrument's bars are counted before and after.
     """
     store = PriceStore(payloads.sparkSession, location)
     responses = materialize(decode_responses(payloads, DAILY_RANGE, ids))
@@ -65,8 +66,10 @@ def backfill_prices(
         F.when(symbol.isNull(), "rejected").otherwise("replaced").alias("status"),
         symbol.alias("symbol"),
     )
+    outcomes = materialize(outcomes)
+    both = stack([before.select("symbol"), store.bars().select("symbol", "timestamp")])
     extents = (
-        stack([before.select("symbol"), store.bars().select("symbol", "timestamp")])
+        narrow_to(both, symbols_of(outcomes), "symbol")
         .groupBy("symbol")
         .agg(
             F.count_if(F.col("timestamp").isNull()).alias("bars_before"),
@@ -95,5 +98,6 @@ def import_bar_documents(documents: DataFrame, location: str) -> Table:
 
 def _load_usable(responses: DataFrame, store: PriceStore, load: Callable[[], None]) -> None:
     """Run a load while quarantining the responses that it cannot use."""
-    quarantine = partial(store.table.record, QUARANTINE, rejects(responses), ["payload_id"])
+    rejected = rejects(responses)
+    quarantine = partial(store.table.record, QUARANTINE, rejected, ["payload_id"], "fetched_at")
     concurrently(responses.sparkSession, load, quarantine)

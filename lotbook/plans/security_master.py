@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.conventions import SINGAPORE, Conventions
-from lotbook.operators.responses import FETCH_ORDER, MASTER_RANGE, decode_responses
+from lotbook.operators.relational import latest_per, stack
+from lotbook.operators.responses import FETCH_ORDER, MASTER_RANGE, decode_responses, rejects
 from lotbook.operators.securities import (
     assign_security_keys,
     describe_securities,
     issued_keys,
     security_versions,
 )
+from lotbook.schemas import LONG, TEXT, TIME, record
 from lotbook.session import materialize
-from lotbook.sources.stores import QUARANTINE, master_table
+from lotbook.sources.stores import QUARANTINE, STORED_MASTER, master_table
 from lotbook.sources.table import Table
 
+_REGISTER = record(STORED_MASTER, fetched_at=TIME, payload_id=LONG, reject_reason=TEXT)
+
 
 def refresh_securities(
     payloads: DataFrame, ids: DataFrame, location: str, conventions: Conventions = SINGAPORE
@@ -36,6 +40,31 @@ def refresh_securities(
     return master
 
 
+def update_securities(
+    payloads: DataFrame, ids: DataFrame, location: str, conventions: Conventions = SINGAPORE
+) -> None:
+    """Bring the master to what a refresh from these and all earlier responses would make it.
+
+    A register beside the master holds every key ever issued and each id's newest response, good
+    or bad. An id that drops out of the master therefore returns under its old key.
+    """
+    master = master_table(payloads.sparkSession, location)
+    register = Table(payloads.sparkSession, f"{location}/register", _REGISTER)
+    known = register.read()
+    if not register.version:
+        known = stack([known, issued_keys(master.read())])
+    responses = materialize(decode_responses(payloads, MASTER_RANGE, ids))
+    quarantine_ids(master, rejects(responses, "session_problem"))
+
+    answered = F.col("payload_id").isNotNull()
+    candidates = describe_securities(responses, conventions).unionByName(
+        known.filter(answered).drop("sec_ik")
+    )
+    newest = assign_security_keys(latest_per(candidates, ["requested_id"], FETCH_ORDER), known)
+    register.replace(newest.unionByName(known.filter(~answered)))
+    master.replace(register.read().filter(answered & F.col("reject_reason").isNull()))
+
+
 def quarantine_ids(master: Table, candidates: DataFrame) -> None:
     """Record the ids that have a ``reject_reason``, with the response that caused it."""
     rejected = candidates.filter(F.col("reject_reason").isNotNull())
@@ -43,6 +72,7 @@ def quarantine_ids(master: Table, candidates: DataFrame) -> None:
         QUARANTINE,
         rejected.select("requested_id", *FETCH_ORDER, "reject_reason"),
         ["requested_id", "payload_id"],
+        "fetched_at",
     )
 
 

@@ -8,3 +8,5 @@ from datetime import date
 
 # The day that queries value the book on, unless they are given another.
 VALUATION_DAY = date(2024, 12, 31)
+# The day of the last report before it, on which the stores of a snapshot were taken.
+LAST_REPORT_DAY = date(2024, 12, 27)

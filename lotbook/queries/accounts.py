@@ -15,10 +15,10 @@ from lotbook.operators.responses import HISTORY_RANGE, decode_responses, newest_
 from lotbook.operators.valuation import ACCOUNT_POSITION, POSITION, PROFIT_COLUMNS
 from lotbook.plans import daily_run
 from lotbook.plans.alerts import report_tickers
-from lotbook.queries import VALUATION_DAY
+from lotbook.queries import LAST_REPORT_DAY, VALUATION_DAY
 from lotbook.queries.workspace import copy_stores
 from lotbook.schemas import QUOTE
-from lotbook.session import materialize
+from lotbook.session import stored
 from lotbook.sources.snapshot import Snapshot
 
 
@@ -75,6 +75,14 @@ def nightly_close(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY)
     return daily_run.nightly_close(data.sheet, data.payloads, copy_stores(data), as_of)
 
 
+def explain_pnl_change(
+    spark: SparkSession, folder: str, as_of: date = VALUATION_DAY, since: date = LAST_REPORT_DAY
+) -> DataFrame:
+    """What late trades, revised data, prices, rates, income and trading did to each profit."""
+    data = Snapshot(spark, folder)
+    return daily_run.close_and_explain(data.sheet, data.payloads, copy_stores(data), since, as_of)
+
+
 def positions_by_account(
     spark: SparkSession, folder: str, as_of: date = VALUATION_DAY
 ) -> DataFrame:
@@ -173,39 +181,45 @@ def dividend_yield(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY
 
 
 def share_splits(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY) -> DataFrame:
-    """The share splits that the stored prices and the full histories reveal."""
+    """The confirmed share splits, and the price steps and notices that might be splits."""
     data = Snapshot(spark, folder)
     histories = newest_histories(decode_responses(data.payloads, HISTORY_RANGE))
-    return splits.detect_splits(without_fx(data.bars), histories).filter(F.col("day") <= as_of)
+    found = splits.detect_splits(without_fx(data.bars), histories, data.corporate_actions)
+    return found.filter(F.col("day") <= as_of)
 
 
 def split_adjusted_positions(
     spark: SparkSession, folder: str, as_of: date = VALUATION_DAY
 ) -> DataFrame:
-    """The positions with all trades restated for the splits since."""
-    data, found = Snapshot(spark, folder), share_splits(spark, folder, as_of)
-    return splits.split_adjusted_positions(data.ledger, data.bars, data.rates, found, as_of)
+    """The positions with all trades restated for the confirmed splits since."""
+    data = Snapshot(spark, folder)
+    return _restatement(data, as_of).positions(data.ledger, data.bars, data.rates)
 
 
 def split_adjusted_lots(spark: SparkSession, folder: str, as_of: date = VALUATION_DAY) -> DataFrame:
-    """The unsold lots with all trades restated for the splits since."""
-    data, found = Snapshot(spark, folder), materialize(share_splits(spark, folder, as_of))
-    ledger, bars = splits.adjust_ledger(data.ledger, found), splits.adjust_bars(data.bars, found)
-    return _reporting_oversold(gains.open_lots(ledger, bars, data.rates, as_of))
+    """The unsold lots with all trades restated for the confirmed splits since."""
+    data = Snapshot(spark, folder)
+    return _reporting_oversold(_restatement(data, as_of).lots(data.ledger, data.bars, data.rates))
 
 
 def split_adjusted_prices(
     spark: SparkSession, folder: str, as_of: date = VALUATION_DAY
 ) -> DataFrame:
-    """Every stored bar restated for the splits since."""
-    found = materialize(share_splits(spark, folder, as_of))
-    adjusted = splits.adjust_bars(Snapshot(spark, folder).bars, found)
+    """Every stored bar restated for the confirmed splits since."""
+    data = Snapshot(spark, folder)
+    adjusted = _restatement(data, as_of).prices(data.bars)
     return adjusted.select("bar_id", *SERIES, "timestamp", *QUOTE.names, "split_factor")
 
 
+def _restatement(data: Snapshot, as_of: date) -> splits.Restatement:
+    return splits.Restatement(share_splits(data.spark, data.folder, as_of), as_of)
+
+
 def _running_cost(data: Snapshot, method: str, issue: str) -> DataFrame:
+    """Store the costs once. The report then reads only the row groups that hold a null cost."""
     costed = cost_basis(data.ledger.drop("security_name", "account"), data.rates, method)
-    costs = materialize(costed.select("seq", "ticker", "date", *pairs("cum_cost")))
+    since = F.when(F.col("cum_cost_qc").isNull(), F.col("date")).alias("date")
+    costs = stored(costed.select("seq", "ticker", since, *pairs("cum_cost")), "costs")
     report_tickers(uncosted(costs), issue)
     return costs.drop("date")
 

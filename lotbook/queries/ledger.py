@@ -76,6 +76,17 @@ def reconcile_sheet_with_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_checks.reconcile_sheet_with_ledger(sheet.accepted(rows).filter(is_newest), synced)
 
 
+def apply_sheet_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the sheet's edits and later fills are in, and the rows that they retired."""
+    data = Snapshot(spark, folder)
+    ledger = ledger_sync.apply_corrections(data.sheet, copy_ledger(data))
+    state = F.when(F.col("corrected_at").isNull(), "kept").otherwise("corrected")
+    retired = ledger.recorded(ledger_sync.RETIRED).withColumn("state", F.lit("retired"))
+    stored_seq = F.when(F.col("row_id").isNull(), F.col("seq")).alias("stored_seq")
+    both = stack([ledger.read().withColumn("state", state), retired])
+    return both.select("state", stored_seq, *TRADE.names)
+
+
 def sheet_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The trades added and removed from one worksheet export to the next."""
     return ledger_checks.sheet_changes(sheet.type_sheet(Snapshot(spark, folder).sheet))
@@ -105,4 +116,4 @@ def security_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified(data: Snapshot) -> DataFrame:
-    return sheet.classify_rows(sheet.type_sheet(data.sheet), data.ledger)
+    return sheet.preview_load(data.sheet, data.ledger)

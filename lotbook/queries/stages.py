@@ -25,7 +25,7 @@ def normalize_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_delta(spark: SparkSession, folder: str) -> DataFrame:
     """The worksheet rows that a sync would append."""
     data = Snapshot(spark, folder)
-    return sheet.ledger_delta(sheet.classify_rows(sheet.type_sheet(data.sheet), data.ledger))
+    return sheet.ledger_delta(sheet.preview_load(data.sheet, data.ledger))
 
 
 def select_refresh_targets(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from datetime import date
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.bars import BAR_COLUMNS
-from lotbook.operators.securities import ticker_universe
+from lotbook.operators.securities import store_contents, ticker_universe
+from lotbook.operators.sheet import ledger_extent
+from lotbook.operators.skew import lookup
 from lotbook.operators.valuation import open_holdings
 from lotbook.queries import VALUATION_DAY
-from lotbook.queries.workspace import copy_ledger, copy_master, copy_prices
-from lotbook.schemas import TRADE
+from lotbook.queries.workspace import copy_ledger, copy_master, copy_prices, copy_stores
+from lotbook.schemas import PAYLOADS, SHEET, SHEET_ORIGIN, TRADE
 from lotbook.session import materialize, scratch_folder
+from lotbook.sources.files import land
 from lotbook.sources.snapshot import Snapshot
 from lotbook.sources.stores import PriceStore, ledger_table, master_table
-from lotbook.streaming import quotes, trades
-from lotbook.streaming.runner import replay
+from lotbook.streaming import feed, quotes, trades, worksheets
+from lotbook.streaming.runner import StreamRun, deliver, in_deliveries, read_landed, replay
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +32,41 @@ def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return appended.select("row_id", *TRADE.names)
 
 
+def stream_worksheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades appended to the ledger as the exports land as plain CSV, in their stored order."""
+    data, root = Snapshot(spark, folder), scratch_folder(spark, "worksheets")
+    location, landing, run = copy_ledger(data), f"{root}/landed", StreamRun(f"{root}/progress")
+    digits = F.rpad(F.regexp_replace(F.col("exported_at").cast("string"), r"\D", ""), 20, "0")
+    for exports in in_deliveries(data.sheet.withColumn("export", digits), "exported_at"):
+        in_order = exports.orderBy("export", "row_id").drop(*SHEET_ORIGIN.names)
+        land(in_order, landing, "csv", subfolder="export")
+        worksheets.stream_worksheet_files(spark, landing, run, location).awaitTermination()
+    _, last_seq = ledger_extent(data.ledger)
+    numbers = worksheets.exports_table(spark, location).read()
+    appended = lookup(ledger_table(spark, location).read(), numbers, ["exported_at"], "inner")
+    position = (F.col("seq") - last_seq).alias("position")
+    return appended.select(position, "export_number", *TRADE.names)
+
+
+def stream_market_data_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What the three stores hold of each symbol once exports and responses have landed in turns."""
+    data, root = Snapshot(spark, folder), scratch_folder(spark, "feed")
+    stores, run = copy_stores(data), StreamRun(f"{root}/progress")
+    turns = zip_longest(
+        deliver(data.sheet, "exported_at", f"{root}/sheet"),
+        deliver(data.payloads, "payload_id", f"{root}/responses"),
+    )
+    for _ in turns:
+        sheet = read_landed(spark, f"{root}/sheet", SHEET)
+        payloads = read_landed(spark, f"{root}/responses", PAYLOADS)
+        feed.stream_market_data(payloads, run, stores, sheet).awaitTermination()
+    return store_contents(
+        ledger_table(spark, stores.ledger).read(),
+        master_table(spark, stores.master).read(),
+        PriceStore(spark, stores.prices).bars(),
+    )
+
+
 def stream_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's holding, cost and realised profit, kept current as trades arrive."""
     ledger, location = Snapshot(spark, folder).ledger, scratch_folder(spark, "positions")
@@ -38,7 +77,7 @@ def stream_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of trades, value and fees, kept current as trades arrive."""
     data, location = Snapshot(spark, folder), scratch_folder(spark, "turnover")
-    stream = partial(trades.stream_daily_turnover, rates=data.rates.pinned(), location=location)
+    stream = partial(trades.stream_daily_turnover, rates=data.rates, location=location)
     replay(data.ledger, "seq", stream)
     return trades.turnover_table(spark, location).read()
 

@@ -94,6 +94,10 @@ SECURITIES = record(
 
 REFRESH_REQUESTS = record(request_id=LONG, requested_id=TEXT)
 
+CORPORATE_ACTIONS = record(
+    action_id=LONG, symbol=TEXT, effective_date=TIME, new_shares=INT, old_shares=INT, status=TEXT
+)
+
 _PERIOD = record(start=LONG, end=LONG)
 _CHART_RESULT = record(
     meta=record(

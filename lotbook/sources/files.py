@@ -1,19 +1,21 @@
 """CSV and JSON-lines files: worksheet exports, quote responses and dumps of bar documents."""
 
 import csv
+import io
 import re
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotbook.functions.clock import utc_clock
-from lotbook.operators.relational import stack
+from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running
 from lotbook.schemas import BARS, PAYLOADS, SHEET_CELLS, SHEET_ORIGIN, TEXT, record
 from lotbook.session import materialize
+from lotbook.sources.filesystem import task_file_system
 
 SHEET_FORMATS = ("csv", "json")
 
@@ -29,11 +31,15 @@ _WRITE_OPTIONS = {
 _CSV_READ_OPTIONS = {**_CSV, "multiLine": True, "nullValue": "\0"}
 
 
-def land(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write rows to a new folder of text files in such a way that every value survives."""
+def land(rows: DataFrame, folder: str, file_format: str, subfolder: str | None = None) -> None:
+    """Write rows to a new folder of text files in such a way that every value survives.
+
+    With the name of a ``subfolder`` column, each of its values is added to the folder as its own.
+    """
     _check_format(file_format)
     options = {**_WRITE_OPTIONS[file_format], "timestampNTZFormat": _MICROSECONDS}
-    rows.write.format(file_format).options(**options).save(folder)
+    writer = rows.write.partitionBy(subfolder).mode("append") if subfolder else rows.write
+    writer.format(file_format).options(**options).save(folder)
 
 
 def read_sheet(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
@@ -42,9 +48,9 @@ def read_sheet(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     Extra columns are ignored, and each file may have its own column order.
 
     Raises:
-        ValueError: If a needed column is missing.
+        ValueError: If any file lacks a needed column. The message names that file.
     """
-    rows = _read_columns(spark, folder, file_format, needed=_SHEET.names)
+    rows = _read_columns(spark, [folder], file_format, needed=_SHEET.names)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in _SHEET))
 
 
@@ -53,16 +59,30 @@ def read_downloads(spark: SparkSession, folder: str, file_format: str) -> DataFr
 
     A file's modification time in UTC serves as ``exported_at``, and a row's place as ``row_id``.
     """
+    cells = read_cells(spark, [folder], file_format)
+    return number_rows(cells.withColumn("exported_at", F.col("modified_at")))
+
+
+def read_cells(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:
+    """The cells of bare downloads, with their ``file``, its ``modified_at`` and their ``place``."""
     needed = [name for name in SHEET_CELLS.names if name != "account"]
-    rows = _read_columns(spark, folder, file_format, needed).select(
+    return _read_columns(spark, paths, file_format, needed).select(
         *SHEET_CELLS.names,
-        utc_clock(F.col("_file.file_modification_time")).alias("exported_at"),
-        "_file.file_path",
-        "_file.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
+        F.col("_file.file_path").alias("file"),
+        utc_clock(F.col("_file.file_modification_time")).alias("modified_at"),
+        F.struct("_file.file_block_start", "_line").alias("place"),
     )
-    place = ["file_path", "file_block_start", "line"]
-    return running(materialize(rows), ["exported_at"], place, row_id=ordinal()).select(_SHEET.names)
+
+
+def number_rows(cells: DataFrame) -> DataFrame:
+    """Make a sheet of cells that have been given ``exported_at``, numbering each export's rows."""
+    numbered = running(materialize(cells), ["exported_at"], ["file", "place"], row_id=ordinal())
+    return numbered.select(*_SHEET.names, "file")
+
+
+def literal_path(path: str) -> str:
+    """A path in which no character acts as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,83 +95,74 @@ def read_bar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _read_json(spark, folder, BARS)
 
 
-def _read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json(folder, mode="FAILFAST")
+def _read_json(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).json(paths, mode="FAILFAST")
 
 
 def _read_columns(
-    spark: SparkSession, folder: str, file_format: str, needed: list[str]
+    spark: SparkSession, paths: Sequence[str], file_format: str, needed: list[str]
 ) -> DataFrame:
-    """The sheet's columns as text, and the metadata of each row's ``_file``."""
+    """The sheet's columns as text, the metadata of each row's ``_file``, and a rising ``_line``."""
     _check_format(file_format)
     read = _read_csv_sheets if file_format == "csv" else _read_json_sheets
-    return stack(
-        part.select(
-            *(F.col(name) if name in part.columns else _no_text(name) for name in _SHEET.names),
-            part.metadataColumn("_metadata").alias("_file"),
-        )
-        for part in read(spark, folder, needed)
-    )
+    return read(spark, list(paths), needed)
 
 
-def _read_json_sheets(spark: SparkSession, folder: str, needed: list[str]) -> list[DataFrame]:
-    """A record may leave out null fields. Only if none is complete are all of them checked."""
-    records = spark.read.text(folder).select(
-        F.array_intersect(F.json_object_keys("value"), F.lit(needed)).alias("names")
-    )
-    if records.filter(F.size("names") == len(needed)).isEmpty() and not records.isEmpty():
-        present = records.select(F.explode("names").alias("name")).agg(F.collect_set("name"))
-        _require_columns(present.first()[0], needed, folder)
-    return [_read_json(spark, folder, _all_text(_SHEET.names))]
-
-
-def _read_csv_sheets(spark: SparkSession, folder: str, needed: list[str]) -> list[DataFrame]:
-    """Spark matches CSV columns by position, so the file names are grouped by header first."""
-    layouts = (
-        spark.read.text(folder)
-        .filter(F.col("_metadata.file_block_start") == 0)
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path"))
-        .collect()
-    )
-    parts = []
-    for header, uris in layouts:
-        names = next(csv.reader([header.removeprefix("\ufeff")]))
-        _require_columns(names, needed, uris[0])
-        reader = spark.read.schema(_all_text(_without_clashes(names))).options(**_CSV_READ_OPTIONS)
-        parts.append(reader.csv([_literal_path(uri) for uri in uris]))
-    return parts or [spark.read.schema(_all_text(_SHEET.names)).csv(folder)]
+def _read_json_sheets(spark: SparkSession, paths: list[str], needed: list[str]) -> DataFrame:
+    """A record may leave out null fields, so a file has the columns that any of its records has."""
+    names = F.array_intersect(F.lit(needed), F.json_object_keys("value")).alias("names")
+    shapes = spark.read.text(paths).select("_metadata.file_path", names).dropna().distinct()
+    together = F.array_distinct(F.flatten(F.collect_list("names"))).alias("names")
+    _require_columns(shapes.groupBy("file_path").agg(together), needed)
+    return _with_source(_read_json(spark, paths, _all_text(_SHEET.names)))
+
+
+def _read_csv_sheets(spark: SparkSession, paths: list[str], needed: list[str]) -> DataFrame:
+    """Spark matches CSV columns by position, so each row is joined with its file's positions."""
 
+    @F.arrow_udf("array<string>")
+    def read_headers(locations: pa.Array) -> pa.Array:
+        return pa.array(list(map(_header, locations.to_pylist())), pa.list_(pa.string()))
 
-def _without_clashes(header: list[str]) -> list[str]:
-    """Rename the extra columns that Spark, which ignores case, could not tell from another."""
-    folded = [name.lower() for name in header]
-    return [
-        name if name in _SHEET.names or folded.count(name.lower()) == 1 else f"_extra{place}"
-        for place, name in enumerate(header)
-    ]
+    listed = spark.read.format("binaryFile").load(paths).select("_metadata.file_path", "path")
+    headers = materialize(listed.select("file_path", read_headers("path").alias("names")))
+    _require_columns(headers, needed)
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    cells = [f"_{place}" for place in range(width)]
+    rows = _with_source(spark.read.schema(_all_text(cells)).options(**_CSV_READ_OPTIONS).csv(paths))
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in _SHEET.names}
+    layouts = headers.withColumns(places).drop("names")
+    placed = lookup(rows.select("*", "_file.file_path"), layouts, ["file_path"])
+    named = (F.get(F.array(*cells), F.col(name)).alias(name) for name in _SHEET.names)
+    return placed.select(*named, "_file", "_line")
 
 
-def _no_text(name: str) -> Column:
-    return F.lit(None).cast(TEXT).alias(name)
+def _header(location: str) -> list[str]:
+    """A CSV file's first line that is not blank, without reading the rest."""
+    files, path = task_file_system(location)
+    with io.BufferedReader(files.open_input_stream(path)) as stream:
+        lines = csv.reader(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline=""))
+        return next(filter(None, lines), [])
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which no character acts as a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+def _with_source(rows: DataFrame) -> DataFrame:
+    line = F.monotonically_increasing_id().alias("_line")
+    return rows.select("*", rows.metadataColumn("_metadata").alias("_file"), line)
 
 
 def _all_text(names: Collection[str]) -> StructType:
     return record(**dict.fromkeys(names, TEXT))
 
 
-def _require_columns(present: list[str], needed: list[str], source: str) -> None:
-    if missing := [name for name in needed if name not in present]:
-        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-    if repeated := [name for name in _SHEET.names if present.count(name) > 1]:
+def _require_columns(files: DataFrame, needed: list[str]) -> None:
+    """Check the column ``names`` of every file, and name the first file that is at fault."""
+    own = F.filter("names", lambda name: name.isin(_SHEET.names))
+    lacks = F.size(F.array_except(F.lit(needed), "names")) > 0
+    faulty = files.filter(lacks | (F.size(own) > F.size(F.array_distinct(own))))
+    for source, present in faulty.select("file_path", "names").orderBy("file_path").take(1):
+        if missing := [name for name in needed if name not in present]:
+            raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+        repeated = [name for name in _SHEET.names if present.count(name) > 1]
         raise ValueError(f"{source} repeats the columns {', '.join(repeated)}")
 
 

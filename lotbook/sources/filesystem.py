@@ -1,10 +1,19 @@
 """Small text files on whichever Hadoop-compatible file system a location names."""
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """The file system and path with which a Python task can open what Hadoop calls ``location``."""
+    root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", location, re.DOTALL).groups("file:")
+    files, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
+    return files, base.rstrip("/") + path
+
+
 class Folder:
     """A folder of small files that appear whole and are never overwritten."""
 

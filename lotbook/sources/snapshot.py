@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from lotbook import schemas
 from lotbook.operators.bars import flatten_bars
 from lotbook.operators.fx import FxRates
+from lotbook.operators.relational import no_rows
+from lotbook.sources.filesystem import Folder
 
 
 @dataclass(frozen=True)
@@ -62,5 +64,12 @@ class Snapshot:
         """The ids that an operator listed for a full reload."""
         return self._read("refresh_requests", schemas.REFRESH_REQUESTS)
 
+    @cached_property
+    def corporate_actions(self) -> DataFrame:
+        """Notices of share splits. A snapshot need not have any."""
+        if not Folder(self.spark, self.folder).has("corporate_actions.parquet"):
+            return no_rows(self.spark, schemas.CORPORATE_ACTIONS)
+        return self._read("corporate_actions", schemas.CORPORATE_ACTIONS)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -4,16 +4,16 @@ Each keeps two logs beside its data: ``quarantine`` for the input it refused, an
 the row counts of each load. Read them with :meth:`Table.recorded`.
 """
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook import schemas
+from lotbook.functions.periods import Periods, month_number
 from lotbook.operators.bars import (
-    INSTRUMENT,
     contested_keys,
     count_bars,
     drop_outranked,
@@ -21,9 +21,12 @@ from lotbook.operators.bars import (
     improving_bars,
     nest_bars,
     replace_histories,
+    symbols_of,
     upsert_bars,
 )
-from lotbook.operators.responses import fetch_precedence
+from lotbook.operators.relational import stack
+from lotbook.operators.responses import FETCH_ORDER, fetch_precedence
+from lotbook.operators.skew import lookup, narrow_to
 from lotbook.schemas import FLAG, INT, LONG, TEXT, TIME, record
 from lotbook.session import materialize
 from lotbook.sources.table import Table
@@ -31,7 +34,7 @@ from lotbook.sources.table import Table
 QUARANTINE, AUDIT = "quarantine", "audit"
 
 # Stored rows remember where they came from, which is what makes a repeated load harmless.
-STORED_LEDGER = record(schemas.LEDGER, schemas.SHEET_ORIGIN)
+STORED_LEDGER = record(schemas.LEDGER, schemas.SHEET_ORIGIN, corrected_at=TIME)
 STORED_MASTER = record(record(requested_id=TEXT), schemas.SECURITIES)
 _BAR_ORIGIN = record(daily=FLAG, fetched_at=TIME, payload_id=LONG, pos=INT)
 STORED_BARS = record(schemas.BARS, origin=_BAR_ORIGIN)
@@ -53,8 +56,8 @@ class StoreLocations:
 
 
 def ledger_table(spark: SparkSession, location: str) -> Table:
-    """The append-only ledger."""
-    return Table(spark, location, STORED_LEDGER)
+    """The ledger, kept by the month of the trade."""
+    return Table(spark, location, STORED_LEDGER, Periods("date"))
 
 
 def master_table(spark: SparkSession, location: str) -> Table:
@@ -63,83 +66,102 @@ def master_table(spark: SparkSession, location: str) -> Table:
 
 
 class PriceStore:
-    """Bars partitioned by period and symbol bucket, and sorted by symbol and time.
+    """Bars partitioned by period, in files that are sorted by symbol and time.
 
-    A daily upsert rewrites only the latest month, and a reload only its symbols' buckets. The
-    history that a store starts with is rarely touched, and is kept by year to avoid small files.
+    A daily upsert reads and rewrites only its own months, and a reload rewrites only the files that
+    hold its symbols. The history that a store starts with is kept by year to avoid small files.
+    The audit of a write is part of the write's commit, so neither exists without the other.
     """
 
-    BARS_PER_BUCKET = 200_000_000
-    MAX_BUCKETS = 256
+    BARS_PER_FILE = 2_000_000
 
     def __init__(self, spark: SparkSession, location: str):
         order = ("metadata.symbol", "timestamp", "origin", "bar_id")
-        self.table = Table(spark, location, STORED_BARS, sort_by=order)
-        if self.table.version:
-            self.table.partition = _price_partition(**self.table.properties)
+        self.table = Table(spark, location, STORED_BARS, None, order, self.BARS_PER_FILE)
+        self.table.partition = Periods("timestamp", self.table.properties.get("monthly_from", 0))
 
     def bars(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored bars, flat."""
-        return flatten_bars(self.table.read(partitions), fetch_precedence())
+        return _flat(self.table.read(partitions))
 
     def adopt(self, path: str) -> None:
         """Start the store from Parquet files of nested bars, which stay where they are."""
-        self._choose_layout(self.table.spark.read.schema(schemas.BARS).parquet(path))
-        self.table.adopt(path)
+        periods = self._choose_layout(self.table.spark.read.schema(schemas.BARS).parquet(path))
+        self.table.adopt(path, periods)
 
     def upsert(self, fetched: DataFrame, audit: bool = True) -> None:
         """Merge in daily bars. Nothing is written if all of them are outranked or stored."""
-        touched = self._partitions_of(fetched)
+        is_new = not self.table.version
+        touched = self._choose_layout(fetched) if is_new else self.table.partitions_of(fetched)
         stored = self.bars(touched)
         winners = materialize(improving_bars(fetched, stored))
         if not winners.isEmpty():
-            self._rewrite(touched, upsert_bars(stored, winners), audit)
+            on_staged = partial(self._audit, stored) if audit else None
+            self.table.replace(nest_bars(upsert_bars(stored, winners)), touched, on_staged)
 
     def replace_histories(self, histories: DataFrame) -> None:
-        """Swap the whole history of every symbol in ``histories``."""
+        """Swap the whole history of every symbol in ``histories``, unless it is the stored one."""
         histories = materialize(histories)
-        touched = self._partitions_of(histories)
-        buckets = {_bucket_of(label) for label in touched}
-        touched |= {label for label in self.table.partitions if _bucket_of(label) in buckets}
-        self._rewrite(touched, replace_histories(self.bars(touched), histories))
+        if not self.table.version:
+            self._choose_layout(histories)
+        symbols = materialize(self._differing_symbols(histories))
+        if symbols.isEmpty():
+            return
+        files = self.table.files_with(lambda rows: of_symbols(_flat(rows), symbols))
+        stored = _flat(self.table.read_paths(files))
+        bars = replace_histories(stored, lookup(histories, symbols, ["symbol"], "semi"))
+        self.table.replace_files(nest_bars(bars), files, partial(self._audit, stored))
 
     def deduplicate(self) -> None:
         """Keep one bar per instrument and day, rewriting only the partitions that have more."""
         contested = materialize(contested_keys(self.bars()))
-        touched = self._partitions_of(contested)
-        self._rewrite(touched, drop_outranked(self.bars(touched), contested))
-
-    def _rewrite(self, partitions: set[str], bars: DataFrame, audit: bool = True) -> None:
-        if not partitions:
-            return
-        before, others = self.bars(partitions), self.table.partitions - partitions
-        self.table.replace(nest_bars(bars), partitions)
-        if audit:
-            counts = count_bars(before, self.bars(partitions), self.bars(others), INSTRUMENT)
-            counts = counts.withColumn("version", F.lit(self.table.version))
-            self.table.record(AUDIT, counts, ["version"])
-
-    def _partitions_of(self, bars: DataFrame) -> set[str]:
-        if not self.table.version:
-            self._choose_layout(bars)
-        return self.table.partitions_of(bars.withColumn("metadata", F.struct("symbol")))
-
-    def _choose_layout(self, bars: DataFrame) -> None:
-        count, newest_month = bars.agg(F.count("*"), _month(F.max("timestamp"))).first()
-        buckets = min(self.MAX_BUCKETS, max(1, math.ceil(count / self.BARS_PER_BUCKET)))
-        self.table.properties = {"monthly_from": newest_month or 0, "buckets": buckets}
-        self.table.partition = _price_partition(**self.table.properties)
-
-
-def _price_partition(monthly_from: int, buckets: int) -> Column:
-    month = _month(F.col("timestamp"))
-    period = F.when(month >= monthly_from, month).otherwise(F.year("timestamp"))
-    return F.concat_ws("_", period, F.pmod(F.xxhash64("metadata.symbol"), F.lit(buckets)))
-
-
-def _month(time: Column) -> Column:
-    return F.year(time) * 100 + F.month(time)
-
-
-def _bucket_of(partition: str) -> str:
-    return partition.rpartition("_")[2]
+        if touched := self.table.partitions_of(contested):
+            stored = self.bars(touched)
+            kept = nest_bars(drop_outranked(stored, contested))
+            self.table.replace(kept, touched, partial(self._audit, stored))
+
+    def compact(self) -> None:
+        """Rewrite the whole store, so that the months that have passed are kept by year too."""
+        documents = self.table.read()
+        self._choose_layout(documents)
+        self.table.replace(documents)
+
+    def _differing_symbols(self, histories: DataFrame) -> DataFrame:
+        """The symbols whose stored bars are not just those of their response in ``histories``."""
+        stored = of_symbols(self.bars(), materialize(symbols_of(histories)))
+        signed = stack(
+            bars.select("symbol", "origin.*", F.lit(sign).alias("sign"))
+            for bars, sign in ((histories, 1), (stored, -1))
+        )
+        balance = signed.groupBy("symbol", *FETCH_ORDER).agg(F.sum("sign").alias("off"))
+        return symbols_of(balance.filter("off <> 0"))
+
+    def _audit(self, removed: DataFrame, staged: DataFrame) -> None:
+        """Note the counts for the coming commit, continuing the last audit if that is current."""
+        table, version = self.table, self.table.version + 1
+        if table.properties.get("audited") == table.version:
+            last = table.last_note(AUDIT)
+            earlier = last.withColumnRenamed("bars_after", "bars").filter("bars > 0")
+        else:
+            earlier = self.bars().withColumn("bars", F.lit(1))
+        counts = count_bars(earlier, removed, _flat(staged))
+        table.note(AUDIT, counts.withColumn("version", F.lit(version)))
+        table.properties["audited"] = version
+
+    def _choose_layout(self, bars: DataFrame) -> set[str]:
+        """Keep months from the newest that has more than stray bars. Returns the bars' periods."""
+        sizes = dict(bars.groupBy(month_number("timestamp")).count().collect())
+        least = max(sizes.values(), default=0) / 100
+        newest = max([0, *(month for month, size in sizes.items() if month and size >= least)])
+        self.table.properties["monthly_from"] = newest
+        self.table.partition = Periods("timestamp", newest)
+        return set(map(self.table.partition.label_of, sizes))
+
+
+def of_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The stored bars of some symbols, skipping the files of others where that is possible."""
+    return lookup(narrow_to(bars, symbols, "symbol"), symbols, ["symbol"], "semi")
+
+
+def _flat(documents: DataFrame) -> DataFrame:
+    return flatten_bars(documents, fetch_precedence())

@@ -9,18 +9,24 @@ Nothing is deleted, so a job may read the very table it replaces.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.operators.relational import join_null_safe, stack
+from lotbook.functions.periods import Periods
+from lotbook.operators.relational import join_null_safe, no_rows, stack
+from lotbook.session import materialize
 from lotbook.sources.filesystem import Folder
 
 _PART = "part"
 _WHOLE = "all"
 _DATA = "data-"
+# This many appended folders of one generation are merged into one of the next, so a partition
+# has few folders however often it is appended to, and a row is rewritten only a few times.
+MERGE_FOLDERS = 16
 
 
 class Table:
@@ -33,9 +39,10 @@ class Table:
         spark: The session to read and write with.
         location: The table's folder.
         schema: Its columns. Those that an adopted file lacks are read as null.
-        partition: A plain-text label per row with few distinct values, such as the month. Rows
+        partition: Calendar periods, or a plain-text label per row with few distinct values. Rows
             with one label are stored together, and can be read and replaced on their own.
         sort_by: The order of the rows within a partition, across its files.
+        file_rows: The most rows in one file, or 0 for any number.
     """
 
     def __init__(
@@ -43,15 +50,17 @@ class Table:
         spark: SparkSession,
         location: str,
         schema: StructType,
-        partition: Column | None = None,
+        partition: Periods | Column | None = None,
         sort_by: Sequence[str] = (),
+        file_rows: int = 0,
     ):
         self.spark, self.location, self.schema = spark, location.rstrip("/"), schema.toNullable()
-        self.partition, self.sort_by = partition, sort_by
+        self.partition, self.sort_by, self.file_rows = partition, sort_by, file_rows
         self._commits = Folder(spark, f"{self.location}/commits")
         self.version = self._newest_version()
         state = json.loads(self._commits.read(_commit_name(self.version))) if self.version else {}
         self._folders: dict[str, list[str]] = state.get("folders", {})
+        self._notes: dict[str, list[str]] = state.get("notes", {})
         self.properties: dict = state.get("properties", {})
 
     @property
@@ -69,50 +78,112 @@ class Table:
         """The labels of the partitions to which ``rows`` belong."""
         if self.partition is None:
             return {_WHOLE}
-        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+        return set(rows.agg(F.collect_set(self._label)).first()[0])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of this version, which later writes do not disturb."""
+        labels = self.partitions if partitions is None else self.partitions & set(partitions)
+        return self.read_paths({label: self._folders[label] for label in labels})
+
+    def read_paths(self, paths: Mapping[str, Sequence[str]], locate: bool = False) -> DataFrame:
+        """The rows in some folders or files of each partition, optionally with their ``_file``."""
         written, adopted = [], defaultdict(list)
-        for label in sorted(self.partitions if partitions is None else partitions):
-            for folder in self._folders.get(label, []):
-                if folder.startswith(_DATA):
-                    written.append(f"{self.location}/{folder}")
+        for label in sorted(paths):
+            for path in paths[label]:
+                if path.startswith(_DATA):
+                    written.append(self._resolve(path))
                 else:
-                    adopted[folder].append(label)
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(*written)] if written else []
+                    adopted[path].append(label)
+        # An adopted file may hold rows of other partitions too, and is filtered.
+        scans = defaultdict(list, {None: written} if written else {})
         for path, labels in adopted.items():
-            rows = reader.parquet(path)
-            if self.partition is not None:
-                rows = rows.filter(self.partition.isin(labels))
-            parts.append(rows)
-        return stack(parts) if parts else self.spark.range(0).limit(0).select().to(self.schema)
+            scans[tuple(labels)].append(path)
+        parts = []
+        for labels, scanned in scans.items():
+            rows = self.spark.read.schema(self.schema).parquet(*scanned)
+            if locate:
+                rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+            parts.append(rows if labels is None else rows.filter(self._selects(labels)))
+        if parts:
+            return stack(parts)
+        nothing = no_rows(self.spark, self.schema)
+        return nothing.withColumn("_file", F.lit("")) if locate else nothing
+
+    def files_with(self, wanted: Callable[[DataFrame], DataFrame]) -> dict[str, list[str]]:
+        """Per partition, the files in which a filter finds rows."""
+        found = wanted(self.read_paths(self._folders, locate=True))
+        own, files = f"{Folder(self.spark, self.location).uri}/", defaultdict(list)
+        for label, uri in found.select(self._label, "_file").distinct().collect():
+            path = unquote(uri)
+            files[label].append(path.removeprefix(own) if path.startswith(own + _DATA) else path)
+        return files
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, path: str, partitions: Collection[str] | None = None) -> None:
         """Start the table as a copy of existing Parquet files, without copying them.
 
-        The files stay untouched, and go on serving each partition until it is replaced.
+        The files stay untouched, and go on serving each partition until it is replaced. They are
+        scanned for their ``partitions`` unless these are given.
         """
         if self.version:
             raise FileExistsError(f"there is already a table at {self.location}")
-        labels = self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
-        self._commit(dict.fromkeys(labels, [Folder(self.spark, path).uri]))
+        if partitions is None:
+            partitions = self.partitions_of(self.spark.read.schema(self.schema).parquet(path))
+        self._commit(dict.fromkeys(partitions, [Folder(self.spark, path).uri]))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none."""
-        written = self._write(rows)
-        labels = self.partitions | set(written)
-        self._commit({key: self._folders.get(key, []) + written.get(key, []) for key in labels})
+        folders, generation = _joined(self._folders, self._write(rows, 1)), 1
+        while True:
+            young = {
+                label: [path for path in paths if path.startswith(f"{_DATA}{generation}-")]
+                for label, paths in folders.items()
+            }
+            crowded = {label: young[label] for label in young if len(young[label]) >= MERGE_FOLDERS}
+            if not crowded:
+                return self._commit(folders)
+            generation += 1
+            merged = self._write(self.read_paths(crowded), generation)
+            folders = _joined(_without(folders, crowded), merged)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the whole table, or the given partitions, to which ``rows`` must belong."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        on_staged: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the whole table, or the given partitions, to which ``rows`` must belong.
+
+        ``on_staged`` gets the rows as they were written, just before they are committed.
+        """
         untouched = set() if partitions is None else self.partitions - set(partitions)
         written = self._write(rows)
         if strays := untouched & set(written):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        if on_staged:
+            on_staged(self.read_paths(written))
         self._commit({**{label: self._folders[label] for label in untouched}, **written})
 
+    def replace_files(
+        self,
+        rows: DataFrame,
+        files: Mapping[str, Sequence[str]],
+        on_staged: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Like :meth:`replace`, for the files that :meth:`files_with` has found."""
+        kept = dict(self._folders)
+        for label, gone in files.items():
+            parents = {file.rpartition("/")[0] for file in gone}
+            kept[label] = [path for path in kept[label] if path not in parents]
+            for folder in parents.intersection(self._folders[label]):
+                names = Folder(self.spark, self._resolve(folder)).names("[^_.]*")
+                kept[label] += [f"{folder}/{name}" for name in names]
+            if unknown := set(gone) - set(kept[label]):
+                raise ValueError(f"these files are not in partition {label}: {sorted(unknown)}")
+        written = self._write(rows)
+        if on_staged:
+            on_staged(self.read_paths(written))
+        self._commit(_joined(_without(kept, files), written))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of the stored rows with their keys.
 
@@ -126,18 +197,37 @@ class Table:
         """Rewrite the table into its own layout, so that it needs no adopted or appended files."""
         self.replace(self.read())
 
-    def record(self, log: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows to a log kept with this table, unless a former attempt recorded their keys."""
-        side = Table(self.spark, f"{self.location}/{log}", rows.schema)
+    def record(
+        self, log: str, rows: DataFrame, keys: Sequence[str], time: str | None = None
+    ) -> None:
+        """Add rows to a log kept with this table, unless a former attempt recorded their keys.
+
+        If the keys fix a ``time`` column, the log is kept by its months and only those are read.
+        """
+        side = Table(self.spark, f"{self.location}/{log}", rows.schema, time and Periods(time))
         side.properties["schema"] = rows.schema.jsonValue()
         if side.version:
-            rows = join_null_safe(rows, side.read().select(*keys).distinct(), keys, "anti")
+            rows = materialize(rows)
+            known = side.read(side.partitions_of(rows)).select(*keys).distinct()
+            rows = materialize(join_null_safe(rows, known, keys, "anti"))
             if rows.isEmpty():
                 return
         side.append(rows)
 
+    def note(self, log: str, rows: DataFrame) -> None:
+        """Add an entry to a log that takes effect with the next commit, or else never."""
+        folder = f"{log}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.location}/{folder}")
+        self._notes = _joined(self._notes, {log: [folder]})
+
+    def last_note(self, log: str) -> DataFrame:
+        """The newest entry that :meth:`note` has written to a log."""
+        return self.spark.read.parquet(f"{self.location}/{self._notes[log][-1]}")
+
     def recorded(self, log: str) -> DataFrame:
-        """Read a log written by :meth:`record`."""
+        """Read a log written by :meth:`record` or by :meth:`note`."""
+        if log in self._notes:
+            return self.spark.read.parquet(*(f"{self.location}/{at}" for at in self._notes[log]))
         side = Table(self.spark, f"{self.location}/{log}", StructType()).require()
         side.schema = StructType.fromJson(side.properties["schema"])
         return side.read()
@@ -151,24 +241,37 @@ class Table:
         written = Folder(self.spark, self.location).names(f"{_DATA}*")
         return sorted(f"{self.location}/{name}" for name in written if name not in live)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    @property
+    def _label(self) -> Column:
+        if self.partition is None:
+            return F.lit(_WHOLE)
+        return self.partition.label if isinstance(self.partition, Periods) else self.partition
+
+    def _selects(self, labels: Collection[str]) -> Column:
+        is_dated = isinstance(self.partition, Periods)
+        return self.partition.select(labels) if is_dated else self._label.isin(*labels)
+
+    def _resolve(self, path: str) -> str:
+        return f"{self.location}/{path}" if path.startswith(_DATA) else path
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, list[str]]:
         """Write to a new folder, and return where each partition lies."""
-        folder = f"{_DATA}{uuid.uuid4().hex}"
+        folder = f"{_DATA}{generation}-{uuid.uuid4().hex}"
         target, rows = f"{self.location}/{folder}", rows.select(*self.schema.names)
         labels = []
         if self.partition is not None:
-            rows, labels = rows.withColumn(_PART, self.partition), [_PART]
+            rows, labels = rows.withColumn(_PART, self._label), [_PART]
         if self.sort_by:
             order = [*labels, *self.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.partitionBy(*labels).parquet(target)
+        rows.write.option("maxRecordsPerFile", self.file_rows).partitionBy(*labels).parquet(target)
         if not labels:
             return {_WHOLE: [folder]}
         names = Folder(self.spark, target).names(f"{_PART}=*")
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
     def _commit(self, folders: dict[str, list[str]]) -> None:
-        state = {"folders": folders, "properties": self.properties}
+        state = {"folders": folders, "notes": self._notes, "properties": self.properties}
         self._commits.publish(_commit_name(self.version + 1), json.dumps(state, sort_keys=True))
         self.version, self._folders = self.version + 1, folders
 
@@ -185,3 +288,12 @@ class Table:
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _joined(paths: Mapping[str, list[str]], more: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    return {label: paths.get(label, []) + more.get(label, []) for label in {*paths, *more}}
+
+
+def _without(paths: Mapping[str, list[str]], gone: Mapping[str, Sequence[str]]) -> dict:
+    left = {label: sorted(set(paths[label]).difference(gone.get(label, ()))) for label in paths}
+    return {label: rest for label, rest in left.items() if rest}

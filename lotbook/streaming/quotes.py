@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotbook.analytics.feed_checks import feed_outages, fetch_attempts, settled_until
+from lotbook.analytics.feed_checks import MIN_OUTAGE_FAILURES, failure_runs, fetch_attempts
 from lotbook.conventions import SINGAPORE, Conventions
 from lotbook.functions.clock import through
+from lotbook.functions.periods import UNDATED, Periods, month_number
 from lotbook.operators.bars import (
     SERIES,
     flatten_bars,
@@ -22,25 +23,20 @@ from lotbook.operators.fx import FxRates
 from lotbook.operators.relational import latest_per, stack
 from lotbook.operators.responses import (
     DAILY_RANGE,
-    FETCH_ORDER,
-    MASTER_RANGE,
     decode_responses,
     explode_bars,
     fetch_precedence,
-    rejects,
 )
-from lotbook.operators.securities import assign_security_keys, describe_securities, issued_keys
 from lotbook.operators.skew import lookup
 from lotbook.operators.valuation import mark_to_market
 from lotbook.plans.price_loads import ingest_daily_prices
-from lotbook.plans.security_master import quarantine_ids
+from lotbook.plans.security_master import update_securities
 from lotbook.schemas import FLAG, LONG, NUMBER, TEXT, TIME, record
 from lotbook.session import materialize
-from lotbook.sources.stores import STORED_BARS, STORED_MASTER, master_table
+from lotbook.sources.stores import STORED_BARS
 from lotbook.sources.table import Table
 from lotbook.streaming.runner import StreamRun
 
-_REGISTER = record(STORED_MASTER, fetched_at=TIME, payload_id=LONG, reject_reason=TEXT)
 _ATTEMPTS = record(requested_id=TEXT, fetched_at=TIME, succeeded=FLAG)
 _OUTAGES = record(
     requested_id=TEXT, first_failed_at=TIME, last_failed_at=TIME, failures=LONG, recovered_at=TIME
@@ -77,30 +73,8 @@ def stream_securities(
     location: str,
     conventions: Conventions = SINGAPORE,
 ) -> StreamingQuery:
-    """Keep the master equal to a refresh from all responses so far, with keys that never change.
-
-    A register beside the master holds every key ever issued and each id's newest response, good
-    or bad. An id that drops out of the master therefore returns under its old key.
-    """
-
-    def update(batch: DataFrame) -> None:
-        master = master_table(batch.sparkSession, location)
-        register = Table(batch.sparkSession, f"{location}/register", _REGISTER)
-        known = register.read()
-        if not register.version:
-            known = stack([known, issued_keys(master.read())])
-        responses = materialize(decode_responses(batch, MASTER_RANGE, ids))
-        quarantine_ids(master, rejects(responses, "session_problem"))
-
-        answered = F.col("payload_id").isNotNull()
-        candidates = describe_securities(responses, conventions).unionByName(
-            known.filter(answered).drop("sec_ik")
-        )
-        newest = assign_security_keys(latest_per(candidates, ["requested_id"], FETCH_ORDER), known)
-        register.replace(newest.unionByName(known.filter(~answered)))
-        master.replace(register.read().filter(answered & F.col("reject_reason").isNull()))
-
-    return run.start(payloads, update)
+    """Keep the master equal to a refresh from all responses so far, with keys that never change."""
+    return run.start(payloads, lambda batch: update_securities(batch, ids, location, conventions))
 
 
 def market_values_table(spark: SparkSession, location: str) -> Table:
@@ -148,28 +122,46 @@ def stream_market_values(
 
 def outages_table(spark: SparkSession, location: str) -> Table:
     """The table that :func:`stream_feed_outages` keeps."""
-    return Table(spark, location, _OUTAGES)
+    return Table(spark, location, _OUTAGES, Periods("recovered_at"))
 
 
 def stream_feed_outages(payloads: DataFrame, run: StreamRun, location: str) -> StreamingQuery:
     """Keep a table of the runs of failed daily fetches.
 
-    A late response can lengthen, split or remove an outage, so attempts are logged. For each id in
-    a batch, outages are derived again from its last success before the earliest new attempt.
+    A late response can lengthen, split or remove an outage, so all attempts and runs of failures
+    are kept by month. A batch reads and rewrites only the months from its earliest attempt on, or
+    from the start of a run that a late attempt falls into.
     """
 
-    def is_unsettled(time: str) -> Column:
-        return F.col("settled_at").isNull() | (F.col(time) > F.col("settled_at"))
-
     def detect(batch: DataFrame) -> None:
+        spark, by_id = batch.sparkSession, ["requested_id"]
         arrivals = materialize(fetch_attempts(decode_responses(batch, DAILY_RANGE)))
-        log = Table(batch.sparkSession, f"{location}/attempts", _ATTEMPTS)
+        log = Table(spark, f"{location}/attempts", _ATTEMPTS, Periods("fetched_at"))
         log.append(arrivals)
-        attempts, by_id = log.read(), ["requested_id"]
-        settled = materialize(settled_until(attempts, arrivals))
-        outages = outages_table(batch.sparkSession, location)
-        kept = lookup(outages.read(), settled, by_id, "anti", is_unsettled("first_failed_at"))
-        recent = lookup(attempts, settled, by_id, "semi", is_unsettled("fetched_at"))
-        outages.replace(kept.unionByName(feed_outages(recent)))
+        firsts = materialize(arrivals.groupBy(*by_id).agg(F.min("fetched_at").alias("since")))
+        runs, outages = outages_table(spark, f"{location}/runs"), outages_table(spark, location)
+        reached = _months_since(firsts, runs.partitions | outages.partitions)
+
+        stored = materialize(lookup(runs.read(reached), firsts, by_id))
+        since = F.col("since")
+        is_settled = since.isNull() | (F.col("recovered_at") < since).eqNullSafe(True)
+        is_entered = F.col("last_failed_at") >= since
+        reopened = stored.filter(is_entered).withColumn("since", F.col("first_failed_at"))
+        starts = stack([firsts, reopened]).groupBy(*by_id).agg(F.min(since).alias("since"))
+        starts = materialize(starts)
+        attempts = log.read(_months_since(starts, log.partitions))
+        recent = lookup(attempts, starts, by_id, "semi", F.col("fetched_at") >= since)
+        derived = failure_runs(recent, under_way=stored.filter(~is_settled & ~is_entered))
+        runs.replace(stack([stored.filter(is_settled), derived]), reached)
+
+        reached |= _months_since(firsts, runs.partitions)
+        is_outage = F.col("failures") >= MIN_OUTAGE_FAILURES
+        outages.replace(runs.read(reached).filter(is_outage), reached)
 
     return run.start(payloads, detect)
+
+
+def _months_since(starts: DataFrame, labels: set[str]) -> set[str]:
+    """The partitions from that of the earliest ``since`` on, and the undated one."""
+    first = starts.agg(month_number(F.min("since"))).first()[0]
+    return {label for label in labels if label == UNDATED or (first and int(label) >= first)}

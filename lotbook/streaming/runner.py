@@ -4,7 +4,7 @@ Every stream hands its micro-batches to a step that commits at once and is harml
 Together with Spark's checkpoint, that makes a restart neither lose nor double any input.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -65,12 +65,23 @@ def replay(
     The rows land in the shared folder in about equal deliveries, ordered by the ``arrival``
     column. After each, ``start`` resumes the stream from its checkpoint and runs it dry.
     """
+    folder = scratch_folder(rows.sparkSession, "replay")
+    for landed in deliver(rows, arrival, f"{folder}/landed", deliveries):
+        start(landed, StreamRun(f"{folder}/progress")).awaitTermination()
+
+
+def deliver(rows: DataFrame, arrival: str, folder: str, deliveries: int = 3) -> Iterator[DataFrame]:
+    """Land rows in order of ``arrival``, yielding the folder as a stream after each delivery."""
+    for delivery in in_deliveries(rows, arrival, deliveries):
+        delivery.write.mode("append").parquet(folder)
+        yield read_landed(rows.sparkSession, folder, rows.schema)
+
+
+def in_deliveries(rows: DataFrame, arrival: str, deliveries: int = 3) -> list[DataFrame]:
+    """Cut rows into at most so many parts of about equal size, in the order of ``arrival``."""
     fractions = [part / deliveries for part in range(1, deliveries)]
     quantiles = F.percentile_approx(arrival, [*fractions, 1.0]).cast("array<string>")
     cuts = dict.fromkeys((rows.agg(quantiles).first()[0] or [])[:-1])
     reached = [F.col(arrival) >= F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts]
-    folder = scratch_folder(rows.sparkSession, "replay")
-    landing, run = f"{folder}/landed", StreamRun(f"{folder}/progress")
-    for lower, upper in pairwise([F.lit(True), *reached, F.lit(False)]):
-        rows.filter(lower & ~upper).write.mode("append").parquet(landing)
-        start(read_landed(rows.sparkSession, landing, rows.schema), run).awaitTermination()
+    bounds = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [rows.filter(lower & ~upper) for lower, upper in bounds]

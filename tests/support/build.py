@@ -20,6 +20,7 @@ SCHEMAS = {
     "eod_prices": schemas.BARS,
     "securities": schemas.SECURITIES,
     "refresh_requests": schemas.REFRESH_REQUESTS,
+    "corporate_actions": schemas.CORPORATE_ACTIONS,
 }
 
 # 17:00, 22:30, 05:00 and 09:00 at UTC+8.

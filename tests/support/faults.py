@@ -1,6 +1,8 @@
-"""Stop a job at a chosen commit, as the loss of its process would."""
+"""Stop a job at a chosen commit, as the loss of its process would, or damage its files."""
 
+from collections.abc import Iterable
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from lotbook.sources.filesystem import Folder
@@ -25,3 +27,17 @@ def stop_at_commit(table: str, after: bool = False, error: type[Exception] = Sto
     with mock.patch.object(Folder, "publish", faulty):
         yield
     assert not pending, f"nothing was committed to {table}"
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Fill files with made-up junk for a while, so that any job that opens them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents, "there is no such file"
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

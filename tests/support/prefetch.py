@@ -14,7 +14,7 @@ def run_ahead(
 ) -> Iterator[dict[str, Future]]:
     """Yield the pending Arrow result of each query that the module's selected tests ``name``."""
     selected = (item for item in request.session.items if item.module is request.module)
-    names = [item.callspec.params["name"] for item in selected]
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
 
     def run(name: str):
         return QUERIES[name](spark, folder).toArrow()

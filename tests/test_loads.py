@@ -8,7 +8,7 @@ from lotbook.operators.securities import listed_ids, select_refresh_targets
 from lotbook.operators.sheet import LOAD_KEY
 from lotbook.plans import daily_run
 from lotbook.plans.alerts import report_tickers
-from lotbook.plans.ledger_sync import export_journal, sync_ledger
+from lotbook.plans.ledger_sync import RETIRED, apply_corrections, export_journal, sync_ledger
 from lotbook.plans.price_loads import backfill_prices, ingest_daily_prices
 from lotbook.plans.security_master import refresh_securities
 from lotbook.queries.workspace import copy_ledger, copy_master, copy_prices, copy_stores
@@ -121,11 +121,7 @@ def test_upsert_replaces_matching_bars_and_rewrites_only_their_month(data, ids):
     assert ingest_daily_prices(data.payloads, ids, location).table.version == store.table.version
 
 
-@pytest.mark.parametrize("bars_per_bucket", [1, 100])
-def test_backfill_replaces_only_histories_with_a_usable_response(
-    spark, data, ids, monkeypatch, bars_per_bucket
-):
-    monkeypatch.setattr(PriceStore, "BARS_PER_BUCKET", bars_per_bucket)
+def test_backfill_replaces_only_histories_with_a_usable_response(spark, data, ids):
     location = copy_prices(data)
     report = backfill_prices(data.payloads, ids, location).filter("status <> 'no_response'")
     assert tuples(report, "requested_id", "status", "bars_before", "bars_after") == [
@@ -163,6 +159,58 @@ def test_a_stopped_deduplication_loses_no_bar_and_a_repeated_one_writes_nothing(
     assert audit == [(1, 1), (1, 1), (3, 2)]
 
 
+@pytest.mark.parametrize("job", ["upsert", "backfill", "deduplicate"])
+def test_stops_around_the_commit_leave_the_audit_of_an_unbroken_run(spark, data, ids, job):
+    location = copy_prices(data)
+    run, expected = {
+        "upsert": (
+            lambda: ingest_daily_prices(data.payloads, ids, location),
+            [("AAA", 1, 1), ("AAA", 3, 4), ("CCC", 1, 1), ("NEW", 0, 1)],
+        ),
+        "backfill": (
+            lambda: backfill_prices(data.payloads, ids, location),
+            [("AAA", 1, 0), ("AAA", 3, 2), ("CCC", 1, 1)],
+        ),
+        "deduplicate": (
+            lambda: PriceStore(spark, location).deduplicate(),
+            [("AAA", 1, 1), ("AAA", 3, 2), ("CCC", 1, 1)],
+        ),
+    }[job]
+    for after in (False, True):
+        with stop_at_commit(location, after), pytest.raises(Stopped):
+            run()
+    run()
+    audit = PriceStore(spark, location).table.recorded(AUDIT)
+    assert tuples(audit, "symbol", "bars_before", "bars_after") == expected
+
+
+def test_corrections_retire_edited_rows_once_however_often_they_run(spark, data):
+    rows = [*SHEET, sheet_row(2, date=STORED_TIME, price="99"), sheet_row(2, ticker="new")]
+    sheet, location = frame(spark, "ledger_raw", rows), copy_ledger(data)
+    sync_ledger(sheet, location)
+    with stop_at_commit(location), pytest.raises(Stopped):
+        apply_corrections(sheet, location)
+    version = apply_corrections(sheet, location).version
+    ledger = apply_corrections(sheet, location)
+    assert ledger.version == version
+    assert tuples(ledger.recorded(RETIRED), "seq") == [(2**40,), (2**40 + 2,)]
+    assert tuples(ledger.read().filter("seq > 7"), "seq", "ticker", "quantity", "price") == [
+        (2**40 + 1, "new", 5, 2),
+        (2**40 + 3, "FIX", 5, 1.5),
+        (2**40 + 4, "new", 7, 2),
+        (2**40 + 5, "AAA", 5, 99),
+    ]
+
+
+def test_one_absurd_quantity_spoils_only_its_own_ticker(spark, data, caplog):
+    rows = [sheet_row(quantity="1E+33"), sheet_row(date="1/3/2024 0:0:0")]
+    sheet, stores = frame(spark, "ledger_raw", rows), copy_stores(data)
+    closed = daily_run.nightly_close(sheet, data.payloads, stores, date(2024, 12, 31))
+    shown = ("ticker", "quantity_signed", "cum_cost_qc", "total_pnl_qc")
+    assert tuples(closed, *shown) == [("AAA", None, None, None), ("CCC", 1, 1, 1)]
+    assert "uncountable" in caplog.text and "['AAA']" in caplog.text
+
+
 def test_a_list_without_ids_means_the_whole_master(spark, data):
     blank = frame(spark, "refresh_requests", [{"requested_id": None}])
     targets = select_refresh_targets(data.securities, blank)
@@ -179,6 +227,7 @@ def test_a_close_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(spark,
         (stores.ledger, True),
         (stores.master, True),
         (stores.prices, False),
+        (stores.prices, True),
     ]:
         with stop_at_commit(table, after), pytest.raises(Stopped):
             close(stores)
@@ -197,12 +246,15 @@ def test_the_feed_retries_a_failed_run_once(data, monkeypatch):
     assert tuples(summary, "symbol", "sec_ik", "bars") == [("AAA", 1, 5), ("CCC", 6, 1)]
 
 
-def test_journal_files_in_name_order_hold_rising_positions(spark, tmp_path, tiny_blocks, settings):
+def test_journal_files_in_name_order_hold_rising_positions(
+    spark, tmp_path, tiny_blocks, settings, monkeypatch
+):
+    monkeypatch.setattr("lotbook.plans.ledger_sync.FILES_PER_VOLUME", 2)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ledger = frame(spark, "ledger", [trade(seq * 37 % 11, "Buy", 1) for seq in range(200)])
     files = sorted(export_journal(ledger, f"{tmp_path}/journal").inputFiles())
     rows = [row for path in files for row in spark.read.parquet(path).collect()]
-    assert len(files) > 1
+    assert len(files) > len({path.rpartition("/")[0] for path in files}) > 1
     assert [row.position for row in rows] == list(range(1, 201))
     assert rows == sorted(rows, key=lambda row: (row.date, row.seq))
 

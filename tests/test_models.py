@@ -8,17 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.analytics import splits
 from lotbook.analytics.anomalies import trade_anomaly_scores
 from lotbook.analytics.fees import fee_model
 from lotbook.analytics.prices import own_returns
 from lotbook.analytics.volatility import security_clusters, volatility_forecast
-from lotbook.operators.fx import FxRates
 from lotbook.plans.alerts import report_errors
-from lotbook.queries import accounts, markets
+from lotbook.queries import markets
 from lotbook.queries.check_sql import check_sql
 from lotbook.sources.snapshot import Snapshot
-from tests.support.build import bar, column, flat_bars, frame, trade, tuples, write_snapshot
+from tests.support.build import bar, column, flat_bars, frame, trade, tuples
 from tests.support.compare import assert_same_rows, run_sql
 
 OCTOBER, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
@@ -127,69 +125,3 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert len(scores) == len(planted) + 1 + len(ordinary)
     assert all(math.isfinite(row.anomaly_score) for row in scores)
     assert sorted((row.seq, row.main_reason) for row in scores[:4]) == list(enumerate(planted, 1))
-
-
-def series(spark, closes_by_symbol):
-    rows = [
-        bar(on, close, symbol, volume=100)
-        for symbol, closes in closes_by_symbol.items()
-        for on, close in enumerate(closes, start=1)
-    ]
-    return flat_bars(spark, rows)
-
-
-def test_splits_are_told_from_spikes_and_crashes(spark):
-    stored = {
-        "FOUR": [100, 101, 99, 25, 26, 25],
-        "REVERSE": [1, 1, 1, 10.2, 10, 10],
-        "SPIKE": [10, 10, 100, 10, 10, 100],
-        "DRIFT": [100, 100, 100, 66, 66, 66],
-        "CRASH": [100, 100, 100, 50, 50, 50],
-        "THREE FOR TWO": [90, 93, 96, 62, 60, 60],
-    }
-    fresh = {"CRASH": stored["CRASH"], "THREE FOR TWO": [60, 62, 64, 62, 60, 60]}
-    found = splits.detect_splits(series(spark, stored), series(spark, fresh))
-    assert tuples(found, "symbol", "day", "ratio", "evidence") == [
-        ("FOUR", date(2024, 1, 4), 4, "price_step"),
-        ("REVERSE", date(2024, 1, 4), 0.1, "price_step"),
-        ("THREE FOR TWO", date(2024, 1, 4), 1.5, "full_history"),
-    ]
-
-
-def test_trades_before_two_splits_are_valued_in_todays_shares(spark):
-    bars = series(spark, {"AAA": [120, 120, 60, 60, 60, 20, 20], "BBB": [5] * 7})
-    found = splits.detect_splits(bars, series(spark, {}))
-    rows = [trade(1, "Buy", 10, 120), trade(3, "Sell", 15, 60), trade(1, "Buy", 1, 4, ticker="BBB")]
-    positions = splits.split_adjusted_positions(
-        frame(spark, "ledger", rows), bars, FxRates.from_bars(bars), found, date(2024, 1, 7)
-    )
-    shown = ("splits", "booked_quantity", "quantity_signed", "cum_cost_qc", "total_pnl_qc")
-    assert tuples(positions, "ticker", *shown) == [
-        ("AAA", 2, -5, 15, 300, 0),
-        ("BBB", 0, 1, 1, 4, 1),
-    ]
-    adjusted = splits.adjust_bars(bars.filter("symbol = 'AAA'"), found)
-    assert column(adjusted, "close", "bar_id") == [20] * 7
-    assert column(adjusted, "volume", "bar_id") == [600, 600, 300, 300, 300, 100, 100]
-
-
-def test_lots_are_matched_in_todays_shares(spark, tmp_path):
-    bars = [bar(on, close) for on, close in enumerate([120, 120, 30, 30, 31], start=1)]
-    ledger = [trade(1, "Buy", 10, 120, 2), trade(3, "Buy", 8, 30), trade(4, "Sell", 20, 30)]
-    ledger.append(trade(1, "Buy", None, None, None))
-    folder = write_snapshot(tmp_path, ledger=ledger, eod_prices=bars)
-    lots = accounts.split_adjusted_lots(spark, folder)
-    shown = ("method", "buy_seq", "remaining_quantity", "cost_qc", "unrealised_pnl_qc")
-    assert tuples(lots, *shown) == [
-        ("FIFO", 1, 20, 602, 18),
-        ("FIFO", 2, 8, 240, 8),
-        ("LIFO", 1, 28, 842, 26),
-    ]
-
-
-def test_adjusted_sample_prices_show_no_more_splits(spark, snapshot):
-    assert not accounts.share_splits(spark, snapshot).isEmpty()
-    adjusted = accounts.split_adjusted_prices(spark, snapshot)
-    bars = adjusted.withColumn("precedence", F.col("bar_id"))
-    assert bars.count() == Snapshot(spark, snapshot).bars.count()
-    assert splits.detect_splits(bars, bars.limit(0)).isEmpty()

@@ -87,9 +87,12 @@ def test_each_csv_file_may_have_its_own_layout(spark, tmp_path):
 
 
 @pytest.mark.parametrize("file_format", SHEET_FORMATS)
-def test_a_missing_column_is_named(spark, tmp_path, file_format):
-    land(frame(spark, "ledger_raw", [sheet_row()]).drop("price"), f"{tmp_path}/x", file_format)
-    with pytest.raises(ValueError, match="lacks the columns price"):
+def test_a_missing_column_is_named_even_after_a_good_file(spark, tmp_path, file_format):
+    sheet = frame(spark, "ledger_raw", [sheet_row()] * 9)
+    land(sheet, f"{tmp_path}/x", file_format)
+    land(sheet.limit(1).drop("price"), f"{tmp_path}/faulty", file_format)
+    (tmp_path / "x" / "second").write_bytes(next(tmp_path.glob("faulty/part-*")).read_bytes())
+    with pytest.raises(ValueError, match="second lacks the columns price"):
         read_sheet(spark, f"{tmp_path}/x", file_format)
 
 

@@ -10,12 +10,21 @@ from lotbook.operators.fx import FxRates
 from lotbook.operators.running_costs import running_costs, ticker_positions
 from lotbook.operators.securities import listed_ids
 from lotbook.operators.valuation import open_holdings
-from lotbook.plans.cost_table import cost_table
+from lotbook.plans.cost_table import CostTable
+from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.queries import streams
 from lotbook.queries.check_sql import check_sql
-from lotbook.sources.stores import QUARANTINE, PriceStore, ledger_table, master_table
+from lotbook.sources.stores import (
+    QUARANTINE,
+    PriceStore,
+    StoreLocations,
+    ledger_table,
+    master_table,
+)
 from lotbook.streaming import quotes, trades
+from lotbook.streaming.feed import stream_market_data
 from lotbook.streaming.runner import StreamRun, read_landed
+from lotbook.streaming.worksheets import stream_worksheet_files
 from tests.support.brute_force import awkward_ledger
 from tests.support.build import (
     SCHEMAS,
@@ -29,7 +38,7 @@ from tests.support.build import (
     tuples,
 )
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.faults import stop_at_commit
+from tests.support.faults import stop_at_commit, unreadable
 
 # A made-up answer of an overloaded service.
 BUSY = "Try again later"
@@ -75,7 +84,7 @@ def test_positions_absorb_back_dated_trades(spark, tmp_path, any_blocks):
     feed.deliver(rows[200:260] + rows[500:], crash=True)
     feed.deliver(rows[400:500])
     afresh = running_costs(frame(spark, "ledger", rows))
-    stored = cost_table(spark, f"{feed.location}/costs").read()
+    stored = CostTable(spark, f"{feed.location}/costs").read()
     # The last row of a block is marked too, and where blocks end depends on a sample.
     assert_same_rows(stored.drop("ends_quarter"), afresh.drop("ends_quarter"))
     assert_same_rows(trades.positions_table(spark, feed.location).read(), ticker_positions(afresh))
@@ -158,3 +167,66 @@ def test_late_responses_split_and_remove_outages(spark, tmp_path, any_blocks):
     assert outages() == [(day(201), 2, day(203)), (day(204), 3, None)]
     feed.deliver([payload(fetched=2), payload(fetched=5)])
     assert outages() == []
+
+
+def test_an_outage_goes_on_without_reading_the_months_in_which_it_began(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "chart_payloads", quotes.stream_feed_outages)
+    feed.deliver([payload(fetched=at, body=BUSY) for at in (1, 2, 4)] + [payload(fetched=3)])
+    with unreadable(tmp_path.glob("table/**/part=202407/*.parquet")):
+        feed.deliver([payload(fetched=50, body=BUSY), payload(fetched=90)])
+    outages = quotes.outages_table(spark, feed.location).read()
+    assert tuples(outages, "first_failed_at", "last_failed_at", "failures", "recovered_at") == [
+        (day(201), day(202), 2, day(203)),
+        (day(204), day(250), 2, day(290)),
+    ]
+
+
+def test_a_running_feed_loads_what_landed_before_a_tickers_first_trade(spark, tmp_path):
+    stores, landing = StoreLocations.under(str(tmp_path)), f"{tmp_path}/in"
+
+    def land(*rows):
+        frame(spark, "chart_payloads", rows).coalesce(1).write.mode("append").parquet(landing)
+
+    sync_ledger(frame(spark, "ledger_raw", [sheet_row()]), stores.ledger)
+    land(payload(), payload("NEW", "1d"), payload("NEW", closes={2: 7.0}), payload("NEVER"))
+    payloads = read_landed(spark, landing, SCHEMAS["chart_payloads"])
+    query = stream_market_data(payloads, StreamRun(f"{tmp_path}/progress", "1 second"), stores)
+    try:
+        query.processAllAvailable()
+        assert tuples(PriceStore(spark, stores.prices).bars(), "symbol") == [("AAA",)]
+        sync_ledger(frame(spark, "ledger_raw", [sheet_row(2, ticker="NEW")]), stores.ledger)
+        land(payload("NEW", fetched=2, closes={3: 8.0}, payload_id=9))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    bars = PriceStore(spark, stores.prices).bars()
+    assert tuples(bars, "symbol", "close") == [("AAA", 1), ("NEW", 7), ("NEW", 8)]
+    assert tuples(master_table(spark, stores.master).read(), "sec_id") == [("NEW",)]
+
+
+def test_plain_exports_load_in_name_order_and_a_faulty_one_waits_for_repair(spark, tmp_path):
+    landing, location = tmp_path / "my exports", f"{tmp_path}/ledger"
+
+    def export(name, *tickers, price="price"):
+        lines = [f"{ticker},1/2/2024 0:0:0,Buy,A,SGD,1,2,0\n" for ticker in tickers]
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        header = f"ticker,date,type,security_name,currency,quantity,{price},fees\n"
+        (landing / name).write_text("".join([header, *lines]))
+
+    def follow():
+        run = StreamRun(f"{tmp_path}/progress")
+        stream_worksheet_files(spark, str(landing), run, location).awaitTermination()
+        return tuples(ledger_table(spark, location).read(), "seq", "ticker")
+
+    export("day 2/b.csv", "C", "D", price="mistyped")
+    export("day 2/a.csv", "A", "C", "")
+    export("day 1.csv", "B", "A")
+    with pytest.raises(StreamingQueryException, match="b.csv lacks the columns price"):
+        follow()
+    assert not ledger_table(spark, location).version
+    export("day 2/b.csv", "C", "D")
+    with stop_at_commit(location, after=True), pytest.raises(StreamingQueryException):
+        follow()
+    assert follow() == list(enumerate("BACCD", 1))
+    [rejected] = ledger_table(spark, location).recorded(QUARANTINE).collect()
+    assert rejected.file.endswith("a.csv") and rejected.reject_reason == "missing_key"

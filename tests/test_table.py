@@ -91,6 +91,14 @@ def test_the_slower_of_two_writers_is_refused(spark, reopen):
     assert ids(reopen()) == [0]
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, reopen, monkeypatch):
+    monkeypatch.setattr("lotbook.sources.table.MERGE_FOLDERS", 2)
+    for number in range(5):
+        reopen().append(spark.range(number, number + 1))
+    assert ids(reopen()) == list(range(5))
+    assert len({path.rpartition("/")[0] for path in reopen().read().inputFiles()}) == 2
+
+
 def test_a_log_records_each_key_once(spark, reopen):
     for end in (2, 2, 3):
         reopen().record("seen", spark.range(end), ["id"])
