@@ -95,7 +95,9 @@ def encode(
             yield _one_row(words=vocabulary.byte_ids(rare), texts=rows)
 
     def assemble(text: Column) -> Column:
-        parts = F.transform(text["parts"], lambda p: F.coalesce(F.get("folded", p["word"]), p["ids"]))
+        parts = F.transform(
+            text["parts"], lambda part: F.coalesce(F.get("folded", part["word"]), part["ids"])
+        )
         return F.struct(text["id"].alias("doc_id"), F.flatten(parts).alias("ids"))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -131,7 +133,8 @@ def _dictionary(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Reco
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in splitter.blocks(batches, BLOCK_BYTES):
-            counted = pa.record_batch({"word": block.words, "uses": np.bincount(block.texts.values)})
+            uses = np.bincount(block.texts.values)
+            counted = pa.record_batch({"word": block.words, "uses": uses})
             is_short = pc.less_equal(pc.binary_length(block.words), DICTIONARY_WORD_BYTES)
             yield counted.filter(pc.and_not(is_short, pc.is_in(block.words, pieces)))
 
@@ -158,8 +161,8 @@ def _dictionary(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Reco
     own_ids = list_segments(np.arange(len(pieces), dtype=np.int32), np.arange(len(pieces) + 1))
     return pa.record_batch(
         {
-            name: pa.concat_arrays([first, *pc.list_flatten(frequent[name]).cast(first.type).chunks])
-            for name, first in (("word", pieces), ("ids", own_ids))
+            name: pa.concat_arrays([own, *pc.list_flatten(frequent[name]).cast(own.type).chunks])
+            for name, own in (("word", pieces), ("ids", own_ids))
         }
     )
 
@@ -282,7 +285,7 @@ def _merge_by_rank(word: Column, rank_of: _RankOf, pieces: int) -> Column:
         return _let(F.filter(merged, lambda id_: id_.isNotNull()), state)
 
     def repeat(start: Column, depth: int) -> Column:
-        """Up to 32 ** depth steps. A fold cannot stop early, but it can skip the folds within it."""
+        """Up to 32 ** depth steps. A fold cannot stop early, but can skip the folds within it."""
         if depth == 0:
             return step(start)
         return F.aggregate(

@@ -26,7 +26,7 @@ _TRIALS, _SCORES_AT_ONCE = 2000, 2**20
 
 @dataclass(frozen=True)
 class ProductCodes:
-    """Independent ``codes``, each of subcodes with ``words`` codewords, and the caps' ``height``."""
+    """Independent ``codes`` whose subcodes have ``words`` codewords, and the caps' ``height``."""
 
     words: int
     height: float
@@ -35,7 +35,7 @@ class ProductCodes:
 
     @classmethod
     def design(cls, vectors: int, cosine: float, recall: float, seed: int = 0) -> "ProductCodes":
-        """Size the codes for a corpus, and take enough to find a pair at ``cosine`` with ``recall``.
+        """Size the codes for a corpus, with enough to find a pair at ``cosine`` with ``recall``.
 
         How often one code finds such a pair is measured on simulated inner products.
         """

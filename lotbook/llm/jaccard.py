@@ -108,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class ShingleSets:
-    """The distinct shingles of several texts: all ``keys``, and each text's ``size`` and ``node``."""
+    """The distinct shingles of some texts: all ``keys``, and each text's ``size`` and ``node``."""
 
     def __init__(self, texts: pa.Array, width: int):
         words = Words(texts, lower=True)

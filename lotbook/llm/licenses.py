@@ -117,7 +117,8 @@ def _places(phrase: str, label: str) -> Column:
 
     def place(word: Column, at: Column) -> Column:
         is_there = (word == wanted[0]) & (F.slice("words", at + 1, len(wanted)) == F.lit(wanted))
-        return F.when(is_there, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+        found = F.struct(at.cast("long").alias("word"), F.lit(label).alias("label"))
+        return F.when(is_there, found)
 
     is_possible = F.forall(F.lit(wanted), lambda word: F.array_contains("words", word))
     return F.when(is_possible, F.array_compact(F.transform("words", place))).otherwise(F.array())
@@ -178,7 +179,8 @@ def _prefix_entries(
     """For each word of each template's prefix, the template's ``rarer`` words and the ``rest``."""
     entries = []
     for number, (template, words) in enumerate(zip(templates, sets)):
-        tokens, need = [word for word in order if word in words], math.ceil(containment * len(words))
+        tokens = [word for word in order if word in words]
+        need = math.ceil(containment * len(tokens))
         about = {"template": number, "label": template.label, "family": template.family}
         about |= {"stride": stride(template), "need": need}
         for at, token in enumerate(tokens[: len(tokens) - need + 1]):

@@ -79,7 +79,8 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     """
     unit = math.ceil(sequence_length / SIZE_CLASSES)
     capacity, length = sequence_length // unit, F.col("length")
-    size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / unit), F.lit(capacity)))
+    units = F.least(F.ceil(length / unit), F.lit(capacity))
+    size = F.when(length.between(1, sequence_length), units)
     pieces = pieces.drop("sequence_id", "offset")
     sized = materialize(pieces.select(size.alias("size"), F.struct("*").alias("piece")))
     demand = dict(sized.groupBy("size").count().collect())
@@ -99,7 +100,9 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     return placed.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
-def assemble_sequences(packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """Join the ``ids`` of packed pieces into sequences.
 
     Returns:

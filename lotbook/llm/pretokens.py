@@ -71,7 +71,7 @@ class Splitter:
         opens = at_edge.copy()
         opens[1:-1] |= kind[1:] != kind[:-1]
 
-        # The last white space before other text leaves its run. If it is a blank, it joins the text.
+        # The last white space before other text leaves its run. A blank then joins that text.
         last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~at_edge[1:-1])
         opens[last + 1] = data[last] != ord(" ")
         while (trailing := data[last] & 0xC0 == 0x80).any():

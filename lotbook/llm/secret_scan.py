@@ -72,19 +72,21 @@ FORMAT_RULES = (
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("google", r"\bAIza[\w-]{35}"),
     SecretRule("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("url_password", r"\b(?:https?|ftp|postgres(?:ql)?|mysql|redis)://[^\s:/@]+:[^\s/@]+@"),
+    SecretRule(
+        "url_password", r"\b(?:https?|ftp|postgres(?:ql)?|mysql|redis)://[^\s:/@]+:[^\s/@]+@"
+    ),
 )
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 _FINDINGS = "array<struct<version:long, start:int, end:int>>"
-_ARROW_FINDINGS = pa.list_(pa.struct({"version": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+_FINDING = pa.struct({"version": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 
 
 class BlobLedger:
     """What has been scanned so far, stored at ``location``. A stopped run leaves it unchanged.
 
     Its methods take rows with a ``text``; null counts as empty. Any other columns, such as a path
-    and a revision, pass through. Repeated rows are scanned once and reported as often as they occur.
+    and a revision, pass through. A repeated row is scanned once and reported each time.
     """
 
     def __init__(
@@ -103,7 +105,7 @@ class BlobLedger:
         return found.select("file.*", "secrets")
 
     def redact(self, files: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-        """Like :meth:`scan`, but put a placeholder in ``text`` for each run of secret characters."""
+        """Like :meth:`scan`, but replace each run of secret characters in ``text``."""
         text = _redacted(F.col("file.text"), F.col("secrets"), placeholder)
         redacted = F.col("file").withField("text", text).alias("file")
         return self._with_secrets(files).select(redacted).select("file.*")
@@ -168,7 +170,7 @@ def _scan(work: pa.RecordBatch, rules: Sequence[SecretRule]) -> pa.RecordBatch:
         for version in work["versions"][row].as_py():
             findings[row] += [(version, *span) for span in by_version[version].spans(text)]
     scanned = work.select(["blob", "versions"])
-    return scanned.append_column("findings", pa.array(findings, _ARROW_FINDINGS))
+    return scanned.append_column("findings", pa.array(findings, pa.list_(_FINDING)))
 
 
 def _redacted(text: Column, secrets: Column, placeholder: str) -> Column:

@@ -107,10 +107,11 @@ def write_archives(
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``records`` and ``bytes`` of each file that :func:`write_archives` committed."""
+    """The ``path``, ``records`` and ``bytes`` of each committed file of an archive."""
     location = Folder(spark, folder).uri
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{location}/manifest")
-    return manifest.select(F.concat(F.lit(f"{location}/"), "name").alias("path"), "records", "bytes")
+    path = F.concat(F.lit(f"{location}/"), "name").alias("path")
+    return manifest.select(path, "records", "bytes")
 
 
 def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
-from pyarrow.fs import FileSystem
+from lotbook.sources.filesystem import task_file_system
 
 MAX_HEADER_BYTES = 2**24
 RECORD_END = b"\r\n\r\n"
@@ -39,7 +39,7 @@ def write_files(
     Yields:
         The name, number of records and size of each finished file.
     """
-    files, path = _locate(folder)
+    files, path = task_file_system(folder)
     parts = iter(parts)
     while part := next(parts, None):
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -58,7 +58,7 @@ def read_file(uri: str, chunk_bytes: int) -> Iterator[tuple[dict[str, str], Chun
     A name that ends in ``.gz`` is decompressed. A record without payload has one empty chunk. A
     damaged or cut-off file raises ``ValueError``.
     """
-    files, path = _locate(uri)
+    files, path = task_file_system(uri)
     with io.BufferedReader(files.open_input_stream(path), 2**16) as stream:
         try:
             while line := stream.readline(MAX_HEADER_BYTES):
@@ -70,13 +70,6 @@ def read_file(uri: str, chunk_bytes: int) -> Iterator[tuple[dict[str, str], Chun
             raise ValueError(f"cannot read the archive {uri}: {error!r}") from error
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop has its own names for S3, and does not escape the characters of a path."""
-    root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)?(.*)", uri, re.DOTALL).groups("file:")
-    files, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root) + "/")
-    return files, base.rstrip("/") + path
-
-
 def _write_record(stream: BinaryIO, first: tuple, others: Iterator[tuple], level: int) -> None:
     head, data, expected = first
     member, digest = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS), hashlib.sha1()
@@ -93,7 +86,8 @@ def _write_record(stream: BinaryIO, first: tuple, others: Iterator[tuple], level
 
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str, str], Chunk]]:
-    text = re.sub(r"\r?\n[ \t]+", " ", _read_head(stream, MAX_HEADER_BYTES).decode(errors="replace"))
+    folded = _read_head(stream, MAX_HEADER_BYTES).decode(errors="replace")
+    text = re.sub(r"\r?\n[ \t]+", " ", folded)
     fields = (line.partition(":") for line in text.split("\n"))
     header = {name.lower(): value.strip(" \t\r") for name, colon, value in fields if colon}
     left = int(header["content-length"])

@@ -101,7 +101,7 @@ def cosine_links(vectors, threshold=0.9):
 
 def generic_secrets(text):
     """``(kind, start, end)`` of the findings of the three generic rules."""
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = (
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -131,4 +131,4 @@ def document_ids(text):
 def multilingual_encoding():
     lines = map(bytes.split, vocabulary_file(MULTILINGUAL_RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -51,7 +51,8 @@ def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not(length)
     own = set(zip(*codes.decode(units)))
 
     def share_found(cosine):
-        return len({row for row, _ in own & set(zip(*codes.decode(turned(units, cosine, rng))))}) / 500
+        theirs = set(zip(*codes.decode(turned(units, cosine, rng))))
+        return len({row for row, _ in own & theirs}) / len(units)
 
     assert share_found(0.9) >= 0.97
     assert share_found(0.1) <= 0.01

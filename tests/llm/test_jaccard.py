@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def tangled_corpus() -> list[str | None]:
-    """Copies, drifting chains, loose crowds and shared passages, many of them near the threshold."""
+    """Copies, drifting chains, loose crowds and shared passages, many near the threshold."""
     rng = random.Random(0)
 
     def edited(words, edits):

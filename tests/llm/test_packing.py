@@ -71,7 +71,7 @@ def test_sequences_hold_every_id_once(spark):
 
 
 def test_repeated_rows_get_places_of_their_own_and_bad_lengths_are_refused(spark):
-    pieces = spark.createDataFrame([(None, 4, "old")] * 4, "doc_id long, length long, offset string")
+    pieces = spark.createDataFrame([(None, 4, "old")] * 4, "id long, length long, offset string")
     places = pack_pieces(pieces, 8).select("sequence_id", "offset").collect()
     assert sorted(places) == [(0, 0), (0, 4), (1, 0), (1, 4)]
     with pytest.raises(ValueError, match="4 pieces"):

@@ -36,7 +36,8 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
         with pytest.raises(Stopped):
             corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
     cleaned = stop.call_args.args[1]
-    expected = {1: clean, 2: copied, 5: f"{one} ", 6: other, 7: f"{leaky} [REDACTED]", None: unnamed}
+    expected = {1: clean, 2: copied, None: unnamed}
+    expected |= {5: f"{one} ", 6: other, 7: f"{leaky} [REDACTED]"}
     assert cleaned.dtypes == docs.dtypes
     assert sorted(cleaned.select("text", "n_chars", "doc_id").collect()) == sorted(
         (text, len(text), doc_id) for doc_id, text in expected.items()

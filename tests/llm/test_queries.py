@@ -22,7 +22,7 @@ def corpus(snapshot, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     changes = {
         "documents": "if(doc_id % 97 = 0, NULL, text) AS text",
-        "pages": "CASE page_id % 9 WHEN 0 THEN repeat('é', 500) WHEN 1 THEN NULL ELSE html END AS html",
+        "pages": "[repeat('é', 500), NULL, html, html][1 + page_id % 4] AS html",
     }
     for table, change in changes.items():
         rows = duckdb.sql(f"SELECT * REPLACE ({change}) FROM '{snapshot}/{table}.parquet'")

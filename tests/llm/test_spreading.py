@@ -28,12 +28,14 @@ def test_tiles_are_small_and_hold_each_pair_with_a_guest_once(spark):
     def list_pairs(tile, reach):
         nodes = tile["node"].to_pylist()
         pairs = [sorted((node, other)) for node, n in zip(nodes, reach) for other in nodes[:n]]
-        return pa.table({"rows": [len(tile)], "pairs": pa.array([pairs], pa.list_(pa.list_(pa.int64())))})
+        listed = pa.array([pairs], pa.list_(pa.list_(pa.int64())))
+        return pa.table({"rows": [len(tile)], "pairs": listed})
 
     node = F.col("node")
     members = spark.range(104).toDF("node")
-    members = members.withColumns({"arena": F.floor(node / 100), "is_host": node < 60, "load": F.lit(1)})
-    tiles = compare_in_tiles(members, 10, list_pairs, "rows long, pairs array<array<long>>").collect()
+    roles = {"arena": F.floor(node / 100), "is_host": node < 60, "load": F.lit(1)}
+    schema = "rows long, pairs array<array<long>>"
+    tiles = compare_in_tiles(members.withColumns(roles), 10, list_pairs, schema).collect()
     expected = [[a, b] for a, b in combinations(range(104), 2) if b >= 60 and a // 100 == b // 100]
     assert sorted(pair for tile in tiles for pair in tile.pairs) == expected
     assert max(tile.rows for tile in tiles) < 40

@@ -80,7 +80,7 @@ def test_plain_archives_of_other_tools_are_read(tmp_path):
 # Archives that are damaged on purpose.
 @pytest.mark.parametrize(
     "content",
-    [gzip.compress(record(b"abc", 99)), gzip.compress(record(b"abc"))[:-20], gzip.compress(b"junk")],
+    [gzip.compress(record(b"ab", 99)), gzip.compress(record(b"ab"))[:-20], gzip.compress(b"junk")],
     ids=["short record", "short file", "no record"],
 )
 def test_damage_is_reported_with_the_file(tmp_path, content):
