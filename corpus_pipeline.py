@@ -1,6 +1,6 @@
 """Turn raw documents into packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the
 last return the columns of ``docs``, with ``n_chars`` counted anew where they edit texts. Null ids,
 repeated rows, extra columns and empty tables pass through every stage, as its operator describes.
 
@@ -58,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet for the next to read.
 
-    A run that is given the ``work_folder`` of an interrupted one resumes after its last whole stage.
+    Given the ``work_folder`` of an interrupted run, it resumes after that run's last whole stage.
     """
     work_folder = work_folder or scratch_folder(spark, "corpus")
     work, docs = Folder(spark, work_folder), read_table(spark, sf_dir, "documents")
