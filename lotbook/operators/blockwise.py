@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotbook.schemas import SHARES
-from lotbook.session import limit_arrow_batches_by_rows
+from lotbook.session import limit_arrow_batches
 
 BlockFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
@@ -36,7 +36,7 @@ def map_blocks(
     It receives a table of whole blocks, each in ``order``, and the index at which each block
     starts. It returns a table with at least the columns of ``schema``.
     """
-    limit_arrow_batches_by_rows(rows.sparkSession)
+    limit_arrow_batches(rows.sparkSession, None)
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 

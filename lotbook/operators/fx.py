@@ -72,8 +72,9 @@ class FxRates:
     def _spread_quotes(self) -> tuple[DataFrame, bool]:
         """The quotes with the ``days`` that each is copied to, and whether all copies are small."""
         last_day = F.least(F.date_sub("next_day", 1), F.date_add("day", SPREAD_DAYS - 1))
-        quotes = materialize(self.quotes.withColumn("days", calendar_days(F.col("day"), last_day)))
-        copies = quotes.agg(F.sum(F.size("days"))).first()[0] or 0
+        days = F.when(F.col("next_day").isNotNull(), calendar_days(F.col("day"), last_day))
+        quotes = materialize(self.quotes.withColumn("days", days))
+        copies = quotes.agg(F.sum(F.array_size("days"))).first()[0] or 0
         return quotes, copies * _DAILY_RATE_BYTES <= broadcast_limit(quotes.sparkSession)
 
     def _look_up(self, rows: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:

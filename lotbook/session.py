@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OWN_BATCH_BYTES = "spark.lotbook.lastArrowBatchBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,14 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def limit_arrow_batches_by_rows(spark: SparkSession) -> None:
-    """Lift the byte limit on Arrow batches, unless the user has set one.
+def limit_arrow_batches(spark: SparkSession, size: int | None) -> None:
+    """Limit the bytes in a batch that goes to Python, unless the user has set a limit.
 
-    To enforce it, Spark measures a batch after every row, which takes longer than sorting and
-    sending the row. The limit on rows per batch stays.
+    None lifts it, which suits narrow rows: Spark measures a batch after every row, and that takes
+    longer than sorting and sending the row. The limit on rows per batch stays.
     """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, str(2**31 - 1))
+    if spark.conf.get(ARROW_BATCH_BYTES, None) in (None, spark.conf.get(_OWN_BATCH_BYTES, None)):
+        for key in (_OWN_BATCH_BYTES, ARROW_BATCH_BYTES):
+            spark.conf.set(key, str(size or 2**31 - 1))
 
 
 def shared_folder(spark: SparkSession) -> str:
