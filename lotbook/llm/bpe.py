@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import flat_bytes, list_segments
 from lotbook.llm.pretokens import BLOCK_BYTES, WordBlock, word_splitter
-from lotbook.llm.texts import text_bytes
-from lotbook.session import materialize
+from lotbook.llm.texts import BATCH_BYTES, text_bytes
+from lotbook.session import limit_arrow_batches, materialize
 
 # Up to this many bytes, merging one pair per step is cheaper than ranking all pairs anew.
 SHORT_WORD_BYTES = 64
@@ -83,10 +83,12 @@ def encode(
         One row per input row, repeated rows and null ids included: ``doc_id`` and ``ids``, which
         is empty for a null or empty text.
     """
+    limit_arrow_batches(docs.sparkSession, BATCH_BYTES)
     splitter, texts = word_splitter(), docs.select("doc_id", text_bytes().alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(
         _dictionary(texts, vocabulary, dictionary_words)
     )
+    pa.default_memory_pool().release_unused()
 
     def look_up_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in splitter.blocks(batches, block_bytes):
@@ -133,7 +135,8 @@ def _dictionary(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Reco
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in splitter.blocks(batches, BLOCK_BYTES):
-            uses = np.bincount(block.texts.values)
+            uses = np.zeros(len(block.words), np.int64)
+            np.add.at(uses, block.texts.values.to_numpy(), 1)
             counted = pa.record_batch({"word": block.words, "uses": uses})
             is_short = pc.less_equal(pc.binary_length(block.words), DICTIONARY_WORD_BYTES)
             yield counted.filter(pc.and_not(is_short, pc.is_in(block.words, pieces)))
@@ -172,9 +175,12 @@ def _parts(block: WordBlock, dictionary: pa.RecordBatch) -> tuple[pa.Array, pa.L
 
     A part is either the ``ids`` of a run of known words, or the number of one rare ``word``.
     """
-    entries = pc.index_in(block.words, dictionary["word"])
-    is_rare, uses = np.asarray(entries.is_null()), block.texts.values.to_numpy()
-    known = dictionary["ids"].take(entries.take(uses))
+    # Searching this way round builds the hash table of the smaller side.
+    found = pc.index_in(dictionary["word"], block.words)
+    entries = np.full(len(block.words), -1, np.int32)
+    entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    is_rare, uses = entries < 0, block.texts.values.to_numpy()
+    known = dictionary["ids"].take(pa.array(entries, mask=is_rare).take(uses))
     rare_uses, text_edges = np.flatnonzero(is_rare[uses]), block.texts.offsets.to_numpy()
     cuts = np.unique(np.concatenate((text_edges, rare_uses, rare_uses + 1)))
     first_words = uses[cuts[:-1]]

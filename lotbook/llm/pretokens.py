@@ -17,7 +17,7 @@ import pyarrow as pa
 import tiktoken
 
 from lotbook.llm.arrays import binary_segments, edges_of, flat_bytes, list_segments, runs
-from lotbook.llm.texts import text_portions
+from lotbook.llm.texts import PORTION_BYTES, text_portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -53,14 +53,17 @@ class Splitter:
         """Regroup rows of ``doc_id`` and UTF-8 ``text`` into blocks of about the given size."""
         held, size = [], 0
         for batch in batches:
-            for part in text_portions(batch["text"], min(block_bytes, 2**20)):
-                held.append(batch[part])
-                size += held[-1].nbytes
+            for part in text_portions(batch["text"], min(block_bytes, PORTION_BYTES)):
+                words, counts = self.split(batch["text"][part])
+                # The ids are copied, because a slice would keep the whole batch alive.
+                doc_ids = pa.concat_arrays([batch["doc_id"][part]])
+                held.append((doc_ids, words.dictionary_encode(), counts))
+                size += batch[part].nbytes
                 if size >= block_bytes:
-                    yield self._block(held)
-                    held, size = [], 0
+                    yield _drain(held)
+                    size = 0
         if held:
-            yield self._block(held)
+            yield _drain(held)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and how many each text has."""
@@ -100,15 +103,20 @@ class Splitter:
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
         return self.kinds[np.searchsorted(self.firsts, points, "right") - 1]
 
-    def _block(self, parts: list[pa.RecordBatch]) -> WordBlock:
-        words, counts = zip(*(self.split(part["text"]) for part in parts))
-        encoded = pa.chunked_array(words).dictionary_encode().chunks
-        numbers = pa.chunked_array([chunk.indices for chunk in encoded], pa.int32())
-        return WordBlock(
-            pa.concat_arrays([part["doc_id"] for part in parts]),
-            encoded[-1].dictionary if encoded else words[0],
-            list_segments(numbers.combine_chunks(), edges_of(np.concatenate(counts))),
-        )
+
+def _drain(held: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]) -> WordBlock:
+    """Empty a list of separately encoded portions into one block, and give back their memory."""
+    merged = pa.concat_arrays([words.dictionary for _, words, _ in held]).dictionary_encode()
+    doc_ids = pa.concat_arrays([ids for ids, _, _ in held])
+    edges = edges_of(np.concatenate([counts for _, _, counts in held]))
+    numbers, renumbered, end = np.empty(edges[-1], np.int32), merged.indices.to_numpy(), edges[-1]
+    while held:
+        _, words, _ = held.pop()
+        renumbered, own = np.split(renumbered, [len(renumbered) - len(words.dictionary)])
+        numbers[end - len(words) : end] = own[words.indices.to_numpy()]
+        end -= len(words)
+    pa.default_memory_pool().release_unused()
+    return WordBlock(doc_ids, merged.dictionary, list_segments(numbers, edges))
 
 
 @cache

@@ -12,6 +12,8 @@ from lotbook.llm.arrays import edges_of, flat_bytes, mix, portions, ranges
 
 # Arrays with an entry per word take some thirty times the space of the text that they describe.
 PORTION_BYTES = 2**20
+# How much text Spark hands to Python at a time. Both sides hold it several times over.
+BATCH_BYTES = 2**22
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
