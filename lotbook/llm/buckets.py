@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import binary_segments, flat_bytes, mix, runs
 from lotbook.llm.texts import text_bytes, text_portions
-from lotbook.session import shuffle_partitions
+from lotbook.session import limit_arrow_batches, shuffle_partitions
 
 # How much text one bucket stands for. A task needs up to ten times as much memory.
 BUCKET_TEXT_BYTES, DEFAULT_BUCKET_TEXT_BYTES = "spark.lotbook.bucketTextBytes", 16 * 2**20
@@ -48,6 +48,8 @@ class Buckets:
         """Measure all texts, and look for hot keys among those of a sample."""
         spark = docs.sparkSession
         bucket_bytes = int(spark.conf.get(BUCKET_TEXT_BYTES, str(DEFAULT_BUCKET_TEXT_BYTES)))
+        # A batch may exceed its limit by one row, and should still make a single portion.
+        limit_arrow_batches(spark, bucket_bytes // 9)
         all_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         count = max(shuffle_partitions(spark), math.ceil(all_bytes / bucket_bytes))
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.text_statistics import STATISTICS, text_statistics
+from lotbook.llm.texts import BATCH_BYTES
 from lotbook.operators.skew import salted_join
-from lotbook.session import materialize
+from lotbook.session import limit_arrow_batches, materialize
 
 # A task sums at least this many rows, so that the sums it sends are smaller than what it reads.
 ROWS_PER_SUM = 20_000
@@ -71,6 +72,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A score depends on the ``text`` alone, with null read as empty. Rows may repeat or lack an id.
     """
+    limit_arrow_batches(docs.sparkSession, BATCH_BYTES)
     measured = materialize(docs.select("doc_id", text_statistics().alias("statistics")))
     return measured.select("doc_id", fit(measured, labels).probability().alias("score"))
 

@@ -21,8 +21,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from lotbook.llm.arrays import binary_segments, edges_of, flat_bytes, portions, ranges
 from lotbook.llm.cutting_stock import Pattern, plan_cuts
 from lotbook.llm.pretokens import BLOCK_BYTES, word_splitter
-from lotbook.llm.texts import text_bytes
-from lotbook.session import materialize, shuffle_partitions
+from lotbook.llm.texts import BATCH_BYTES, text_bytes
+from lotbook.session import limit_arrow_batches, materialize, shuffle_partitions
 
 # Lengths are rounded up to this many classes, which bounds the linear program and the plan.
 SIZE_CLASSES = 256
@@ -50,6 +50,7 @@ def cut_pieces(
         Per piece: ``doc_id``, its ``start`` and ``length`` in ids, ``doc_tokens``, and the ``ids``
         as unsigned 32-bit little-endian integers.
     """
+    limit_arrow_batches(docs.sparkSession, BATCH_BYTES)
     definition, splitter = Path(tokenizer_file).read_text(encoding="utf-8"), word_splitter()
     piece_bytes = _piece_bytes(Tokenizer.from_str(definition))
 

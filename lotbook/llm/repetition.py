@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import edges_of, is_repeated, mix
-from lotbook.llm.texts import RollingHash, Words, text_bytes, text_portions
+from lotbook.llm.texts import BATCH_BYTES, RollingHash, Words, text_bytes, text_portions
+from lotbook.session import limit_arrow_batches
 
 # Characters that markup and decoration are made of.
 SYMBOLS = b"#*$%&|<>"
@@ -52,11 +53,13 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
         ``kept``, then ``dup_line_share`` and a ``dup_<n>gram_share`` for each n of the rules.
         A share that equals its limit passes.
     """
+    limit_arrow_batches(docs.sparkSession, BATCH_BYTES)
     return docs.select("doc_id", _verdict(rules).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """The rows that :func:`repetition_report` keeps, with all their columns."""
+    limit_arrow_batches(docs.sparkSession, BATCH_BYTES)
     return docs.filter(_verdict(rules)["kept"])
 
 

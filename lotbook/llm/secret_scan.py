@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.llm.texts import text_bytes, text_or_empty
+from lotbook.llm.texts import BATCH_BYTES, text_bytes, text_or_empty
 from lotbook.operators.skew import fits_broadcast, lookup
-from lotbook.session import materialize
+from lotbook.session import limit_arrow_batches, materialize
 from lotbook.sources.table import Table
 
 
@@ -112,6 +112,7 @@ class BlobLedger:
 
     def record(self, files: DataFrame) -> None:
         """Scan the pairs of blob and rule version that are new, and add them to the ledger."""
+        limit_arrow_batches(files.sparkSession, BATCH_BYTES)
         blobs = files.select(_blob().alias("blob"), text_bytes().alias("content"))
         if self.table.version:
             unseen = materialize(self._unseen(blobs))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotbook.llm.texts import text_bytes
+from lotbook.llm.texts import BATCH_BYTES, text_bytes
 from lotbook.llm.warc_format import read_file, write_files
 from lotbook.operators.skew import lookup, salted_join
-from lotbook.session import materialize
+from lotbook.session import limit_arrow_batches, materialize
 from lotbook.sources.filesystem import Folder
 
 CHUNK_BYTES = 2**20
@@ -42,7 +42,7 @@ _MANIFEST_SCHEMA = "name string, records long, bytes long"
 _CHUNK_SCHEMA = "".join(f"{name} string, " for name in HEADER_COLUMNS) + (
     "chunk_no long, is_last boolean, data binary, bytes_so_far long, sha1_so_far string"
 )
-_BATCH_BYTES, _BATCH_ROWS = 2**23, 4096
+_BATCH_ROWS = 4096
 
 
 def write_archives(
@@ -60,6 +60,7 @@ def write_archives(
     response and the others revisit it; a null id counts as the smallest. Null html is empty, and a
     null url is ``about:blank``. A repeated row is written as often as it occurs, under one id.
     """
+    limit_arrow_batches(pages.sparkSession, BATCH_BYTES)
     url = F.regexp_replace(F.make_valid_utf8("url"), r"[\x00-\x20]", "%20")
     date = F.lit(f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     records = (
@@ -132,7 +133,7 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
             for header, chunk in read_file(path, chunk_bytes):
                 rows.append((*map(header.get, HEADER_COLUMNS.values()), *chunk))
                 size += len(chunk.data)
-                if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                if size >= BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                     yield as_batch(rows)
                     rows, size = [], 0
         if rows:
