@@ -5,7 +5,6 @@ row per destination bucket, holding each field of its records as a binary column
 the parcels, and NumPy sorts a bucket at a time.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from lotbook.llm.arrays import binary_segments, flat_bytes, mix, runs
 from lotbook.llm.texts import text_bytes, text_portions
 from lotbook.session import limit_arrow_batches, shuffle_partitions
 
-# How much text one bucket stands for. A task needs up to ten times as much memory.
+# About how much text one bucket stands for. A task needs up to ten times as much memory.
 BUCKET_TEXT_BYTES, DEFAULT_BUCKET_TEXT_BYTES = "spark.lotbook.bucketTextBytes", 16 * 2**20
 
 # The sample holds this much text per bucket, so a key that it shows HOT_SIGHTINGS times is as
@@ -51,7 +50,9 @@ class Buckets:
         # A batch may exceed its limit by one row, and should still make a single portion.
         limit_arrow_batches(spark, bucket_bytes // 9)
         all_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        count = max(shuffle_partitions(spark), math.ceil(all_bytes / bucket_bytes))
+        # Every partition gets the same number of buckets.
+        partitions = shuffle_partitions(spark)
+        count = partitions * max(1, round(all_bytes / bucket_bytes / partitions))
 
         def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
