@@ -80,8 +80,8 @@ def positions_by_account(
 
 
 def open_positions(positions: DataFrame) -> DataFrame:
-    """The positions that hold something, long or short."""
-    return positions.filter(F.col("quantity_signed") != 0)
+    """The positions that hold something, long or short, or an unknown quantity."""
+    return positions.filter(~F.col("quantity_signed").eqNullSafe(0))
 
 
 def open_holdings(ledger: DataFrame, as_of: date, keys: Sequence[str] = HOLDING) -> DataFrame:

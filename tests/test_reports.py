@@ -141,6 +141,7 @@ def test_holdings_are_unknown_from_an_uncountable_row_on(spark, tmp_path):
     assert column(QUERIES["running_quantity"](spark, folder), "cum_quantity") == [2, None, None]
     days = QUERIES["daily_position_values"](spark, folder)
     assert column(days, "quantity", "day") == [2, None, None]
+    assert tuples(QUERIES["open_positions"](spark, folder), "quantity_signed") == [(None,)]
     episodes = QUERIES["holding_episodes"](spark, folder)
     assert tuples(episodes, "episode", "trades", "peak_quantity") == [(1, 3, None)]
 
