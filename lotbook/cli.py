@@ -103,9 +103,11 @@ def _explain(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _follow_sheet(spark: SparkSession, options: Namespace) -> None:
-    """Keep appending new trades as worksheet exports land, each as a file or a subfolder."""
+    """Keep appending new trades as exports land: by default JSON lines, or CSV if they are bare."""
     run, ledger = StreamRun(options.progress, options.interval), options.stores.ledger
-    stream_worksheet_files(spark, options.sheet, run, ledger, options.format).awaitTermination()
+    file_format = options.format or ("csv" if options.bare else "json")
+    stream = stream_worksheet_files(spark, options.sheet, run, ledger, file_format, options.bare)
+    stream.awaitTermination()
 
 
 def _follow_prices(spark: SparkSession, options: Namespace) -> None:
@@ -122,7 +124,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _sheet(spark: SparkSession, options: Namespace) -> DataFrame:
     read = read_downloads if options.bare else read_sheet
-    return read(spark, options.sheet, options.format)
+    return read(spark, options.sheet, options.format or "csv")
 
 
 def _stored_ledger(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -134,7 +136,7 @@ _OPTIONS = {
     "--snapshot": {"required": True, "help": "folder with one Parquet table per dataset"},
     "--stores": {"required": True, "type": StoreLocations.under, "help": "folder of the stores"},
     "--sheet": {"required": True, "help": "folder of worksheet exports"},
-    "--format": {"choices": SHEET_FORMATS, "default": "csv", "help": "format of the exports"},
+    "--format": {"choices": SHEET_FORMATS, "help": "format of the exports"},
     "--bare": {"action": "store_true", "help": "the exports lack row_id and exported_at"},
     "--responses": {"required": True, "help": "folder of quote responses as JSON lines"},
     "--ids": {"nargs": "*", "default": [], "help": "ids to reload; all if none are given"},
@@ -156,7 +158,7 @@ _COMMANDS = {
     "close": (_close, "--sheet --format --bare --responses --stores --as-of --method --output"),
     "correct": (_correct, "--sheet --format --bare --stores --output"),
     "explain": (_explain, "--sheet --format --bare --responses --stores --since --as-of --output"),
-    "follow-sheet": (_follow_sheet, "--sheet --format --stores --progress --interval"),
+    "follow-sheet": (_follow_sheet, "--sheet --format --bare --stores --progress --interval"),
     "follow-prices": (_follow_prices, "--responses --stores --progress --interval"),
     "query": (_query, "name --snapshot --output"),
 }

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def land(rows: DataFrame, folder: str, file_format: str, subfolder: str | None =
     writer.format(file_format).options(**options).save(folder)
 
 
-def read_sheet(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def read_sheet(spark: SparkSession, paths: str | list[str], file_format: str) -> DataFrame:
     """Read worksheet exports with every cell as text, by column name.
 
     Extra columns are ignored, and each file may have its own column order.
@@ -50,7 +50,7 @@ def read_sheet(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     Raises:
         ValueError: If any file lacks a needed column. The message names that file.
     """
-    rows = _read_columns(spark, [folder], file_format, needed=_SHEET.names)
+    rows = _read_columns(spark, paths, file_format, needed=_SHEET.names)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in _SHEET))
 
 
@@ -59,11 +59,11 @@ def read_downloads(spark: SparkSession, folder: str, file_format: str) -> DataFr
 
     A file's modification time in UTC serves as ``exported_at``, and a row's place as ``row_id``.
     """
-    cells = read_cells(spark, [folder], file_format)
+    cells = read_cells(spark, folder, file_format)
     return number_rows(cells.withColumn("exported_at", F.col("modified_at")))
 
 
-def read_cells(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:
+def read_cells(spark: SparkSession, paths: str | list[str], file_format: str) -> DataFrame:
     """The cells of bare downloads, with their ``file``, its ``modified_at`` and their ``place``."""
     needed = [name for name in SHEET_CELLS.names if name != "account"]
     return _read_columns(spark, paths, file_format, needed).select(
@@ -100,12 +100,12 @@ def _read_json(spark: SparkSession, paths: str | list[str], schema: StructType)
 
 
 def _read_columns(
-    spark: SparkSession, paths: Sequence[str], file_format: str, needed: list[str]
+    spark: SparkSession, paths: str | list[str], file_format: str, needed: list[str]
 ) -> DataFrame:
     """The sheet's columns as text, the metadata of each row's ``_file``, and a rising ``_line``."""
     _check_format(file_format)
     read = _read_csv_sheets if file_format == "csv" else _read_json_sheets
-    return read(spark, list(paths), needed)
+    return read(spark, [paths] if isinstance(paths, str) else paths, needed)
 
 
 def _read_json_sheets(spark: SparkSession, paths: list[str], needed: list[str]) -> DataFrame:

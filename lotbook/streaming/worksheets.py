@@ -1,4 +1,4 @@
-"""A stream of plain worksheet exports, which carry neither row ids nor export times."""
+"""A stream of the files in which worksheet exports land."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from lotbook.functions.clock import utc_clock
 from lotbook.operators.skew import lookup
 from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.schemas import INT, LONG, TEXT, TIME, record
-from lotbook.sources.files import literal_path, number_rows, read_cells
+from lotbook.sources.files import literal_path, number_rows, read_cells, read_sheet
 from lotbook.sources.filesystem import Folder
 from lotbook.sources.table import Table
 from lotbook.streaming.runner import StreamRun, read_landed
@@ -24,13 +24,20 @@ def exports_table(spark: SparkSession, location: str) -> Table:
 
 
 def stream_worksheet_files(
-    spark: SparkSession, folder: str, run: StreamRun, location: str, file_format: str = "csv"
+    spark: SparkSession,
+    folder: str,
+    run: StreamRun,
+    location: str,
+    file_format: str = "csv",
+    bare: bool = True,
 ) -> StreamingQuery:
     """Keep appending unseen trades to the ledger as exports land in ``folder``.
 
-    An export is a file, or a subfolder of parts. Names order both, and they must land in that
-    order. Every file's columns are checked. If one lacks any, the stream stops with its name and
-    stores nothing of the batch, which it takes up again once the file has been repaired.
+    A ``bare`` export has neither ``row_id`` nor ``exported_at``. It is a file, or a subfolder of
+    parts. Names order both, and they must land in that order.
+
+    Every file's columns are checked. If one lacks any, the stream stops with its name and stores
+    nothing of the batch, which it takes up again once the file has been repaired.
     """
     root = f"{Folder(spark, folder).uri}/"
 
@@ -42,12 +49,14 @@ def stream_worksheet_files(
         # One row per export. Files are known by their escaped name, but opened by their plain one.
         landed = files.groupBy(export_of("file").alias("export"), export_of("path").alias("name"))
         exports = landed.agg(F.unix_micros(F.min("modificationTime"))).orderBy("name").collect()
-        if exports:
-            paths = [literal_path(root + export.name) for export in exports]
+        paths = [literal_path(root + export.name) for export in exports]
+        if paths and bare:
             cells = read_cells(files.sparkSession, paths, file_format)
             times = _register(exports_table(files.sparkSession, location), exports)
             timed = lookup(cells.withColumn("export", export_of("file")), times, ["export"])
             sync_ledger(number_rows(timed), location)
+        elif paths:
+            sync_ledger(read_sheet(files.sparkSession, paths, file_format), location)
 
     schema = StructType.fromDDL(_LISTING)
     listing = read_landed(spark, folder, schema, "binaryFile", recursiveFileLookup="true")

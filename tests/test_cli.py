@@ -54,6 +54,14 @@ def test_following_landed_files(spark, run, tmp_path):
     assert tuples(run("value --stores @/s --as-of 2024-01-31"), "market_value_qc") == [(20,)]
 
 
+def test_following_bare_csv_and_correcting_it(spark, run, tmp_path):
+    mistyped = frame(spark, "ledger_raw", [sheet_row(price="20")]).drop("row_id", "exported_at")
+    land(mistyped, f"{tmp_path}/plain", "csv")
+    places = ["--stores", f"{tmp_path}/s", "--progress", f"{tmp_path}/progress"]
+    main(["follow-sheet", "--bare", "--sheet", f"{tmp_path}/plain", *places])
+    assert tuples(run("correct --sheet @/sheet --stores @/s"), "price") == [(20,)]
+
+
 def test_valuing_a_store_that_does_not_exist_fails(run):
     with pytest.raises(FileNotFoundError, match="no table at"):
         run("value --stores @/mistyped --as-of 2024-01-04")
