@@ -111,10 +111,10 @@ def _follow_sheet(spark: SparkSession, options: Namespace) -> None:
 
 
 def _follow_prices(spark: SparkSession, options: Namespace) -> None:
-    """Keep the master and the daily bars current as responses land and new tickers are traded."""
+    """Keep the daily bars current as responses land and new tickers are traded."""
     payloads = read_landed(spark, options.responses, PAYLOADS, "json", mode="FAILFAST")
     run = StreamRun(options.progress, options.interval)
-    stream_market_data(payloads, run, options.stores).awaitTermination()
+    stream_market_data(payloads, run, options.stores, keep_master=options.master).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -144,6 +144,7 @@ _OPTIONS = {
     "--since": {"required": True, "type": date.fromisoformat, "help": "day of the last report"},
     "--method": {"choices": COST_METHODS, "default": WEIGHTED_AVERAGE, "help": "cost method"},
     "--open-only": {"action": "store_true", "help": "leave out closed positions"},
+    "--master": {"action": "store_true", "help": "keep the security master current too"},
     "--progress": {"required": True, "help": "shared folder for the stream's checkpoint"},
     "--interval": {"help": "time between batches, such as '1 minute'; without it, run dry once"},
     "--output": {"help": "new folder for the whole result as Parquet"},
@@ -159,7 +160,7 @@ _COMMANDS = {
     "correct": (_correct, "--sheet --format --bare --stores --output"),
     "explain": (_explain, "--sheet --format --bare --responses --stores --since --as-of --output"),
     "follow-sheet": (_follow_sheet, "--sheet --format --bare --stores --progress --interval"),
-    "follow-prices": (_follow_prices, "--responses --stores --progress --interval"),
+    "follow-prices": (_follow_prices, "--responses --stores --master --progress --interval"),
     "query": (_query, "name --snapshot --output"),
 }
 

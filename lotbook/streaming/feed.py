@@ -1,11 +1,13 @@
 """The market data feed as a stream that follows the ledger as it grows."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.conventions import SINGAPORE, Conventions
-from lotbook.operators.relational import stack
+from lotbook.operators.relational import no_rows, stack
 from lotbook.operators.responses import DAILY_RANGE, MASTER_RANGE, requested_by
 from lotbook.operators.securities import ticker_universe
 from lotbook.operators.skew import lookup, narrow_to
@@ -27,29 +29,40 @@ def stream_market_data(
     stores: StoreLocations,
     sheet: DataFrame | None = None,
     conventions: Conventions = SINGAPORE,
+    keep_master: bool = True,
 ) -> StreamingQuery:
     """Keep the master and the prices current for whichever tickers the ledger holds by now.
 
-    Responses for an id that nobody has traded wait beside the price store, and are loaded in the
-    first batch after its first trade. With a stream of ``sheet`` exports, a batch syncs the ledger
-    first. Without one, another job may write the ledger.
+    Responses for an id that nobody has traded wait beside the price store. They are loaded in the
+    first batch, or at the first restart, after its first trade. With a stream of ``sheet`` exports,
+    a batch syncs the ledger first. Without one, another job may write the ledger, and likewise the
+    master without ``keep_master``.
     """
     sources = {"response": payloads} if sheet is None else {"response": payloads, "row": sheet}
+    feed = partial(_feed, stores=stores, conventions=conventions, keep_master=keep_master)
+    if sheet is None and _followed_ids(payloads.sparkSession, stores).version:
+        feed(no_rows(payloads.sparkSession, PAYLOADS))
 
     def update(batch: DataFrame) -> None:
         landed = {name: batch.select(name).dropna().select(f"{name}.*") for name in sources}
         if sheet is not None:
             sync_ledger(landed["row"], stores.ledger)
-        _feed(materialize(landed["response"]), stores, conventions)
+        feed(materialize(landed["response"]))
 
     tagged = (rows.select(F.struct("*").alias(name)) for name, rows in sources.items())
     return run.start(stack(tagged), update)
 
 
-def _feed(payloads: DataFrame, stores: StoreLocations, conventions: Conventions) -> None:
+def _followed_ids(spark: SparkSession, stores: StoreLocations) -> Table:
+    return Table(spark, f"{stores.prices}/followed", record(requested_id=TEXT))
+
+
+def _feed(
+    payloads: DataFrame, stores: StoreLocations, conventions: Conventions, keep_master: bool
+) -> None:
     """An id counts as followed only once its waiting responses are in, so a stop loses none."""
     spark = payloads.sparkSession
-    followed = Table(spark, f"{stores.prices}/followed", record(requested_id=TEXT))
+    followed = _followed_ids(spark, stores)
     waiting = Table(spark, f"{stores.prices}/waiting", PAYLOADS, sort_by=_WAITING_ORDER)
     trades = ledger_table(spark, stores.ledger).require().read()
     seen = followed.properties.get("seq")
@@ -63,11 +76,12 @@ def _feed(payloads: DataFrame, stores: StoreLocations, conventions: Conventions)
     payloads = payloads.filter(F.col("requested_range").isin(MASTER_RANGE, DAILY_RANGE))
     released = requested_by(narrow_to(waiting.read(), new_ids, "requested_id"), new_ids)
     due = materialize(payloads.unionByName(released))
-    concurrently(
-        spark,
-        lambda: waiting.append(lookup(payloads, ids, ["requested_id"], "anti")),
-        lambda: update_securities(due, ids, stores.master, conventions),
-        lambda: ingest_daily_prices(due, ids, stores.prices, conventions, audit=False),
-    )
+    loads = [
+        partial(waiting.append, lookup(payloads, ids, ["requested_id"], "anti")),
+        partial(ingest_daily_prices, due, ids, stores.prices, conventions, audit=False),
+    ]
+    if keep_master:
+        loads.append(partial(update_securities, due, ids, stores.master, conventions))
+    concurrently(spark, *loads)
     followed.properties["seq"] = traded.agg(F.coalesce(F.max("seq"), F.lit(seen))).first()[0]
     followed.append(new_ids)

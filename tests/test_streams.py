@@ -188,7 +188,7 @@ def test_a_running_feed_loads_what_landed_before_a_tickers_first_trade(spark, tm
         frame(spark, "chart_payloads", rows).coalesce(1).write.mode("append").parquet(landing)
 
     sync_ledger(frame(spark, "ledger_raw", [sheet_row()]), stores.ledger)
-    land(payload(), payload("NEW", "1d"), payload("NEW", closes={2: 7.0}), payload("NEVER"))
+    land(payload(), payload("NEW", "1d"), payload("NEW", closes={2: 7.0}), payload("LAST"))
     payloads = read_landed(spark, landing, SCHEMAS["chart_payloads"])
     query = stream_market_data(payloads, StreamRun(f"{tmp_path}/progress", "1 second"), stores)
     try:
@@ -203,6 +203,10 @@ def test_a_running_feed_loads_what_landed_before_a_tickers_first_trade(spark, tm
     assert tuples(bars, "symbol", "close") == [("AAA", 1), ("NEW", 7), ("NEW", 8)]
     assert tuples(master_table(spark, stores.master).read(), "sec_id") == [("NEW",)]
 
+    sync_ledger(frame(spark, "ledger_raw", [sheet_row(3, ticker="LAST")]), stores.ledger)
+    stream_market_data(payloads, StreamRun(f"{tmp_path}/progress"), stores).awaitTermination()
+    assert ("LAST",) in tuples(PriceStore(spark, stores.prices).bars(), "symbol")
+
 
 def test_plain_exports_load_in_name_order_and_a_faulty_one_waits_for_repair(spark, tmp_path):
     landing, location = tmp_path / "my exports", f"{tmp_path}/ledger"
