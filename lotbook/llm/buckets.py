@@ -1,4 +1,4 @@
-"""Bring equal hashes together when a corpus yields about one hash per word.
+"""Bring equal hashes together when every row of a corpus yields hundreds of them.
 
 A Spark row per hash would cost several times the hash itself. Tasks therefore send *parcels*: one
 row per destination bucket, holding each field of its records as a binary column. Spark shuffles
@@ -19,6 +19,8 @@ from lotbook.session import limit_arrow_batches, shuffle_partitions
 
 # About how much text one bucket stands for. A task needs up to ten times as much memory.
 BUCKET_TEXT_BYTES, DEFAULT_BUCKET_TEXT_BYTES = "spark.lotbook.bucketTextBytes", 16 * 2**20
+# A text yields about one key per word. Keys from other sources are weighed at this rate.
+TEXT_BYTES_PER_KEY = 6
 
 # The sample holds this much text per bucket, so a key that it shows HOT_SIGHTINGS times is as
 # frequent as about one in a hundred words of a bucket.
@@ -45,22 +47,33 @@ class Buckets:
     @classmethod
     def plan(cls, docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> "Buckets":
         """Measure all texts, and look for hot keys among those of a sample."""
-        spark = docs.sparkSession
+
+        def keys_by_portion(texts: pa.Array) -> np.ndarray:
+            return np.concatenate([keys_of(texts[part]) for part in text_portions(texts)])
+
+        all_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        texts = docs.select(text_bytes())
+        return cls.for_keys(texts, keys_by_portion, all_bytes / TEXT_BYTES_PER_KEY)
+
+    @classmethod
+    def for_keys(
+        cls, values: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], all_keys: float
+    ) -> "Buckets":
+        """Like :meth:`plan`, for one column of any ``values`` that yield about ``all_keys``."""
+        spark, all_bytes = values.sparkSession, max(1, all_keys * TEXT_BYTES_PER_KEY)
         bucket_bytes = int(spark.conf.get(BUCKET_TEXT_BYTES, str(DEFAULT_BUCKET_TEXT_BYTES)))
         # A batch may exceed its limit by one row, and should still make a single portion.
         limit_arrow_batches(spark, bucket_bytes // 9)
-        all_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         # Every partition gets the same number of buckets.
         partitions = shuffle_partitions(spark)
         count = partitions * max(1, round(all_bytes / bucket_bytes / partitions))
 
         def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text_portions(batch[0]):
-                    yield pa.record_batch({"key": keys_of(batch[0][part]).view(np.int64)})
+                yield pa.record_batch({"key": keys_of(batch[0]).view(np.int64)})
 
-        sample = docs.sample(min(1.0, SAMPLE_BYTES_PER_BUCKET * count / all_bytes), seed=0)
-        sightings = sample.select(text_bytes()).mapInArrow(sample_keys, "key long").groupBy("key")
+        sample = values.sample(min(1.0, SAMPLE_BYTES_PER_BUCKET * count / all_bytes), seed=0)
+        sightings = sample.mapInArrow(sample_keys, "key long").groupBy("key")
         hottest = sightings.count().filter(F.col("count") >= HOT_SIGHTINGS).orderBy(F.desc("count"))
         hot = np.array([row.key for row in hottest.take(MAX_HOT_KEYS)], np.int64)
         return cls(count, bucket_bytes // 8, np.sort(hot.view(np.uint64)))

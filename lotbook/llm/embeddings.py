@@ -3,6 +3,8 @@
 Equal vectors are one *node*, named by a 64-bit hash. The nodes that pass a filter meet in the arena
 of the smallest of them. Near copies pass many of the same filters but enter few arenas, so they are
 shipped and compared only a few times, and a pair is counted in the first arena that it shares.
+
+A vector's filters take several times its own space. They are shuffled once and never stored.
 """
 
 from collections.abc import Iterator
@@ -13,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.arrays import edges_of, is_repeated, list_segments
-from lotbook.llm.cap_filters import ProductCodes
+from lotbook.llm.arrays import is_repeated, runs
+from lotbook.llm.buckets import Buckets, parcel_schema, per_bucket, unpack
+from lotbook.llm.cap_filters import FILTERS_PASSED, ProductCodes
 from lotbook.llm.components import smallest_reachable, stars, with_component
 from lotbook.llm.tiles import compare_in_tiles
-from lotbook.operators.skew import lookup, salted_join
+from lotbook.operators.skew import lookup
 from lotbook.session import materialize
 
 
@@ -43,16 +46,15 @@ def near_duplicate_vectors(
     is_finite = F.forall(numbers, lambda x: F.abs(x) < float("inf"))
     node = F.when(is_finite & F.exists(numbers, lambda x: x != 0), F.xxhash64(numbers))
     rows = embeddings.select("vec_id", node.alias("node"), numbers.alias("vector"))
-    distinct = (
+    points = materialize(
         rows.filter(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     codes = ProductCodes.design(embeddings.count(), threshold, recall, seed)
-    points = materialize(_with_filters(distinct, codes))
     verified = materialize(
         compare_in_tiles(
-            _arena_members(points),
+            _arena_members(points, codes),
             tile_vectors,
             lambda tile, reach: _verify(tile, reach, threshold),
             "node long, links long, root long",
@@ -75,40 +77,74 @@ def near_duplicate_vectors(
     )
 
 
-def _with_filters(points: DataFrame, codes: ProductCodes) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def decode_filters(vectors: pa.Array) -> pa.Array:
-        owners, filters = [], []
-        for rows, matrix, norms in _matrices(vectors):
-            passing, ids = codes.decode(matrix / norms[:, None])
-            owners.append(rows[passing])
-            filters.append(ids)
-        owners, filters = np.concatenate(owners), np.concatenate(filters)
-        edges = edges_of(np.bincount(owners, minlength=len(vectors)))
-        return list_segments(filters[np.argsort(owners)], edges)
-
-    return points.withColumn("filters", decode_filters("vector"))
-
-
-def _arena_members(points: DataFrame) -> DataFrame:
-    """Join on the filters, by ids alone. Vectors follow only for the nodes that meet another."""
-    passes = points.select("node", F.explode("filters").alias("filter"))
-    shared = (
-        passes.groupBy("filter")
-        .agg(F.min("node").alias("arena"), F.count("*").alias("nodes"))
-        .filter("nodes > 1")
-        .drop("nodes")
+def _arena_members(points: DataFrame, codes: ProductCodes) -> DataFrame:
+    """Each node that meets another, once per arena, with its vector and its ``earlier`` arenas."""
+    visits = materialize(_join_on_filters(points, codes))
+    # There is one founder per hot filter, and the buckets know only a bounded number of those.
+    founders = visits.filter("is_hot").groupBy("arena").agg(F.min("node").alias("founder"))
+    arenas = (
+        visits.join(F.broadcast(founders), "arena", "left")
+        .groupBy("node")
+        .agg(F.collect_set(F.coalesce("founder", "arena")).alias("arenas"))
     )
-    visits = salted_join(passes, shared, ["filter"], "inner").groupBy("node")
     return (
-        points.join(visits.agg(F.collect_set("arena").alias("arenas")), "node")
+        points.join(arenas, "node")
         .withColumn("arena", F.explode("arenas"))
         .withColumn("earlier", F.filter("arenas", lambda other: other < F.col("arena")))
         .withColumns({"is_host": F.lit(False), "load": F.lit(1)})
-        .drop("filters", "arenas")
+        .drop("arenas")
     )
 
 
+def _join_on_filters(points: DataFrame, codes: ProductCodes) -> DataFrame:
+    """Bring the nodes of each filter together, by ids alone, and return :func:`_name_arenas`."""
+    buckets = Buckets.for_keys(
+        points.select("vector"),
+        lambda vectors: _passed_filters(vectors, codes)[1],
+        points.count() * codes.codes * FILTERS_PASSED,
+    )
+
+    def post_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, filters = _passed_filters(batch["vector"], codes)
+            yield buckets.by_key(filters, batch["node"].to_numpy()[rows])
+
+    def name_arenas(bucket: pa.Table) -> pa.RecordBatch:
+        return _name_arenas(bucket, buckets)
+
+    passes = points.mapInArrow(post_filters, parcel_schema(["key", "owner"]))
+    return per_bucket(passes, name_arenas, "node long, arena long, is_hot boolean")
+
+
+def _passed_filters(vectors: pa.ListArray, codes: ProductCodes) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the id of every filter that a vector passes, in the order of the rows."""
+    owners, filters = [], []
+    for rows, matrix, norms in _matrices(vectors):
+        passing, ids = codes.decode(matrix / norms[:, None])
+        owners.append(rows[passing])
+        filters.append(ids)
+    owners, filters = np.concatenate(owners), np.concatenate(filters)
+    order = np.argsort(owners, kind="stable")
+    return owners[order], filters[order].view(np.uint64)
+
+
+def _name_arenas(passes: pa.Table, buckets: Buckets) -> pa.RecordBatch:
+    """The distinct arenas into which the shared filters of one bucket lead each node.
+
+    A hot filter lies in many buckets, so its own id stands in until its smallest node is known.
+    """
+    key = unpack(passes, "key", np.uint64)
+    shared = np.flatnonzero(is_repeated(key) | buckets.is_hot(key))
+    key, node = key[shared], unpack(passes, "owner", np.int64)[shared]
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    (starts, sizes), hot = runs(key), buckets.is_hot(key)
+    arena = np.where(hot, key.view(np.int64), np.repeat(node[starts], sizes))
+    order = np.lexsort((arena, node))
+    first = order[runs(node[order], arena[order])[0]]
+    return pa.record_batch({"node": node[first], "arena": arena[first], "is_hot": hot[first]})
+
+
 def _verify(tile: pa.Table, reach: np.ndarray, threshold: float) -> pa.Table:
     """For each linked node, the rows that it links with here and the smallest node it reaches."""
     count = len(tile)
