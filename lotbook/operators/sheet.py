@@ -65,15 +65,16 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
     this true when an export arrives in parts or is loaded twice.
     """
     key, typed = list(key), materialize(typed)
-    claims = accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim"))
-    known = _stored_with_keys(stored, claims.select(*key))
+    first_exports = accepted(typed).groupBy(*key).agg(F.min("exported_at").alias("claim"))
+    claims = materialize(first_exports.withColumn("is_open", F.lit(True)))
+    known = _stored_with_keys(stored, claims, key)
     all_have_origin = F.count("exported_at") == F.count("*")
     owners = known.groupBy(*key).agg(
         F.lit(True).alias("is_stored"), F.when(all_have_origin, F.min("exported_at")).alias("owner")
     )
     owner = F.when(F.col("is_stored"), F.col("owner")).otherwise(F.col("claim"))
     open_keys = join_null_safe(claims, owners, key, "left").select(
-        *key, owner.alias("exported_at"), F.lit(True).alias("is_open")
+        *key, owner.alias("exported_at"), "is_open"
     )
     loaded = known.select(*LOAD_ORDER, F.lit(True).alias("is_loaded")).dropna()
     outcome = (
@@ -81,7 +82,8 @@ def classify_rows(typed: DataFrame, stored: DataFrame, key: Sequence[str] = LOAD
         .when(F.col("is_open") & F.col("is_loaded").isNull(), INSERTED)
         .otherwise(SKIPPED)
     )
-    judged = lookup(typed, open_keys, [*key, "exported_at"]).join(loaded, list(LOAD_ORDER), "left")
+    claimed = lookup(typed, open_keys, [*key, "exported_at"], bound=claims)
+    judged = claimed.join(loaded, list(LOAD_ORDER), "left")
     return judged.select(*typed.columns, outcome.alias("outcome"))
 
 
@@ -135,7 +137,7 @@ def load_audit(classified: DataFrame, stored_rows: int) -> DataFrame:
     return grown.select(*counts.columns, stored_before.alias("stored_before"))
 
 
-def _stored_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The key and origin of the stored rows that have one of ``keys``."""
-    with_origin = stored.to(record(keys.schema, SHEET_ORIGIN, seq=LONG))
-    return materialize(lookup(with_origin, keys, keys.columns, "semi"))
+def _stored_with_keys(stored: DataFrame, claims: DataFrame, key: list[str]) -> DataFrame:
+    """The key and origin of the stored rows whose ``key`` is among the ``claims``."""
+    with_origin = stored.to(record(claims.select(*key).schema, SHEET_ORIGIN, seq=LONG))
+    return materialize(lookup(with_origin, claims, key, "semi"))

@@ -61,6 +61,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key. Null matches null.
 
@@ -73,9 +74,11 @@ def lookup(
         keys: The columns to match.
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         where: A further condition on a match.
+        bound: A materialized table known to be at least as large, whose size is taken instead.
     """
-    table = materialize(table)
-    if fits_broadcast(table):
+    if bound is None:
+        bound = table = materialize(table)
+    if fits_broadcast(bound):
         return join_null_safe(rows, F.broadcast(table), keys, how, where)
     return salted_join(rows, table, keys, how, where)
 

@@ -58,12 +58,15 @@ def sync_ledger(sheet: DataFrame, location: str, key: Sequence[str] = LOAD_KEY)
         audit = load_audit(classified, stored_rows)
         ledger.record(AUDIT, audit, audit.columns, "exported_at")
 
-    delta = ledger_delta(classified)
-    inserted, *_ = concurrently(ledger.spark, delta.count, quarantine, record_counts)
+    def stage_trades() -> tuple[int, dict]:
+        delta = ledger_delta(classified).withColumn("corrected_at", F.lit(None).cast(TIME))
+        count = delta.count()
+        return count, ledger.stage(number_trades(delta, last_seq)) if count else {}
+
+    (inserted, staged), *_ = concurrently(ledger.spark, stage_trades, quarantine, record_counts)
     if inserted or not ledger.version:
         ledger.properties["extent"] = (stored_rows + inserted, last_seq + inserted)
-        trades = number_trades(delta, last_seq)
-        ledger.append(trades.withColumn("corrected_at", F.lit(None).cast(TIME)))
+        ledger.append_staged(staged)
     return ledger
 
 

@@ -132,7 +132,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all or none."""
-        folders, generation = _joined(self._folders, self._write(rows, 1)), 1
+        self.append_staged(self.stage(rows))
+
+    def stage(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write ``rows`` for :meth:`append_staged`. Until then no reader sees them."""
+        return self._write(rows, 1)
+
+    def append_staged(self, staged: Mapping[str, list[str]]) -> None:
+        """Add the rows that :meth:`stage` has written, all or none."""
+        folders, generation = _joined(self._folders, staged), 1
         while True:
             young = {
                 label: [path for path in paths if path.startswith(f"{_DATA}{generation}-")]

@@ -84,6 +84,15 @@ def test_sync_appends_each_new_key_from_its_first_good_export(data):
     assert quarantined == [(4, "bad_number", "1,5")]
 
 
+@pytest.mark.parametrize("log", [QUARANTINE, AUDIT])
+def test_trades_stay_unseen_until_both_logs_are_written(spark, tmp_path, log):
+    sheet = frame(spark, "ledger_raw", [sheet_row(), sheet_row(date="no date")])
+    with stop_at_commit(f"{tmp_path}/{log}"), pytest.raises(Stopped):
+        sync_ledger(sheet, str(tmp_path))
+    assert ledger_table(spark, str(tmp_path)).read().isEmpty()
+    assert sync_ledger(sheet, str(tmp_path)).read().count() == 1
+
+
 def test_a_wider_key_lets_later_fills_in(spark, tmp_path):
     rows = [sheet_row(1), sheet_row(2), sheet_row(2, quantity=None), sheet_row(3, quantity=None)]
     for count in (3, 4):
