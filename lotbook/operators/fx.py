@@ -52,7 +52,7 @@ class FxRates:
         """Read the quotes from the bars now rather than at their first use, and return them."""
         return self._spread_quotes[0]
 
-    def attach(self, rows: DataFrame, day: Column) -> DataFrame:
+    def attach(self, rows: DataFrame, day: Column | date) -> DataFrame:
         """Add ``to_sgd``, the rate of each row's ``currency`` on ``day``, and its ``rate_day``.
 
         The rate is null for a currency without a pair, and before the pair's first quote.
@@ -77,8 +77,29 @@ class FxRates:
         copies = quotes.agg(F.sum(F.array_size("days"))).first()[0] or 0
         return quotes, copies * _DAILY_RATE_BYTES <= broadcast_limit(quotes.sparkSession)
 
-    def _look_up(self, rows: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:
-        """Add the home-currency quote in force as a struct of ``rate`` and ``day``.
+    def _look_up(
+        self, rows: DataFrame, currency: Column, day: Column | date, name: str
+    ) -> DataFrame:
+        """Add the home-currency quote in force as a struct of ``rate`` and ``day``."""
+        join = self._join_one_day if isinstance(day, date) else self._join_own_days
+        at_par = F.struct(F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("day"))
+        rated, quote = join(rows, currency, F.lit(day))
+        in_force = F.when(currency == self.conventions.home_currency, at_par).otherwise(quote)
+        return rated.select(*rows.columns, in_force.alias(name))
+
+    def _join_one_day(
+        self, rows: DataFrame, currency: Column, day: Column
+    ) -> tuple[DataFrame, Column]:
+        """The rows and their quote on a fixed day, when each configured pair has at most one."""
+        quotes = self.load().filter(_covers(F.col("day"), F.col("next_day"), day))
+        table = quotes.select("base", F.struct("rate", "day")).toDF("_fx_base", "_fx_quote")
+        rated = rows.join(F.broadcast(table), currency == F.col("_fx_base"), "left")
+        return rated, F.col("_fx_quote")
+
+    def _join_own_days(
+        self, rows: DataFrame, currency: Column, day: Column
+    ) -> tuple[DataFrame, Column]:
+        """The rows and their quote, each on its own day.
 
         Copying each quote to the days until the next turns the as-of join into an equi-join. Only
         a row that finds no copy is compared with the few quotes that last longer, like the newest.
@@ -99,13 +120,13 @@ class FxRates:
         keyed = rows.withColumns({"_fx_base": currency, "_fx_day": day})
         by_day = join(keyed, daily, ["_fx_base", "_fx_day"])
         unrated = by_day.withColumn("_fx_base", F.when(F.col("_fx_daily").isNull(), currency))
-        covers = (day >= F.col("_fx_lasting.day")) & ~(day >= F.col("_fx_end")).eqNullSafe(True)
-        at_par = F.struct(F.lit(1.0).alias("rate"), F.lit(None).cast("date").alias("day"))
-        in_force = F.coalesce(
-            F.when(currency == self.conventions.home_currency, at_par), "_fx_daily", "_fx_lasting"
-        )
-        rated = join(unrated, lasting, ["_fx_base"], covers)
-        return rated.select(*rows.columns, in_force.alias(name))
+        covers = _covers(F.col("_fx_lasting.day"), F.col("_fx_end"), day)
+        return join(unrated, lasting, ["_fx_base"], covers), F.coalesce("_fx_daily", "_fx_lasting")
+
+
+def _covers(quoted: Column, next_quoted: Column, day: Column) -> Column:
+    """Whether a quote is in force on ``day``. The newest has no next one, and lasts for ever."""
+    return (day >= quoted) & ~(day >= next_quoted).eqNullSafe(True)
 
 
 def rate_trades(ledger: DataFrame, rates: FxRates) -> DataFrame:

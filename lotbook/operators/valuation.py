@@ -149,7 +149,7 @@ def _priced(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _marked(holdings: DataFrame, prices: DataFrame, rates: FxRates, as_of: date) -> DataFrame:
-    priced = rates.attach(_priced(holdings, prices), F.lit(as_of))
+    priced = rates.attach(_priced(holdings, prices), as_of)
     quantity = F.col("quantity_signed").cast("double")
     values = market_values(quantity, F.col("latest_px"), F.col("to_sgd"))
     return priced.withColumns({"quantity_signed": quantity, **values}).select(
