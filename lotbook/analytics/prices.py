@@ -39,19 +39,36 @@ def daily_returns(bars: DataFrame, rates: FxRates) -> DataFrame:
 
 def rolling_price_statistics(bars: DataFrame) -> DataFrame:
     """The 20-bar mean and annualised volatility, and the 52-week high and low."""
-    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("day"))
-    last_20, last_year = by_day.rowsBetween(-19, 0), by_day.rangeBetween(-363, 0)
-    row = F.row_number().over(by_day)
+    last_20, row = _by_day().rowsBetween(-19, 0), F.row_number().over(_by_day())
     volatility = F.stddev_samp("return_qc").over(last_20) * math.sqrt(TRADING_DAYS_PER_YEAR)
-    return own_returns(bars).select(
+    recent = own_returns(bars).select(
         *SERIES,
         "day",
         "close",
         F.when(row >= 20, F.avg("close").over(last_20)).alias("mean_close_20"),
         F.when(row > 20, volatility).alias("volatility_20"),
-        F.max("close").over(last_year).alias("high_52w"),
-        F.min("close").over(last_year).alias("low_52w"),
     )
+    return trailing_range(recent, 52 * 7).withColumnsRenamed({"high": "high_52w", "low": "low_52w"})
+
+
+def trailing_range(closes: DataFrame, days: int) -> DataFrame:
+    """Add the ``high`` and ``low`` close of the ``days`` that end on each row's day.
+
+    Spark would scan a sliding frame anew for every row. But if the calendar is cut into periods of
+    the frame's length, each frame is the tail of one period and the head of the next (van Herk,
+    1992). So every close is copied into the next period, and two running windows do the rest.
+    """
+    number, is_copy = F.unix_date("day"), F.col("_is_copy")
+    period = Window.partitionBy(*SERIES, F.floor(number / days) + is_copy.cast("int"))
+    tail = so_far(period.orderBy(F.pmod(number, days).desc(), is_copy))
+    head, copied = so_far(period.orderBy("day")), F.when(is_copy, F.col("close"))
+    of_tail = {"high": F.max(copied).over(tail), "low": F.min(copied).over(tail)}
+    of_frame = {
+        "high": F.greatest("high", F.max("close").over(head)),
+        "low": F.least("low", F.min("close").over(head)),
+    }
+    doubled = closes.withColumn("_is_copy", F.explode(F.lit([False, True])))
+    return doubled.withColumns(of_tail).filter(~is_copy).withColumns(of_frame).drop("_is_copy")
 
 
 def daily_quotes(bars: DataFrame) -> DataFrame:

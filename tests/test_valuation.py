@@ -3,9 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from lotbook.analytics.gains import pnl_by_cost_method
 from lotbook.analytics.performance import month_end_positions
+from lotbook.analytics.prices import trailing_range
 from lotbook.conventions import Conventions
 from lotbook.operators.bars import latest_prices, lookback_bars
 from lotbook.operators.cost_basis import COST_METHODS
@@ -156,6 +159,22 @@ def test_latest_price_is_the_newest_days_last_bar_even_if_null(spark):
     assert tuples(latest_prices(bars, AS_OF), "latest_px_date", "latest_px") == [(day(3), None)]
 
 
+@pytest.mark.parametrize("days", [1, 7, 364])
+def test_trailing_range_equals_a_sliding_frame(spark, days):
+    number = (F.col("id") / 2 - 500).cast("int")
+    closes = (
+        spark.range(2000)
+        .select((F.col("id") % 2).alias("symbol"), F.date_from_unix_date(number).alias("day"))
+        .distinct()
+        .withColumns({"currency": F.lit("USD"), "close": F.hash("symbol", "day") / 1000})
+        .filter(F.hash("close") % 3 != 0)
+    )
+    sliding = Window.partitionBy("symbol").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    expected = {"high": F.max("close").over(sliding), "low": F.min("close").over(sliding)}
+    found = trailing_range(closes, days)
+    assert sorted(found.collect()) == sorted(closes.withColumns(expected).collect())
+
+
 def test_malformed_lookback_is_refused(bars):
     with pytest.raises(ValueError, match="look-back"):
         lookback_bars(bars, "0d", AS_OF)
