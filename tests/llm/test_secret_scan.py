@@ -1,9 +1,13 @@
 """The ledger scans each content once per rule version. All credentials here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from lotbook.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, BlobLedger, SecretRule
+from lotbook.operators.skew import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
+from lotbook.session import materialize
 from tests.llm.brute_force import generic_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support.faults import Stopped, stop_at_commit
@@ -34,6 +38,18 @@ def test_findings_equal_a_plain_search_and_reach_every_copy(spark, tmp_path, any
     assert scanned_pairs(ledger) == 3 * len({text or "" for text in texts})
 
 
+def test_findings_too_many_to_broadcast_are_joined_without_the_texts(
+    spark, tmp_path, settings, capsys
+):
+    no_broadcasts = {MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings({**no_broadcasts, MIN_BLOCK_ROWS: "20"})
+    docs = materialize(documents(spark, [HEX] * 60 + ["clean"]).select("doc_id", "text"))
+    BlobLedger(spark, str(tmp_path)).scan(docs).select("doc_id", "secrets").explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "_salt#" in shuffled
+    assert "text#" not in shuffled and "file#" not in shuffled
+
+
 def test_only_new_contents_and_changed_rules_are_scanned(spark, tmp_path):
     pin, longer_pin = SecretRule("pin", r"pin \d{4}"), SecretRule("pin", r"pin \d{6}")
     history = ["pin 1234", "pin 123456", "pin 1234", HEX]
