@@ -7,6 +7,7 @@ shipped and compared only a few times, and a pair is counted in the first arena
 A vector's filters take several times its own space. They are shuffled once and never stored.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,10 @@ from lotbook.llm.tiles import compare_in_tiles
 from lotbook.operators.skew import lookup
 from lotbook.session import materialize
 
+# Most arenas hold a single pair. They are merged by their ids until they average this many members,
+# which one matrix product compares in little more time than a pair.
+ARENA_MEMBERS = 64
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -82,13 +87,15 @@ def _arena_members(points: DataFrame, codes: ProductCodes) -> DataFrame:
     visits = materialize(_join_on_filters(points, codes))
     # There is one founder per hot filter, and the buckets know only a bounded number of those.
     founders = visits.filter("is_hot").groupBy("arena").agg(F.min("node").alias("founder"))
-    arenas = (
+    arenas = materialize(
         visits.join(F.broadcast(founders), "arena", "left")
         .groupBy("node")
         .agg(F.collect_set(F.coalesce("founder", "arena")).alias("arenas"))
     )
+    count = math.ceil((arenas.agg(F.sum(F.size("arenas"))).first()[0] or 1) / ARENA_MEMBERS)
+    merged = F.array_distinct(F.transform("arenas", lambda arena: F.pmod(arena, count)))
     return (
-        points.join(arenas, "node")
+        points.join(arenas.withColumn("arenas", merged), "node")
         .withColumn("arena", F.explode("arenas"))
         .withColumn("earlier", F.filter("arenas", lambda other: other < F.col("arena")))
         .withColumns({"is_host": F.lit(False), "load": F.lit(1)})
