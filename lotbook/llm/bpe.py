@@ -24,13 +24,17 @@ from lotbook.llm.pretokens import BLOCK_BYTES, WordBlock, word_splitter
 from lotbook.llm.texts import BATCH_BYTES, text_bytes
 from lotbook.session import limit_arrow_batches, materialize
 
-# Up to this many bytes, merging one pair per step is cheaper than ranking all pairs anew.
+# Up to this many bytes, merging one pair per step is cheaper than ranking all pairs anew. It takes
+# one bit of a long for each pair, so it cannot go further.
 SHORT_WORD_BYTES = 64
 # Longer words stay out of the dictionary, so that its number of words bounds its size.
 DICTIONARY_WORD_BYTES = 24
 
 _WORDS_PER_TASK = 2**15
 _TO_THE_END = 2**30
+# A bid is an int with a rank above these bits and the number of a seam within them.
+_SEAM_BITS = 7
+_NO_RANK = 2 ** (31 - _SEAM_BITS) - 1
 _RankOf = Callable[[Column, Column], Column]
 
 
@@ -195,8 +199,8 @@ def _one_row(**columns: pa.Array) -> pa.RecordBatch:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once, however often ``body`` uses it. An empty fold copies nothing."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def _fold_words(words: str, vocabulary: Vocabulary) -> Column:
@@ -236,36 +240,57 @@ def _pair_ranks(ids: Column, rank_of: _RankOf) -> Column:
 
 
 def _merge_singly(word: Column, rank_of: _RankOf) -> Column:
-    """Merge the leftmost best pair in each step, and rank only the two pairs that this forms."""
+    """Merge the leftmost best pair in each step, and rank only the two pairs that this forms.
+
+    A pair *bids* its rank followed by its *seam*, the place between two bytes at which it meets.
+    So the lowest bid is the pair to merge, and its index is its seam less the seams ``closed``
+    before it. Searching for it with ``array_position`` would cost as much as the rest of the step.
+    """
     # An id at either end that merges with nothing gives every pair two neighbours.
     fence = F.array(F.lit(-1))
 
-    def state(ids: Column, ranks: Column) -> Column:
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+    def state(ids: Column, bids: Column, closed: Column) -> Column:
+        return F.struct(ids.alias("ids"), bids.alias("bids"), closed.alias("closed"))
+
+    def bid(rank: Column, seam: Column) -> Column:
+        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), _SEAM_BITS).bitwiseOR(seam)
 
-    def merge_at(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
-        formed = F.array(rank_of(F.get(ids, at - 2), best), rank_of(best, F.get(ids, at + 1)))
+    def seam_of(offer: Column) -> Column:
+        return offer.bitwiseAND(2**_SEAM_BITS - 1)
+
+    def merge_at(now: Column, best: Column, at: Column) -> Column:
+        ids, bids, piece = now["ids"], now["bids"], F.shiftright(best, _SEAM_BITS)
+        formed = F.array(
+            bid(rank_of(ids[at - 1], piece), seam_of(bids[at - 1])),
+            bid(rank_of(piece, ids[at + 2]), seam_of(bids[at + 1])),
+        )
         return state(
-            F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, _TO_THE_END)),
-            F.concat(F.slice(ranks, 1, at - 2), formed, F.slice(ranks, at + 2, _TO_THE_END)),
+            F.concat(F.slice(ids, 1, at), F.array(piece), F.slice(ids, at + 3, _TO_THE_END)),
+            F.concat(F.slice(bids, 1, at - 1), formed, F.slice(bids, at + 3, _TO_THE_END)),
+            now["closed"].bitwiseOR(_shifted(F.lit(1).cast("long"), seam_of(best))),
         )
 
     def step(now: Column, _: Column) -> Column:
-        ids, ranks = now["ids"], now["ranks"]
-
         def merge_best(best: Column) -> Column:
-            place = F.array_position(ranks, best).cast("int")
-            merged = _let(place, lambda at: merge_at(ids, ranks, best, at))
-            return F.when(best.isNull(), now).otherwise(merged)
+            index = seam_of(best) - F.bit_count(_shifted(now["closed"], 64 - seam_of(best)))
+            merged = _let(index, lambda at: merge_at(now, best, at))
+            return F.when(best >= _NO_RANK << _SEAM_BITS, now).otherwise(merged)
+
+        return _let(F.array_min(now["bids"]), merge_best)
 
-        return _let(F.array_min(ranks), merge_best)
+    def unmerged(ids: Column) -> Column:
+        return state(ids, F.transform(_pair_ranks(ids, rank_of), bid), F.lit(0).cast("long"))
 
-    start = _let(F.concat(fence, word, fence), lambda ids: state(ids, _pair_ranks(ids, rank_of)))
+    start = _let(F.concat(fence, word, fence), unmerged)
     return F.aggregate(
         word, start, step, lambda end: F.slice(end["ids"], 2, F.size(end["ids"]) - 2)
     )
 
 
+def _shifted(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", bits, places)
+
+
 def _merge_by_rank(word: Column, rank_of: _RankOf, pieces: int) -> Column:
     """Merge all pairs of the best rank in each step, so that no rank takes a second step."""
 

@@ -49,6 +49,8 @@ def test_ties_runs_and_pieces_that_no_merge_reaches(spark):
     toy = tiktoken.Encoding("toy", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
     texts = ["bbb", "bbbb", *("".join(rng.choices("aab", k=length)) for length in range(150))]
+    # In a run of one letter all pairs tie, up to the last seam of the longest short word.
+    texts += ["a" * (bpe.SHORT_WORD_BYTES + extra) for extra in (-1, 0, 1)]
     # The dictionary has room for the words that occur three times, but not for those seen twice.
     texts += texts[:30] + texts[:12]
     assert_round_trip(spark, texts, bpe.Vocabulary(pieces), toy, dictionary_words=12)
