@@ -36,7 +36,8 @@ class Periods:
 
     def among(self, rows: DataFrame) -> set[str]:
         """The periods in which some rows fall."""
-        return set(rows.agg(F.collect_set(self.label)).first()[0])
+        months = rows.select(month_number(self.time)).distinct().collect()
+        return {self.label_of(month) for (month,) in months}
 
     def select(self, labels: Collection[str]) -> Column:
         """Whether a row is in one of the periods, stated as plain ranges of its time."""

@@ -55,7 +55,9 @@ def rated_histories(
     """The ledger's rows, cut into blocks and given their rate, and the timeline that cut them."""
     plan = partial(Timeline.plan, ledger, keys, TRADE_ORDER)
     timeline, _ = concurrently(ledger.sparkSession, plan, rates.load)
-    return rate_trades(timeline.cut(ledger), rates).drop("rate_day"), timeline
+    # Whole histories are shuffled only once, so they travel without their rate and get it after.
+    blocks = timeline.cut(ledger) if timeline.is_split else ledger.repartition(*keys)
+    return rate_trades(blocks, rates).drop("rate_day"), timeline
 
 
 def with_cost(rated: DataFrame, timeline: Timeline, method: str) -> DataFrame:

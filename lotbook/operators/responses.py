@@ -13,6 +13,7 @@ from lotbook.operators.bars import BAR_COLUMNS, metadata_columns
 from lotbook.operators.relational import latest_per
 from lotbook.operators.skew import lookup
 from lotbook.schemas import CHART_BODY, LONG, QUOTE, TEXT, record
+from lotbook.session import spread
 
 # The ranges that the feed requests: for the master, the daily load and a full history.
 MASTER_RANGE, DAILY_RANGE, HISTORY_RANGE = "1d", "5d", "30y"
@@ -60,7 +61,8 @@ def decode_responses(
     framed = F.concat(F.lit('{"parts":['), "body", ending)
     # The generator keeps later filters from repeating the parse.
     parts = F.inline_outer(F.array(F.from_json(framed, _FRAMED_BODY, _STRICT_JSON)))
-    parsed = payloads.withColumn("marker", F.xxhash64("body")).select(*ENVELOPE, "marker", parts)
+    marked = spread(payloads).withColumn("marker", F.xxhash64("body"))
+    parsed = marked.select(*ENVELOPE, "marker", parts)
     body = F.get("parts", 0)
     is_one_object = (
         F.col("malformed").isNull()

@@ -24,7 +24,7 @@ from lotbook.operators.sheet import (
 from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running, sort_and_number
 from lotbook.schemas import TIME, TRADE
-from lotbook.session import concurrently, materialize
+from lotbook.session import concurrently, materialize, spread
 from lotbook.sources.stores import AUDIT, QUARANTINE, ledger_table
 from lotbook.sources.table import Table
 
@@ -41,7 +41,7 @@ def sync_ledger(sheet: DataFrame, location: str, key: Sequence[str] = LOAD_KEY)
     are committed last and at once, so the job can be stopped anywhere and run again.
     """
     ledger = ledger_table(sheet.sparkSession, location)
-    typed = materialize(type_sheet(sheet))
+    typed = materialize(type_sheet(spread(sheet)))
     stored = ledger.read(ledger.partitions_of(typed) if "date" in key else None)
     classified, (stored_rows, last_seq) = concurrently(
         ledger.spark,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OWN_BATCH_BYTES = "spark.lotbook.lastArrowBatchBytes"
+# From this many cores per input file on, a shuffle costs less than leaving them idle.
+CORES_PER_FILE = 4
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly parsing, if they come from far fewer files than there are cores.
+
+    One task reads a whole multi-line CSV file, gzip file or Parquet row group, and would otherwise
+    parse it all too. Input of many files, and input that is not from files, is left where it is.
+    """
+    spark = rows.sparkSession
+    files = 0 if rows.isStreaming else len(rows.inputFiles())
+    is_narrow = 0 < files * CORES_PER_FILE <= spark.sparkContext.defaultParallelism
+    return rows.repartition(shuffle_partitions(spark)) if is_narrow else rows
+
+
 def limit_arrow_batches(spark: SparkSession, size: int | None) -> None:
     """Limit the bytes in a batch that goes to Python, unless the user has set a limit.
 

@@ -78,6 +78,8 @@ class Table:
         """The labels of the partitions to which ``rows`` belong."""
         if self.partition is None:
             return {_WHOLE}
+        if isinstance(self.partition, Periods):
+            return self.partition.among(rows)
         return set(rows.agg(F.collect_set(self._label)).first()[0])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from lotbook.operators.cost_basis import rated_histories
+from lotbook.operators.lots import FIFO, lot_draws
 from lotbook.queries.catalogue import QUERIES
+from lotbook.session import CORES_PER_FILE, spread
 from lotbook.sources.snapshot import Snapshot
 
 
@@ -30,6 +33,26 @@ def test_the_ledger_is_shuffled_and_sent_to_python_once(plan_of, name):
     assert "account" not in plan
 
 
+def test_lots_are_matched_in_one_shuffle_that_carries_no_rate(spark, snapshot, capsys):
+    data = Snapshot(spark, snapshot)
+    lot_draws(*rated_histories(data.ledger, data.rates), FIFO, ["to_sgd"]).explain()
+    _, shuffled = capsys.readouterr().out.split("Exchange hashpartitioning(ticker#")
+    assert "Join" not in shuffled[: shuffled.index("FileScan")]
+
+
+def test_only_input_of_few_files_is_dealt_out_before_parsing(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < CORES_PER_FILE:
+        pytest.skip("too few cores to leave any idle")
+    for files in (1, cores):
+        spark.range(1000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+    single, many = (spark.read.parquet(f"{tmp_path}/{files}") for files in (1, cores))
+    dealt = spread(single).selectExpr("id", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in dealt) == list(range(1000))
+    assert len({row.task for row in dealt}) == 8
+    assert spread(many) is many
+
+
 def test_filters_reach_the_scans(spark, snapshot, plan_of):
     Snapshot(spark, snapshot).rates.quotes.explain()
     plans = plan_of("value_positions") + plan_of("latest_prices")
