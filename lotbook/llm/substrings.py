@@ -34,6 +34,8 @@ DIFFERENCE_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
+# A word's place travels in halves. The high one is nearly always 0, and so compresses to nothing.
+_PLACE = ("place_low", "place_high")
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def _passages(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
         return buckets.by_key(
             RollingHash(words.hashes()).of(starts, length),
             rows["row_key"].to_numpy()[words.text_of[starts]],
-            place=words.place[starts].astype(np.int32),
+            **_halves(words.place[starts]),
             **more,
         )
 
@@ -133,10 +135,10 @@ def _passages(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
             yield parcels(rows, words, starts, window, check=check.astype(np.uint32))
 
     texts = docs.select(row_key().alias("row_key"), text_bytes().alias("text"))
-    anchors = texts.mapInArrow(hash_anchors, parcel_schema(["key", "owner", "place"]))
+    anchors = texts.mapInArrow(hash_anchors, parcel_schema(["key", "owner", *_PLACE]))
     candidates = _spans_around_repeats(anchors, buckets, (1 - anchoring.period, 1))
     windows = lookup(texts, candidates, ["row_key"], "inner").mapInArrow(
-        extend_anchors, parcel_schema(["key", "owner", "place", "check"])
+        extend_anchors, parcel_schema(["key", "owner", *_PLACE, "check"])
     )
     return _spans_around_repeats(windows, buckets, (0, window))
 
@@ -152,11 +154,11 @@ def _spans_around_repeats(parcels: DataFrame, buckets: Buckets, reach: Sequence[
             rank = np.unique(key[twins], return_inverse=True)[1]
             twins = twins[is_repeated(rank << 32 | unpack(bucket, "check", np.uint32)[twins])]
         found[twins] = True
-        place = unpack(bucket, "place", np.int32)[found]
-        return buckets.by_owner(unpack(bucket, "owner", np.int64)[found], place=place)
+        place = _halves(_places(bucket)[found])
+        return buckets.by_owner(unpack(bucket, "owner", np.int64)[found], **place)
 
     def merge_spans(bucket: pa.Table) -> pa.RecordBatch:
-        owner, place = unpack(bucket, "owner", np.int64), unpack(bucket, "place", np.int32)
+        owner, place = unpack(bucket, "owner", np.int64), _places(bucket)
         order = np.lexsort((place, owner))
         owner, start, end = owner[order], place[order] + reach[0], place[order] + reach[1]
         gaps = np.concatenate(([0], np.cumsum(start[1:] > end[:-1])))
@@ -168,10 +170,19 @@ def _spans_around_repeats(parcels: DataFrame, buckets: Buckets, reach: Sequence[
             {"row_key": owner[first[owners]], "spans": list_segments(spans, edges_of(sizes))}
         )
 
-    repeats = per_bucket(parcels, keep_repeats, parcel_schema(["owner", "place"]))
+    repeats = per_bucket(parcels, keep_repeats, parcel_schema(["owner", *_PLACE]))
     return per_bucket(repeats, merge_spans, "row_key long, spans array<struct<start:int, end:int>>")
 
 
+def _halves(places: np.ndarray) -> dict[str, np.ndarray]:
+    return dict(zip(_PLACE, (places.astype(np.uint16), (places >> 16).astype(np.uint16))))
+
+
+def _places(parcels: pa.Table) -> np.ndarray:
+    low, high = (unpack(parcels, half, np.uint16).astype(np.int32) for half in _PLACE)
+    return high << 16 | low
+
+
 def _word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's spans as ranges among all ``words``."""
     before = np.repeat(words.bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())

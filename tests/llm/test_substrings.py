@@ -41,7 +41,7 @@ def test_windows_are_found_at_every_shift_and_shorter_matches_are_not(spark, any
         texts += [padded(passage, before), padded(passage, before + shift)]
     texts += [padded(prose(1, 40), rng.randrange(50)) for _ in range(70)]
     texts += ["ha " * 35, "ho " * 36, "\n".join(prose(2, 37) * 2), " ".join(prose(1, 40)).upper()]
-    texts.append(padded(prose(1, 40), 30_000))
+    texts += [padded(prose(1, 40), before) for before in (30_000, 2**16 - 3, 140_000)]
     assert_equals_brute_force(spark, texts, 35)
 
 
