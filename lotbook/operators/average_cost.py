@@ -31,6 +31,7 @@ from lotbook.functions.trades import (
     sign,
 )
 from lotbook.operators.blockwise import (
+    BlockFunction,
     accumulate,
     from_millionths,
     map_blocks,
@@ -39,10 +40,11 @@ from lotbook.operators.blockwise import (
     place_in_block,
     running_sum,
     share_moves,
+    with_totals,
 )
 from lotbook.operators.ignored_sales import ignored_sales
 from lotbook.operators.relational import stack
-from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before
+from lotbook.operators.timeline import BLOCK, SPLIT, Timeline, before, strict_total
 from lotbook.schemas import FLAG, LONG, NUMBER, SHARES, record
 from lotbook.session import materialize
 
@@ -67,12 +69,12 @@ def book_cost(suffix: str) -> Column:
     return F.col(f"principal_{suffix}") + F.col(f"book_fees_{suffix}")
 
 
-def with_average_cost(rated: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the ``cum_cost`` pair and ``line`` to rated ledger rows that have been cut."""
+def with_average_cost(rated: DataFrame, timeline: Timeline, **totals: Column) -> DataFrame:
+    """Add the ``cum_cost`` pair, ``line`` and running ``totals`` to rated rows that are cut."""
     rates = {"qc": F.lit(1.0), "gc": F.col("to_sgd")}
-    books = keep_books(rated, timeline, list(rates), book_steps(rates))
+    books = keep_books(rated, timeline, list(rates), book_steps(rates) | totals, list(totals))
     costs = (book_cost(suffix).alias(f"cum_cost_{suffix}") for suffix in rates)
-    return books.select(*rated.columns, *costs, "line")
+    return books.select(*rated.columns, *totals, *costs, "line")
 
 
 def keep_books(
@@ -80,12 +82,17 @@ def keep_books(
     timeline: Timeline,
     suffixes: Sequence[str],
     derive: dict[str, Column] | None = None,
+    totals: Sequence[str] = (),
+    finish: BlockFunction | None = None,
 ) -> DataFrame:
     """Turn the columns of :func:`book_steps` into the state of the book after each row.
 
     The amounts become running amounts, null where unknown. ``book_shares``, ``book_open`` and
     ``line`` take the place of ``side`` and ``shares``. All other columns pass through. Step
     columns that ``rows`` lack are given in ``derive``, which keeps them out of the shuffle.
+
+    The same pass turns the columns named in ``totals`` into running sums that are null from their
+    first null on, and lets ``finish`` revise the columns of each block.
     """
     amounts, derive = _amount_columns(suffixes), derive or {}
     steps = rows.withColumns(derive)
@@ -96,12 +103,21 @@ def keep_books(
         book_open=FLAG,
         line=LONG,
     )
-    blocks = rows.repartition(*timeline.block_keys).withColumns(derive)
+    blocks = rows.repartition(*timeline.block_keys)
     if timeline.is_split:
-        blocks = timeline.join_blocks(blocks, _opening_books(steps, timeline, suffixes))
-    books = map_blocks(
-        blocks, timeline.block_keys, timeline.order, partial(_post_rows, amounts), schema
-    )
+        # Opening the blocks takes several passes, none of which needs the other histories.
+        needed = [*timeline.block_keys, *timeline.order, "side", "shares", *amounts]
+        steps = materialize(steps.filter(SPLIT).select(*needed, *totals))
+        openings = _opening_books(steps.select(*needed), timeline, amounts)
+        blocks = timeline.join_blocks(blocks, openings)
+
+    def post(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        posted = with_totals(_post_rows(amounts, table, starts), starts, totals)
+        return finish(posted, starts) if finish else posted
+
+    books = map_blocks(blocks, timeline.block_keys, timeline.order, post, schema, derive)
+    sums = {name: strict_total(F.col(name)) for name in totals}
+    books = timeline.carry_over(books, steps, **sums)
     return books.withColumn("line", timeline.line(F.col("line")))
 
 
@@ -109,12 +125,8 @@ def _amount_columns(suffixes: Sequence[str]) -> list[str]:
     return [f"{part}_{suffix}" for suffix in suffixes for part in ("principal", "book_fees")]
 
 
-def _opening_books(steps: DataFrame, timeline: Timeline, suffixes: Sequence[str]) -> DataFrame:
+def _opening_books(steps: DataFrame, timeline: Timeline, amounts: list[str]) -> DataFrame:
     """The ``opening_`` shares, last side and amounts of every block of the split histories."""
-    amounts = _amount_columns(suffixes)
-    steps = steps.filter(SPLIT).select(
-        *timeline.block_keys, *timeline.order, "side", "shares", *amounts
-    )
     # Opening shares are plain sums unless a sale was ignored. That is rare, and the first
     # such sale is always noticed, so look for the others only when one shows up.
     effects = _block_effects(steps, _opening_shares(steps, timeline), timeline, amounts)

@@ -32,19 +32,28 @@ def enrich_ledger(
     check_method(method)
     rated, timeline = rated_histories(ledger, rates, keys)
     return (
-        with_cost(with_running_quantity(rated, timeline), timeline, method)
+        with_running_quantity(rated, timeline, method)
         .withColumns({"sign": sign(), "quantity_signed": signed_shares().cast("double")})
         .withColumns(trade_amounts())
         .select(*ledger.columns, *DERIVED_COLUMNS)
     )
 
 
-def with_running_quantity(ledger: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add the holding after each cut row, and the one before it, which is null on a first row."""
-    held = timeline.running(ledger, held=strict_total(signed_shares()), row=ordinal())
+def with_running_quantity(
+    ledger: DataFrame, timeline: Timeline, cost_method: str | None = None
+) -> DataFrame:
+    """Add the holding after each cut row, and the one before it, which is null on a first row.
+
+    With a ``cost_method``, rated rows are costed too, which can share the pass over them.
+    """
+    if cost_method is None:
+        held = timeline.running(ledger, held=strict_total(signed_shares()), row=ordinal())
+    else:
+        one = F.lit(1).cast("long")
+        held = with_cost(ledger, timeline, cost_method, held=signed_shares(), row=one)
     held_before = F.when(F.col("row") > 1, F.col("held") - signed_shares())
     return held.select(
-        *ledger.columns,
+        *held.drop("held", "row").columns,
         F.col("held").cast("double").alias("cum_quantity"),
         held_before.cast("double").alias("lagged_cum_quantity"),
     )
