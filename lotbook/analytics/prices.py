@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotbook.functions.clock import period_start
-from lotbook.operators.bars import SERIES, daily_closes
+from lotbook.operators.bars import SERIES, closes_by_series, daily_closes
 from lotbook.operators.fx import FxRates
 from lotbook.operators.timeline import so_far
 from lotbook.schemas import QUOTE
@@ -25,7 +25,7 @@ def own_returns(bars: DataFrame) -> DataFrame:
 
 def daily_returns(bars: DataFrame, rates: FxRates) -> DataFrame:
     """One close and return per series and day, in its own and in the reporting currency."""
-    converted = rates.attach(daily_closes(bars), F.col("day")).select(
+    converted = rates.attach(closes_by_series(bars), F.col("day")).select(
         *SERIES, "day", "close", (F.col("close") * F.col("to_sgd")).alias("close_gc")
     )
     return converted.withColumns(

@@ -12,7 +12,7 @@ from lotbook.operators.relational import join_null_safe
 from lotbook.operators.skew import lookup
 from lotbook.operators.timeline import ordinal, running, so_far
 from lotbook.operators.valuation import HOLDING
-from lotbook.session import materialize
+from lotbook.session import materialize, tasks_for
 
 MIN_COMMON_DAYS = 30
 MIN_MARKET_SERIES = 5
@@ -78,9 +78,13 @@ def historical_value_at_risk(holdings: DataFrame, returns: DataFrame) -> DataFra
         .agg(F.collect_list(F.struct("day", "return_gc")).alias("moves"))
     )
     days = scenarios.select(F.explode("moves.day")).distinct().count()
+    exposed = lookup(held, scenarios, HOLDING, "inner")
+    if (tasks := tasks_for(held.sparkSession, held.count() * days)) > 1:
+        # A task keeps a sum per day of every account that it meets. Ranges let it meet only a few,
+        # and still spread a huge account.
+        exposed = exposed.repartitionByRange(tasks, "account", *HOLDING)
     outcomes = (
-        lookup(held, scenarios, HOLDING, "inner")
-        .select("account", value, F.inline("moves"))
+        exposed.select("account", value, F.inline("moves"))
         .groupBy("account", "day")
         .agg(F.sum(value * F.col("return_gc")).alias("profit"))
         .groupBy("account")
