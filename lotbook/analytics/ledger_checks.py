@@ -20,7 +20,7 @@ from lotbook.functions.trades import (
     shares,
     signed_shares,
 )
-from lotbook.operators.bars import SERIES, daily_closes
+from lotbook.operators.bars import SERIES, closes_by_series
 from lotbook.operators.calendar import fill_days
 from lotbook.operators.relational import join_null_safe, label_rows, stack
 from lotbook.operators.sheet import LOAD_KEY, accepted
@@ -82,7 +82,7 @@ def with_market_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
     Closes are spread over the days they serve, so this is an equi-join on ticker and day.
     """
-    serving = fill_days(daily_closes(bars), SERIES, F.date_add("day", MAX_PRICE_AGE_DAYS))
+    serving = fill_days(closes_by_series(bars), SERIES, F.date_add("day", MAX_PRICE_AGE_DAYS))
     closes = serving.withColumnsRenamed({"symbol": "ticker", "source_day": "bar_day"})
     return salted_join(trades.withColumn("day", F.to_date("date")), closes, [*HOLDING, "day"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotbook.functions.clock import period_start
-from lotbook.operators.bars import SERIES, closes_by_series, daily_closes
+from lotbook.operators.bars import SERIES, closes_by_series
 from lotbook.operators.fx import FxRates
 from lotbook.operators.timeline import so_far
 from lotbook.schemas import QUOTE
@@ -20,7 +20,7 @@ TRADING_DAYS_PER_YEAR = 252
 
 def own_returns(bars: DataFrame) -> DataFrame:
     """Daily closes with ``return_qc`` since the series' previous close, however long ago."""
-    return daily_closes(bars).withColumn("return_qc", _change("close"))
+    return closes_by_series(bars).withColumn("return_qc", _change("close"))
 
 
 def daily_returns(bars: DataFrame, rates: FxRates) -> DataFrame:
@@ -111,7 +111,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each series' worst fall from a peak, with the days of the peak, trough and recovery."""
     # Negating the day makes the earliest of equal closes the greatest struct.
     candidate = F.struct("close", (-F.unix_date("day")).alias("seniority"), "day")
-    peaks = daily_closes(bars).withColumn("peak", F.max(candidate).over(so_far(_by_day())))
+    peaks = closes_by_series(bars).withColumn("peak", F.max(candidate).over(so_far(_by_day())))
     fall = F.struct((F.col("close") / F.col("peak.close")).alias("ratio"), "day", "peak")
     troughs = peaks.withColumn("trough", F.min(fall).over(Window.partitionBy(*SERIES)))
     recovers = (F.col("day") > F.col("trough.day")) & (F.col("close") >= F.col("trough.peak.close"))
