@@ -102,7 +102,7 @@ def apply_corrections(sheet: DataFrame, location: str) -> Table:
     (rows, last_seq), additions = _extent(ledger), added.count()
     # A row without an export closes its key, so that no sync brings a retired row back.
     corrected = number_trades(added, last_seq).withColumnRenamed("exported_at", "corrected_at")
-    kept = ledger.read(months).join(retired.select("seq"), "seq", "anti")
+    kept = lookup(ledger.read(months), retired.select("seq"), ["seq"], "anti")
     extent = (rows + additions - retired.count(), last_seq + additions)
     ledger.properties.update(extent=extent, has_corrections=True)
     ledger.note(RETIRED, retired)
