@@ -1,13 +1,15 @@
 """Cutting or salting a hot key changes no value, and does spread the work."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotbook.operators import skew
 from lotbook.operators.relational import join_null_safe
-from lotbook.operators.skew import MIN_BLOCK_ROWS, lookup
+from lotbook.operators.skew import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS, lookup
 from lotbook.operators.timeline import (
     BLOCK,
     SPLIT,
@@ -92,3 +94,23 @@ def test_lookup_in_a_large_table_spreads_a_hot_key(spark, tiny_blocks, settings,
     joined = lookup(rows, rows.select("key").distinct(), ["key"], "inner")
     loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load["count"] for load in loads) < 30_000 / 5
+
+
+def test_a_semi_lookup_in_a_large_table_shuffles_few_rows_that_do_not_match(spark, settings):
+    settings({MAX_BROADCAST_BYTES: "8000"})
+    rows = spark.range(20_000).select("id", F.nullif(F.col("id") % 3, F.lit(0)).alias("key"))
+    table = rows.filter(F.col("id") % 20 == 0)
+    with mock.patch.object(skew, "salted_join", wraps=skew.salted_join) as join:
+        found = lookup(rows, table, ["key", "id"], "semi")
+    assert 1000 <= join.call_args.args[0].count() < 2000
+    assert_same_rows(found, table)
+
+
+@pytest.mark.parametrize(
+    ("left", "right"),
+    [("1", "1L"), ("-0.0D", "0.0D"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")],
+)
+def test_a_semi_lookup_finds_equal_keys_of_different_form(spark, settings, left, right):
+    settings({MAX_BROADCAST_BYTES: "320"})
+    rows, table = (spark.range(100).selectExpr(f"{key} AS key") for key in (left, right))
+    assert lookup(rows, table, ["key"], "semi").count() == 100
