@@ -5,6 +5,8 @@ after it replayed, starting from the row before it. That row lies in the same qu
 marked ``ends_quarter``, so the other rows of earlier quarters are never needed again.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from lotbook.functions.trades import (
 from lotbook.operators.average_cost import book_cost, book_steps, keep_books
 from lotbook.operators.relational import latest_per, stack
 from lotbook.operators.skew import lookup, narrow_to
-from lotbook.operators.timeline import Timeline, strict_total
+from lotbook.operators.timeline import Timeline
 from lotbook.schemas import FLAG, LONG, NUMBER, SHARES, TEXT, TIME, record
 from lotbook.session import materialize
 
@@ -34,7 +36,7 @@ RUNNING_COSTS = record(_TRADE, _TOTALS, _BOOK, cum_cost_qc=NUMBER, ends_quarter=
 
 def running_costs(ledger: DataFrame) -> DataFrame:
     """The state of the ticker's book after every ledger row."""
-    return _run(_steps(ledger)).select(*RUNNING_COSTS.names)
+    return _run(ledger.select(*_TRADE.names), _steps()).select(*RUNNING_COSTS.names)
 
 
 def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -50,18 +52,24 @@ def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
     follows = place >= F.col("first_arrival")
     replayed = stack([touched.filter(follows), arrivals]).select(*_TRADE.names).distinct()
     # The row before the first arrival re-enters as one step that brings its whole state forward.
-    preceding = latest_per(touched.filter(~follows), ["ticker"], [*TRADE_ORDER, "revision"])
-    brought_forward = preceding.select(
-        *_TRADE.names,
+    is_old = F.to_date("date") < period_start("first_arrival.date", "quarter")
+    candidates = touched.filter(~follows & (F.col("ends_quarter") | ~is_old.eqNullSafe(True)))
+    preceding = latest_per(candidates, ["ticker"], [*TRADE_ORDER, "revision"])
+    state = F.struct(
         *_TOTALS.names,
         F.col("book_open").cast("int").alias("side"),
         F.col("book_shares").alias("shares"),
         "principal_qc",
         "book_fees_qc",
-        F.lit(True).alias("brought_forward"),
     )
-    steps = materialize(stack([brought_forward, _steps(replayed)]))
-    return _run(steps).select(*RUNNING_COSTS.names, "brought_forward")
+    rows = stack([preceding.select(*_TRADE.names, state.alias("brought_forward")), replayed])
+    brought = F.col("brought_forward")
+    steps = {
+        name: F.when(brought.isNull(), step).otherwise(brought[name])
+        for name, step in _steps().items()
+    }
+    books = _run(materialize(rows), {**steps, "brought_forward": brought.isNotNull()})
+    return books.select(*RUNNING_COSTS.names, "brought_forward")
 
 
 def compare_costs(costs: DataFrame, restated: DataFrame) -> DataFrame:
@@ -92,24 +100,27 @@ def ticker_positions(costs: DataFrame) -> DataFrame:
     return last.withColumn("realised_pnl_qc", realised)
 
 
-def _steps(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*_TRADE.names).withColumns(
-        {
-            "brought_forward": F.lit(False),
-            "ledger_rows": F.lit(1).cast("long"),
-            "cum_quantity": signed_shares(),
-            "cashflow_qc": cashflow(),
-            "income_qc": only_for(DIVIDEND, dirty_value()),
-            **book_steps({"qc": F.lit(1.0)}),
-        }
-    )
+def _steps() -> dict[str, Column]:
+    return {
+        "ledger_rows": F.lit(1).cast("long"),
+        "cum_quantity": signed_shares(),
+        "cashflow_qc": cashflow(),
+        "income_qc": only_for(DIVIDEND, dirty_value()),
+        **book_steps({"qc": F.lit(1.0)}),
+    }
 
 
-def _run(steps: DataFrame) -> DataFrame:
-    timeline = Timeline.plan(steps, ["ticker"], TRADE_ORDER)
-    totals = {name: strict_total(F.col(name)) for name in _TOTALS.names}
-    quarter = period_start("date", "quarter")
-    ends_quarter = ~F.lead(quarter).over(timeline.window).eqNullSafe(quarter)
-    summed = timeline.running(timeline.cut(steps), **totals)
-    books = keep_books(summed.withColumn("ends_quarter", ends_quarter), timeline, ["qc"])
+def _run(rows: DataFrame, steps: dict[str, Column]) -> DataFrame:
+    timeline = Timeline.plan(rows, ["ticker"], TRADE_ORDER)
+    derive = {**steps, "ends_quarter": F.lit(False)}
+    books = keep_books(timeline.cut(rows), timeline, ["qc"], derive, _TOTALS.names, _mark_quarters)
     return books.withColumn("cum_cost_qc", book_cost("qc"))
+
+
+def _mark_quarters(books: pa.Table, starts: np.ndarray) -> pa.Table:
+    """Set ``ends_quarter`` on each block's last row of every quarter."""
+    months = books["date"].to_numpy().astype("datetime64[M]")
+    following = np.roll(months, -1)
+    following[starts - 1] = np.datetime64("NaT", "M")
+    ends = months.astype(np.int64) // 3 != following.astype(np.int64) // 3
+    return books.drop_columns("ends_quarter").append_column("ends_quarter", pa.array(ends))

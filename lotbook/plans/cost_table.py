@@ -1,11 +1,13 @@
 """A stored table of running costs that back-dated trades update."""
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.relational import latest_per
 from lotbook.operators.running_costs import RUNNING_COSTS, restate_costs, running_costs
-from lotbook.schemas import LONG, record
+from lotbook.schemas import FLAG, LONG, record
 from lotbook.session import materialize
 from lotbook.sources.table import Table
 
@@ -35,20 +37,26 @@ class CostTable:
         """Merge in ledger rows, and return the new and the restated rows.
 
         The table ends up as if it had been computed afresh, and posting again changes no value.
-        Quarters before that of the earliest trade are not read.
+        Quarters before that of the earliest trade are not read. The task that costs a ticker also
+        writes its rows, and the result is read back from those files.
         """
         first, arrivals = trades.agg(F.min(_quarter()), F.count("*")).first()
         counts = self.table.properties
         if not self.table.version:
             counts.update(current=arrivals, superseded=0)
-            self.table.replace(self._revised(materialize(running_costs(trades))))
+            self.table.replace(self._revised(running_costs(trades)), grouped=True)
             return self.read()
         quarters = {label for label in self.table.partitions if first and label >= first}
-        changed = materialize(restate_costs(self.table.read({_QUARTER_ENDS, *quarters}), trades))
+        restated = restate_costs(self.table.read({_QUARTER_ENDS, *quarters}), trades)
+        # The files get one more column, which other readers of the table do not see.
+        marked = copy(self.table)
+        marked.schema = record(self.table.schema, brought_forward=FLAG)
+        staged = marked.stage(self._revised(restated), grouped=True)
+        changed = marked.read_paths(staged).drop("revision")
         counts["current"] += arrivals
         # After a replay the arrivals supersede rows too, so some are always assumed to.
         counts["superseded"] += max(1, changed.count() - arrivals)
-        self.table.append(self._revised(changed))
+        self.table.append_staged(staged)
         if counts["superseded"] > counts["current"]:
             self.compact()
         return changed.filter(~F.col("brought_forward")).drop("brought_forward")

@@ -41,7 +41,8 @@ class Table:
         schema: Its columns. Those that an adopted file lacks are read as null.
         partition: Calendar periods, or a plain-text label per row with few distinct values. Rows
             with one label are stored together, and can be read and replaced on their own.
-        sort_by: The order of the rows within a partition, across its files.
+        sort_by: The order of the rows within a partition, across its files. Rows that a write
+            calls ``grouped`` already lie together as they should, and are only sorted per file.
         file_rows: The most rows in one file, or 0 for any number.
     """
 
@@ -136,9 +137,9 @@ class Table:
         """Add ``rows``, all or none."""
         self.append_staged(self.stage(rows))
 
-    def stage(self, rows: DataFrame) -> dict[str, list[str]]:
+    def stage(self, rows: DataFrame, grouped: bool = False) -> dict[str, list[str]]:
         """Write ``rows`` for :meth:`append_staged`. Until then no reader sees them."""
-        return self._write(rows, 1)
+        return self._write(rows, 1, grouped)
 
     def append_staged(self, staged: Mapping[str, list[str]]) -> None:
         """Add the rows that :meth:`stage` has written, all or none."""
@@ -160,13 +161,14 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         on_staged: Callable[[DataFrame], None] | None = None,
+        grouped: bool = False,
     ) -> None:
         """Replace the whole table, or the given partitions, to which ``rows`` must belong.
 
         ``on_staged`` gets the rows as they were written, just before they are committed.
         """
         untouched = set() if partitions is None else self.partitions - set(partitions)
-        written = self._write(rows)
+        written = self._write(rows, grouped=grouped)
         if strays := untouched & set(written):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
         if on_staged:
@@ -264,7 +266,9 @@ class Table:
     def _resolve(self, path: str) -> str:
         return f"{self.location}/{path}" if path.startswith(_DATA) else path
 
-    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, generation: int = 0, grouped: bool = False
+    ) -> dict[str, list[str]]:
         """Write to a new folder, and return where each partition lies."""
         folder = f"{_DATA}{generation}-{uuid.uuid4().hex}"
         target, rows = f"{self.location}/{folder}", rows.select(*self.schema.names)
@@ -273,7 +277,8 @@ class Table:
             rows, labels = rows.withColumn(_PART, self._label), [_PART]
         if self.sort_by:
             order = [*labels, *self.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            dealt = rows if grouped else rows.repartitionByRange(*order)
+            rows = dealt.sortWithinPartitions(*order)
         rows.write.option("maxRecordsPerFile", self.file_rows).partitionBy(*labels).parquet(target)
         if not labels:
             return {_WHOLE: [folder]}

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,17 @@ def test_a_back_dated_trade_writes_only_the_rows_that_it_restates(spark, tmp_pat
     assert_same_rows(costs.read(), afresh)
     costs.compact()
     assert_same_rows(costs.table.read().drop("revision"), afresh)
+
+
+def test_costs_are_written_by_the_tasks_that_compute_them(spark, tmp_path, any_blocks):
+    rows = [trade(on, "Buy", 2, on, fees=1.0) for on in range(1, 300, 10)]
+    late = [trade(185, "Sell", 3, seq=901), trade(1, "Div", 1, ticker="X", seq=902)]
+    first, second = (frame(spark, "ledger", trades) for trades in (rows, late))
+    costs = CostTable(spark, str(tmp_path))
+    with mock.patch.object(type(first), "repartitionByRange", side_effect=AssertionError):
+        costs.post(first)
+        assert tuples(costs.post(second), "seq") == [(seq,) for seq in (*range(20, 31), 901, 902)]
+    afresh = running_costs(first.union(second))
+    assert_same_rows(costs.read().drop("ends_quarter"), afresh.drop("ends_quarter"))
+    ends = {seq for (seq,) in tuples(costs.read().filter("ends_quarter"), "seq")}
+    assert ends >= {10, 19, 28, 30, 902} if any_blocks else ends == {10, 19, 28, 30, 902}
