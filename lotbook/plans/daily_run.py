@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import TypeVar
 
 from py4j.protocol import Py4JError
@@ -30,7 +31,7 @@ from lotbook.plans.alerts import report_tickers
 from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.plans.price_loads import backfill_prices, ingest_daily_prices
 from lotbook.plans.security_master import refresh_securities
-from lotbook.session import materialize
+from lotbook.session import concurrently, materialize
 from lotbook.sources.stores import PriceStore, StoreLocations, ledger_table
 
 RETRY_DELAY_SECONDS = 5
@@ -103,19 +104,24 @@ def close_and_explain(
         ledger = ledger_table(spark, stores.ledger).require()
         return ledger.read(), PriceStore(spark, stores.prices).bars()
 
-    def as_last_reported(ledger: DataFrame, bars: DataFrame) -> DataFrame:
-        rates = FxRates.from_bars(bars, conventions)
+    def as_last_reported(ledger: DataFrame, bars: DataFrame, rates: FxRates) -> DataFrame:
         return value_positions(ledger, bars, last_report, rates=rates)
 
     old_ledger, old_bars = books()
-    current = nightly_close(sheet, payloads, stores, as_of, conventions=conventions)
+    old_rates = FxRates.from_bars(old_bars, conventions)
+    # The loads do not disturb the versions already read, so valuing those need not wait.
+    current, reported = concurrently(
+        spark,
+        partial(nightly_close, sheet, payloads, stores, as_of, conventions=conventions),
+        partial(as_last_reported, old_ledger, old_bars, old_rates),
+    )
     ledger, bars = books()
-    return explain_change(
-        as_last_reported(old_ledger, old_bars),
-        as_last_reported(ledger, old_bars),
-        as_last_reported(ledger, bars),
-        current,
+    with_trades, with_data = concurrently(
+        spark,
+        partial(as_last_reported, ledger, old_bars, old_rates),
+        partial(as_last_reported, ledger, bars, FxRates.from_bars(bars, conventions)),
     )
+    return explain_change(reported, with_trades, with_data, current)
 
 
 def value_stores(
