@@ -1,5 +1,7 @@
 """NumPy and Arrow building blocks for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,3 +75,10 @@ def binary_segments(values: np.ndarray, edges: np.ndarray) -> pa.Array:
 def list_segments(values: np.ndarray | pa.Array, edges: np.ndarray) -> pa.ListArray:
     """``values`` as a list array that is cut at the given elements."""
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)
+
+
+def release_memory() -> None:
+    """Give freed memory back. Spark reuses a worker, which would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

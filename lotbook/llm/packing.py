@@ -18,9 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lotbook.llm.arrays import binary_segments, edges_of, flat_bytes, portions, ranges
+from lotbook.llm.arrays import (
+    binary_segments,
+    edges_of,
+    flat_bytes,
+    portions,
+    ranges,
+    release_memory,
+)
 from lotbook.llm.cutting_stock import Pattern, plan_cuts
-from lotbook.llm.pretokens import BLOCK_BYTES, word_splitter
+from lotbook.llm.pretokens import BLOCK_BYTES, WordBlock, word_splitter
 from lotbook.llm.texts import BATCH_BYTES, text_bytes
 from lotbook.session import limit_arrow_batches, materialize, shuffle_partitions
 
@@ -54,16 +61,19 @@ def cut_pieces(
     definition, splitter = Path(tokenizer_file).read_text(encoding="utf-8"), word_splitter()
     piece_bytes = _piece_bytes(Tokenizer.from_str(definition))
 
+    def cut_block(block: WordBlock) -> Iterator[pa.RecordBatch]:
+        word_ids, word_edges = _encode_words(block.words, definition, piece_bytes)
+        word_counts, id_counts = np.diff(block.texts.offsets), np.diff(word_edges)
+        for part in portions(word_counts + 1, 16 * _WORDS_AT_ONCE):
+            words = block.texts[part].flatten().to_numpy()
+            sizes = id_counts[words]
+            edges = edges_of(sizes)[edges_of(word_counts[part])]
+            ids = np.insert(word_ids[ranges(word_edges[words], sizes)], edges[1:], end_id)
+            yield _pieces(block.doc_ids[part], ids, np.diff(edges) + 1, sequence_length)
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in splitter.blocks(batches, BLOCK_BYTES):
-            word_ids, word_edges = _encode_words(block.words, definition, piece_bytes)
-            word_counts, id_counts = np.diff(block.texts.offsets), np.diff(word_edges)
-            for part in portions(word_counts + 1, 16 * _WORDS_AT_ONCE):
-                words = block.texts[part].flatten().to_numpy()
-                sizes = id_counts[words]
-                edges = edges_of(sizes)[edges_of(word_counts[part])]
-                ids = np.insert(word_ids[ranges(word_edges[words], sizes)], edges[1:], end_id)
-                yield _pieces(block.doc_ids[part], ids, np.diff(edges) + 1, sequence_length)
+        yield from chain.from_iterable(map(cut_block, splitter.blocks(batches, BLOCK_BYTES)))
+        release_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(
@@ -141,6 +151,8 @@ def _encode_words(
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Distinct words never hit the cache, and its entries would outlive the tokenizer in the worker.
+    tokenizer.model._resize_cache(0)
 
     def encode(first: int) -> list[int]:
         some = pc.cast(words.slice(first, _WORDS_AT_ONCE), pa.string())

@@ -76,7 +76,8 @@ def find_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """All columns of ``docs`` with the passages cut from ``text``. Rows cut to nothing go."""
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
-    return _cut(docs, window).filter(~emptied).select("doc.*")
+    # Spark would push a filter below the cut, and so cut again in a second Python worker per task.
+    return _cut(docs, window).select(F.inline(F.when(~emptied, F.array("doc"))))
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:

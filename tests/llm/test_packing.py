@@ -5,10 +5,19 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import psutil
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from lotbook.llm.cutting_stock import best_pattern, plan_cuts
-from lotbook.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from lotbook.llm.packing import (
+    _encode_words,
+    _piece_bytes,
+    assemble_sequences,
+    cut_pieces,
+    pack_pieces,
+)
 from lotbook.llm.queries import PACKING_TOKENIZER, vocabulary_file
 from tests.llm.brute_force import document_ids
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -76,3 +85,14 @@ def test_repeated_rows_get_places_of_their_own_and_bad_lengths_are_refused(spark
     assert sorted(places) == [(0, 0), (0, 4), (1, 0), (1, 4)]
     with pytest.raises(ValueError, match="4 pieces"):
         pack_pieces(pieces, 3)
+
+
+def test_a_worker_does_not_grow_with_the_blocks_that_it_has_encoded():
+    definition = vocabulary_file(PACKING_TOKENIZER).read_text(encoding="utf-8")
+    piece_bytes, rng = _piece_bytes(Tokenizer.from_str(definition)), random.Random(0)
+    words = pa.array([bytes(rng.choices(b"abcdefgh", k=200)) for _ in range(3000)])
+    held = []
+    for _ in range(8):
+        _encode_words(words, definition, piece_bytes)
+        held.append(psutil.Process().memory_info().rss)
+    assert held[-1] - held[1] < 40 * 2**20

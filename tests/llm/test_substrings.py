@@ -59,3 +59,8 @@ def test_removal_keeps_columns_and_spacing_whatever_the_ids(spark):
     assert left.dtypes == docs.dtypes
     expected = ["first\n\né\tlast", "other", None, "", "short"]
     assert sorted((row.text for row in left.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_removal_needs_one_python_worker_per_task(spark, capsys):
+    remove_repeated_passages(documents(spark, ["one", "other"])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
