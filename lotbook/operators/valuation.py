explain_pnl_change: share ledger and price reads between valuations

Symptom: Each of the four valuations searched the ledger for long histories, shuffled it and costed it in Python, although the explanation reads no cost.
Evidence: At 3.4 million ledger rows the job ran out of its disk allowance before its last stages, having read 99.1 million rows and shuffled 830 MB, with 87 exchanges and 12 Python passes planned.
Fix: The three valuations of the last report's day leave the cost out and share one search for long histories. The two on the synced ledger share a scan and shuffle, and the two on the old bars share their prices. The nightly close stays whole, and amounts still add up in date order.
Effect: at 1 GB of input CPU 2398 -> 1853 s, shuffle 8.00 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 5.69 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 11516 -> 8602 s, shuffle 48.97 -> 45.59 GB, spill 0.00 -> 0.00 GB, read 53.23 -> 38.74 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2613 -> 1952 s, shuffle 10.01 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 5.81 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 508 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from lotbook.functions.profit import market_values, profits
 from lotbook.functions.trades import TRADE_ORDER, or_zero, pairs, signed_shares, trade_amounts
 from lotbook.operators.bars import latest_prices
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method, rated_histories, with_cost
-from lotbook.operators.fx import FxRates
+from lotbook.operators.fx import FxRates, rate_trades
 from lotbook.operators.skew import fits_broadcast, lookup
+from lotbook.operators.timeline import Timeline
 from lotbook.session import concurrently, materialize
 
 HOLDING = ("ticker", "currency")
@@ -33,6 +35,10 @@ def value_positions(
     rates: FxRates | None = None,
     cost_keys: Sequence[str] = ("ticker",),
     position_keys: Sequence[str] = POSITION,
+    *,
+    costed: bool = True,
+    timeline: Timeline | None = None,
+    prices: DataFrame | None = None,
 ) -> DataFrame:
     """Value every position at the end of ``as_of``, closed ones included.
 
@@ -46,18 +52,29 @@ def value_positions(
         position_keys: What one position covers; at most one history and holding. A position
             shows its history's cost as of its own last row, so with the default keys a renamed
             security counts cost under both names. Leave the name out to avoid that.
+        costed: If false, the cost is not worked out, and it is null together with the unrealised
+            and realised profit. No other figure depends on it.
+        timeline: Where to cut long histories that are not costed. Valuations of one ledger and
+            day that are given the same one also share their scan and shuffle within a query.
+        prices: The :func:`holding_prices` of ``bars`` on ``as_of``, if they are at hand already.
     """
     check_method(method)
     if missing := {*cost_keys, *HOLDING} - set(position_keys):
         raise ValueError(f"position keys must include {', '.join(sorted(missing))}")
     rates = rates or FxRates.from_bars(bars)
+    prices = holding_prices(bars, as_of) if prices is None else prices
 
     def at_book_value() -> DataFrame:
-        histories = rated_histories(trades_through(ledger, as_of, position_keys), rates, cost_keys)
-        return aggregate_positions(with_cost(*histories, method), position_keys)
+        trades = trades_through(ledger, as_of, position_keys)
+        if costed:
+            rows = with_cost(*rated_histories(trades, rates, cost_keys), method)
+        else:
+            planned = timeline or Timeline.plan(trades, cost_keys, TRADE_ORDER)
+            rows = _without_cost(trades, rates, planned)
+        return aggregate_positions(rows, position_keys)
 
     positions, prices = concurrently(
-        ledger.sparkSession, at_book_value, lambda: materialize(holding_prices(bars, as_of))
+        ledger.sparkSession, at_book_value, partial(materialize, prices)
     )
     return (
         _marked(positions, prices, rates, as_of)
@@ -140,6 +157,20 @@ def mark_to_market(holdings: DataFrame, bars: DataFrame, rates: FxRates, as_of:
     return _marked(holdings, holding_prices(bars, as_of), rates, as_of)
 
 
+def _without_cost(trades: DataFrame, rates: FxRates, timeline: Timeline) -> DataFrame:
+    """Rated trades with a null cost, in the order in which costing would have left them.
+
+    Amounts that add up in the same order round alike, so two valuations of an unchanged position
+    differ by exactly 0. Rates are joined after the shuffle, so valuations at other rates share it.
+    """
+    keys = timeline.block_keys
+    rated = rate_trades(timeline.cut(trades).repartition(*keys), rates)
+    # Spark skips this second shuffle unless the rates were too large to broadcast.
+    in_order = rated.repartition(*keys).sortWithinPartitions(*keys, *timeline.order)
+    unknown = F.lit(None).cast("double")
+    return in_order.withColumns(dict.fromkeys([*pairs("cum_cost"), "line"], unknown))
+
+
 def _priced(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     prices = materialize(prices)
     if not fits_broadcast(prices):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotbook.analytics.profit_change import explain_change
 from lotbook.conventions import SINGAPORE, Conventions
-from lotbook.functions.trades import is_uncountable
+from lotbook.functions.trades import TRADE_ORDER, is_uncountable
 from lotbook.operators.cost_basis import WEIGHTED_AVERAGE, check_method
 from lotbook.operators.fx import FxRates
 from lotbook.operators.securities import (
@@ -26,7 +26,8 @@ from lotbook.operators.securities import (
     select_refresh_targets,
     ticker_universe,
 )
-from lotbook.operators.valuation import value_positions
+from lotbook.operators.timeline import Timeline
+from lotbook.operators.valuation import holding_prices, trades_through, value_positions
 from lotbook.plans.alerts import report_tickers
 from lotbook.plans.ledger_sync import sync_ledger
 from lotbook.plans.price_loads import backfill_prices, ingest_daily_prices
@@ -96,7 +97,8 @@ def close_and_explain(
 ) -> DataFrame:
     """Run the nightly close, and explain each position's change in profit since ``last_report``.
 
-    The opening profit is that of the stores as this job finds them.
+    The opening profit is that of the stores as this job finds them. Total profit does not depend
+    on cost, so only the close itself is costed.
     """
     spark = sheet.sparkSession
 
@@ -104,23 +106,32 @@ def close_and_explain(
         ledger = ledger_table(spark, stores.ledger).require()
         return ledger.read(), PriceStore(spark, stores.prices).bars()
 
-    def as_last_reported(ledger: DataFrame, bars: DataFrame, rates: FxRates) -> DataFrame:
-        return value_positions(ledger, bars, last_report, rates=rates)
+    def valuation_at(bars: DataFrame) -> Callable[..., DataFrame]:
+        """Read the rates and prices of the last report's day once, to value any ledger at them."""
+        rates = FxRates.from_bars(bars, conventions)
+        rates.load()
+        prices = materialize(holding_prices(bars, last_report))
+        return partial(
+            value_positions, bars=bars, as_of=last_report, rates=rates, prices=prices, costed=False
+        )
 
     old_ledger, old_bars = books()
-    old_rates = FxRates.from_bars(old_bars, conventions)
-    # The loads do not disturb the versions already read, so valuing those need not wait.
-    current, reported = concurrently(
+    # The loads do not disturb the versions already read, so reading those need not wait.
+    current, at_old_bars = concurrently(
         spark,
         partial(nightly_close, sheet, payloads, stores, as_of, conventions=conventions),
-        partial(as_last_reported, old_ledger, old_bars, old_rates),
+        partial(valuation_at, old_bars),
     )
     ledger, bars = books()
-    with_trades, with_data = concurrently(
+    # The synced ledger holds the old one, so one search for long histories serves both.
+    timeline, at_new_bars = concurrently(
         spark,
-        partial(as_last_reported, ledger, old_bars, old_rates),
-        partial(as_last_reported, ledger, bars, FxRates.from_bars(bars, conventions)),
+        partial(Timeline.plan, trades_through(ledger, last_report), ["ticker"], TRADE_ORDER),
+        partial(valuation_at, bars),
     )
+    reported = at_old_bars(old_ledger, timeline=timeline)
+    with_trades = at_old_bars(ledger, timeline=timeline)
+    with_data = at_new_bars(ledger, timeline=timeline)
     return explain_change(reported, with_trades, with_data, current)
 
 

@@ -3,9 +3,17 @@
 from datetime import date
 from unittest import mock
 
+import pytest
+
+from lotbook.operators import valuation
+from lotbook.operators.skew import MIN_BLOCK_ROWS
+from lotbook.operators.timeline import Timeline
 from lotbook.plans import daily_run
 from lotbook.queries.accounts import explain_pnl_change
-from tests.support.build import bar, sheet_row, trade, tuples, write_snapshot
+from lotbook.sources.snapshot import Snapshot
+from tests.support.build import bar, flat_bars, frame, sheet_row, trade, tuples, write_snapshot
+from tests.support.compare import assert_same_rows
+from tests.support.plans import executed_nodes, scans_of
 
 
 def test_valuations_on_the_old_bars_read_their_rates_once(spark, tmp_path):
@@ -21,3 +29,53 @@ def test_valuations_on_the_old_bars_read_their_rates_once(spark, tmp_path):
     assert (len(rates), len(set(map(id, rates)))) == (4, 3)
     amounts = ("opening_pnl_gc", "late_trades_gc", "price_effect_gc", "closing_pnl_gc")
     assert tuples(explained, *amounts) == [(10, 4, 15, 29)]
+
+
+@pytest.mark.parametrize("block_rows", ["50000", "3"], ids=["whole", "split"])
+def test_only_the_close_is_costed_and_the_middle_valuations_share_a_scan(
+    spark, tmp_path, settings, block_rows
+):
+    settings({MIN_BLOCK_ROWS: block_rows})
+    folder = write_snapshot(
+        tmp_path,
+        ledger=[trade(on / 100 + 1, "Buy", 1, 2.0) for on in range(30)],
+        ledger_raw=[sheet_row()],
+        eod_prices=[bar(3, 3.0), bar(5, 4.0)],
+    )
+    with (
+        mock.patch.object(valuation, "with_cost", wraps=valuation.with_cost) as cost,
+        mock.patch.object(valuation, "latest_prices", wraps=valuation.latest_prices) as prices,
+        mock.patch.object(Timeline, "plan", wraps=Timeline.plan) as plan,
+    ):
+        explained = explain_pnl_change(spark, folder, date(2024, 1, 5), date(2024, 1, 3))
+    assert (cost.call_count, prices.call_count) == (1, 3)
+    assert sum(list(call.args[1]) == ["ticker"] for call in plan.call_args_list) == 2
+    assert scans_of(executed_nodes(explained), "ledger.parquet") == 3
+    amounts = ("opening_pnl_gc", "late_trades_gc", "price_effect_gc", "closing_pnl_gc")
+    assert tuples(explained, *amounts) == [(30, 4, 35, 69)]
+
+
+def test_leaving_the_cost_out_changes_no_other_figure(spark, any_blocks):
+    rows = [trade(1 + on % 7, "Buy", 0.1 * on, 1.1, 0.3, currency="USD") for on in range(40)]
+    rows += [
+        trade(2, "Sell", 5, 2.0, ticker="SHORT"),
+        trade(2, "Buy", 1e30, ticker="WILD"),
+        trade(2, "Div", None, None, None, currency=None),
+        trade(2, None, 1, ticker=None, security_name=None),
+        trade(2, "Buy", 1, date=None),
+        *[trade(3, "Buy", 1, ticker="TWICE", seq=99)] * 2,
+    ]
+    ledger = frame(spark, "ledger", rows)
+    bars = flat_bars(spark, [bar(1, 1.3, "USD/SGD"), bar(3, 3.0, currency="USD")])
+    whole = valuation.value_positions(ledger, bars, date(2024, 1, 6))
+    lean = valuation.value_positions(ledger, bars, date(2024, 1, 6), costed=False)
+    by_cost = [name for name in whole.columns if "cost" in name or "realised" in name]
+    assert set(tuples(lean, *by_cost)) == {(None,) * 6}
+    assert_same_rows(lean.drop(*by_cost), whole.drop(*by_cost))
+
+
+def test_amounts_add_up_in_date_order_without_the_cost_too(spark, tmp_path):
+    rows = [trade(3, "Div", 1, 1.0), trade(1, "Buy", 1, 1e17), trade(2, "Sell", 1, 1e17)]
+    data = Snapshot(spark, write_snapshot(tmp_path, ledger=rows, eod_prices=[bar(1, 1, "USD/SGD")]))
+    lean = valuation.value_positions(data.ledger, data.bars, date(2024, 1, 6), costed=False)
+    assert tuples(lean, "total_pnl_gc") == [(1,)]
