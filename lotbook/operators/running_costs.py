@@ -39,16 +39,26 @@ def running_costs(ledger: DataFrame) -> DataFrame:
     return _run(ledger.select(*_TRADE.names), _steps()).select(*RUNNING_COSTS.names)
 
 
-def restate_costs(costs: DataFrame, arrivals: DataFrame) -> DataFrame:
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Per ticker, the place of its ``first_arrival`` and its number of ``arrivals``."""
+    first = F.min(F.struct(*TRADE_ORDER)).alias("first_arrival")
+    return arrivals.groupBy("ticker").agg(first, F.count("*").alias("arrivals"))
+
+
+def restate_costs(
+    costs: DataFrame, arrivals: DataFrame, firsts: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``arrivals``, and the stored rows that follow one of them, with their state.
 
     The row before each ticker's first arrival is included and marked ``brought_forward``. An
     arrival that is already in ``costs`` is computed again rather than counted twice. ``costs`` may
-    hold several of a row, of which the one with the highest ``revision`` counts.
+    hold several of a row, of which the one with the highest ``revision`` counts. Pass the
+    :func:`first_arrivals` as ``firsts`` if they are at hand already.
     """
     place = F.struct(*TRADE_ORDER)
-    firsts = materialize(arrivals.groupBy("ticker").agg(F.min(place).alias("first_arrival")))
-    touched = lookup(narrow_to(costs, firsts, "ticker"), firsts, ["ticker"], "inner")
+    firsts = materialize(first_arrivals(arrivals) if firsts is None else firsts)
+    places = firsts.select("ticker", "first_arrival")
+    touched = lookup(narrow_to(costs, firsts, "ticker"), places, ["ticker"], "inner", bound=firsts)
     follows = place >= F.col("first_arrival")
     replayed = stack([touched.filter(follows), arrivals]).select(*_TRADE.names).distinct()
     # The row before the first arrival re-enters as one step that brings its whole state forward.

@@ -1,12 +1,19 @@
 """A stored table of running costs that back-dated trades update."""
 
+from collections.abc import Iterable
 from copy import copy
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.functions.trades import or_zero
 from lotbook.operators.relational import latest_per
-from lotbook.operators.running_costs import RUNNING_COSTS, restate_costs, running_costs
+from lotbook.operators.running_costs import (
+    RUNNING_COSTS,
+    first_arrivals,
+    restate_costs,
+    running_costs,
+)
 from lotbook.schemas import FLAG, LONG, record
 from lotbook.session import materialize
 from lotbook.sources.table import Table
@@ -33,33 +40,47 @@ class CostTable:
             rows = latest_per(rows, ["seq"], ["revision"])
         return rows.drop("revision")
 
-    def post(self, trades: DataFrame) -> DataFrame:
+    def post(self, trades: DataFrame, ends_only: bool = False) -> DataFrame:
         """Merge in ledger rows, and return the new and the restated rows.
 
         The table ends up as if it had been computed afresh, and posting again changes no value.
         Quarters before that of the earliest trade are not read. The task that costs a ticker also
-        writes its rows, and the result is read back from those files.
+        writes its rows, and the result is read back from those files. With ``ends_only`` it holds
+        just the rows that end a quarter or have no date, among which is each ticker's last.
         """
-        first, arrivals = trades.agg(F.min(_quarter()), F.count("*")).first()
-        counts = self.table.properties
+        counts, written = self.table.properties, Observation()
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return self._revised(rows).observe(written, F.count("*").alias("rows"))
+
+        def wanted(labels: Iterable[str]) -> list[str]:
+            return [label for label in labels if not (ends_only and _is_quarter(label))]
+
         if not self.table.version:
-            counts.update(current=arrivals, superseded=0)
-            self.table.replace(self._revised(running_costs(trades)), grouped=True)
-            return self.read()
+            self.table.replace(
+                counted(running_costs(trades)),
+                on_staged=lambda _: counts.update(current=written.get["rows"], superseded=0),
+                grouped=True,
+            )
+            return self.table.read(wanted(self.table.partitions)).drop("revision")
+        firsts = materialize(first_arrivals(trades))
+        first, arrivals = firsts.agg(
+            F.min(_quarter("first_arrival.date")), or_zero(F.sum("arrivals"))
+        ).first()
         quarters = {label for label in self.table.partitions if first and label >= first}
-        restated = restate_costs(self.table.read({_QUARTER_ENDS, *quarters}), trades)
+        restated = restate_costs(self.table.read({_QUARTER_ENDS, *quarters}), trades, firsts)
         # The files get one more column, which other readers of the table do not see.
         marked = copy(self.table)
         marked.schema = record(self.table.schema, brought_forward=FLAG)
-        staged = marked.stage(self._revised(restated), grouped=True)
-        changed = marked.read_paths(staged).drop("revision")
+        staged = marked.stage(counted(restated), grouped=True)
+        changed = marked.read_paths({label: staged[label] for label in wanted(staged)})
         counts["current"] += arrivals
         # After a replay the arrivals supersede rows too, so some are always assumed to.
-        counts["superseded"] += max(1, changed.count() - arrivals)
+        counts["superseded"] += max(1, written.get["rows"] - arrivals)
         self.table.append_staged(staged)
         if counts["superseded"] > counts["current"]:
             self.compact()
-        return changed.filter(~F.col("brought_forward")).drop("brought_forward")
+        return changed.filter(~F.col("brought_forward")).drop("revision", "brought_forward")
 
     def compact(self) -> None:
         """Drop the superseded rows."""
@@ -71,10 +92,14 @@ class CostTable:
         return rows.withColumn("revision", F.lit(self.table.version).cast(LONG))
 
 
-def post_trades(trades: DataFrame, location: str) -> DataFrame:
+def post_trades(trades: DataFrame, location: str, ends_only: bool = False) -> DataFrame:
     """Post ledger rows to the cost table at ``location``; see :meth:`CostTable.post`."""
-    return CostTable(trades.sparkSession, location).post(trades)
+    return CostTable(trades.sparkSession, location).post(trades, ends_only)
+
+
+def _quarter(time: str = "date") -> Column:
+    return F.concat_ws("Q", F.lpad(F.year(time), 4, "0"), F.quarter(time))
 
 
-def _quarter() -> Column:
-    return F.concat_ws("Q", F.lpad(F.year("date"), 4, "0"), F.quarter("date"))
+def _is_quarter(label: str) -> bool:
+    return label[0].isdigit()

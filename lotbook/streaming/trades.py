@@ -50,8 +50,8 @@ def stream_positions(trades: DataFrame, run: StreamRun, location: str) -> Stream
     """
 
     def post(batch: DataFrame) -> None:
-        changed = post_trades(batch, f"{location}/costs")
-        positions = materialize(ticker_positions(changed))
+        ends = post_trades(batch, f"{location}/costs", ends_only=True)
+        positions = materialize(ticker_positions(ends))
         positions_table(batch.sparkSession, location).upsert(positions, ["ticker"])
 
     return run.start(trades, post)
